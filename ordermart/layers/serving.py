@@ -80,8 +80,8 @@ class CatalogStore:
         for name, schema in schemas.SERVING.items():
             months = "PARTITIONED BY (yyyymm INT)" if LAYOUTS[name].month_of else ""
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({schema.toDDL()}) "
-                f"USING parquet {months} LOCATION {quoted(f'{self.location}/{name}')}"
+                f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({schema.toDDL()}) USING parquet {months} "
+                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {quoted(f'{self.location}/{name}')}"
             )
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -90,7 +90,7 @@ class CatalogStore:
         if month_of:
             rows, order = rows.withColumn("yyyymm", times.month_key(month_of)), ("yyyymm", *order)
         laid_out = rows.repartitionByRange(*order, F.xxhash64(rows.columns[0])).sortWithinPartitions(*order)
-        laid_out.write.option("partitionOverwriteMode", "static").insertInto(self.table_name(name), overwrite=True)
+        laid_out.write.insertInto(self.table_name(name), overwrite=True)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self.table_name(name)).drop("yyyymm")
