@@ -33,7 +33,10 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the topic, or a folder of JSON-lines files, in Bronze."""
     size = {"batch_size": options.batch_size} if options.batch_size else {}
-    messages = json_lines_stream(spark, options.topic, **size) if options.lines else _topic(options).stream(spark, **size)
+    if options.lines:
+        messages = json_lines_stream(spark, options.topic, **size)
+    else:
+        messages = _topic(options).stream(spark, **size)
     job, pace = Ingest.under(options.root), Pace(every=options.every)
     if options.gated or options.contract:
         job.run_gated(messages, Contract.load(options.contract), pace)

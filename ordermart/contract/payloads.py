@@ -27,10 +27,11 @@ def parse(messages: DataFrame) -> DataFrame:
     element of an array whose second is its own hash, which is only reached if nothing lies between.
     """
     sealed = "concat('[', try_validate_utf8(payload), ',', xxhash64(payload), ']')"
+    as_object = "try_variant_get(_json, '$[0]', 'map<string,variant>')"
     parsed = (
         messages.selectExpr("*", f"try_parse_json({sealed}) AS _json")
         .selectExpr("*", "try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(payload) AS is_json")
-        .selectExpr("* EXCEPT (_json)", "if(is_json, try_variant_get(_json, '$[0]', 'map<string,variant>'), NULL) fields")
+        .selectExpr("* EXCEPT (_json)", f"if(is_json, {as_object}, NULL) AS fields")
     )
     return fence(parsed, "is_json", "fields")
 
@@ -55,7 +56,7 @@ def decode(parsed: DataFrame) -> DataFrame:
         """CASE WHEN NOT is_json THEN 'malformed'
                 WHEN fields IS NULL THEN 'not_object'
                 WHEN size(bad_fields) > 0 THEN 'wrong_type' END AS reason""",
-        *(f"try_cast({field(column.name)} AS {column.dataType.simpleString()}) {column.name}" for column in schemas.EVENT),
+        *map(_typed, schemas.EVENT),
     )
 
 
@@ -69,6 +70,10 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return decode(parse(messages)).where("reason IS NOT NULL").selectExpr(*messages.columns, "reason", "bad_fields")
 
 
+def _typed(column: StructField) -> str:
+    return f"try_cast({field(column.name)} AS {column.dataType.simpleString()}) AS {column.name}"
+
+
 def _misfit(column: StructField) -> str:
     """SQL that is true if the field is present, not null, and does not fit its column as it is."""
     value = field(column.name)

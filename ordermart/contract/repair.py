@@ -38,21 +38,32 @@ def _repaired_fields(contract: Contract) -> str:
     """SQL for the repaired `fields` map."""
     rules = contract.properties
     optional = [name for name in rules if name not in contract.required]
-    numeric = [name for name in rules if rules[name].get("type") in ("integer", "number")]
     is_known = _key_in(list(rules)) if contract.closed else "true"
     kept = f"map_filter(fields, (key, value) -> {is_known} AND NOT ({_key_in(optional)} AND is_variant_null(value)))"
 
     text = js.text("value")
-    # Only ASCII letters are folded: upper() would also let a long s or a dotless i pass.
-    folded = f"translate(trim({text}), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-    without_leading_zeros = rf"regexp_replace({text}, r'^(-?)0+(?=\d)', '$1')"
-    fixes = [f"WHEN {_key_in(numeric)} AND {text} RLIKE r'{_PLAIN_NUMBER}' THEN try_parse_json({without_leading_zeros})"]
-    for name in rules:
-        spellings = ", ".join(js.quoted(listed.translate(_ASCII_UPPER), listed) for listed in rules[name].get("enum", ()))
-        if spellings:
-            fixes.append(f"WHEN {_key_in([name])} THEN cast(map({spellings})[{folded}] AS variant)")
+    numeric = [name for name in rules if rules[name].get("type") in ("integer", "number")]
+    listed = {name: rules[name]["enum"] for name in rules if rules[name].get("enum")}
+    fixes = [f"WHEN {_key_in(numeric)} THEN {_as_number(text)}"]
+    fixes += [f"WHEN {_key_in([name])} THEN {_as_listed(text, values)}" for name, values in listed.items()]
     return f"transform_values({kept}, (key, value) -> coalesce(CASE {' '.join(fixes)} END, value))"
 
 
+def _as_number(text: str) -> str:
+    """SQL for the JSON number that the text spells in plain digits, or null."""
+    without_leading_zeros = rf"regexp_replace({text}, r'^(-?)0+(?=\d)', '$1')"
+    return f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN try_parse_json({without_leading_zeros}) END"
+
+
+def _as_listed(text: str, values: list[str]) -> str:
+    """SQL for the listed value that the text equals but for outer spaces and case, or null.
+
+    Only ASCII letters are folded: upper() would also let a long s or a dotless i pass.
+    """
+    folded = f"translate(trim({text}), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    spellings = ", ".join(js.quoted(value.translate(_ASCII_UPPER), value) for value in values)
+    return f"cast(map({spellings})[{folded}] AS variant)"
+
+
 def _key_in(names: list[str]) -> str:
     return f"key IN ({js.quoted(*names)})" if names else "false"

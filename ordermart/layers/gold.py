@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions import money
+from ordermart.layers.silver import IS_GOOD
 from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import stack
 from ordermart.session import side_by_side
@@ -16,10 +17,12 @@ from ordermart.sources.parquet import read_table, replace_table
 
 Star = Mapping[str, DataFrame]
 
+TABLES = tuple(schemas.GOLD)
+
 
 def fact_orders(silver: DataFrame) -> DataFrame:
     """The orders that pass the quality flag, cancelled ones included."""
-    return silver.where("dq_flag = 'GOOD'").selectExpr(*schemas.FACT_ORDERS.names)
+    return silver.where(IS_GOOD).selectExpr(*schemas.FACT_ORDERS.names)
 
 
 def dim_seller(silver: DataFrame) -> DataFrame:
@@ -70,14 +73,14 @@ def star(silver: DataFrame) -> Star:
     }
 
 
-def rebuild(silver: DataFrame, root: str, names: Iterable[str] = tuple(schemas.GOLD)) -> None:
+def rebuild(silver: DataFrame, root: str, names: Iterable[str] = TABLES) -> None:
     """Replace the Gold tables under `root`. Pass stored Silver, or each table deduplicates anew."""
     tables = star(silver)
     side_by_side(silver.sparkSession, lambda name: replace_table(tables[name], f"{root}/{name}"), names)
 
 
-def read(spark: SparkSession, root: str) -> Star:
-    return {name: read_table(spark, f"{root}/{name}", schema) for name, schema in schemas.GOLD.items()}
+def read(spark: SparkSession, root: str, names: Iterable[str] = TABLES) -> Star:
+    return {name: read_table(spark, f"{root}/{name}", schemas.GOLD[name]) for name in names}
 
 
 def summary(tables: Star) -> DataFrame:

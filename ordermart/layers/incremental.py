@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions import money
-from ordermart.layers import gold, merges, silver
+from ordermart.layers import merges, silver
 from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import net_per_key
 from ordermart.sources.merged_table import MergedTable
@@ -46,15 +46,15 @@ def read_daily(table: MergedTable) -> DataFrame:
     return table.read().withColumn("total_gmv", money.to_cents("total_gmv"))
 
 
-def shares(silver_rows: DataFrame, sign: int = 1) -> DataFrame:
-    """What each GOOD order adds to the daily aggregate or, with `sign` -1, takes back from it."""
-    return gold.fact_orders(silver_rows).select(
+def shares(silver_rows: DataFrame, sign: str = "1") -> DataFrame:
+    """What each GOOD order adds to the daily aggregate or, where the expression `sign` is -1, takes back."""
+    return silver_rows.where(silver.IS_GOOD).select(
         F.expr("order_date AS date"),
         "seller_id",
         "category",
-        F.expr(f"{sign:d}L AS total_orders"),
-        money.exact(f"{sign:d} * total_amount").alias("total_gmv"),
-        F.expr(f"if(is_cancelled, {sign:d}L, 0L) AS cancelled_orders"),
+        F.expr(f"{sign} AS total_orders"),
+        money.exact(f"{sign} * total_amount").alias("total_gmv"),
+        F.expr(f"if(is_cancelled, {sign}, 0) AS cancelled_orders"),
     )
 
 
@@ -64,7 +64,7 @@ def changes(table: MergedTable, batch: DataFrame) -> DataFrame:
     `action` is `insert`, `update` or `keep`. `old` and `new` are the raw winners before and after.
     """
     offered = batch.where("order_id IS NOT NULL").groupBy("order_id").agg(F.expr(f"max({_VERSION}) AS offered"))
-    stored = _untrack(table.read_matching(batch, ["order_id"])).selectExpr("order_id", f"{_VERSION} AS old")
+    stored = _untrack(table.read_covering(batch, ["order_id"])).selectExpr("order_id", f"{_VERSION} AS old")
     return offered.join(stored, "order_id", "left").selectExpr(
         "order_id",
         "CASE WHEN old IS NULL THEN 'insert' WHEN offered > old THEN 'update' ELSE 'keep' END AS action",
@@ -73,11 +73,11 @@ def changes(table: MergedTable, batch: DataFrame) -> DataFrame:
     )
 
 
-def change_report(changed: DataFrame) -> DataFrame:
-    """The `changes` in Silver's terms: the status before the merge and the main values after it."""
+def change_report(changed: DataFrame, merged: DataFrame) -> DataFrame:
+    """The `changes` in Silver's terms: the status before the merge, and the main values stored by it."""
     old_status = f"if(old IS NULL, NULL, coalesce(old.status, {silver.DEFAULTS['status']!r})) AS old_status"
-    cleaned = silver.clean(changed.selectExpr("order_id", "new.*", "action", old_status), "action", "old_status")
-    return cleaned.select("order_id", "action", "old_status", "status", "seller_id", "total_amount", "event_ts", "dq_flag")
+    after = merged.select("order_id", "status", "seller_id", "total_amount", "event_ts", "dq_flag")
+    return changed.selectExpr("order_id", "action", old_status).join(after, "order_id")
 
 
 def corrections(changed: DataFrame) -> DataFrame:
@@ -86,9 +86,9 @@ def corrections(changed: DataFrame) -> DataFrame:
     A new version can move an order to another day, seller or category, or make it BAD, so the old
     version's share is taken back where it was counted.
     """
-    added = silver.clean(changed.where("action <> 'keep'").select("order_id", "new.*"))
-    replaced = silver.clean(changed.where("action = 'update'").select("order_id", "old.*"))
-    return net_per_key(shares(added).union(shares(replaced, -1)), _DAILY_KEYS.names)
+    signed = changed.where("action <> 'keep'").selectExpr("order_id", "stack(2, 1, new, -1, old) AS (sign, version)")
+    versions = signed.where("version IS NOT NULL").select("order_id", "version.*", "sign")
+    return net_per_key(shares(silver.clean(versions, "sign"), "sign"), _DAILY_KEYS.names)
 
 
 def correction_report(stored: DataFrame, signed: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def correction_report(stored: DataFrame, signed: DataFrame) -> DataFrame:
                     WHEN orders_before + total_orders = 0 THEN 'delete'
                     ELSE 'update' END AS action""",
             "total_orders AS orders_delta",
-            "double(round(nvl(gmv_before, 0) + total_gmv, 2) - round(nvl(gmv_before, 0), 2)) AS gmv_delta",
+            "double(round(coalesce(gmv_before, 0) + total_gmv, 2) - round(coalesce(gmv_before, 0), 2)) AS gmv_delta",
             "cancelled_orders AS cancelled_delta",
         )
         .where("orders_delta <> 0 OR gmv_delta <> 0 OR cancelled_delta <> 0")
@@ -116,7 +116,10 @@ def _track(versions: DataFrame) -> DataFrame:
 
 
 def _untrack(rows: DataFrame) -> DataFrame:
-    details = (f"if(as_sent.has_{name}, {name}, NULL) {name}" if name in silver.DEFAULTS else name for name in silver.DETAILS)
+    details = (
+        f"if(as_sent.has_{name}, {name}, NULL) AS {name}" if name in silver.DEFAULTS else name
+        for name in silver.DETAILS
+    )
     return rows.selectExpr("order_id", "as_sent.event_ts", "as_sent.ingested_at", *details, "deliveries")
 
 

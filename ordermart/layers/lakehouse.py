@@ -24,7 +24,8 @@ class Lakehouse:
     @classmethod
     def under(cls, root: str, database: str = "serving") -> Lakehouse:
         """The usual layout: one subfolder of `root` per layer, and serving tables in the catalog."""
-        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", serving.CatalogStore(database, f"{root}/serving"))
+        store = serving.CatalogStore(database, f"{root}/serving")
+        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", store)
 
     def refresh(self, spark: SparkSession) -> None:
         """Rebuild Silver, Gold and the serving tables from all of Bronze.

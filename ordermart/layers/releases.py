@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart import schemas
 from ordermart.layers import gold
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
@@ -20,7 +19,7 @@ class GoldReleases:
         self._folder = Folder(spark, root)
         self._journal = Journal(self._folder)
 
-    def build(self, release: str, silver: DataFrame, names: Iterable[str] = tuple(schemas.GOLD)) -> None:
+    def build(self, release: str, silver: DataFrame, names: Iterable[str] = gold.TABLES) -> None:
         """Write tables of a release, unseen by readers. After a stop, build its `missing_tables`."""
         if release in self.history():
             raise ValueError(f"Release {release} has been published and must not change")
@@ -28,7 +27,7 @@ class GoldReleases:
 
     def missing_tables(self, release: str) -> list[str]:
         """The tables whose write has not finished."""
-        return [name for name in schemas.GOLD if not self._folder.exists(f"{release}/{name}/_SUCCESS")]
+        return [name for name in gold.TABLES if not self._folder.exists(f"{release}/{name}/_SUCCESS")]
 
     def publish(self, release: str) -> None:
         """Make a complete release current. Publishing an earlier one is how to roll back."""

@@ -36,6 +36,8 @@ DEFAULTS = {
 DETAILS = tuple(name for name in schemas.EVENT.names if name not in ("order_id", "event_ts"))
 VERSION_ORDER = ("event_ts", "ingested_at", *DETAILS)
 
+IS_GOOD = "dq_flag = 'GOOD'"
+
 BY_DATE = ("order_date",)
 BY_DATE_AND_CATEGORY = ("order_date", "category")
 
@@ -120,16 +122,18 @@ def write_flat(bronze: DataFrame, root: str) -> DataFrame:
 
 
 def rebuild(bronze: DataFrame, root: str) -> dict:
-    """Replace both stored copies of Silver under `root`, and return the audit and summary figures."""
+    """Replace both stored copies of Silver under `root`, and return the `summary` with what was removed."""
     stored = write_flat(bronze, root)
     steps = [
         lambda: write_partitioned(stored, partitioned_path(root)),
-        lambda: dedup_audit(bronze).first(),
+        lambda: bronze.selectExpr("count(*)", "count_if(order_id IS NULL)").first(),
         lambda: summary(stored).first(),
     ]
-    _, audit, headline = side_by_side(bronze.sparkSession, lambda step: step(), steps)
-    figures = audit.asDict() | headline.asDict()
-    log.info("Silver rebuilt: %s", figures)
+    _, (loaded, null_keys), headline = side_by_side(bronze.sparkSession, lambda step: step(), steps)
+    # The figure of `dedup_audit`, without shuffling Bronze's ids a second time.
+    removed = loaded - headline.total_orders - min(null_keys, 1)
+    figures = {"bronze_rows": loaded, "duplicates_removed": removed, **headline.asDict()}
+    log.info("Silver rebuilt: %s", ", ".join(f"{name}={value}" for name, value in figures.items()))
     return figures
 
 

@@ -27,12 +27,12 @@ def train(facts: DataFrame, model_path: str) -> None:
 
     Features are hashed, so the model has a fixed greatest size however many sellers there are.
     """
-    examples = facts.selectExpr("double(is_cancelled) AS label", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+    examples = _described(facts).selectExpr("double(is_cancelled) AS label", *_FEATURES)
     # One blank example of each outcome keeps the fit defined when the facts lack either.
     prior = facts.sparkSession.sql("VALUES (0D), (1D) AS prior(label)")
     examples = checkpointed(examples.unionByName(prior, allowMissingColumns=True))
     rows, sellers = examples.agg(F.count("*"), F.approx_count_distinct("from_seller")).first()
-    width = 1 << min((8 * sellers + 1000).bit_length(), _MAX_HASH_BITS)
+    width = 1 << min((4 * sellers + 1000).bit_length(), _MAX_HASH_BITS)
     learner = LogisticRegression(regParam=_PRIOR_STRENGTH / rows, standardization=False, maxIter=40, tol=1e-4)
     learner.fit(_hashed(examples, width)).save(model_path)
 
@@ -40,10 +40,13 @@ def train(facts: DataFrame, model_path: str) -> None:
 def score(facts: DataFrame, model_path: str) -> DataFrame:
     """Add `risk`, a probability, from the saved model. The facts' statuses play no part."""
     model = LogisticRegressionModel.load(model_path)
-    described = facts.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
-    scored = model.transform(_hashed(described, model.numFeatures))
+    scored = model.transform(_hashed(_described(facts), model.numFeatures))
     return scored.select(*facts.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
+def _described(facts: DataFrame) -> DataFrame:
+    return facts.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
+
+
 def _hashed(rows: DataFrame, width: int) -> DataFrame:
     return FeatureHasher(numFeatures=width, inputCols=list(_FEATURES), outputCol="features").transform(rows)

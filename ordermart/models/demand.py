@@ -48,7 +48,6 @@ def forecast_week(bronze: DataFrame, start: date, history_weeks: int = 5) -> Dat
         )
         .selectExpr("*", f"median(market * pow(growth, weeks_ago)) OVER ({same_weekday}) AS market_forecast")
         .where("weeks_ago = 0")
-        .selectExpr(
-            "category", "day AS forecast_date", "orders AS actual_orders", "nvl(share, 0) * market_forecast forecast_orders"
-        )
+        .selectExpr("*", "coalesce(share, 0) * market_forecast AS forecast_orders")
+        .selectExpr("category", "day AS forecast_date", "orders AS actual_orders", "forecast_orders")
     )

@@ -40,10 +40,11 @@ def _shelves(owned: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.expr("sum(sold) AS buyers"), F.expr("max_by(seller_id, (sold, seller_id)) AS seller_id"))
     )
-    placed = products.selectExpr(
-        "product_id", "buyers", "-buyers AS most_first", "explode(array('market', concat('seller ', seller_id))) AS shelf"
+    both_shelves = "explode(array('market', concat('seller ', seller_id))) AS shelf"
+    placed = products.selectExpr("product_id", "buyers", "-buyers AS most_first", both_shelves)
+    ranked = scan_groups(
+        placed, ["shelf"], ["most_first", "product_id"], running={"rank": "1"}, total={"sold": "buyers"}
     )
-    ranked = scan_groups(placed, ["shelf"], ["most_first", "product_id"], running={"rank": "1"}, total={"sold": "buyers"})
     return ranked.selectExpr("shelf", "rank", "product_id", "buyers / sold AS share")
 
 
@@ -57,7 +58,7 @@ def _first_lacking(owned: DataFrame, shelves: DataFrame, count: int) -> DataFram
     counted = scan_groups(
         held, ["buyer_id", "shelf"], ["rank"], running={"nth": "1"}, total={"taken": "1"}, previous={"before": "rank"}
     )
-    gap_before = f"(nvl(before, 0) + 1 AS low, least(rank - 1, {count:d} + nth - 1) AS high)"
+    gap_before = f"(coalesce(before, 0) + 1 AS low, least(rank - 1, {count:d} + nth - 1) AS high)"
     gap_after_last = f"(rank + 1 AS low, if(nth = taken, {count:d} + nth, 0) AS high)"
     gaps = counted.selectExpr("buyer_id", "shelf", "taken", f"inline(array({gap_before}, {gap_after_last}))")
     return gaps.where("low <= high").selectExpr("buyer_id", "shelf", "taken", "explode(sequence(low, high)) AS rank")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.session import checkpointed
@@ -34,9 +35,7 @@ def buyer_profiles(facts: DataFrame, today: date) -> DataFrame:
 def segment(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add `segment`, from k-means over all buyers' standardised log orders, log GMV and recency."""
     profiles = checkpointed(profiles)
-    moments = profiles.selectExpr(*(f"struct(nvl(avg({axis}), 0), nvl(stddev_pop({axis}), 0))" for axis in _AXES)).first()
-    standardised = [(F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(_AXES, moments)]
-    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    points = profiles.withColumn("features", array_to_vector(F.array(*_standardised_axes(profiles))))
 
     possible = profiles.selectExpr(*_AXES).distinct().limit(segments).count()
     if possible < 2:
@@ -44,6 +43,12 @@ def segment(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     return _fit(points, possible, seed).transform(points).drop("features")
 
 
+def _standardised_axes(profiles: DataFrame) -> Iterator[Column]:
+    moments = profiles.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)).first()
+    for axis, (mean, spread) in zip(_AXES, moments):
+        yield (F.expr(axis) - mean) / spread if spread else F.lit(0.0)
+
+
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """K-means can leave a cluster empty; it then starts again with a more thorough choice of centres."""
     for attempt in range(_ATTEMPTS):

@@ -3,11 +3,13 @@ one iteration at most."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.session import checkpointed, staged
+from ordermart.session import checkpointed, measured
+
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,31 +45,51 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where("roots > 0 AND links > 1").isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85, lane_edges: int = 10_000
+) -> DataFrame:
     """PageRank (`node`, `score`) of the distinct `nodes` over edges (`source`, `target`, `weight`).
 
     Scores start equal. A node passes its score along its edges by weight, or evenly to all nodes
     if it has none. Since scores add up to 1, whatever does not travel along an edge is shared
     evenly, and one number per iteration stands for both the jumps and the nodes without edges.
+
+    The edges are partitioned once and stay where they are; an iteration shuffles only scores. The
+    edges of a hub are spread over lanes of about `lane_edges`, and its score is sent to each lane.
     """
-    nodes = checkpointed(nodes)
-    node_count = max(nodes.count(), 1)
-    outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS outgoing"))
-    shares = lookup(edges, outgoing, ["source"], "inner").selectExpr(
-        "source AS node", "target", f"double({damping!r}) * weight / outgoing AS share"
+    nodes, node_count = measured(nodes, "count(*)")
+    shares, edge_count = measured(_shares_in_lanes(edges, damping, lane_edges), "count(*)")
+    tasks = min((edge_count or 0) // (10 * lane_edges) + 1, int(edges.sparkSession.conf.get(_SHUFFLE_TASKS)))
+    shares = shares.repartition(tasks, "node", "lane").sortWithinPartitions("node", "lane").persist()
+
+    def score(travelled: float) -> str:
+        return f"(coalesce(received, 0) + double({(1 - travelled) / (node_count or 1)!r}))"
+
+    received, travelled = nodes.selectExpr("node", "1L AS lanes", "0D AS received").where("false"), 0.0
+    try:
+        for _ in range(iterations if edge_count else 0):
+            sent = received.selectExpr("node", "received", "explode(sequence(0L, lanes - 1)) AS lane")
+            arriving = (
+                shares.join(sent.hint("merge"), ["node", "lane"], "left")
+                .groupBy(F.expr("target AS node"), F.expr("target_lanes AS lanes"))
+                .agg(F.expr(f"sum(share * {score(travelled)}) AS received"))
+            )
+            received, travelled = measured(arriving, "sum(received)")
+    finally:
+        shares.unpersist()
+    return nodes.join(received, "node", "left").selectExpr("node", f"{score(travelled)} AS score")
+
+
+def _shares_in_lanes(edges: DataFrame, damping: float, lane_edges: int) -> DataFrame:
+    """Each edge with the share of its source's score that it carries, its lane, and its target's lanes."""
+    sources = edges.groupBy("source").agg(
+        F.expr("sum(weight) AS outgoing"), F.expr(f"ceil(count(*) / {lane_edges:d}) AS lanes")
+    )
+    targets = sources.selectExpr("source AS target", "lanes AS target_lanes")
+    return lookup(lookup(edges, sources, ["source"], "inner"), targets, ["target"]).selectExpr(
+        "source AS node",
+        "pmod(xxhash64(target), lanes) AS lane",
+        "target",
+        "coalesce(target_lanes, 1) AS target_lanes",
+        f"double({damping!r}) * weight / outgoing AS share",
     )
-    shares = staged(shares, "shares")
-
-    even_score = 1 / node_count
-    received = nodes.withColumn("received", F.lit(0.0)).where("false")
-    for _ in range(iterations):
-        travelled = Observation()
-        received = checkpointed(
-            lookup(shares, received, ["node"])
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"sum(share * (coalesce(received, 0) + double({even_score!r}))) AS received"))
-            .observe(travelled, F.expr("coalesce(sum(received), 0) AS score"))
-        )
-        even_score = (1 - travelled.get["score"]) / node_count
-    score = f"coalesce(received, 0) + double({even_score!r}) AS score"
-    return lookup(nodes, received, ["node"]).selectExpr("node", score)

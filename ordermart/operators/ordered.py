@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpointed
+from ordermart.session import measured
 
 
 def scan_groups(
@@ -35,8 +35,9 @@ def scan_groups(
     Without keys the whole input is one group. Rows that tie in `order` are taken in any order.
     """
     running, total, previous = running or {}, total or {}, previous or {}
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     # Range bounds come from a sample, so all readers of the slices must see the same stored cut.
-    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced, last_slice = measured(ranged, "max(_slice)")
     sliced = sliced.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -48,6 +49,8 @@ def scan_groups(
         | {name: F.expr(f"sum({value})").over(whole) for name, value in total.items()}
         | {name: F.expr(f"last({value}, true)").over(before) for name, value in previous.items()}
     )
+    if not last_slice:
+        return local.drop("_slice", "_group")
 
     carries = _carries(_edge_groups(sliced) if keys else sliced, order, running, total, previous)
     return local.join(F.broadcast(carries), ["_group", "_slice"], "left").selectExpr(

@@ -16,7 +16,8 @@ from ordermart.sources.inputs import read_input
 
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the four charts from stored Gold: orders by category and status, GMV by category, top sellers."""
-    return dashboard.charts(gold.read(spark, store_gold(spark, data_dir).gold_root))
+    charted = ["fact_orders", "agg_seller_daily"]
+    return dashboard.charts(gold.read(spark, store_gold(spark, data_dir, charted).gold_root, charted))
 
 
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:

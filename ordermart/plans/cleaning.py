@@ -9,7 +9,7 @@ from ordermart import schemas
 from ordermart.functions import money
 from ordermart.layers import incremental, silver
 from ordermart.plans.wiring import as_bronze, derive_silver, read_bronze, read_messages
-from ordermart.reports import versions
+from ordermart.reports import quality, versions
 from ordermart.session import staged, work_folder
 from ordermart.sources.inputs import read_input
 
@@ -55,7 +55,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = staged(as_bronze(read_messages(spark, data_dir)), "batch")
     changed = incremental.changes(table, batch)
     table.merge(incremental.tracked(batch))
-    return incremental.change_report(changed)
+    return incremental.change_report(changed, table.read_covering(batch, ["order_id"]))
 
 
 def dedup_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,16 @@ def dedup_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_by_instant(read_bronze(spark, data_dir))
 
 
+def flagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that the quality flag keeps out of Gold, with the reason and their last good version."""
+    return versions.flagged_orders(read_bronze(spark, data_dir))
+
+
+def silver_defaults_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sellers leave which fields out, so that Silver holds defaults for them."""
+    return quality.filled_defaults(read_bronze(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every Bronze row and amount: which reach the fact table, and why the others do not."""
     return versions.reconciliation(read_bronze(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.contract import evolution, payloads, repair, validation
 from ordermart.contract.document import Contract
+from ordermart.layers import bronze
 from ordermart.plans.wiring import read_bronze, read_messages
 from ordermart.reports import estimates, quality
 from ordermart.session import staged, work_folder
@@ -72,6 +73,11 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_lag(read_bronze(spark, data_dir))
 
 
+def bronze_folder_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late events keep adding to each date folder of Bronze, and when it is settled."""
+    return quality.folder_arrivals(bronze.with_date(read_bronze(spark, data_dir)))
+
+
 def topic_shard_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how evenly keying by seller spreads the topic."""
     return quality.shard_skew(read_messages(spark, data_dir))

@@ -64,10 +64,10 @@ def bronze_backfill(spark: SparkSession, data_dir: str, cuts: Sequence[str] = BA
     return bronze.read(spark, path)
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = bronze.TARGET_FILE_BYTES) -> DataFrame:
+def bronze_compaction(spark: SparkSession, data_dir: str, file_bytes: int = bronze.TARGET_FILE_BYTES) -> DataFrame:
     """Backfill a Bronze store, compact it into few large files, and compare the two copies per date."""
     path = _backfill(read_bronze(spark, data_dir), BACKFILL_CUTS)
-    return bronze.compact(spark, path, work_folder(spark, "compacted"), target_file_bytes)
+    return bronze.compact(spark, path, work_folder(spark, "compacted"), file_bytes)
 
 
 def bronze_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.layers import gold, incremental, silver
+from ordermart.layers import audits, gold, incremental, silver
 from ordermart.layers.releases import GoldReleases
 from ordermart.operators.keyed import stack
 from ordermart.plans.wiring import as_bronze, derive_facts, derive_silver, read_bronze, read_messages, store_gold
@@ -50,6 +50,23 @@ def products_with_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.with_seller(gold.dim_product(orders), gold.dim_seller(orders))
 
 
+def seller_daily_with_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily aggregate its sellers' names and cities, for reports that need no single orders."""
+    star = gold.star(derive_silver(spark, data_dir))
+    return gold.with_seller(star["agg_seller_daily"], star["dim_seller"])
+
+
+def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check stored Gold for repeated keys, facts without a dimension row, and an aggregate that is off."""
+    return audits.integrity(gold.read(spark, store_gold(spark, data_dir).gold_root))
+
+
+def gold_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each Gold table that ingesting the topic would add, remove or change."""
+    current = staged(derive_silver(spark, data_dir), "silver")
+    return audits.differences(gold.star(current), gold.star(_silver_after_ingest(spark, data_dir)))
+
+
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored daily aggregate for the topic's events, and list the figures that moved."""
     root = work_folder(spark, "gold")
@@ -62,20 +79,20 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     signed = staged(incremental.corrections(incremental.changes(orders, batch)), "corrections")
     before = daily.read()
     daily.merge(signed)
+    orders.merge(incremental.tracked(batch))
     return incremental.correction_report(before, signed)
 
 
 def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a release that is interrupted, finished and rolled back, with what readers see each time."""
     releases = GoldReleases(spark, work_folder(spark, "releases"))
-    landed = read_bronze(spark, data_dir)
     seen = {}
 
-    releases.build("one", staged(silver.orders(landed), "silver"))
+    releases.build("one", staged(derive_silver(spark, data_dir), "silver"))
     releases.publish("one")
     seen["first"] = releases.current()
 
-    newer = staged(silver.orders(landed.unionByName(as_bronze(read_messages(spark, data_dir)))), "silver")
+    newer = _silver_after_ingest(spark, data_dir)
     releases.build("two", newer, ["fact_orders", "dim_seller"])
     seen["interrupted"] = releases.current()
 
@@ -86,3 +103,8 @@ def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     releases.publish("one")
     seen["rolled_back"] = releases.current()
     return stack(dashboard.table_totals(star).selectExpr(f"'{moment}' AS moment", "*") for moment, star in seen.items())
+
+
+def _silver_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    combined = read_bronze(spark, data_dir).unionByName(as_bronze(read_messages(spark, data_dir)))
+    return staged(silver.orders(combined), "silver")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from ordermart.layers import bronze, gold, silver
 from ordermart.layers.lakehouse import Lakehouse
 from ordermart.session import work_folder
 from ordermart.sources.inputs import input_path, read_input
+from ordermart.sources.parquet import spread_if_small
 from ordermart.sources.topic import replay
 
 STREAM_BATCHES = 3
@@ -23,7 +25,7 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "order_messages")
+    return spread_if_small(read_input(spark, data_dir, "order_messages"), input_path(data_dir, "order_messages"))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -53,8 +55,8 @@ def lakehouse_on(spark: SparkSession, data_dir: str) -> Lakehouse:
     return dataclasses.replace(new_lakehouse(spark), bronze_path=input_path(data_dir, "bronze_orders"))
 
 
-def store_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A new lakehouse with flat Silver and Gold built from the data folder's Bronze."""
+def store_gold(spark: SparkSession, data_dir: str, names: Sequence[str] = gold.TABLES) -> Lakehouse:
+    """A new lakehouse with flat Silver and the named Gold tables built from the data folder's Bronze."""
     lakehouse = lakehouse_on(spark, data_dir)
-    gold.rebuild(silver.write_flat(read_bronze(spark, data_dir), lakehouse.silver_root), lakehouse.gold_root)
+    gold.rebuild(silver.write_flat(read_bronze(spark, data_dir), lakehouse.silver_root), lakehouse.gold_root, names)
     return lakehouse

@@ -15,6 +15,7 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import greatest_per_key, stack
 from ordermart.questions.sql_desk import SqlDesk
 from ordermart.session import staged
+from ordermart.sources.parquet import empty_table
 
 # Takes a prompt and returns the reply. It runs on executors, so it must be picklable.
 LanguageModel = Callable[[str], str]
@@ -61,31 +62,29 @@ def answer(
     most recently proposed for it. The model is asked once for each of the other wordings.
     """
     asked = questions.selectExpr("*", _WORDING)
-    wordings = asked.select("wording").distinct()
-    proposals = []
-    if on_file is not None:
-        usable = on_file.where("trim(sql_text) <> ''").selectExpr("*", _WORDING)
-        known = greatest_per_key(usable, ["wording"], ["asked_at", "request_id"]).join(wordings, "wording", "left_semi")
-        proposals.append(known.selectExpr("wording", "sql_text", "'on_file' AS sql_source"))
-        wordings = wordings.join(known, "wording", "left_anti")
-    proposals.append(_ask(wordings.join(_one_spelling(asked), "wording"), model, briefing(desk.tables)))
+    wordings = asked.groupBy("wording").agg(F.expr("min(question) AS question"))
+    if on_file is None:
+        on_file = empty_table(questions.sparkSession, schemas.SQL_REQUESTS)
+    usable = on_file.where("trim(sql_text) <> ''").selectExpr("*", _WORDING)
+    known = greatest_per_key(usable, ["wording"], ["asked_at", "request_id"]).select("wording", "sql_text")
+    matched = wordings.join(known, "wording", "left")
+    proposals = stack(
+        [
+            matched.where("sql_text IS NOT NULL").selectExpr("wording", "sql_text", "'on_file' AS sql_source"),
+            _ask(matched.where("sql_text IS NULL"), model, briefing(desk.tables)),
+        ]
+    )
 
     # A model's replies cost money and differ between calls, so they are stored before any use.
-    requests = lookup(asked, staged(stack(proposals), "proposals"), ["wording"])
+    requests = lookup(asked, staged(proposals, "proposals"), ["wording"])
     answers = desk.answer(requests.drop("wording"), root)
     return answers.withColumn("error", F.coalesce("model_error", "error")).drop("model_error")
 
 
-def _one_spelling(asked: DataFrame) -> DataFrame:
-    return asked.groupBy("wording").agg(F.expr("min(question) AS question"))
-
-
 def _ask(questions: DataFrame, model: LanguageModel | None, preamble: str) -> DataFrame:
     """The model's SQL for each question. A call that fails costs only its own question."""
     if model is None:
-        return questions.select(
-            "wording", F.expr("string(NULL) sql_text"), F.expr("string(NULL) sql_source"), F.lit(NO_MODEL).alias("model_error")
-        )
+        return questions.select("wording", F.lit(NO_MODEL).alias("model_error"))
 
     def reply_or_error(question: str) -> tuple[str | None, str | None]:
         try:
@@ -99,6 +98,7 @@ def _ask(questions: DataFrame, model: LanguageModel | None, preamble: str) -> Da
             yield pd.DataFrame(rows, columns=["wording", "reply", "model_error"])
 
     spread = questions.repartition(questions.sparkSession.sparkContext.defaultParallelism, "wording")
-    replies = spread.mapInPandas(call_model, "wording string, reply string, model_error string")
     unfenced = f"coalesce(nullif(regexp_extract(reply, r'{_FENCED_BLOCK}'), ''), reply)"
-    return replies.selectExpr("wording", rf"btrim({unfenced}, ' \t\r\n') AS sql_text", "'model' AS sql_source", "model_error")
+    return spread.mapInPandas(call_model, "wording string, reply string, model_error string").selectExpr(
+        "wording", rf"btrim({unfenced}, ' \t\r\n') AS sql_text", "'model' AS sql_source", "model_error"
+    )

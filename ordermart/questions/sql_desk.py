@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from ordermart import schemas
 from ordermart.operators.joins import lookup
+from ordermart.operators.keyed import stack
 from ordermart.questions import catalog
 from ordermart.session import prepare, side_by_side
 from ordermart.sources.parquet import empty_table, read_table
@@ -22,7 +24,7 @@ _DESK_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "
 _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 
 _RESULT_ROWS = schemas.table(statement_id=schemas.TEXT, label=schemas.TEXT, value=schemas.DOUBLE, row=schemas.TEXT)
-_OUTCOMES = schemas.table(statement_id=schemas.TEXT, error=schemas.TEXT)
+_OUTCOMES = pa.schema({"statement_id": pa.string(), "error": pa.string()})
 
 
 class RefusedStatement(ValueError):
@@ -71,30 +73,30 @@ class SqlDesk:
         if len(statements) > MAX_STATEMENTS:
             raise ValueError(f"More than {MAX_STATEMENTS} different statements; answer them in several calls")
 
-        def result_path(statement_id: str) -> str:
-            return f"{root}/results/{statement_id}"
-
-        errors = side_by_side(self._session, lambda row: self._store(row, result_path(row.statement_id)), statements)
-        outcomes = [(statement.statement_id, error) for statement, error in zip(statements, errors)]
-        paths = [result_path(statement_id) for statement_id, error in outcomes if error is None]
+        errors = side_by_side(self._session, lambda statement: self._store(statement, root), statements)
+        ids = [statement.statement_id for statement in statements]
+        outcomes = spark.createDataFrame(pa.table({"statement_id": ids, "error": errors}, _OUTCOMES))
+        paths = [_result_path(root, statement_id) for statement_id, error in zip(ids, errors) if error is None]
         results = spark.read.schema(_RESULT_ROWS).parquet(*paths) if paths else empty_table(spark, _RESULT_ROWS)
 
-        sizes = results.groupBy("statement_id").agg(F.expr("count(*) AS result_rows"))
-        ledger = (
-            lookup(identified, spark.createDataFrame(outcomes, _OUTCOMES).join(sizes, "statement_id", "left"), ["statement_id"])
-            .withColumn("outcome", F.expr("if(error IS NULL, 'answered', 'error')"))
-            .withColumn("result_rows", F.expr("if(error IS NULL, coalesce(result_rows, 0), NULL)"))
+        sizes = results.groupBy("statement_id").agg(F.expr("count(*) AS size"))
+        verdicts = outcomes.join(sizes, "statement_id", "left").selectExpr(
+            "statement_id",
+            "if(error IS NULL, 'answered', 'error') AS outcome",
+            "if(error IS NULL, coalesce(size, 0), NULL) AS result_rows",
+            "error",
         )
+        ledger = lookup(identified, verdicts, ["statement_id"])
         ledger.write.parquet(f"{root}/requests")
         stored = read_table(spark, f"{root}/requests", ledger.schema)
-        with_rows = results.join(stored, "statement_id")
-        return with_rows.unionByName(stored.where("nvl(result_rows, 0) = 0"), allowMissingColumns=True)
+        return stack([stored.join(results, "statement_id"), stored.where("coalesce(result_rows, 0) = 0")])
 
-    def _store(self, statement: Row, path: str) -> str | None:
-        """Compute one statement's whole result into `path`. Returns the error, if there is one."""
+    def _store(self, statement: Row, root: str) -> str | None:
+        """Compute and store one statement's whole result. Returns the error, if there is one."""
         try:
-            result = self.query(statement.sql_text)
-            _result_rows(result).withColumn("statement_id", F.lit(statement.statement_id)).write.parquet(path)
+            result = _result_rows(self.query(statement.sql_text))
+            labelled = result.withColumn("statement_id", F.lit(statement.statement_id))
+            labelled.write.parquet(_result_path(root, statement.statement_id))
         except (RefusedStatement, PySparkException, Py4JJavaError) as error:
             return _summary(error)
         return None
@@ -110,6 +112,10 @@ def _disable_functions(session: SparkSession, names: Iterable[str]) -> None:
         session.udf.register(name, refuse)
 
 
+def _result_path(root: str, statement_id: str) -> str:
+    return f"{root}/results/{statement_id}"
+
+
 def _result_rows(result: DataFrame) -> DataFrame:
     """Any result in one shape. Columns are taken by position, since their names may repeat."""
     columns = result.schema.fields

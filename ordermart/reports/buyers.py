@@ -19,7 +19,12 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_since"))
         .agg(F.expr("count(*) AS active_buyers"), F.expr("sum(gmv) AS gmv"))
     )
-    size = "first(active_buyers) OVER (PARTITION BY cohort_week ORDER BY weeks_since) AS cohort_buyers"
-    return cohort_weeks.selectExpr("*", size).selectExpr(
-        "cohort_week", "weeks_since", "cohort_buyers", "active_buyers", "active_buyers / cohort_buyers AS retention", "gmv"
+    size = "first(active_buyers) OVER (PARTITION BY cohort_week ORDER BY weeks_since)"
+    return cohort_weeks.selectExpr(
+        "cohort_week",
+        "weeks_since",
+        f"{size} AS cohort_buyers",
+        "active_buyers",
+        f"active_buyers / {size} AS retention",
+        "gmv",
     )

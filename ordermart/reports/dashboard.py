@@ -16,7 +16,8 @@ PREVIEW_COLUMNS = ("order_id", "seller_id", "product_id", "category", "quantity"
 
 def preview(layers: Mapping[str, DataFrame], rows: int = 10) -> DataFrame:
     """Any `rows` rows of each layer, numbered within it."""
-    shown = stack(table.selectExpr(f"'{layer}' AS layer", *PREVIEW_COLUMNS).limit(rows) for layer, table in layers.items())
+    labelled = (table.selectExpr(f"'{layer}' AS layer", *PREVIEW_COLUMNS) for layer, table in layers.items())
+    shown = stack(table.limit(rows) for table in labelled)
     position = "row_number() OVER (PARTITION BY layer ORDER BY order_id) AS position"
     return shown.selectExpr("layer", position, *PREVIEW_COLUMNS)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.keyed import stack
 from ordermart.operators.sampling import stratified_sample
+from ordermart.session import checkpointed
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
 SKETCH_REGISTER_BITS = 14
@@ -78,5 +79,5 @@ def hot_keys(table: DataFrame, columns: Sequence[str], share: float = 0.0045) ->
 
 def order_sample(facts: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """A weighted sample of orders in which every combination of category and status is present."""
-    orders = facts.select("order_id", "category", "status", "order_date", "total_amount")
+    orders = checkpointed(facts.select("order_id", "category", "status", "order_date", "total_amount"))
     return stratified_sample(orders, ["category", "status"], "order_id", one_in, seed)

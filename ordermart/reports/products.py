@@ -43,9 +43,8 @@ def gmv_concentration(facts: DataFrame) -> DataFrame:
         .agg(F.round(money.exact_sum("total_amount"), 2).alias("gmv"))
         .selectExpr("*", "-gmv AS descending_gmv")
     )
-    ranked = scan_groups(
-        sales, [], ["descending_gmv", "product_id"], running={"position": "1", "so_far": "gmv"}, total={"overall": "gmv"}
-    )
+    order = ["descending_gmv", "product_id"]
+    ranked = scan_groups(sales, [], order, running={"position": "1", "so_far": "gmv"}, total={"overall": "gmv"})
     return ranked.selectExpr(
         "product_id",
         "position",
@@ -66,9 +65,8 @@ def prices_as_of(facts: DataFrame, product_loads: DataFrame) -> DataFrame:
 def price_outliers(facts: DataFrame) -> DataFrame:
     """Orders priced far from their product's median, or whose amount is not price times quantity."""
     columns = ["order_id", "product_id", "quantity", "unit_price", "total_amount"]
-    priced = facts.where("unit_price > 0 AND total_amount > 0").select(
-        *columns, money.exact("unit_price").alias("price"), money.exact("total_amount").alias("amount")
-    )
+    considered = checkpointed(facts.where("unit_price > 0 AND total_amount > 0").select(columns))
+    priced = considered.withColumns({"price": money.exact("unit_price"), "amount": money.exact("total_amount")})
     medians = (
         quantiles.distribution(priced.where("product_id IS NOT NULL"), ["product_id"], "price")
         .where(f"population >= {FEWEST_PRICES_FOR_MEDIAN}")
@@ -114,4 +112,4 @@ def journey_rank(facts: DataFrame, iterations: int = 20) -> DataFrame:
     )
     scores = page_rank(orders.selectExpr("product_id AS node").distinct(), links, iterations)
     incoming = links.groupBy(F.expr("target AS node")).agg(F.expr("sum(weight) AS in_weight"))
-    return scores.join(incoming, "node", "left").selectExpr("node AS product_id", "nvl(in_weight, 0) in_weight", "score")
+    return scores.join(incoming, "node", "left").selectExpr("node AS product_id", "in_weight", "score").fillna(0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.contract import payloads
 from ordermart.functions import times
+from ordermart.layers import silver
 from ordermart.operators import quantiles
 from ordermart.operators.keyed import stack
 
@@ -37,9 +38,9 @@ def column_profile(table: DataFrame) -> DataFrame:
         stack([values, columns])
         .groupBy("column_name")
         .agg(
-            F.expr("nvl(sum(occurrences) FILTER (WHERE text IS NULL AND number IS NULL), 0) AS null_rows"),
+            F.expr("coalesce(sum(occurrences) FILTER (WHERE text IS NULL AND number IS NULL), 0) AS null_rows"),
             F.expr("count(text) + count(number) AS distinct_values"),
-            F.expr("if(any(is_text), nvl(sum(occurrences) FILTER (WHERE text = ''), 0), NULL) AS empty_rows"),
+            F.expr("if(any(is_text), coalesce(sum(occurrences) FILTER (WHERE text = ''), 0), NULL) AS empty_rows"),
             F.expr("max(length(text)) AS max_length"),
             F.expr(f"({most_common}).text AS top_value"),
             F.expr(f"-({most_common}).rarity AS top_rows"),
@@ -52,7 +53,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 def ingest_lag(bronze: DataFrame) -> DataFrame:
     """How long after their own time events arrived, per day of arrival: outages and wrong clocks."""
     timed = bronze.select(times.instant("event_ts").alias("sent"), times.instant("ingested_at").alias("arrived"))
-    lags = timed.select(F.expr("to_date(arrived) AS ingest_date"), times.seconds_between("sent", "arrived").alias("lag"))
+    lags = timed.withColumns({"ingest_date": F.to_date("arrived"), "lag": times.seconds_between("sent", "arrived")})
     return (
         quantiles.distribution(lags, ["ingest_date"], "lag")
         .groupBy("ingest_date")
@@ -90,3 +91,37 @@ def shard_skew(messages: DataFrame) -> DataFrame:
     )
     share = F.col("messages") / messages.selectExpr("count(*)").scalar()
     return shards.select("shard", "messages", share.alias("share"), *shards.columns[2:])
+
+
+def folder_arrivals(dated_bronze: DataFrame) -> DataFrame:
+    """How each date folder of Bronze filled, day by day: when it is settled, and which ones to replay.
+
+    `complete_share` is the part of the folder's rows that had arrived by the end of `ingest_date`.
+    """
+    arrivals = dated_bronze.groupBy("date", F.to_date(times.instant("ingested_at")).alias("ingest_date")).agg(
+        F.expr("count(*) AS bronze_rows")
+    )
+    so_far = "sum(bronze_rows) OVER (PARTITION BY date ORDER BY ingest_date NULLS LAST)"
+    return arrivals.selectExpr(
+        "date",
+        "ingest_date",
+        "datediff(ingest_date, date) AS days_late",
+        "bronze_rows",
+        f"{so_far} / sum(bronze_rows) OVER (PARTITION BY date) AS complete_share",
+    )
+
+
+def filled_defaults(bronze: DataFrame) -> DataFrame:
+    """Per seller and field, how many Silver orders hold a default because the seller sent no value.
+
+    Silver itself cannot tell: a quantity of 1 looks the same whether it was sent or filled in.
+    """
+    sellers = (
+        silver.latest_versions(bronze)
+        .groupBy("seller_id")
+        .agg(F.expr("count(*) AS orders"), *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in silver.DEFAULTS))
+    )
+    fields = sellers.unpivot(["seller_id", "orders"], list(silver.DEFAULTS), "field_name", "defaulted")
+    return fields.where("defaulted > 0").selectExpr(
+        "seller_id", "field_name", "defaulted", "orders", "defaulted / orders AS share"
+    )

@@ -13,7 +13,9 @@ from ordermart.operators.keyed import stack
 
 def category_report(facts: DataFrame) -> DataFrame:
     """Orders and GMV per category, numbered from the largest, and a total row that comes last."""
-    categories = facts.groupBy("category").agg(F.expr("count(*) AS orders"), money.exact_sum("total_amount").alias("gmv"))
+    categories = facts.groupBy("category").agg(
+        F.expr("count(*) AS orders"), money.exact_sum("total_amount").alias("gmv")
+    )
     total = categories.selectExpr(
         "true AS is_total",
         "'Total' AS category",
@@ -90,7 +92,9 @@ def hourly_activity(facts: DataFrame) -> DataFrame:
 def city_flows(facts: DataFrame) -> DataFrame:
     """Trade from each seller city to each buyer city, with the GMV that flows the other way."""
     flows = facts.groupBy("seller_city", "buyer_city").agg(
-        F.expr("count(*) AS orders"), F.expr("sum(total_amount) AS gmv"), F.expr("avg(int(is_cancelled)) AS cancel_rate")
+        F.expr("count(*) AS orders"),
+        F.expr("sum(total_amount) AS gmv"),
+        F.expr("avg(int(is_cancelled)) AS cancel_rate"),
     )
     both_ways = "PARTITION BY least(seller_city, buyer_city), greatest(seller_city, buyer_city) ORDER BY seller_city"
     other_way = f"coalesce(lag(gmv) OVER ({both_ways}), lead(gmv) OVER ({both_ways}), 0)"

@@ -10,6 +10,7 @@ from ordermart.operators.graph import connected_components
 from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import greatest_per_key
 from ordermart.operators.ordered import scan_groups
+from ordermart.session import checkpointed
 
 
 def scorecard(facts: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -98,14 +99,15 @@ def identity_groups(seller_loads: DataFrame) -> DataFrame:
     Each id is linked only to the least id of its name and city. That connects the same ids as
     linking all pairs would, with one link per id however common the name is.
     """
-    known = seller_loads.where("seller_id IS NOT NULL")
     signature = ["seller_name", "city"]
-    tidied = known.selectExpr("seller_id", *(f"lower(regexp_replace(trim({name}), ' +', ' ')) {name}" for name in signature))
-    aliases = tidied.where("seller_name <> '' AND city <> ''").distinct()
+    tidy = (f"lower(regexp_replace(trim({name}), ' +', ' ')) AS {name}" for name in signature)
+    known = checkpointed(seller_loads.where("seller_id IS NOT NULL").selectExpr("seller_id", *tidy).distinct())
+    aliases = known.where("seller_name <> '' AND city <> ''")
     anchors = aliases.groupBy(*signature).agg(F.expr("min(seller_id) AS anchor"))
-    roots = connected_components(lookup(aliases, anchors, signature, "inner").selectExpr("seller_id AS a", "anchor AS b"))
+    links = lookup(aliases, anchors, signature, "inner").selectExpr("seller_id AS a", "anchor AS b")
 
-    members = roots.selectExpr("node AS seller_id", "root AS group_id")
+    members = connected_components(links).selectExpr("node AS seller_id", "root AS group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = known.select("seller_id").distinct().join(members, "seller_id", "left")
-    return lookup(grouped.selectExpr("seller_id", "nvl(group_id, seller_id) AS group_id"), sizes, ["group_id"]).fillna(1)
+    sellers = known.select("seller_id").distinct().join(members, "seller_id", "left")
+    grouped = sellers.withColumn("group_id", F.coalesce("group_id", "seller_id"))
+    return lookup(grouped, sizes, ["group_id"]).fillna(1)

@@ -63,7 +63,8 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
 
     kind = ["from_status", "to_status"]
     counted = moves.groupBy(*kind).agg(F.expr("count(*) AS moves"), F.expr("count(DISTINCT order_id) AS orders"))
-    medians = quantiles.distribution(moves, kind, "seconds").groupBy(*kind).agg(quantiles.median().alias("median_seconds"))
+    durations = quantiles.distribution(moves, kind, "seconds")
+    medians = durations.groupBy(*kind).agg(quantiles.median().alias("median_seconds"))
     leaving = moves.groupBy("from_status").agg(F.expr("count(*) AS leaving"))
     return lookup(counted.join(medians, kind), leaving, ["from_status"]).selectExpr(
         *counted.columns, "moves / leaving AS share", "median_seconds"
@@ -90,6 +91,23 @@ def latest_by_instant(bronze: DataFrame) -> DataFrame:
     )
 
 
+def flagged_orders(bronze: DataFrame) -> DataFrame:
+    """The orders that a BAD latest version keeps out of Gold: why, and the last GOOD version it hides."""
+    version = f"struct({_VERSION_COLUMNS}, defect)"
+    return (
+        timed_versions(bronze)
+        .withColumn("defect", F.expr(silver.defect("event_time")))
+        .groupBy("order_id")
+        .agg(F.expr(f"max({version}) AS winner"), F.expr(f"max({version}) FILTER (WHERE defect IS NULL) AS good"))
+        .where("winner.defect IS NOT NULL")
+        .selectExpr(
+            "order_id",
+            *(f"winner.{name}" for name in ("defect", "seller_id", "total_amount", "event_ts")),
+            *(f"good.{name} AS good_{name}" for name in ("seller_id", "total_amount", "event_ts")),
+        )
+    )
+
+
 def restatement(bronze: DataFrame) -> DataFrame:
     """Each day's orders and GMV as they stood at that day's midnight, against today's figures.
 
@@ -112,7 +130,7 @@ def restatement(bronze: DataFrame) -> DataFrame:
     )
     reported = (
         silver.clean(standing.select("*", "winner.*"), "since", "until", "is_final")
-        .where("dq_flag = 'GOOD' AND order_date IS NOT NULL")
+        .where(f"{silver.IS_GOOD} AND order_date IS NOT NULL")
         .selectExpr("*", "(since <= order_date AND (until IS NULL OR order_date < until)) IS TRUE AS is_first")
         .groupBy("order_id", "order_date")
         .agg(

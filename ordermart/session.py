@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +26,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -67,6 +69,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """The rows, `checkpointed`, and one SQL aggregate over them that is taken in the same pass.
+
+    The figure may be None if there are no rows.
+    """
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, F.expr(aggregate).alias("figure")))
+    return stored, observation.get.get("figure")
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpointed`, but as Parquet: readers prune columns and the planner sees the true size."""
     path = work_folder(rows.sparkSession, label)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import sieve
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.parquet import empty_table
@@ -47,10 +47,10 @@ class MergedTable:
         parts = self._state()["parts"]
         return self._contents(self._scan(parts), parts)
 
-    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows of the keys in `wanted`. Other rows are dropped before they are combined."""
+    def read_covering(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows of the keys in `wanted` and of a few others. The rest is scanned but not shuffled."""
         parts = self._state()["parts"]
-        return self._contents(lookup(self._scan(parts), wanted.select(*keys).distinct(), keys, "left_semi"), parts)
+        return self._contents(sieve(self._scan(parts), wanted, keys), parts)
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._state()["batch_id"]

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from ordermart.sources.files import Folder
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
@@ -26,6 +28,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType, *, missing_ok
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table out to all cores if its scan would leave some idle. Worth it before heavy per-row work."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = Folder(table.sparkSession, path).size() < cores * _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores) if is_small else table
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table whole, so that no folder of an earlier write stays behind."""
     writer = gathered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -93,7 +93,8 @@ def json_lines_stream(
     Lines are read as text, since Spark's JSON reader would coerce types and unfold arrays. The key
     names the file, so that a dead letter can be traced. `clock` fixes the arrival time.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", batch_size).text(folder)
+    # By default Spark passes over a file that arrives with a week-old modification time.
+    lines = spark.readStream.options(maxFilesPerTrigger=batch_size, maxFileAge="36500d").text(folder)
     return lines.select(
         F.expr("cast(NULL AS bigint) AS message_id"),
         F.expr("cast(NULL AS int) AS shard"),

@@ -13,7 +13,6 @@ from ordermart.contract import payloads
 from ordermart.contract.document import Contract
 from ordermart.contract.validation import judge
 from ordermart.layers import bronze
-from ordermart.session import side_by_side
 from ordermart.sources.parquet import append_once
 from ordermart.streaming import runner
 
@@ -53,16 +52,14 @@ class Ingest:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             load = f"{name}-{batch_id}"
-            writes = [
-                lambda: bronze.append(batch.where("accepted").selectExpr(*landed), self.bronze_path, load),
-                lambda: append_once(batch.where("NOT accepted").selectExpr(*rejected), self.dead_letter_path, load),
-            ]
             batch.persist()
             try:
-                side_by_side(batch.sparkSession, lambda write: write(), writes)
+                append_once(batch.where("NOT accepted").selectExpr(*rejected), self.dead_letter_path, load)
+                bronze.append(batch.where("accepted").selectExpr(*landed), self.bronze_path, load)
             finally:
                 batch.unpersist()
 
         # A batch is parsed once and held for both writes; accepted rows need not carry their text.
         slim = bronze.stamp(routed).withColumn("payload", F.expr("if(accepted, NULL, payload)"))
-        runner.run(slim.selectExpr("accepted", *dict.fromkeys([*landed, *rejected])), self.progress_path, write_batch, pace)
+        needed = dict.fromkeys(["accepted", *landed, *rejected])
+        runner.run(slim.selectExpr(*needed), self.progress_path, write_batch, pace)

@@ -53,7 +53,7 @@ def match_deliveries(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         milestones.merge(batch, batch_id)
-        touched = milestones.read_matching(batch, ["order_id"])
+        touched = milestones.read_covering(batch, ["order_id"])
         matches.merge(_match(touched, deadline).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     events = timed_versions(bronze_stream).where("status IN ('CREATED', 'DELIVERED', 'CANCELLED')")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermart.contract import payloads
 from ordermart.layers import silver
@@ -60,7 +59,9 @@ def enrich(messages: DataFrame, registry: DataFrame, path: str, pace: runner.Pac
     return _append_batches(events, lambda batch: with_seller_details(batch, snapshot), path, pace)
 
 
-def _append_batches(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, pace: runner.Pace) -> DataFrame:
+def _append_batches(
+    stream: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, pace: runner.Pace
+) -> DataFrame:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
         if has_load(batch.sparkSession, path, load):

@@ -44,6 +44,10 @@ def expected_records(data_dir: str, query: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

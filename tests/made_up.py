@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermart import schemas
+from ordermart.functions.json_values import TYPE_NAMES
 from ordermart.sources.inputs import INPUT_SCHEMAS, input_path
 
 ABSENT = object()
@@ -112,9 +113,9 @@ class _Mess(random.Random):
         return repeated
 
     def moment(self) -> datetime:
-        day = date(2026, 2, 28) + timedelta(days=self.choice([0, 1, 2, 8, 9, 26, 27]))
+        day = datetime(2026, 2, 28) + timedelta(days=self.choice([0, 1, 2, 8, 9, 26, 27]))
         minutes = self.choice([0, 0, 30, 45, 60, 91, 720, 1410, 1439])
-        return datetime(day.year, day.month, day.day) + timedelta(minutes=minutes, microseconds=self.mostly(0, 1, 999999))
+        return day + timedelta(minutes=minutes, microseconds=self.mostly(0, 1, 999999))
 
     def time_text(self, moment: datetime) -> str | None:
         spellings = [
@@ -132,7 +133,11 @@ class _Mess(random.Random):
         return self.mostly(f"{(moment + lag).isoformat()}+00:00", f"{moment.isoformat()}+00:00", "unknown")
 
     def city(self) -> str | None:
-        return self.mostly(self.choice(["Northam", "Southam", "Évry"]), None, "", "northam", "E\N{COMBINING ACUTE ACCENT}vry")
+        odd = [None, "", "northam", "E\N{COMBINING ACUTE ACCENT}vry"]
+        return self.mostly(self.choice(["Northam", "Southam", "Évry"]), *odd)
+
+    def status(self) -> str | None:
+        return self.mostly(self.choice([*schemas.STATUSES, "CREATED"]), None, "", "cancelled", "CREATED ", "LOST")
 
     def category(self) -> str | None:
         odd = [None, "", "books", " Books ", "Garden/Pets", "Total", "Bücher", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
@@ -152,7 +157,7 @@ class _Mess(random.Random):
             "quantity": self.mostly(quantity, None, 0, -1),
             "unit_price": self.mostly(price, None, 0.0, -2.505),
             "total_amount": self.mostly(round(quantity * price, 6), None, 0.0, -3.335, 2.51, 2.510001, 1e-9),
-            "status": self.mostly(self.choice(schemas.STATUSES + ("CREATED",)), None, "", "cancelled", "CREATED ", "LOST"),
+            "status": self.status(),
             "buyer_city": self.city(),
             "event_ts": self.time_text(moment),
         }
@@ -214,7 +219,7 @@ class _Mess(random.Random):
             "draft_name": f"draft {number % 17}",
             "field_name": self.choice(["quantity", "category", "buyer_city", "coupon", "a.b", "it's", "total_amount"]),
             "rule_kind": self.choice(["required", "type", "type", "minLength", "minimum", "enum", "pattern"]),
-            "wanted_type": self.choice([None, "string", "number", "integer", "boolean", "null", "object", "array", "date"]),
+            "wanted_type": self.choice([None, *TYPE_NAMES, "date"]),
             "lower_limit": self.choice([None, 0.0, 2.0, 4.5]),
             "allowed_values": self.choice([None, [], ["Books", None], ["2", "Northam"]]),
         }

@@ -81,7 +81,11 @@ def test_all_errors_of_a_message_are_collected_in_order(spark):
 
 
 def test_formats_are_checked_on_request(spark):
-    expected = {VALID: [], payload(event_ts="2026-03-04"): ["$.event_ts: format"], payload(event_ts=1): ["$.event_ts: type"]}
+    expected = {
+        VALID: [],
+        payload(event_ts="2026-03-04"): ["$.event_ts: format"],
+        payload(event_ts=1): ["$.event_ts: type"],
+    }
     assert errors_of(spark, expected, check_formats=True) == expected
 
 
@@ -158,7 +162,8 @@ def test_repair_recovers_harmless_faults_as_payloads_that_ingest_takes(spark):
     recoverable = {
         payload(coupon="X", seller_name=None): event(seller_name=ABSENT),
         payload(category="  home & KITCHEN ", status="Created"): event(category="Home & Kitchen"),
-        payload(quantity="007", unit_price="0.50", total_amount="3.5"): event(quantity=7, unit_price=0.5, total_amount=3.5),
+        payload(quantity="007", unit_price="0.50"): event(quantity=7, unit_price=0.5),
+        payload(total_amount="3.5"): event(total_amount=3.5),
     }
     outcomes = by_payload(spark, [*recoverable, VALID], lambda batch: repair.replay_rejected(batch, Contract.load()))
     assert {text: json.loads(row["payload"]) for text, row in outcomes.items() if row["recovered"]} == recoverable

@@ -85,7 +85,8 @@ def test_the_sample_has_the_size_weights_and_shape_of_each_stratum(spark, data_d
         assert len(sample) == len({row["order_id"] for row in sample}) == k
         assert all(row.pop("weight") == n / k and row.items() <= members[row["order_id"]].items() for row in sample)
         for column in ("total_amount", "order_date", "order_id"):
-            whole, part = (sorted(row[column] for row in rows if row[column] is not None) for rows in (members.values(), sample))
+            whole = sorted(row[column] for row in members.values() if row[column] is not None)
+            part = sorted(row[column] for row in sample if row[column] is not None)
             gaps = (abs(bisect_right(part, cut) / k - bisect_right(whole, cut) / n) for cut in whole)
             assert max(gaps, default=0) <= 3 / math.sqrt(k)
 

@@ -7,8 +7,8 @@ from itertools import pairwise
 import pytest
 
 from ordermart.plans import insights
+from tests import brute_force
 from tests.comparing import assert_same_rows, expected_records, tuples
-from tests.test_operators import brute_force_page_rank
 
 
 @pytest.mark.parametrize("data", ["medium_data", "messy_data"])
@@ -20,10 +20,7 @@ def test_identity_groups_follow_every_chain_of_names(spark, request, data):
         signature = tuple(re.sub(" +", " ", (load[name] or "").strip(" ")).lower() for name in ("seller_name", "city"))
         if all(signature):
             holders[signature].add(load["seller_id"])
-    groups = {load["seller_id"]: {load["seller_id"]} for load in loads}
-    for sellers in holders.values():
-        merged = set().union(*(groups[seller] for seller in sellers))
-        groups.update(dict.fromkeys(merged, merged))
+    groups = brute_force.components((load["seller_id"] for load in loads), holders.values())
 
     expected = [(seller, min(group), len(group)) for seller, group in groups.items()]
     assert max(size for *_, size in expected) > 2
@@ -39,7 +36,7 @@ def test_journey_rank_is_page_rank_over_successive_orders(spark, messy_data):
         for earlier, later in pairwise(orders)
         if earlier["buyer_id"] == later["buyer_id"] and earlier["product_id"] != later["product_id"]
     )
-    scores = brute_force_page_rank({order["product_id"] for order in orders}, links, 20)
+    scores = brute_force.page_rank({order["product_id"] for order in orders}, links, 20)
     expected = [
         (product, sum(weight for (_, target), weight in links.items() if target == product), score)
         for product, score in scores.items()

@@ -3,6 +3,7 @@
 Small jobs mostly wait on Spark's scheduler, so those of one data set run side by side.
 """
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -11,13 +12,14 @@ import pytest
 from ordermart.plans import specifications
 from ordermart.plans.index import JOBS
 from ordermart.sources import merged_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tests.settings import AS_IF_LARGE, applied
 
 
 def check(spark, name: str, data_dir: str) -> None:
     """A job whose result is not fixed must at least run; its own tests say what it may return."""
     result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
     if name in specifications.names():
         assert_matches_sql(result, data_dir, specifications.specification(name))
     else:

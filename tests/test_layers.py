@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.layers import bronze, gold, incremental, serving, silver
+from ordermart.layers import audits, bronze, gold, incremental, serving, silver
 from ordermart.layers.lakehouse import Lakehouse
 from ordermart.layers.releases import GoldReleases
 from ordermart.plans import analysts
@@ -55,8 +55,8 @@ def lakehouse(spark, tmp_path) -> Lakehouse:
 
 
 def test_silver_keeps_the_latest_version_even_if_it_is_bad(spark):
-    orders = silver.orders(landed(spark)).select("order_id", "status", "total_amount", "order_hour", "is_cancelled", "dq_flag")
-    assert tuples(orders) == [
+    orders = silver.orders(landed(spark))
+    assert tuples(orders.select("order_id", "status", "total_amount", "order_hour", "is_cancelled", "dq_flag")) == [
         ("", "cancelled", 7.0, 7, False, "GOOD"),
         ("o1", "CANCELLED", 10.0, 10, True, "GOOD"),
         ("o2", "DELIVERED", 40.0, 23, False, "GOOD"),
@@ -68,6 +68,13 @@ def test_silver_keeps_the_latest_version_even_if_it_is_bad(spark):
     assert tuples(silver.dedup_audit(landed(spark))) == [(12, 8, 4, 2)]
 
 
+def test_a_rebuild_reports_what_it_removed_and_stores_both_copies(spark, tmp_path):
+    figures = silver.rebuild(landed(spark), str(tmp_path))
+    assert {"bronze_rows": 12, "duplicates_removed": 4, "good_rows": 4, "total_gmv": 32.0}.items() <= figures.items()
+    in_folders = silver.read_partitioned(spark, silver.partitioned_path(str(tmp_path)))
+    assert tuples(in_folders) == tuples(silver.read(spark, str(tmp_path))) == tuples(silver.orders(landed(spark)))
+
+
 def test_gold_takes_facts_from_good_orders_and_dimensions_from_all(spark):
     star = gold.star(silver.orders(landed(spark)))
     assert {name: rows.dtypes for name, rows in star.items()} == {
@@ -94,6 +101,18 @@ def test_gold_takes_facts_from_good_orders_and_dimensions_from_all(spark):
     assert tuples(gold.summary(star)) == [(57.0, 4, 4, 4, 4)]
 
 
+def test_the_integrity_checks_find_what_is_wrong_with_a_build(spark):
+    star = dict(gold.star(silver.orders(landed(spark))))
+    star["dim_seller"] = star["dim_seller"].where("seller_id <> 's1'")
+    star["dim_product"] = star["dim_product"].union(star["dim_product"].where("product_id < 'p3'"))
+    star["agg_seller_daily"] = star["agg_seller_daily"].where("category <> 'Toys'").replace(40.0, 40.01, "total_gmv")
+    assert tuples(audits.integrity(star).where("violations > 0")) == [
+        ("agg_seller_daily", "matches_facts", 4, 2),
+        ("dim_product", "unique_key", 4, 2),
+        ("dim_seller", "covers_facts", 2, 1),
+    ]
+
+
 def test_repeating_and_reordering_bronze_changes_no_order(spark, messy_data):
     rows = read_bronze(spark, messy_data)
     shuffled = rows.union(rows).repartition(7, F.rand(1)).sortWithinPartitions(F.rand(2))
@@ -105,7 +124,8 @@ def test_an_append_leaves_earlier_files_alone(spark, lakehouse):
     bronze.append(landed(spark, []), lakehouse.bronze_path, "nothing")
     assert data_files(lakehouse.bronze_path) == before
 
-    late = [delivery(event_ts="2026-03-31T23:00:00-04:00"), delivery(event_ts="soon"), delivery(event_ts=None, ingested_at="?")]
+    late = [delivery(event_ts="2026-03-31T23:00:00-04:00"), delivery(event_ts="soon")]
+    late.append(delivery(event_ts=None, ingested_at="?"))
     bronze.append(landed(spark, late), lakehouse.bronze_path, "late")
     assert before.items() <= data_files(lakehouse.bronze_path).items()
     stored = dict(tuples(bronze.read(spark, lakehouse.bronze_path).groupBy("date").count()))
@@ -201,7 +221,8 @@ def test_a_reload_leaves_nothing_of_the_load_before(spark, lakehouse):
         assert serving.reload(star, store) == dict.fromkeys(schemas.SERVING, 1)
 
     whole_second = datetime(1969, 12, 31, 23, 59, 59)
-    assert tuples(store.read(spark, "fact_orders").select("order_id", "quantity", "event_ts")) == [("o1", -1, whole_second)]
+    facts = store.read(spark, "fact_orders")
+    assert tuples(facts.select("order_id", "quantity", "event_ts")) == [("o1", -1, whole_second)]
     assert tuples(store.read(spark, "dim_seller").select("seller_id", "registered_at")) == [("s1", whole_second)]
     for name in ("dim_product", "agg_seller_daily"):
         assert tuples(store.read(spark, name)) == tuples(star[name])

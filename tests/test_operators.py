@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import quantiles
 from ordermart.operators.graph import connected_components, page_rank
-from ordermart.operators.joins import as_of, lookup
+from ordermart.operators.joins import as_of, lookup, sieve
 from ordermart.operators.keyed import greatest_per_key, net_per_key, stack
 from ordermart.operators.ordered import scan_groups
 from ordermart.operators.overlap import overlapping_pairs
 from ordermart.operators.sampling import stratified_sample
 from ordermart.operators.sessions import fuse_sessions
+from tests import brute_force
 from tests.comparing import assert_same_rows, tuples
 from tests.made_up import frame_of
 
@@ -91,12 +92,21 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
     assert_same_rows(tuples(lookup(rows, table, ["k"], "inner", nulls_match=True)), [(None, 1), ("", 2)])
 
 
+def test_a_sieve_keeps_all_wanted_keys_and_few_others(spark):
+    kept = sieve(spark.range(2_000_000), spark.range(1_000_000), ["id"])
+    wanted, others = kept.selectExpr("count_if(id < 1000000)", "count_if(id >= 1000000)").first()
+    assert wanted == 1_000_000 and others < 2_000
+
+
 def test_as_of_takes_the_entry_in_force(spark, rng):
     rows = [(skewed_key(rng, 5), rng.choice([None, 20, 20, rng.randint(0, 40)]), n % 250) for n in range(300)]
-    history = [(skewed_key(rng, 4), rng.choice([None, 20, rng.randint(5, 40)]), n, rng.choice([None, n])) for n in range(60)]
+    history = [
+        (skewed_key(rng, 4), rng.choice([None, 20, rng.randint(5, 40)]), n, rng.choice([None, n])) for n in range(60)
+    ]
+    entries = grouped(entry for entry in history if None not in entry[:2])
     expected = []
     for key, time, row in rows:
-        in_force = [entry[1:] for entry in history if None not in (key, time, entry[1]) and entry[0] == key and entry[1] <= time]
+        in_force = [entry for entry in entries[key] if time is not None and entry[0] <= time]
         expected.append((key, time, row, *max(in_force, default=(None, None, None))[1:]))
 
     joined = as_of(
@@ -135,37 +145,19 @@ def test_connected_components_follow_long_chains_and_hubs(spark, rng):
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(800, 890)), (950, 950), (951, None)]
     edges += [(rng.randint(400, 500), rng.randint(400, 500)) for _ in range(60)]
-    component = {node: {node} for edge in edges for node in edge if node is not None}
-    for a, b in edges:
-        if b is not None:
-            merged = component[a] | component[b]
-            component.update(dict.fromkeys(merged, merged))
+    component = brute_force.components(range(1000), (edge for edge in edges if None not in edge))
 
     expected = [(node, min(members)) for node, members in component.items() if node != min(members)]
     assert_same_rows(tuples(connected_components(frame_of(spark, "a int, b int", edges))), expected)
 
 
-def brute_force_page_rank(nodes, weights: Counter, iterations: int) -> dict:
-    outgoing = Counter()
-    for (source, _), weight in weights.items():
-        outgoing[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        stranded = sum(score for node, score in scores.items() if not outgoing[node])
-        received = dict.fromkeys(nodes, stranded / len(nodes))
-        for (source, target), weight in weights.items():
-            received[target] += scores[source] * weight / outgoing[source]
-        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    return scores
-
-
 @pytest.mark.parametrize("iterations", [1, 7])
 def test_page_rank_handles_hubs_dead_ends_and_lone_nodes(spark, rng, iterations):
     nodes = range(30)
     weights = Counter((rng.choice([0, rng.randint(0, 19)]), rng.choice([1, rng.randint(1, 25)])) for _ in range(90))
-    edges = frame_of(spark, "source int, target int, weight long", [(*edge, weight) for edge, weight in weights.items()])
-    scores = page_rank(frame_of(spark, "node int", [(node,) for node in nodes]), edges, iterations)
-    assert_same_rows(tuples(scores), list(brute_force_page_rank(nodes, weights, iterations).items()))
+    edges = frame_of(spark, "source int, target int, weight long", [(*edge, weights[edge]) for edge in weights])
+    scores = page_rank(frame_of(spark, "node int", [(node,) for node in nodes]), edges, iterations, lane_edges=2)
+    assert_same_rows(tuples(scores), list(brute_force.page_rank(nodes, weights, iterations).items()))
 
 
 @pytest.mark.parametrize("at_least", [2, 3])

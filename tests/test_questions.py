@@ -135,7 +135,8 @@ def test_a_model_writes_the_sql_for_questions_that_are_not_on_file(spark, desk,
         for number, text in enumerate(["SELECT 6", "SELECT 7", " "])
     ]
     questions = frame_of(spark, "question string", [(question,) for question in asked])
-    answered = english.answer(desk, questions, str(tmp_path / "answers"), model, frame(spark, schemas.SQL_REQUESTS, earlier))
+    on_file = frame(spark, schemas.SQL_REQUESTS, earlier)
+    answered = english.answer(desk, questions, str(tmp_path / "answers"), model, on_file)
     answers = {question: row for question, (row,) in rows_by("question", answered).items()}
 
     sellers = desk.tables["dim_seller"].count()

@@ -109,7 +109,8 @@ def test_an_append_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path
 
 def test_a_folder_removes_only_what_it_made_itself(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    own, kept, foreign = folder.new_subfolder("x"), folder.new_subfolder("x"), Folder(spark, str(tmp_path)).new_subfolder("x")
+    own, kept = folder.new_subfolder("x"), folder.new_subfolder("x")
+    foreign = Folder(spark, str(tmp_path)).new_subfolder("x")
     for name in (own, kept, foreign):
         (tmp_path / name).mkdir()
     folder.remove_own(keep=[kept])
@@ -138,7 +139,7 @@ def test_a_merged_table_takes_each_batch_once(spark, tmp_path, monkeypatch, is_l
         expected.update(batch)
         table = counter(spark, tmp_path)
         assert dict(tuples(table.read())) == dict(+expected)
-        assert tuples(table.read_matching(counts(spark, a=0, z=0), ["k"])) == [("a", expected["a"])]
+        assert tuples(table.read_covering(counts(spark, a=0, z=0), ["k"])) == [("a", expected["a"])]
         parts = {Path(file).parent for file in table.read().inputFiles()}
         assert len(parts) == ([1, 2, 3, 1, 2][batch_id] if is_large else 1)
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -89,7 +90,8 @@ def test_a_resumed_gated_ingest_puts_each_message_in_one_store(spark, messy_data
     ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", batches=2)
     for pace in (Pace(stop_after=1), DRAIN):
         ingest.run_gated(stream, Contract.load(), pace)
-    landed, rejected = (spark.read.parquet(path).select("message_id") for path in (ingest.bronze_path, ingest.dead_letter_path))
+    landed = spark.read.parquet(ingest.bronze_path).select("message_id")
+    rejected = spark.read.parquet(ingest.dead_letter_path).select("message_id")
     assert tuples(landed.union(rejected)) == tuples(read_messages(spark, messy_data).select("message_id"))
 
 
@@ -114,7 +116,8 @@ def test_resends_are_dropped_across_batches_and_restarts(spark, messy_data, tmp_
     passed = records(relay.drop_resends(stream, str(tmp_path)))
     sent = records(read_messages(spark, messy_data))
 
-    assert Counter((row["msg_key"], row["payload"]) for row in passed) == {(row["msg_key"], row["payload"]): 1 for row in sent}
+    content = itemgetter("msg_key", "payload")
+    assert Counter(map(content, passed)) == dict.fromkeys(map(content, sent), 1)
     assert all(row in sent for row in passed)
     assert 0 < len(early) < len(passed) < len(sent) and all(row in passed for row in early)
 
@@ -131,7 +134,8 @@ def test_enrichment_resumes_without_doubling(spark, messy_data, tmp_path):
     stream = stream_input(spark, messy_data, "order_messages", batches=2)
     registry = merges.current_sellers(read_input(spark, messy_data, "seller_loads"))
     relay.enrich(stream, registry, str(tmp_path), Pace(stop_after=1))
-    assert_matches_sql(relay.enrich(stream, registry, str(tmp_path)), messy_data, specification("stream_seller_enrichment"))
+    enriched = relay.enrich(stream, registry, str(tmp_path))
+    assert_matches_sql(enriched, messy_data, specification("stream_seller_enrichment"))
 
 
 def test_a_crash_between_the_aggregate_and_the_orders_corrects_only_once(inbox, tmp_path, monkeypatch):
@@ -145,7 +149,8 @@ def test_a_crash_between_the_aggregate_and_the_orders_corrects_only_once(inbox,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(live_tables.incremental, "tracked", fail)
         live_tables.maintain_seller_daily(inbox.stream, root)
-    assert tuples(live_tables.maintain_seller_daily(inbox.stream, root)) == [(date(2026, 3, 5), "s2", "Books", 1, 10.0, 1)]
+    daily = live_tables.maintain_seller_daily(inbox.stream, root)
+    assert tuples(daily) == [(date(2026, 3, 5), "s2", "Books", 1, 10.0, 1)]
 
 
 def test_a_late_creation_changes_which_event_closes_the_order(inbox, tmp_path):
