@@ -22,7 +22,7 @@ from ordermart.reports import dashboard
 from ordermart.sources.parquet import read_table
 from ordermart.sources.topic import FolderTopic, KafkaTopic, encode_events, json_lines_stream
 from ordermart.streaming.ingest import Ingest
-from ordermart.streaming.runner import Pace
+from ordermart.streaming.runner import RunOptions
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -37,11 +37,11 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         messages = json_lines_stream(spark, options.topic, **size)
     else:
         messages = _topic(options).stream(spark, **size)
-    job, pace = Ingest.under(options.root), Pace(every=options.every)
+    job, running = Ingest.under(options.root), RunOptions(every=options.every)
     if options.gated or options.contract:
-        job.run_gated(messages, Contract.load(options.contract), pace)
+        job.run_gated(messages, Contract.load(options.contract), running)
     else:
-        job.run(messages, pace)
+        job.run(messages, running)
 
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

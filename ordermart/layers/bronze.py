@@ -79,9 +79,11 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
         "compaction",
     )
     tasks = before.agg(F.sum("pieces")).first()[0] or 1
+    # A date's pieces go to consecutive tasks, so no two of them end up in one file.
+    task = F.expr(f"int(pmod(hash(date) + pmod(xxhash64(file, file_row), pieces), {tasks}))")
     (
         lookup(original, before.select("date", "pieces"), ["date"], nulls_match=True)
-        .repartition(tasks, "date", F.expr("pmod(xxhash64(file, file_row), pieces)"))
+        .repartitionById(tasks, task)
         .drop("file", "file_bytes", "file_row", "pieces")
         .write.partitionBy("date")
         .parquet(target)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import money
 from ordermart.layers import merges, silver
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, sieve
 from ordermart.operators.keyed import net_per_key
 from ordermart.sources.merged_table import MergedTable
 
@@ -94,7 +94,7 @@ def corrections(changed: DataFrame) -> DataFrame:
 def correction_report(stored: DataFrame, signed: DataFrame) -> DataFrame:
     """How `corrections` move the figures that readers of the stored exact aggregate see."""
     keys = _DAILY_KEYS.names
-    before = stored.selectExpr(*keys, "total_orders AS orders_before", "total_gmv AS gmv_before")
+    before = sieve(stored, signed, keys).selectExpr(*keys, "total_orders AS orders_before", "total_gmv AS gmv_before")
     return (
         lookup(signed, before, keys, nulls_match=True)
         .selectExpr(

@@ -1,52 +1,57 @@
-"""The risk that an order is cancelled, from what is known when it is placed."""
+"""The risk that an order is cancelled, from what is known when it is placed.
+
+A logistic regression on a few traits of the order gives the log odds, and each seller shifts them
+by its own record. The regression is tiny and converges in a handful of passes. The shifts are a
+table that is joined, so the model works for any number of sellers.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpointed
-
-# Centring the amount on a typical order's logarithm lets the solver converge in few passes.
-_FEATURES = {
-    "in_category": "category",
-    "from_seller": "seller_id",
-    "is_local": "double(buyer_city <=> seller_city)",
-    "order_size": "ln(1 + least(total_amount, 1e9)) - 7",
-}
-# The ridge penalty, in orders: it holds a seller with few of them close to the average.
+from ordermart import schemas
+from ordermart.functions.json_values import quoted
+from ordermart.operators.joins import lookup
+from ordermart.operators.keyed import stack
+from ordermart.session import measured
+from ordermart.sources.parquet import read_table
+
+_TRAITS = (
+    "ln(1 + least(total_amount, 1e9))",
+    "double(buyer_city <=> seller_city)",
+    *(f"double(category <=> {quoted(category)})" for category in schemas.CATEGORIES),
+)
+# The ridge penalty. It holds a seller with few orders, and a rare trait, close to the average.
 _PRIOR_STRENGTH = 4.0
-_MAX_HASH_BITS = 20
 
+_SELLER_SHIFTS = schemas.table(seller_id=schemas.TEXT, shift=schemas.DOUBLE)
 
-def train(facts: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression on the facts' `is_cancelled` and save it in the new folder `model_path`.
 
-    Features are hashed, so the model has a fixed greatest size however many sellers there are.
-    """
-    examples = _described(facts).selectExpr("double(is_cancelled) AS label", *_FEATURES)
+def train(facts: DataFrame, model_path: str) -> None:
+    """Learn from the facts' `is_cancelled` and save the model in the new folder `model_path`."""
+    orders = _with_traits(facts).selectExpr("seller_id", "features", "double(is_cancelled) AS label")
     # One blank example of each outcome keeps the fit defined when the facts lack either.
-    prior = facts.sparkSession.sql("VALUES (0D), (1D) AS prior(label)")
-    examples = checkpointed(examples.unionByName(prior, allowMissingColumns=True))
-    rows, sellers = examples.agg(F.count("*"), F.approx_count_distinct("from_seller")).first()
-    width = 1 << min((4 * sellers + 1000).bit_length(), _MAX_HASH_BITS)
-    learner = LogisticRegression(regParam=_PRIOR_STRENGTH / rows, standardization=False, maxIter=40, tol=1e-4)
-    learner.fit(_hashed(examples, width)).save(model_path)
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_TRAITS)))
+    prior = facts.sparkSession.sql("VALUES (0D), (1D) AS prior(label)").withColumn("features", blank)
+    examples, count = measured(stack([orders, prior]), "count(*)")
+
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_STRENGTH / count).fit(examples)
+    regression.save(f"{model_path}/regression")
+    # One Newton step from no shift: the surplus of cancellations over its variance.
+    shift = F.expr(f"sum(label - prediction) / (sum(prediction * (1 - prediction)) + {_PRIOR_STRENGTH}) AS shift")
+    regression.transform(examples).groupBy("seller_id").agg(shift).write.parquet(f"{model_path}/sellers")
 
 
 def score(facts: DataFrame, model_path: str) -> DataFrame:
     """Add `risk`, a probability, from the saved model. The facts' statuses play no part."""
-    model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(_hashed(_described(facts), model.numFeatures))
-    return scored.select(*facts.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
-
-
-def _described(facts: DataFrame) -> DataFrame:
-    return facts.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
+    regression = GeneralizedLinearRegressionModel.load(f"{model_path}/regression").setLinkPredictionCol("log_odds")
+    shifts = read_table(facts.sparkSession, f"{model_path}/sellers", _SELLER_SHIFTS)
+    scored = lookup(regression.transform(_with_traits(facts)), shifts, ["seller_id"])
+    return scored.selectExpr(*facts.columns, "1 / (1 + exp(-log_odds - coalesce(shift, 0))) AS risk")
 
 
-def _hashed(rows: DataFrame, width: int) -> DataFrame:
-    return FeatureHasher(numFeatures=width, inputCols=list(_FEATURES), outputCol="features").transform(rows)
+def _with_traits(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_TRAITS)})")))

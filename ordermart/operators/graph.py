@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.session import checkpointed, measured
-
-_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+from ordermart.session import SHUFFLE_PARTITIONS, checkpointed, measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def page_rank(
     """
     nodes, node_count = measured(nodes, "count(*)")
     shares, edge_count = measured(_shares_in_lanes(edges, damping, lane_edges), "count(*)")
-    tasks = min((edge_count or 0) // (10 * lane_edges) + 1, int(edges.sparkSession.conf.get(_SHUFFLE_TASKS)))
+    tasks = min((edge_count or 0) // (10 * lane_edges) + 1, int(edges.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
     shares = shares.repartition(tasks, "node", "lane").sortWithinPartitions("node", "lane").persist()
 
     def score(travelled: float) -> str:

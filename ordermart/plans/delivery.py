@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.layers import bronze, gold, merges, serving
-from ordermart.plans.wiring import STREAM_BATCHES, lakehouse_on, new_lakehouse, read_bronze, store_gold, stream_input
+from ordermart.plans.wiring import STREAM_BATCHES, lakehouse_at, lakehouse_on, read_bronze, store_gold, stream_input
 from ordermart.session import work_folder
 from ordermart.sources.inputs import read_input
 from ordermart.sources.merged_table import MergedTable
@@ -39,12 +39,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.row_counts(spark)
 
 
-def topic_to_serving(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Drain the topic onto a copy of existing Bronze, refresh all layers, and return the served daily table."""
-    lakehouse = new_lakehouse(spark)
+def topic_to_serving(
+    spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES, root: str | None = None
+) -> DataFrame:
+    """Drain the topic onto a copy of existing Bronze, refresh all layers, and return the served daily table.
+
+    Run again with the same `root`, it neither copies nor ingests anything twice.
+    """
+    root = root or work_folder(spark, "lakehouse")
+    lakehouse = lakehouse_at(root)
     bronze.append(read_bronze(spark, data_dir), lakehouse.bronze_path, "history")
-    ingest = Ingest(lakehouse.bronze_path, work_folder(spark, "dead-letters"), work_folder(spark, "progress"))
-    ingest.run(stream_input(spark, data_dir, "order_messages", batches))
+    Ingest.under(root).run(stream_input(spark, data_dir, "order_messages", batches, root))
     lakehouse.refresh(spark)
     return lakehouse.serving_store.read(spark, "agg_seller_daily")
 

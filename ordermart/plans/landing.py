@@ -17,7 +17,7 @@ from ordermart.sources.inputs import read_input
 from ordermart.sources.parquet import empty_table, read_table
 from ordermart.sources.topic import FolderTopic, encode_events
 from ordermart.streaming.ingest import Ingest
-from ordermart.streaming.runner import DRAIN, Pace
+from ordermart.streaming.runner import DRAIN, RunOptions
 
 BACKFILL_CUTS = ("2026-03-02", "2026-03-16")
 
@@ -41,8 +41,8 @@ def bronze_ingest_resume(spark: SparkSession, data_dir: str, batches: int = STRE
     """Rehearse recovery: cut an ingest off, resume it, run it once more, and count Bronze per date."""
     ingest = Ingest.under(work_folder(spark, "ingest"))
     messages = stream_input(spark, data_dir, "order_messages", batches)
-    for pace in (Pace(stop_after=1), DRAIN, DRAIN):
-        ingest.run(messages, pace)
+    for options in (RunOptions(stop_after=1), DRAIN, DRAIN):
+        ingest.run(messages, options)
     return bronze.date_summary(bronze.read(spark, ingest.bronze_path))
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.contract.document import Contract
 from ordermart.layers import merges
-from ordermart.plans.wiring import STREAM_BATCHES, as_bronze, stream_input
+from ordermart.plans.wiring import STREAM_BATCHES, as_bronze, sized_for, stream_input
 from ordermart.session import work_folder
 from ordermart.sources.inputs import read_input
 from ordermart.streaming import journeys, live_tables, monitors, relay
-from ordermart.streaming.runner import Pace
+from ordermart.streaming.runner import RunOptions
 
 REPORT_TIME = datetime(2026, 3, 30, tzinfo=UTC)
 
@@ -33,26 +33,29 @@ def stream_additive_merge(spark: SparkSession, data_dir: str, batches: int = STR
     """Add increments into daily totals per seller exactly once, rehearsing a crash after the first batch."""
     increments = stream_input(spark, data_dir, "seller_daily_loads", batches)
     path, keys = work_folder(spark, "sales"), ["sales_date", "seller_id"]
-    live_tables.add_sales(increments, path, keys, Pace(stop_after=1))
+    live_tables.add_sales(increments, path, keys, RunOptions(stop_after=1))
     return live_tables.add_sales(increments, path, keys)
 
 
 def stream_resend_filter(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
     """Pass each distinct message on once, dropping the copies that senders' retries put on the topic."""
-    passed = relay.drop_resends(stream_input(spark, data_dir, "order_messages", batches), work_folder(spark, "passed"))
+    messages = stream_input(spark, data_dir, "order_messages", batches)
+    passed = relay.drop_resends(messages, work_folder(spark, "passed"), sized_for(spark, data_dir, "order_messages"))
     return passed.select("msg_key", "payload", "message_id", "broker_ts")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
     """Count incoming events and their amounts per hour of event time and status."""
     messages = stream_input(spark, data_dir, "order_messages", batches)
-    return monitors.hourly_volume(messages, work_folder(spark, "hourly-volume"))
+    options = sized_for(spark, data_dir, "order_messages")
+    return monitors.hourly_volume(messages, work_folder(spark, "hourly-volume"), options)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
     """Watch the share of contract violations over sliding windows, with an alert when it is high."""
     messages = stream_input(spark, data_dir, "order_messages", batches)
-    return monitors.reject_rate(messages, Contract.load(), work_folder(spark, "reject-rate"))
+    options = sized_for(spark, data_dir, "order_messages")
+    return monitors.reject_rate(messages, Contract.load(), work_folder(spark, "reject-rate"), options)
 
 
 def stream_seller_enrichment(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
@@ -73,4 +76,5 @@ def stream_delivery_match(
 def stream_buyer_sessions(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
     """Group each buyer's new orders into shopping sessions as they stream in."""
     landed = stream_input(spark, data_dir, "bronze_orders", batches)
-    return journeys.buyer_sessions(landed, work_folder(spark, "sessions"))
+    options = sized_for(spark, data_dir, "bronze_orders")
+    return journeys.buyer_sessions(landed, work_folder(spark, "sessions"), options=options)

@@ -12,13 +12,17 @@ from ordermart import schemas
 from ordermart.contract import payloads
 from ordermart.layers import bronze, gold, silver
 from ordermart.layers.lakehouse import Lakehouse
-from ordermart.session import work_folder
+from ordermart.session import SHUFFLE_PARTITIONS, work_folder
+from ordermart.sources.files import Folder
 from ordermart.sources.inputs import input_path, read_input
 from ordermart.sources.parquet import spread_if_small
 from ordermart.sources.topic import replay
+from ordermart.streaming.runner import RunOptions
 
 STREAM_BATCHES = 3
 
+_BYTES_PER_STATE_STORE = 2 << 20
+
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_orders")
@@ -28,8 +32,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_input(spark, data_dir, "order_messages"), input_path(data_dir, "order_messages"))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    return replay(read_input(spark, data_dir, name), input_path(data_dir, name), batches)
+def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int, root: str | None = None) -> DataFrame:
+    """A raw table as a stream. A job that is to resume in a later run passes its own `root`."""
+    copy_path = f"{root}/replay" if root else work_folder(spark, "replay")
+    return replay(read_input(spark, data_dir, name), input_path(data_dir, name), batches, copy_path)
+
+
+def sized_for(spark: SparkSession, data_dir: str, name: str) -> RunOptions:
+    """Options for draining a raw table with no more state stores than its size gives work to."""
+    wanted = Folder(spark, input_path(data_dir, name)).size() // _BYTES_PER_STATE_STORE + 2
+    return RunOptions(state_partitions=min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS))))
 
 
 def as_bronze(messages: DataFrame) -> DataFrame:
@@ -45,9 +57,13 @@ def derive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.fact_orders(derive_silver(spark, data_dir))
 
 
+def lakehouse_at(root: str) -> Lakehouse:
+    """The lakehouse in `root`, with a serving database that belongs to that folder alone."""
+    return Lakehouse.under(root, database=f"serving_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}")
+
+
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
-    """An empty lakehouse in the shared folder, with a serving database of its own."""
-    return Lakehouse.under(work_folder(spark, "lakehouse"), database=f"serving_{uuid.uuid4().hex[:12]}")
+    return lakehouse_at(work_folder(spark, "lakehouse"))
 
 
 def lakehouse_on(spark: SparkSession, data_dir: str) -> Lakehouse:

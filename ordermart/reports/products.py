@@ -31,7 +31,7 @@ def best_sellers(facts: DataFrame, products: DataFrame, count: int = 10) -> Data
         .agg(F.expr("count(*) AS orders"), F.expr("sum(quantity) AS units"), money.total("total_amount").alias("gmv"))
     )
     best = top_per_key(sales, ["category"], [F.desc("gmv"), "product_id"], count)
-    named = lookup(best, products.select("product_id", "product_name"), ["product_id"])
+    named = best.join(products.select("product_id", "product_name"), "product_id", "left")
     return named.select("category", "position", "product_id", "product_name", "orders", "units", "gmv")
 
 

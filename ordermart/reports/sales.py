@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions import money, times
-from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import stack
 
 
@@ -98,8 +97,8 @@ def city_flows(facts: DataFrame) -> DataFrame:
     )
     both_ways = "PARTITION BY least(seller_city, buyer_city), greatest(seller_city, buyer_city) ORDER BY seller_city"
     other_way = f"coalesce(lag(gmv) OVER ({both_ways}), lead(gmv) OVER ({both_ways}), 0)"
-    paired = flows.selectExpr("*", f"if(seller_city = buyer_city, gmv, {other_way}) AS reverse_gmv")
-    outbound = facts.groupBy("seller_city").agg(F.expr("count(*) AS outbound"))
-    return lookup(paired, outbound, ["seller_city"]).selectExpr(
-        *flows.columns, "orders / outbound AS outbound_share", "reverse_gmv"
+    return flows.selectExpr(
+        "*",
+        "orders / sum(orders) OVER (PARTITION BY seller_city) AS outbound_share",
+        f"if(seller_city = buyer_city, gmv, {other_way}) AS reverse_gmv",
     )

@@ -10,7 +10,6 @@ from ordermart.functions import money, times
 from ordermart.functions.json_values import quoted
 from ordermart.layers import silver
 from ordermart.operators import quantiles
-from ordermart.operators.joins import lookup
 from ordermart.operators.ordered import scan_groups
 from ordermart.session import checkpointed
 
@@ -65,10 +64,8 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
     counted = moves.groupBy(*kind).agg(F.expr("count(*) AS moves"), F.expr("count(DISTINCT order_id) AS orders"))
     durations = quantiles.distribution(moves, kind, "seconds")
     medians = durations.groupBy(*kind).agg(quantiles.median().alias("median_seconds"))
-    leaving = moves.groupBy("from_status").agg(F.expr("count(*) AS leaving"))
-    return lookup(counted.join(medians, kind), leaving, ["from_status"]).selectExpr(
-        *counted.columns, "moves / leaving AS share", "median_seconds"
-    )
+    share = "moves / sum(moves) OVER (PARTITION BY from_status) AS share"
+    return counted.join(medians, kind).selectExpr(*counted.columns, share, "median_seconds")
 
 
 def latest_by_instant(bronze: DataFrame) -> DataFrame:

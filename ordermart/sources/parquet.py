@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 from ordermart.sources.files import Folder
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_PARALLEL_MOVES = 8
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -36,7 +39,13 @@ def spread_if_small(table: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table whole, so that no folder of an earlier write stays behind."""
+    """Replace a table whole, so that no folder of an earlier write stays behind.
+
+    A folder that holds anything but such a table is refused, so a mistyped path costs nothing.
+    """
+    own = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|part-.*|({'|'.join(partition_by)})=.*")
+    if foreign := [name for name in Folder(rows.sparkSession, path).find("*") if not own.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of the table to replace")
     writer = gathered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
 
@@ -55,8 +64,9 @@ def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[st
         gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(f"{path}/{aside}")
         table.create_text(receipt, aside)
     aside = table.read_text(receipt)
-    for name in table.find(f"{aside}/{'*/' * len(partition_by)}*.parquet"):
-        table.move(name, name.removeprefix(f"{aside}/"))
+    waiting = table.find(f"{aside}/{'*/' * len(partition_by)}*.parquet")
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda name: table.move(name, name.removeprefix(f"{aside}/")), waiting))
     table.remove_own()
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.session import work_folder
+from ordermart.sources.files import Folder
 from ordermart.sources.parquet import gathered, read_table
 
-_REPLAY_FILE_ROWS = (5_000, 1_000_000)
+_FEWEST_ROWS_PER_FILE = 4_000
+_MOST_ROWS_PER_FILE = 1_000_000
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -104,20 +105,25 @@ def json_lines_stream(
     )
 
 
-def replay(table: DataFrame, path: str, batches: int) -> DataFrame:
+def replay(table: DataFrame, path: str, batches: int, copy_path: str) -> DataFrame:
     """The Parquet `table` stored at `path` as a stream of about `batches` batches.
 
-    A file stream cannot cut a file. A table of enough files is streamed where it lies; one of
-    fewer is first copied into smaller files.
+    A file stream cannot cut a file. A table of enough files is streamed where it lies; one of fewer
+    is first copied into smaller files at `copy_path`. Saved progress names files, so a copy that is
+    already there is used again.
     """
     spark = table.sparkSession
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        path = work_folder(spark, "replay")
-        batch_rows = max(math.ceil(table.count() / batches), 1)
-        fewest, most = _REPLAY_FILE_ROWS
-        per_batch = max(min(spark.sparkContext.defaultParallelism, batch_rows // fewest), math.ceil(batch_rows / most))
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / per_batch)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(path)
+    if len(table.inputFiles()) < max(batches, 2):
+        if not Folder(spark, copy_path).exists("_SUCCESS"):
+            table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(copy_path)
+        table, path = spark.read.schema(table.schema).parquet(copy_path), copy_path
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """A size that gives every core a file of each batch, unless the files would be tiny or huge."""
+    batch_rows = max(math.ceil(table.count() / batches), 1)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files = max(min(cores, batch_rows // _FEWEST_ROWS_PER_FILE), math.ceil(batch_rows / _MOST_ROWS_PER_FILE))
+    return math.ceil(batch_rows / files)

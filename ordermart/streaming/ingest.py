@@ -15,6 +15,7 @@ from ordermart.contract.validation import judge
 from ordermart.layers import bronze
 from ordermart.sources.parquet import append_once
 from ordermart.streaming import runner
+from ordermart.streaming.runner import DRAIN, RunOptions
 
 UNDECODABLE = "$: undecodable"
 
@@ -31,12 +32,12 @@ class Ingest:
     def under(cls, root: str) -> Ingest:
         return cls(f"{root}/bronze", f"{root}/dead_letters", f"{root}/ingest_progress")
 
-    def run(self, messages: DataFrame, pace: runner.Pace = runner.DRAIN) -> None:
+    def run(self, messages: DataFrame, options: RunOptions = DRAIN) -> None:
         """Land every message that can be decoded. The rest become dead letters and hold nothing up."""
         routed = payloads.decode(payloads.parse(messages)).withColumn("accepted", F.expr("reason IS NULL"))
-        self._write(routed, schemas.BRONZE.names, schemas.DEAD_LETTER.names, pace)
+        self._write(routed, schemas.BRONZE.names, schemas.DEAD_LETTER.names, options)
 
-    def run_gated(self, messages: DataFrame, contract: Contract, pace: runner.Pace = runner.DRAIN) -> None:
+    def run_gated(self, messages: DataFrame, contract: Contract, options: RunOptions = DRAIN) -> None:
         """Land only messages that also keep the contract, with their ids. Dead letters list their errors."""
         judged = payloads.decode(judge(payloads.parse(messages), contract))
         routed = judged.withColumns(
@@ -45,9 +46,9 @@ class Ingest:
                 "errors": F.expr(f"if(is_valid, array('{UNDECODABLE}'), errors)"),
             }
         )
-        self._write(routed, [*schemas.BRONZE.names, "message_id"], schemas.REJECTED.names, pace)
+        self._write(routed, [*schemas.BRONZE.names, "message_id"], schemas.REJECTED.names, options)
 
-    def _write(self, routed: DataFrame, landed: Sequence[str], rejected: Sequence[str], pace: runner.Pace) -> None:
+    def _write(self, routed: DataFrame, landed: Sequence[str], rejected: Sequence[str], options: RunOptions) -> None:
         name = runner.stream_name(routed.sparkSession, self.progress_path)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -62,4 +63,4 @@ class Ingest:
         # A batch is parsed once and held for both writes; accepted rows need not carry their text.
         slim = bronze.stamp(routed).withColumn("payload", F.expr("if(accepted, NULL, payload)"))
         needed = dict.fromkeys(["accepted", *landed, *rejected])
-        runner.run(slim.selectExpr(*needed), self.progress_path, write_batch, pace)
+        runner.run(slim.selectExpr(*needed), self.progress_path, write_batch, options)

@@ -15,6 +15,7 @@ from ordermart.operators.sessions import fuse_sessions
 from ordermart.reports.versions import timed_versions
 from ordermart.sources.merged_table import MergedTable
 from ordermart.streaming import runner
+from ordermart.streaming.runner import DRAIN, RunOptions
 from ordermart.streaming.relay import first_copies
 
 DELIVERY_DEADLINE = timedelta(hours=72)
@@ -38,7 +39,7 @@ def match_deliveries(
     root: str,
     report_time: datetime,
     deadline: timedelta = DELIVERY_DEADLINE,
-    pace: runner.Pace = runner.DRAIN,
+    options: RunOptions = DRAIN,
 ) -> DataFrame:
     """Pair each created order with its first delivery or cancellation within the deadline.
 
@@ -57,7 +58,7 @@ def match_deliveries(
         matches.merge(_match(touched, deadline).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     events = timed_versions(bronze_stream).where("status IN ('CREATED', 'DELIVERED', 'CANCELLED')")
-    runner.run(events.select(*_MILESTONES.names).dropna(), runner.progress_of(root), write_batch, pace)
+    runner.run(events.select(*_MILESTONES.names).dropna(), runner.progress_of(root), write_batch, options)
     still_open = F.when(F.col("created_at") < report_time - deadline, "overdue").otherwise("pending")
     return matches.read().drop("batch_id").withColumn("outcome", F.coalesce("outcome", still_open))
 
@@ -75,7 +76,7 @@ def _match(milestones: DataFrame, deadline: timedelta) -> DataFrame:
 
 
 def buyer_sessions(
-    bronze_stream: DataFrame, path: str, gap: timedelta = SESSION_GAP, pace: runner.Pace = runner.DRAIN
+    bronze_stream: DataFrame, path: str, gap: timedelta = SESSION_GAP, options: RunOptions = DRAIN
 ) -> DataFrame:
     """Group each buyer's new orders into sessions, which a late order may extend or fuse.
 
@@ -86,9 +87,9 @@ def buyer_sessions(
         "status = 'CREATED' AND buyer_id <> '' AND order_id <> '' AND event_time IS NOT NULL"
     )
     identity = ["buyer_id", "order_id", "event_time"]
-    placements = first_copies(created.select(*identity, "ingested_at"), identity, varies="ingested_at")
+    placements = first_copies(created.select(identity), identity)
     spans = placements.selectExpr("buyer_id", "event_time AS first_at", "event_time AS last_at", "1L AS placements")
     fuse = partial(fuse_sessions, key="buyer_id", count="placements", gap=gap)
     sessions = MergedTable(bronze_stream.sparkSession, path, _SESSIONS, fuse)
-    runner.merge_into(sessions, spans, pace)
+    runner.merge_into(sessions, spans, options)
     return sessions.read()

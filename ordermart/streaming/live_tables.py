@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame
 
 from ordermart.layers import incremental, merges
 from ordermart.streaming import runner
+from ordermart.streaming.runner import DRAIN, RunOptions
 
 
-def upsert_silver(bronze_stream: DataFrame, path: str, pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def upsert_silver(bronze_stream: DataFrame, path: str, options: RunOptions = DRAIN) -> DataFrame:
     """Keep Silver current, with each order's `deliveries`. The latest version wins, whenever it arrives."""
     table = incremental.silver_table(bronze_stream.sparkSession, path)
-    runner.merge_into(table, incremental.tracked(bronze_stream), pace)
+    runner.merge_into(table, incremental.tracked(bronze_stream), options)
     return table.read().drop("as_sent")
 
 
-def maintain_seller_daily(bronze_stream: DataFrame, root: str, pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def maintain_seller_daily(bronze_stream: DataFrame, root: str, options: RunOptions = DRAIN) -> DataFrame:
     """Keep the daily seller aggregate current, taking back the share of every superseded version."""
     spark = bronze_stream.sparkSession
     orders = incremental.silver_table(spark, f"{root}/orders")
@@ -36,12 +37,12 @@ def maintain_seller_daily(bronze_stream: DataFrame, root: str, pace: runner.Pace
         finally:
             batch.unpersist()
 
-    runner.run(bronze_stream, runner.progress_of(root), write_batch, pace)
+    runner.run(bronze_stream, runner.progress_of(root), write_batch, options)
     return incremental.read_daily(daily)
 
 
-def add_sales(increments: DataFrame, path: str, keys: Sequence[str], pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def add_sales(increments: DataFrame, path: str, keys: Sequence[str], options: RunOptions = DRAIN) -> DataFrame:
     """Add a stream of sellers' increments to the totals per `keys`, each exactly once."""
     table = merges.sales_table(increments.sparkSession, path, keys)
-    runner.merge_into(table, merges.exact_increments(increments), pace)
+    runner.merge_into(table, merges.exact_increments(increments), options)
     return merges.read_sales(table)

@@ -17,12 +17,13 @@ from ordermart.layers import silver
 from ordermart.operators.keyed import greatest_per_key
 from ordermart.sources.merged_table import MergedTable
 from ordermart.streaming import runner
+from ordermart.streaming.runner import DRAIN, RunOptions
 
 ALERT_FROM_MESSAGES = 3
 ALERT_ABOVE_PERCENT = 20
 
 
-def hourly_volume(messages: DataFrame, path: str, pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def hourly_volume(messages: DataFrame, path: str, options: RunOptions = DRAIN) -> DataFrame:
     """Events and their amounts per hour of event time and status, and how many came over an hour late."""
     counts = (
         payloads.events(messages)
@@ -37,10 +38,10 @@ def hourly_volume(messages: DataFrame, path: str, pace: runner.Pace = runner.DRA
             money.total("coalesce(total_amount, 0)").alias("amount"),
         )
     )
-    return _store_updates(counts, path, ["hour_start", "status"], pace)
+    return _store_updates(counts, path, ["hour_start", "status"], options)
 
 
-def reject_rate(messages: DataFrame, contract: Contract, path: str, pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def reject_rate(messages: DataFrame, contract: Contract, path: str, options: RunOptions = DRAIN) -> DataFrame:
     """The share of contract violations in one-hour windows that start every 15 minutes, with an alert."""
     windows = (
         validate(messages, contract)
@@ -60,12 +61,12 @@ def reject_rate(messages: DataFrame, contract: Contract, path: str, pace: runner
             f"invalid >= {ALERT_FROM_MESSAGES} AND invalid * 100 > messages * {ALERT_ABOVE_PERCENT} AS alert",
         )
     )
-    return _store_updates(windows, path, ["window_start"], pace)
+    return _store_updates(windows, path, ["window_start"], options)
 
 
-def _store_updates(aggregate: DataFrame, path: str, keys: Sequence[str], pace: runner.Pace) -> DataFrame:
+def _store_updates(aggregate: DataFrame, path: str, keys: Sequence[str], options: RunOptions) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes, and return the stored table."""
     schema = schemas.table(aggregate.schema, batch_id=schemas.LONG)
     table = MergedTable(aggregate.sparkSession, path, schema, partial(greatest_per_key, keys=keys, order=["batch_id"]))
-    runner.merge_into(table, aggregate, pace, output_mode="update")
+    runner.merge_into(table, aggregate, options, output_mode="update")
     return table.read().drop("batch_id")

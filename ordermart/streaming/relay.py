@@ -12,26 +12,31 @@ from ordermart.operators.joins import lookup
 from ordermart.session import staged
 from ordermart.sources.parquet import append_once, has_load, read_table
 from ordermart.streaming import runner
+from ordermart.streaming.runner import DRAIN, RunOptions
 
-_COPY_LANES = 64
+_COPY_LANES = 1024
 
 
-def first_copies(stream: DataFrame, identity: Sequence[str], varies: str) -> DataFrame:
+def first_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Let one row per `identity` through, however far apart its copies arrive.
 
     The state holds a 32-byte digest per row, not the row. Streaming deduplication does not combine
-    before its shuffle, so a flood of copies is first thinned out in lanes, chosen by a column that
-    `varies` between copies, and at most one row per lane reaches the task that decides.
+    before its shuffle, so a flood of copies is first thinned out in lanes, chosen by the task that
+    read them, and at most one row per lane reaches the task that decides.
     """
-    digest = f"unhex(sha2(to_json(array({', '.join(f'binary(string({name}))' for name in identity)})), 256))"
-    keyed = stream.selectExpr("*", f"{digest} AS _digest", f"pmod(xxhash64({varies}), {_COPY_LANES}) AS _lane")
+    delimited = (f"coalesce(concat(octet_length(string({name})), ':', {name}), '-')" for name in identity)
+    keyed = stream.selectExpr(
+        "*",
+        f"unhex(sha2(concat({', '.join(delimited)}), 256)) AS _digest",
+        f"pmod(spark_partition_id(), {_COPY_LANES}) AS _lane",
+    )
     return keyed.dropDuplicates(["_digest", "_lane"]).dropDuplicates(["_digest"]).drop("_digest", "_lane")
 
 
-def drop_resends(messages: DataFrame, path: str, pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def drop_resends(messages: DataFrame, path: str, options: RunOptions = DRAIN) -> DataFrame:
     """Pass each distinct key and payload on once, and return all that has been passed so far."""
-    passed = first_copies(messages, ["msg_key", "payload"], varies="message_id")
-    return _append_batches(passed, lambda batch: batch, path, pace)
+    passed = first_copies(messages, ["msg_key", "payload"])
+    return _append_batches(passed, lambda batch: batch, path, options)
 
 
 def with_seller_details(events: DataFrame, registry: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def with_seller_details(events: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def enrich(messages: DataFrame, registry: DataFrame, path: str, pace: runner.Pace = runner.DRAIN) -> DataFrame:
+def enrich(messages: DataFrame, registry: DataFrame, path: str, options: RunOptions = DRAIN) -> DataFrame:
     """Pass decodable messages on `with_seller_details`, and return all that has been passed so far.
 
     The registry, one row per seller, is fixed for the run. The join runs per batch, where Spark can
@@ -56,11 +61,11 @@ def enrich(messages: DataFrame, registry: DataFrame, path: str, pace: runner.Pac
     """
     snapshot = staged(registry, "registry")
     events = payloads.events(messages).select("message_id", "order_id", "seller_id", "seller_name", "seller_city")
-    return _append_batches(events, lambda batch: with_seller_details(batch, snapshot), path, pace)
+    return _append_batches(events, lambda batch: with_seller_details(batch, snapshot), path, options)
 
 
 def _append_batches(
-    stream: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, pace: runner.Pace
+    stream: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, options: RunOptions
 ) -> DataFrame:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
@@ -68,5 +73,5 @@ def _append_batches(
             runner.discard(batch)
         append_once(finish(batch), path, load)
 
-    runner.run(stream, runner.progress_of(path), write_batch, pace)
+    runner.run(stream, runner.progress_of(path), write_batch, options)
     return read_table(stream.sparkSession, path, finish(stream).schema)

@@ -6,13 +6,13 @@ import itertools
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.session import SHUFFLE_PARTITIONS, applied
 from ordermart.sources.files import Folder
 from ordermart.sources.merged_table import MergedTable
 
@@ -26,28 +26,33 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
 
-@dataclass(frozen=True)
-class Pace:
-    """How long a streaming job runs. By default it drains what is there and stops.
 
-    `every`, such as "30 seconds", keeps it running with a batch at that interval. `stop_after` cuts
-    it off once that many batches are written but before the last one's progress is saved. That is
-    the worst moment for a crash, so it serves to rehearse recovery.
+@dataclass(frozen=True)
+class RunOptions:
+    """How a streaming job runs. By default it drains what is there and stops.
+
+    - `every`, such as "30 seconds", keeps it running with a batch at that interval.
+    - `stop_after` cuts it off once that many batches are written but before the last one's progress
+      is saved. That is the worst moment for a crash, so it serves to rehearse recovery.
+    - `state_partitions` replaces the session's shuffle partitions. Spark keeps one store open for
+      each and fixes their number at the first start.
     """
 
     every: str | None = None
     stop_after: int | None = None
+    state_partitions: int | None = None
 
 
-DRAIN = Pace()
+DRAIN = RunOptions()
 
 
 def run(
     stream: DataFrame,
     progress: str,
     write_batch: Callable[[DataFrame, int], None],
-    pace: Pace = DRAIN,
+    options: RunOptions = DRAIN,
     output_mode: str = "append",
 ) -> None:
     """Run `stream` from the progress saved in the folder `progress`.
@@ -61,13 +66,13 @@ def run(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id)
         log.info("Batch %d of %s is written", batch_id, progress)
-        if next(written) == pace.stop_after:
+        if next(written) == options.stop_after:
             cut_off.set()
             raise RuntimeError(f"Stopping after batch {batch_id}, as asked")
 
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with _state_settings(stream.sparkSession):
+    with _starting, applied(stream.sparkSession, _state_settings(stream.sparkSession, options)):
         query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
@@ -78,7 +83,7 @@ def run(
         query.stop()
 
 
-def merge_into(table: MergedTable, stream: DataFrame, pace: Pace = DRAIN, output_mode: str = "append") -> None:
+def merge_into(table: MergedTable, stream: DataFrame, options: RunOptions = DRAIN, output_mode: str = "append") -> None:
     """Merge each batch into `table` exactly once. The table's rule can read the column `batch_id`."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +92,7 @@ def merge_into(table: MergedTable, stream: DataFrame, pace: Pace = DRAIN, output
         else:
             table.merge(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
-    run(stream, progress_of(table.path), write_batch, pace, output_mode)
+    run(stream, progress_of(table.path), write_batch, options, output_mode)
 
 
 def discard(batch: DataFrame) -> None:
@@ -108,14 +113,9 @@ def stream_name(spark: SparkSession, progress: str) -> str:
     return folder.read_text("name")
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Those the user has chosen stand."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, options: RunOptions) -> dict[str, str]:
+    """What a query copies from the session when it starts. A store that the user has chosen stands."""
+    settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if options.state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(options.state_partitions)
+    return settings

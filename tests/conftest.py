@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordermart import session
-from ordermart.sources import merged_table
 from tests import made_up
-from tests.settings import AS_IF_LARGE, applied
+from tests.settings import treated_as_large
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -55,8 +54,6 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: many slices, shuffled joins and pending parts."""
-    monkeypatch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
-    with applied(spark, AS_IF_LARGE):
+def as_if_large(spark) -> Iterator[None]:
+    with treated_as_large(spark):
         yield

@@ -1,26 +1,18 @@
-"""Changing session settings for the length of a test."""
+"""Making small inputs take the paths of large ones."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from ordermart.session import applied
+from ordermart.sources import merged_table
 
 
 @contextmanager
-def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Groups are cut into many slices, joins shuffle, and merged tables keep pending parts."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with applied(spark, settings), patch.object(merged_table, "SMALL_TABLE_BYTES", 0):
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,14 +6,14 @@ Small jobs mostly wait on Spark's scheduler, so those of one data set run side b
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from ordermart.plans import specifications
 from ordermart.plans.index import JOBS
-from ordermart.sources import merged_table
 from tests.comparing import assert_matches_sql, physical_plan
-from tests.settings import AS_IF_LARGE, applied
+from tests.settings import treated_as_large
 
 
 def check(spark, name: str, data_dir: str) -> None:
@@ -31,10 +31,7 @@ def checks(request, spark) -> Iterator[dict[str, Future]]:
     data_dir = request.getfixturevalue(request.param)
     chosen = [item.callspec.params for item in request.session.items if item.function is test_job]
     names = [params["name"] for params in chosen if params["checks"] == request.param]
-    is_messy = request.param == "messy_data"
-    with pytest.MonkeyPatch.context() as patch, applied(spark, AS_IF_LARGE if is_messy else {}):
-        if is_messy:
-            patch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
+    with treated_as_large(spark) if request.param == "messy_data" else nullcontext():
         pool = ThreadPoolExecutor(4)
         yield {name: pool.submit(check, spark, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)

@@ -15,9 +15,9 @@ from ordermart.layers.releases import GoldReleases
 from ordermart.plans import analysts
 from ordermart.plans.wiring import as_bronze, read_bronze, read_messages
 from ordermart.reports.dashboard import PREVIEW_COLUMNS
+from ordermart.session import applied
 from tests.comparing import assert_same_rows, records, tuples
 from tests.made_up import delivery, frame
-from tests.settings import applied
 
 _COLUMNS = "order_id seller_id seller_name product_id category quantity unit_price total_amount status event_ts".split()
 EDGE_CASES = [

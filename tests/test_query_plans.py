@@ -15,9 +15,9 @@ from ordermart.operators.joins import lookup, sieve
 from ordermart.operators.ordered import scan_groups
 from ordermart.plans import governance, star
 from ordermart.plans.wiring import derive_silver, read_bronze
+from ordermart.session import applied
 from ordermart.sources.inputs import read_input
 from tests.comparing import physical_plan
-from tests.settings import applied
 
 
 def final_plan(frame: DataFrame) -> str:

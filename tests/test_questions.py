@@ -14,9 +14,9 @@ from ordermart.plans.specifications import specification
 from ordermart.plans.wiring import store_gold
 from ordermart.questions import catalog, english
 from ordermart.questions.sql_desk import RefusedStatement, SqlDesk
+from ordermart.session import applied
 from tests.comparing import assert_same_rows, connect, expected_records, records, tuples
 from tests.made_up import frame, frame_of
-from tests.settings import applied
 
 
 @pytest.fixture(scope="module")

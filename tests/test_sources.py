@@ -20,7 +20,7 @@ from ordermart.sources import merged_table
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.merged_table import MergedTable
-from ordermart.sources.parquet import append_once, read_table
+from ordermart.sources.parquet import append_once, read_table, replace_table
 from ordermart.sources.topic import FolderTopic, KafkaTopic
 from tests.comparing import records, tuples
 from tests.made_up import frame_of
@@ -88,6 +88,13 @@ def test_only_a_missing_table_reads_as_empty(spark, tmp_path):
         read_table(spark, str(tmp_path), COUNTS, missing_ok=True).count()
 
 
+def test_a_folder_with_other_things_in_it_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_table(counts(spark, a=1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_append_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path, monkeypatch):
     path, rows, move = str(tmp_path), counts(spark, a=1, b=2, c=3), Folder.move
 

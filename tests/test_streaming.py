@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ordermart import schemas
 from ordermart.contract.document import Contract
 from ordermart.layers import bronze, merges
+from ordermart.plans.delivery import topic_to_serving
 from ordermart.plans.live import REPORT_TIME
 from ordermart.plans.specifications import specification
 from ordermart.plans.wiring import as_bronze, read_messages, stream_input
@@ -19,25 +20,25 @@ from ordermart.sources.parquet import read_table
 from ordermart.sources.topic import json_lines_stream, replay
 from ordermart.streaming import journeys, live_tables, monitors, relay, runner
 from ordermart.streaming.ingest import Ingest
-from ordermart.streaming.runner import DRAIN, Pace
+from ordermart.streaming.runner import DRAIN, RunOptions
 from tests.comparing import assert_matches_sql, records, tuples
-from tests.made_up import delivery, messages, payload, write_file
+from tests.made_up import delivery, messages, payload, write_file, write_tables
 
 RESTARTABLE = {
     "stream_silver_upsert": ("bronze_orders", live_tables.upsert_silver),
     "stream_buyer_sessions": ("bronze_orders", journeys.buyer_sessions),
     "stream_delivery_match": (
         "bronze_orders",
-        lambda rows, path, pace: journeys.match_deliveries(rows, path, REPORT_TIME, pace=pace),
+        lambda rows, path, options: journeys.match_deliveries(rows, path, REPORT_TIME, options=options),
     ),
     "stream_seller_daily": (
         "order_messages",
-        lambda rows, path, pace: live_tables.maintain_seller_daily(as_bronze(rows), path, pace),
+        lambda rows, path, options: live_tables.maintain_seller_daily(as_bronze(rows), path, options),
     ),
     "stream_hourly_volume": ("order_messages", monitors.hourly_volume),
     "stream_reject_monitor": (
         "order_messages",
-        lambda rows, path, pace: monitors.reject_rate(rows, Contract.load(), path, pace),
+        lambda rows, path, options: monitors.reject_rate(rows, Contract.load(), path, options),
     ),
 }
 
@@ -63,8 +64,8 @@ def inbox(spark, tmp_path) -> Inbox:
 def test_a_restart_changes_nothing(spark, messy_data, tmp_path, name):
     table, job = RESTARTABLE[name]
     stream = stream_input(spark, messy_data, table, batches=2)
-    partial = tuples(job(stream, str(tmp_path), pace=Pace(stop_after=1)))
-    final = job(stream, str(tmp_path), pace=DRAIN)
+    partial = tuples(job(stream, str(tmp_path), options=RunOptions(stop_after=1)))
+    final = job(stream, str(tmp_path), options=DRAIN)
     assert partial and partial != tuples(final)
     assert_matches_sql(final, messy_data, specification(name))
 
@@ -74,7 +75,7 @@ def test_a_resumed_ingest_keeps_its_files_and_stores_each_message_once(spark, me
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
     ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", batches=4)
-    ingest.run(stream, Pace(stop_after=2))
+    ingest.run(stream, RunOptions(stop_after=2))
     interrupted = files()
     ingest.run(stream)
     drained = files()
@@ -88,13 +89,23 @@ def test_a_resumed_ingest_keeps_its_files_and_stores_each_message_once(spark, me
 
 def test_a_resumed_gated_ingest_puts_each_message_in_one_store(spark, messy_data, tmp_path):
     ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", batches=2)
-    for pace in (Pace(stop_after=1), DRAIN):
-        ingest.run_gated(stream, Contract.load(), pace)
+    for options in (RunOptions(stop_after=1), DRAIN):
+        ingest.run_gated(stream, Contract.load(), options)
     landed = spark.read.parquet(ingest.bronze_path).select("message_id")
     rejected = spark.read.parquet(ingest.dead_letter_path).select("message_id")
     assert tuples(landed.union(rejected)) == tuples(read_messages(spark, messy_data).select("message_id"))
 
 
+def test_a_rerun_from_topic_to_serving_ingests_nothing_twice(spark, tmp_path):
+    moved = payload(seller_id="s2", event_ts="2026-03-05T08:00:00")
+    data_dir = write_tables(tmp_path / "raw", bronze_orders=[delivery()], order_messages=messages([moved, "{cut"]))
+    for _ in range(2):
+        served = topic_to_serving(spark, data_dir, root=str(tmp_path))
+        assert tuples(served) == [(date(2026, 3, 5), "s2", "Books", 1, 10.0, 0)]
+    ingest = Ingest.under(str(tmp_path))
+    assert [spark.read.parquet(path).count() for path in (ingest.bronze_path, ingest.dead_letter_path)] == [2, 1]
+
+
 def test_two_streams_can_share_one_bronze(spark, tmp_path):
     clock = datetime(2026, 4, 13, tzinfo=UTC)
     for source in ("east", "west"):
@@ -112,7 +123,7 @@ def test_two_streams_can_share_one_bronze(spark, tmp_path):
 
 def test_resends_are_dropped_across_batches_and_restarts(spark, messy_data, tmp_path):
     stream = stream_input(spark, messy_data, "order_messages", batches=3)
-    early = records(relay.drop_resends(stream, str(tmp_path), Pace(stop_after=2)))
+    early = records(relay.drop_resends(stream, str(tmp_path), RunOptions(stop_after=2)))
     passed = records(relay.drop_resends(stream, str(tmp_path)))
     sent = records(read_messages(spark, messy_data))
 
@@ -133,7 +144,7 @@ def test_messages_that_only_look_alike_all_pass(spark, tmp_path):
 def test_enrichment_resumes_without_doubling(spark, messy_data, tmp_path):
     stream = stream_input(spark, messy_data, "order_messages", batches=2)
     registry = merges.current_sellers(read_input(spark, messy_data, "seller_loads"))
-    relay.enrich(stream, registry, str(tmp_path), Pace(stop_after=1))
+    relay.enrich(stream, registry, str(tmp_path), RunOptions(stop_after=1))
     enriched = relay.enrich(stream, registry, str(tmp_path))
     assert_matches_sql(enriched, messy_data, specification("stream_seller_enrichment"))
 
@@ -169,7 +180,7 @@ def test_a_late_creation_changes_which_event_closes_the_order(inbox, tmp_path):
 def test_a_table_is_replayed_whole_in_the_wanted_batches(spark, tmp_path, files):
     path, seen = str(tmp_path / "table"), []
     spark.range(60, numPartitions=files).write.parquet(path)
-    stream = replay(spark.read.parquet(path), path, batches=3)
+    stream = replay(spark.read.parquet(path), path, batches=3, copy_path=str(tmp_path / "copy"))
     runner.run(stream, str(tmp_path / "progress"), lambda batch, _: seen.append([row.id for row in batch.collect()]))
     assert [len(batch) for batch in seen] == [20, 20, 20]
     assert sorted(number for batch in seen for number in batch) == list(range(60))
