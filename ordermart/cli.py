@@ -69,6 +69,11 @@ def status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Lakehouse.under(options.root).status(spark)
 
 
+def preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show ten rows each of Bronze, Silver and the fact table."""
+    return dashboard.preview(Lakehouse.under(options.root).order_tables(spark))
+
+
 def charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compute the dashboard's charts from Gold."""
     return dashboard.charts(gold.read(spark, Lakehouse.under(options.root).gold_root)).orderBy("chart", "position")
@@ -137,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--file-mb", type=int, default=bronze.TARGET_FILE_BYTES >> 20, help="target size of a file")
 
     command(status)
+    command(preview)
     command(charts)
     command(sql).add_argument("text", help="the query")
     command(ask).add_argument("text", help="the question")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import money
 from ordermart.layers import merges, silver
-from ordermart.operators.joins import lookup, sieve
+from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import net_per_key
 from ordermart.sources.merged_table import MergedTable
 
@@ -28,7 +28,7 @@ _VERSION = f"struct({', '.join(silver.VERSION_ORDER)})"
 
 def silver_table(spark: SparkSession, path: str) -> MergedTable:
     """Tracked Silver. Merging `tracked(bronze_rows)` into it equals a rebuild over all rows so far."""
-    return MergedTable(spark, path, TRACKED_SILVER, lambda rows: _track(_latest(_untrack(rows))))
+    return MergedTable(spark, path, TRACKED_SILVER, ["order_id"], lambda rows: _track(_latest(_untrack(rows))))
 
 
 def tracked(bronze: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def changes(table: MergedTable, batch: DataFrame) -> DataFrame:
     `action` is `insert`, `update` or `keep`. `old` and `new` are the raw winners before and after.
     """
     offered = batch.where("order_id IS NOT NULL").groupBy("order_id").agg(F.expr(f"max({_VERSION}) AS offered"))
-    stored = _untrack(table.read_covering(batch, ["order_id"])).selectExpr("order_id", f"{_VERSION} AS old")
+    stored = _untrack(table.read_covering(batch)).selectExpr("order_id", f"{_VERSION} AS old")
     return offered.join(stored, "order_id", "left").selectExpr(
         "order_id",
         "CASE WHEN old IS NULL THEN 'insert' WHEN offered > old THEN 'update' ELSE 'keep' END AS action",
@@ -94,7 +94,7 @@ def corrections(changed: DataFrame) -> DataFrame:
 def correction_report(stored: DataFrame, signed: DataFrame) -> DataFrame:
     """How `corrections` move the figures that readers of the stored exact aggregate see."""
     keys = _DAILY_KEYS.names
-    before = sieve(stored, signed, keys).selectExpr(*keys, "total_orders AS orders_before", "total_gmv AS gmv_before")
+    before = stored.selectExpr(*keys, "total_orders AS orders_before", "total_gmv AS gmv_before")
     return (
         lookup(signed, before, keys, nulls_match=True)
         .selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermart import schemas
 from ordermart.layers import bronze, gold, serving, silver
@@ -52,21 +53,28 @@ class Lakehouse:
             for name, rows in tables.items()
         )
 
+    def order_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Bronze, Silver and Gold's fact table by layer. One that is not built yet is empty."""
+        names = {"bronze": "bronze", "silver": "silver", "gold": "fact_orders"}
+        return {layer: read_table(spark, *self._tables()[name], missing_ok=True) for layer, name in names.items()}
+
     def status(self, spark: SparkSession) -> DataFrame:
         """Which tables up to Gold are built and their rows, with the rows that Silver has fewer than Bronze."""
-        tables = {
-            "bronze": (self.bronze_path, schemas.BRONZE),
-            "silver": (silver.flat_path(self.silver_root), schemas.SILVER),
-            **{name: (f"{self.gold_root}/{name}", schema) for name, schema in schemas.GOLD.items()},
-        }
         counted = stack(
             read_table(spark, path, schema, missing_ok=True).selectExpr(
                 f"'{name}' AS table_name", f"{Folder(spark, path).exists()} AS is_present", "count(*) AS row_count"
             )
-            for name, (path, schema) in tables.items()
+            for name, (path, schema) in self._tables().items()
         )
         bronze_minus_silver = """sum(if(table_name = 'bronze', row_count, -row_count))
                                  OVER (PARTITION BY table_name IN ('bronze', 'silver'))"""
         return counted.selectExpr("*", f"{bronze_minus_silver} AS surplus").selectExpr(
             *counted.columns, "if(table_name = 'silver' AND surplus > 0, surplus, NULL) AS removed_rows"
         )
+
+    def _tables(self) -> dict[str, tuple[str, StructType]]:
+        return {
+            "bronze": (self.bronze_path, schemas.BRONZE),
+            "silver": (silver.flat_path(self.silver_root), schemas.SILVER),
+            **{name: (f"{self.gold_root}/{name}", schema) for name, schema in schemas.GOLD.items()},
+        }

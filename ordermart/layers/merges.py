@@ -26,17 +26,19 @@ def current_products(loads: DataFrame) -> DataFrame:
 
 
 def seller_table(spark: SparkSession, path: str) -> MergedTable:
-    return MergedTable(spark, path, schemas.table(schemas.DIM_SELLER, load_id=schemas.LONG), current_sellers)
+    schema = schemas.table(schemas.DIM_SELLER, load_id=schemas.LONG)
+    return MergedTable(spark, path, schema, ["seller_id"], current_sellers)
 
 
 def product_table(spark: SparkSession, path: str) -> MergedTable:
-    return MergedTable(spark, path, schemas.table(schemas.DIM_PRODUCT, load_id=schemas.LONG), current_products)
+    schema = schemas.table(schemas.DIM_PRODUCT, load_id=schemas.LONG)
+    return MergedTable(spark, path, schema, ["product_id"], current_products)
 
 
 def totals_table(spark: SparkSession, path: str, keys: StructType) -> MergedTable:
     """A table that adds up orders, exact GMV and cancellations per key, and drops keys that net to 0."""
     schema = schemas.table(keys, total_orders=schemas.LONG, total_gmv=schemas.EXACT_SUM, cancelled_orders=schemas.LONG)
-    return MergedTable(spark, path, schema, partial(net_per_key, keys=keys.names))
+    return MergedTable(spark, path, schema, keys.names, partial(net_per_key, keys=keys.names))
 
 
 def sales_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergedTable:

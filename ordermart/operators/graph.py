@@ -1,5 +1,7 @@
-"""Connected components and PageRank as iterated joins, checkpointed so that a lost executor costs
-one iteration at most."""
+"""Connected components and PageRank as iterated joins.
+
+Each iteration is stored in the shared folder, so a lost executor costs one iteration at most.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.session import SHUFFLE_PARTITIONS, checkpointed, measured
+from ordermart.session import SHUFFLE_PARTITIONS, measured, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014): the number of iterations grows with
     the logarithm of a chain's length, and no node's neighbours are ever gathered in a list.
     """
-    links = checkpointed(edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    # A checkpoint would hand its size estimate on, and the joins raise that to the fourth power in
+    # each iteration until planning stalls. A staged table is measured afresh.
+    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = staged(links.distinct(), "links")
     while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = staged(_small_star(_large_star(links)), "links")
     return links
 
 

@@ -55,7 +55,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = staged(as_bronze(read_messages(spark, data_dir)), "batch")
     changed = incremental.changes(table, batch)
     table.merge(incremental.tracked(batch))
-    return incremental.change_report(changed, table.read_covering(batch, ["order_id"]))
+    return incremental.change_report(changed, table.read_covering(batch))
 
 
 def dedup_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
     batch = staged(as_bronze(read_messages(spark, data_dir)), "batch")
     signed = staged(incremental.corrections(incremental.changes(orders, batch)), "corrections")
-    before = daily.read()
+    before = daily.read_covering(signed)
     daily.merge(signed)
     orders.merge(incremental.tracked(batch))
     return incremental.correction_report(before, signed)

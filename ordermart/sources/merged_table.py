@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermart import schemas
 from ordermart.operators.joins import sieve
+from ordermart.operators.keyed import greatest_per_key
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.parquet import empty_table
@@ -18,14 +21,15 @@ MAX_PENDING_SHARE = 0.25
 
 
 class MergedTable:
-    """A table whose rows with equal keys are combined by a rule: latest wins, sums add, and so on.
+    """A table whose rows with equal `keys` are combined by a rule: latest wins, sums add, and so on.
 
-    `combine` reduces any rows to the table's contents. It must give the same result whether it
-    sees all rows at once or results of its own.
+    `combine` reduces any rows to the table's contents, key by key. It must give the same result
+    whether it sees all rows at once or results of its own.
 
     A small table is rewritten by every merge. A large one stores the combined batch beside its main
-    part and readers combine the parts. It is rewritten once those pending parts are many or reach
-    a quarter of its size, which keeps the bytes written in proportion to the bytes merged.
+    part, and readers combine only the keys that such pending parts touch. It is rewritten once they
+    are many or reach a quarter of its size, which keeps the bytes written in proportion to the
+    bytes merged.
     """
 
     def __init__(
@@ -33,24 +37,26 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.path = path
         self._spark = spark
         self._schema = schema
+        self._keys = keys
         self._combine = combine
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
 
     def read(self) -> DataFrame:
         """The current contents."""
-        parts = self._state()["parts"]
-        return self._contents(self._scan(parts), parts)
+        return self._contents(self._state()["parts"])
 
-    def read_covering(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def read_covering(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted` and of a few others. The rest is scanned but not shuffled."""
         parts = self._state()["parts"]
-        return self._contents(sieve(self._scan(parts), wanted, keys), parts)
+        rows = sieve(self._scan(parts), wanted, self._keys)
+        return self._combined(rows) if len(parts) > 1 else rows
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._state()["batch_id"]
@@ -61,14 +67,16 @@ class MergedTable:
         batch_id = state["batch_id"] + 1 if batch_id is None else batch_id
         if batch_id <= state["batch_id"]:
             return
-        kept, incoming = state["parts"], rows.to(self._schema)
-        if kept and self._rewrite_is_due(kept):
-            kept, incoming = [], self._scan(kept).union(incoming)
-        part = self._folder.new_subfolder(f"batch-{batch_id}")
-        self._combine(incoming).to(self._schema).write.parquet(f"{self.path}/{part}")
-        self._journal.append({"batch_id": batch_id, "parts": [*kept, part]})
+        before, incoming = state["parts"], rows.to(self._schema)
+        if sum(map(self._folder.size, before)) < SMALL_TABLE_BYTES:
+            parts = [self._write(self._combined(self._scan(before).union(incoming)), batch_id)]
+        else:
+            parts = [*before, self._write(self._combined(incoming), batch_id)]
+            if self._rewrite_is_due(parts):
+                parts = [self._write(self._contents(parts), batch_id)]
+        self._journal.append({"batch_id": batch_id, "parts": parts})
         # The state before this one stays, for readers that are still at it.
-        self._folder.remove_own(keep=[*state["parts"], part])
+        self._folder.remove_own(keep=[*before, *parts])
 
     def _state(self) -> dict:
         return self._journal.newest() or {"batch_id": -1, "parts": []}
@@ -78,9 +86,27 @@ class MergedTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _contents(self, rows: DataFrame, parts: list[str]) -> DataFrame:
-        return self._combine(rows).to(self._schema) if len(parts) > 1 else rows
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).to(self._schema)
+
+    def _contents(self, parts: list[str]) -> DataFrame:
+        if len(parts) <= 1:
+            return self._scan(parts)
+        main, pending = self._scan(parts[:1]), self._scan(parts[1:])
+        touched = sieve(main, pending, self._keys).union(pending)
+        return sieve(main, pending, self._keys, rest=True).union(self._combined(touched))
+
+    def _write(self, rows: DataFrame, batch_id: int) -> str:
+        part = self._folder.new_subfolder(f"batch-{batch_id}")
+        rows.write.parquet(f"{self.path}/{part}")
+        return part
 
     def _rewrite_is_due(self, parts: list[str]) -> bool:
         main, *pending = map(self._folder.size, parts)
-        return main < SMALL_TABLE_BYTES or len(pending) >= MAX_PENDING_PARTS or sum(pending) >= main * MAX_PENDING_SHARE
+        return len(pending) > MAX_PENDING_PARTS or sum(pending) > main * MAX_PENDING_SHARE
+
+
+def upsert_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> MergedTable:
+    """A table with an added column `batch_id`, in which a key's row from the latest batch stands."""
+    latest = partial(greatest_per_key, keys=keys, order=["batch_id"])
+    return MergedTable(spark, path, schemas.table(schema, batch_id=schemas.LONG), keys, latest)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators.joins import lookup
-from ordermart.operators.keyed import greatest_per_key
 from ordermart.operators.sessions import fuse_sessions
 from ordermart.reports.versions import timed_versions
-from ordermart.sources.merged_table import MergedTable
+from ordermart.sources.merged_table import MergedTable, upsert_table
 from ordermart.streaming import runner
 from ordermart.streaming.runner import DRAIN, RunOptions
 from ordermart.streaming.relay import first_copies
@@ -23,11 +22,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 _MILESTONES = schemas.table(order_id=schemas.TEXT, status=schemas.TEXT, event_time=schemas.TIMESTAMP)
 _MATCHES = schemas.table(
-    order_id=schemas.TEXT,
-    created_at=schemas.TIMESTAMP,
-    closed_at=schemas.TIMESTAMP,
-    outcome=schemas.TEXT,
-    batch_id=schemas.LONG,
+    order_id=schemas.TEXT, created_at=schemas.TIMESTAMP, closed_at=schemas.TIMESTAMP, outcome=schemas.TEXT
 )
 _SESSIONS = schemas.table(
     buyer_id=schemas.TEXT, first_at=schemas.TIMESTAMP, last_at=schemas.TIMESTAMP, placements=schemas.LONG
@@ -48,13 +43,12 @@ def match_deliveries(
     depends on `report_time`, so that is decided when reading.
     """
     spark = bronze_stream.sparkSession
-    milestones = MergedTable(spark, f"{root}/milestones", _MILESTONES, lambda rows: rows.distinct())
-    latest_match = partial(greatest_per_key, keys=["order_id"], order=["batch_id"])
-    matches = MergedTable(spark, f"{root}/matches", _MATCHES, latest_match)
+    milestones = MergedTable(spark, f"{root}/milestones", _MILESTONES, ["order_id"], lambda rows: rows.distinct())
+    matches = upsert_table(spark, f"{root}/matches", _MATCHES, ["order_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         milestones.merge(batch, batch_id)
-        touched = milestones.read_covering(batch, ["order_id"])
+        touched = milestones.read_covering(batch)
         matches.merge(_match(touched, deadline).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     events = timed_versions(bronze_stream).where("status IN ('CREATED', 'DELIVERED', 'CANCELLED')")
@@ -90,6 +84,6 @@ def buyer_sessions(
     placements = first_copies(created.select(identity), identity)
     spans = placements.selectExpr("buyer_id", "event_time AS first_at", "event_time AS last_at", "1L AS placements")
     fuse = partial(fuse_sessions, key="buyer_id", count="placements", gap=gap)
-    sessions = MergedTable(bronze_stream.sparkSession, path, _SESSIONS, fuse)
+    sessions = MergedTable(bronze_stream.sparkSession, path, _SESSIONS, ["buyer_id"], fuse)
     runner.merge_into(sessions, spans, options)
     return sessions.read()

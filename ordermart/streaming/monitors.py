@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart import schemas
 from ordermart.contract import payloads
 from ordermart.contract.document import MALFORMED, Contract
 from ordermart.contract.validation import validate
 from ordermart.functions import money, times
 from ordermart.layers import silver
-from ordermart.operators.keyed import greatest_per_key
-from ordermart.sources.merged_table import MergedTable
+from ordermart.sources.merged_table import upsert_table
 from ordermart.streaming import runner
 from ordermart.streaming.runner import DRAIN, RunOptions
 
@@ -66,7 +63,6 @@ def reject_rate(messages: DataFrame, contract: Contract, path: str, options: Run
 
 def _store_updates(aggregate: DataFrame, path: str, keys: Sequence[str], options: RunOptions) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes, and return the stored table."""
-    schema = schemas.table(aggregate.schema, batch_id=schemas.LONG)
-    table = MergedTable(aggregate.sparkSession, path, schema, partial(greatest_per_key, keys=keys, order=["batch_id"]))
+    table = upsert_table(aggregate.sparkSession, path, aggregate.schema, keys)
     runner.merge_into(table, aggregate, options, output_mode="update")
     return table.read().drop("batch_id")

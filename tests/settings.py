@@ -14,5 +14,5 @@ from ordermart.sources import merged_table
 def treated_as_large(spark: SparkSession) -> Iterator[None]:
     """Groups are cut into many slices, joins shuffle, and merged tables keep pending parts."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with applied(spark, settings), patch.object(merged_table, "SMALL_TABLE_BYTES", 0):
+    with applied(spark, settings), patch.multiple(merged_table, SMALL_TABLE_BYTES=0, MAX_PENDING_SHARE=1.5):
         yield

@@ -151,6 +151,11 @@ def test_connected_components_follow_long_chains_and_hubs(spark, rng):
     assert_same_rows(tuples(connected_components(frame_of(spark, "a int, b int", edges))), expected)
 
 
+def test_connected_components_finish_on_a_very_long_chain(spark):
+    chain = spark.range(10_000).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(connected_components(chain).groupBy("root").count()) == [(0, 10_000)]
+
+
 @pytest.mark.parametrize("iterations", [1, 7])
 def test_page_rank_handles_hubs_dead_ends_and_lone_nodes(spark, rng, iterations):
     nodes = range(30)

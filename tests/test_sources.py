@@ -33,7 +33,7 @@ def counts(spark, **rows: int):
 
 
 def counter(spark, path: Path) -> MergedTable:
-    return MergedTable(spark, str(path), COUNTS, partial(net_per_key, keys=["k"]))
+    return MergedTable(spark, str(path), COUNTS, ["k"], partial(net_per_key, keys=["k"]))
 
 
 def test_published_payloads_parse_back_to_the_events(spark, messy_data, tmp_path):
@@ -146,7 +146,7 @@ def test_a_merged_table_takes_each_batch_once(spark, tmp_path, monkeypatch, is_l
         expected.update(batch)
         table = counter(spark, tmp_path)
         assert dict(tuples(table.read())) == dict(+expected)
-        assert tuples(table.read_covering(counts(spark, a=0, z=0), ["k"])) == [("a", expected["a"])]
+        assert tuples(table.read_covering(counts(spark, a=0, z=0))) == [("a", expected["a"])]
         parts = {Path(file).parent for file in table.read().inputFiles()}
         assert len(parts) == ([1, 2, 3, 1, 2][batch_id] if is_large else 1)
 
