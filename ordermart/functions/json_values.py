@@ -1,4 +1,4 @@
-"""SQL expressions over one JSON value held as a variant, where SQL null means an absent key.
+"""SQL expressions over JSON. A `value` is a variant, where SQL null means an absent key.
 
 These return SQL text. A contract expands to hundreds of operations, and handing Spark one string is
 far cheaper than one call into the JVM for each.
@@ -16,6 +16,8 @@ _VARIANT_TYPES = {
 
 TYPE_NAMES = (*_VARIANT_TYPES, "integer")
 
+_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
+
 
 def quoted(*texts: str) -> str:
     """The texts as SQL string literals, separated by commas."""
@@ -55,3 +57,15 @@ def is_below(value: str, limit: str) -> str:
 def is_unlisted(value: str, allowed: str) -> str:
     """Whether the value is present and anything but one of the strings in the array `allowed`."""
     return f"({value} IS NOT NULL AND array_contains({allowed}, {text(value)}) IS NOT TRUE)"
+
+
+def nests_at_most(json_text: str, depth: int) -> str:
+    """Whether a JSON text nests at most `depth` arrays and objects, decided without parsing it.
+
+    Counting opening brackets settles nearly every text. Only the others are stripped down to the
+    brackets outside strings and matched against a pattern of that depth.
+    """
+    openings = f"octet_length({json_text}) - octet_length(replace(replace({json_text}, '{{'), '['))"
+    skeleton = f"regexp_replace({json_text}, {quoted(_ALL_BUT_BRACKETS)}, '')"
+    pattern = "^" + r"(?:[\[{]" * depth + r"[\]}])*+" * depth + "$"
+    return f"({openings} <= {depth:d} OR {skeleton} RLIKE {quoted(pattern)})"

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.session import SHUFFLE_PARTITIONS, measured, staged
+from ordermart.session import SHUFFLE_PARTITIONS, measured, work_folder
+from ordermart.sources.files import Folder
+from ordermart.sources.parquet import read_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,15 +21,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014): the number of iterations grows with
     the logarithm of a chain's length, and no node's neighbours are ever gathered in a list.
     """
-    # A checkpoint would hand its size estimate on, and the joins raise that to the fourth power in
-    # each iteration until planning stalls. A staged table is measured afresh.
+    folder = Folder(edges.sparkSession, work_folder(edges.sparkSession, "components"))
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = staged(links.distinct(), "links")
+    links = _store_iteration(links.distinct(), folder)
     while not _only_stars(links):
-        links = staged(_small_star(_large_star(links)), "links")
+        links = _store_iteration(_small_star(_large_star(links)), folder)
     return links
 
 
+def _store_iteration(links: DataFrame, folder: Folder) -> DataFrame:
+    """Write the links as a table in place of the last iteration's.
+
+    A checkpoint would hand its size estimate on, and the joins raise that to the fourth power in
+    each iteration until planning stalls. A table is measured afresh.
+    """
+    name = folder.new_subfolder("links")
+    links.write.parquet(f"{folder.path}/{name}")
+    folder.remove_own(keep=[name])
+    return read_table(links.sparkSession, f"{folder.path}/{name}", links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its lower end, at that end's least neighbour."""
     onward = links.groupBy("node").agg(F.expr("min(root) AS lowest")).withColumnRenamed("node", "root")

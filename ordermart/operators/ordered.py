@@ -44,7 +44,9 @@ def scan_groups(
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.withColumns(
+    # One task per slice: hashing could send two slices of a hot group to the same one.
+    in_place = sliced.repartitionById((last_slice or 0) + 1, "_slice")
+    local = in_place.withColumns(
         {name: F.expr(f"sum({value})").over(so_far) for name, value in running.items()}
         | {name: F.expr(f"sum({value})").over(whole) for name, value in total.items()}
         | {name: F.expr(f"last({value}, true)").over(before) for name, value in previous.items()}

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
+from ordermart.operators.ordered import scan_groups
 from ordermart.session import staged
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 10
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: str, one_in: int, seed: int) -> DataFrame:
@@ -18,7 +19,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: str, one
 
     The draw takes the rows with the least seeded hash of the unique column `identity`. A histogram
     of the hashes gives the bucket in which each stratum's quota fills up. Earlier buckets are taken
-    whole, so only that one bucket, a 65,536th of the stratum, is ever sorted.
+    whole, so only that one bucket, a thousandth of the stratum, is ever sorted. `rows` is read three
+    times, so pass a stored or checkpointed table.
     """
     stratum = ", ".join(strata)
     ticket = f"xxhash64({seed:d}, {identity})"
@@ -35,7 +37,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: str, one
         .selectExpr(*strata, "_bucket AS _last_bucket", "_quota - _before AS _wanted", "_size / _quota AS weight")
     )
     placed = lookup(bucketed, staged(last_buckets, "strata"), strata, "inner", nulls_match=True)
-    place = F.expr(f"row_number() OVER (PARTITION BY {stratum}, _bucket ORDER BY {ticket}, {identity})")
-    remainder = placed.where("_bucket = _last_bucket").withColumn("_place", place).where("_place <= _wanted")
+    undecided = placed.where("_bucket = _last_bucket").withColumn("_ticket", F.expr(ticket))
+    ranked = scan_groups(undecided, strata, ["_ticket", identity], running={"_place": "1"})
     columns = [*rows.columns, "weight"]
-    return placed.where("_bucket < _last_bucket").select(columns).union(remainder.select(columns))
+    remainder = ranked.where("_place <= _wanted").select(columns)
+    return placed.where("_bucket < _last_bucket").select(columns).union(remainder)

@@ -14,11 +14,13 @@ from ordermart.session import checkpointed
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
 SKETCH_REGISTER_BITS = 14
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a quantile's position by about 0.02 percent of the rows at most.
+QUANTILE_SKETCH_SIZE = 16_384
 # With this many counters a count is off by at most 0.035 percent of the rows.
 HOT_KEY_COUNTERS = 10_000
-_SKETCH_MERGERS = 64
+
+# Sketches of few groups merge in two steps, so that no task receives one from every task of a scan.
+_FIRST_MERGER = "pmod(spark_partition_id(), 256) AS merger"
 
 
 def buyer_sketches(facts: DataFrame) -> DataFrame:
@@ -46,24 +48,30 @@ def distinct_buyers(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def order_value_quantiles(facts: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of order values per category, and overall (null category)."""
-    figures = [
-        F.expr("count(*) AS orders"),
-        F.expr(f"percentile_approx(total_amount, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"),
+    merged = [
+        F.expr("coalesce(sum(orders), 0) AS orders"),
+        F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
     ]
-    both = stack([facts.groupBy("category").agg(*figures), facts.agg(*figures)])
-    return both.selectExpr("category", "orders", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+    sketch = F.expr(f"kll_sketch_agg_double(total_amount, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    partial = facts.selectExpr("*", _FIRST_MERGER).groupBy("category", "merger").agg(F.expr("count(*) orders"), sketch)
+    categories = checkpointed(partial.groupBy("category").agg(*merged))
+    unless_empty = "if(kll_sketch_get_n_double(sketch) > 0, sketch, NULL)"
+    quantiles = f"kll_sketch_get_quantile_double({unless_empty}, array(0.5D, 0.9D, 0.99D)) AS quantiles"
+    return (
+        stack([categories, categories.agg(*merged)])
+        .selectExpr("category", "orders", quantiles)
+        .selectExpr("category", "orders", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+    )
 
 
 def hot_keys(table: DataFrame, columns: Sequence[str], share: float = 0.0045) -> DataFrame:
-    """The values estimated to fill at least `share` of a text column's non-null rows, in one scan.
+    """The values estimated to fill at least `share` of a text column's non-null rows.
 
-    Only frequent-item sketches are shuffled. They merge in two steps, so that no task receives one
-    from every task of the scan.
+    The table is scanned once, and only frequent-item sketches are shuffled.
     """
     cells = table.unpivot([], list(columns), "column_name", "key_value").where("key_value IS NOT NULL")
-    merger = F.expr(f"pmod(spark_partition_id(), {_SKETCH_MERGERS})")
     return (
-        cells.withColumn("merger", merger)
+        cells.selectExpr("*", _FIRST_MERGER)
         .groupBy("column_name", "merger")
         .agg(F.expr(f"approx_top_k_accumulate(key_value, {HOT_KEY_COUNTERS}) AS sketch"), F.expr("count(*) AS seen"))
         .groupBy("column_name")

@@ -10,6 +10,11 @@ from ordermart.contract.document import Contract
 from tests.comparing import records
 from tests.made_up import ABSENT, event, frame, frame_of, messages, payload
 
+
+def nested(depth: int) -> str:
+    return '{"status": ' * depth + "1" + "}" * depth
+
+
 VALID = payload()
 MALFORMED = [
     None,
@@ -30,6 +35,9 @@ MALFORMED = [
     VALID.replace("Pocket Atlas", "Pocket\nAtlas"),
     VALID.replace('"quantity": 2', '"quantity": 02'),
     f"/* note */{VALID}",
+    nested(payloads.MAX_NESTING + 1),
+    nested(995),
+    "[" * 50_000,
 ]
 
 
@@ -51,6 +59,8 @@ def test_each_rule_gives_its_error(spark):
         f" \n{json.dumps(event(), indent=2)}\n": [],
         payload(quantity=2.0, total_amount=0, event_ts="junk"): [],
         payload(quantity=10**30, seller_name=ABSENT, buyer_city=""): [],
+        payload(product_name='[{"\\' * 5_000): [],
+        payload(parcels=[{"items": []}] * 500): ["$: additionalProperties"],
         payload(quantity=2.5): ["$.quantity: type"],
         payload(quantity="0"): ["$.quantity: type"],
         payload(quantity=False): ["$.quantity: type"],
@@ -151,6 +161,7 @@ def test_dead_letters_name_the_reason_and_the_fields(spark):
         payload(quantity=2**31): ("wrong_type", ["quantity"]),
         payload(unit_price="5", quantity=1.5, buyer_city={}): ("wrong_type", ["buyer_city", "quantity", "unit_price"]),
         payload(total_amount=True, order_id=5): ("wrong_type", ["order_id", "total_amount"]),
+        nested(payloads.MAX_NESTING): ("wrong_type", ["status"]),
         **dict.fromkeys(["[]", "null"], ("not_object", [])),
         **dict.fromkeys(MALFORMED, ("malformed", [])),
     }

@@ -50,6 +50,13 @@ def test_quantiles_are_within_a_thousandth_of_their_position(spark, data_dir, fa
             assert amounts[low - 1] <= row[name] <= amounts[high - 1]
 
 
+def test_quantiles_stay_close_when_sketches_overflow_and_merge(spark):
+    amounts = spark.range(2_000_000, numPartitions=20).selectExpr("'Books' AS category", "double(id) AS total_amount")
+    for _, orders, *quantiles in tuples(estimates.order_value_quantiles(amounts)):
+        assert orders == 2_000_000
+        assert quantiles == pytest.approx([1_000_000, 1_800_000, 1_980_000], abs=1_000)
+
+
 def test_hot_keys_are_all_found_and_closely_counted(spark, data_dir):
     bronze = expected_records(data_dir, "SELECT order_id, buyer_id, seller_id, product_id FROM bronze_orders")
     rows = records(governance.approx_hot_keys(spark, data_dir))

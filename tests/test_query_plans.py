@@ -86,7 +86,9 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, skewed):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_scan_spreads_a_hot_group_over_tasks(spark, skewed):
     with applied(spark, {"spark.sql.shuffle.partitions": "32"}):
-        assert largest_task_share(scan_groups(skewed, ["k"], ["v"], running={"place": "1"}), "place") < 0.15
+        scanned = scan_groups(skewed, ["k"], ["v"], running={"place": "1"})
+        assert largest_task_share(scanned, "place") < 0.06
+        assert "hashpartitioning(k" not in physical_plan(scanned)
 
 
 @pytest.mark.usefixtures("as_if_large")

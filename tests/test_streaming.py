@@ -149,6 +149,13 @@ def test_enrichment_resumes_without_doubling(spark, messy_data, tmp_path):
     assert_matches_sql(enriched, messy_data, specification("stream_seller_enrichment"))
 
 
+def test_a_job_can_run_on_an_interval(inbox, tmp_path):
+    inbox.drop(delivery(), delivery())
+    options = RunOptions(every="1 second", stop_after=1)
+    stored = live_tables.upsert_silver(inbox.stream, str(tmp_path / "silver"), options)
+    assert tuples(stored.select("order_id", "deliveries")) == [("o1", 2)]
+
+
 def test_a_crash_between_the_aggregate_and_the_orders_corrects_only_once(inbox, tmp_path, monkeypatch):
     def fail(_):
         raise OSError("crashed before the orders were stored")
