@@ -62,10 +62,11 @@ def is_unlisted(value: str, allowed: str) -> str:
 def nests_at_most(json_text: str, depth: int) -> str:
     """Whether a JSON text nests at most `depth` arrays and objects, decided without parsing it.
 
-    Counting opening brackets settles nearly every text. Only the others are stripped down to the
-    brackets outside strings and matched against a pattern of that depth.
+    A flat text, with no second opening bracket, is settled by a byte search. Only the others are
+    stripped down to the brackets outside strings and matched against a pattern of that depth.
     """
-    openings = f"octet_length({json_text}) - octet_length(replace(replace({json_text}, '{{'), '['))"
+    after_first = f"substr(binary({json_text}), 2)"
+    is_flat = f"NOT contains({after_first}, binary('{{')) AND NOT contains({after_first}, binary('['))"
     skeleton = f"regexp_replace({json_text}, {quoted(_ALL_BUT_BRACKETS)}, '')"
     pattern = "^" + r"(?:[\[{]" * depth + r"[\]}])*+" * depth + "$"
-    return f"({openings} <= {depth:d} OR {skeleton} RLIKE {quoted(pattern)})"
+    return f"({is_flat} OR {skeleton} RLIKE {quoted(pattern)})"

@@ -2,7 +2,8 @@
 SELECT column_name,
        coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_rows, count(value) AS distinct_values,
        coalesce(sum(n) FILTER (value = ''), 0)::BIGINT AS empty_rows, max(length(value))::INT AS max_length,
-       first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value, max(n) FILTER (value IS NOT NULL) AS top_rows,
+       first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
+       max(n) FILTER (value IS NOT NULL) AS top_rows,
        NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value
 FROM (
     SELECT column_name, value, count(is_row) AS n

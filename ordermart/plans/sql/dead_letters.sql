@@ -1,5 +1,6 @@
 -- The messages that cannot be decoded, and why.
-SELECT message_id, msg_key, payload, if(shape = 'object', 'wrong_type', shape) AS reason, coalesce(misfits, []) AS bad_fields
+SELECT message_id, msg_key, payload, if(shape = 'object', 'wrong_type', shape) AS reason,
+       coalesce(misfits, []) AS bad_fields
 FROM parsed_messages
 LEFT JOIN (
     SELECT message_id, list(field_name ORDER BY field_name) AS misfits

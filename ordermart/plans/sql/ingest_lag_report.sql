@@ -4,5 +4,6 @@ SELECT ingest_date, count(*) AS bronze_rows, count(*) - count(lag) AS untimed_ro
        list(lag ORDER BY lag NULLS LAST)[(count(lag) + 1) // 2] AS p50_lag,
        list(lag ORDER BY lag NULLS LAST)[(count(lag) * 99 + 99) // 100] AS p99_lag,
        max(lag) AS max_lag
-FROM (SELECT ingest_time::DATE AS ingest_date, (epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS lag FROM timed_bronze)
+FROM (SELECT ingest_time::DATE AS ingest_date, (epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS lag
+      FROM timed_bronze)
 GROUP BY ingest_date

@@ -1,9 +1,11 @@
 -- Every readable time text in Bronze, with its instant in UTC.
 SELECT text,
-       try_cast(part.day || ' ' || coalesce(nullif(part.clock, ''), '00:00') || coalesce(nullif(part.seconds, ''), ':00')
+       try_cast(part.day || ' ' || coalesce(nullif(part.clock, ''), '00:00')
+                || coalesce(nullif(part.seconds, ''), ':00')
                 AS TIMESTAMP)
        - to_minutes(if(part.sign = '-', -1, 1)
-                    * (60 * coalesce(try_cast(part.hours AS INT), 0) + coalesce(try_cast(part.minutes AS INT), 0))) AS instant
+                    * (60 * coalesce(try_cast(part.hours AS INT), 0)
+                       + coalesce(try_cast(part.minutes AS INT), 0))) AS instant
 FROM (
     SELECT text,
            regexp_extract(

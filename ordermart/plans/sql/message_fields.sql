@@ -7,7 +7,9 @@ SELECT message_id, msg_key, broker_ts, entry.key AS field_name,
        if(json_type = 'number', try_cast(entry.value ->> '$' AS DOUBLE), NULL) AS number,
        CASE WHEN entry.key IN ('quantity', 'unit_price', 'total_amount') THEN 'number'
             WHEN entry.key IN ('order_id', 'buyer_id', 'seller_id', 'seller_name', 'seller_city', 'product_id',
-                               'product_name', 'category', 'status', 'buyer_city', 'event_ts') THEN 'string' END AS declared_type,
-       CASE entry.key WHEN 'category' THEN ['Electronics', 'Fashion', 'Grocery', 'Home & Kitchen', 'Books', 'Health', 'Sports']
-                      WHEN 'status' THEN ['CREATED', 'CONFIRMED', 'CANCELLED', 'DELIVERED'] END AS listed
+                               'product_name', 'category', 'status', 'buyer_city', 'event_ts')
+            THEN 'string' END AS declared_type,
+       CASE entry.key
+            WHEN 'category' THEN ['Electronics', 'Fashion', 'Grocery', 'Home & Kitchen', 'Books', 'Health', 'Sports']
+            WHEN 'status' THEN ['CREATED', 'CONFIRMED', 'CANCELLED', 'DELIVERED'] END AS listed
 FROM parsed_messages, json_each(event) entry

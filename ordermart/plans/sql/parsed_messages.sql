@@ -4,7 +4,8 @@ SELECT *, if(shape = 'object', payload, NULL) AS event
 FROM (
     SELECT * EXCLUDE (lenient),
            CASE WHEN lenient IS NULL THEN 'malformed'
-                WHEN regexp_matches(regexp_replace(lenient, '"(\\.|[^"\\])*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]') THEN 'malformed'
+                WHEN regexp_matches(regexp_replace(lenient, '"(\\.|[^"\\])*"', '""', 'g'),
+                                    '(?i)nan|inf|,\s*[]}]') THEN 'malformed'
                 WHEN EXISTS (SELECT 1 FROM json_tree(lenient) GROUP BY parent, key HAVING count(*) > 1) THEN 'malformed'
                 WHEN json_type(lenient) = 'OBJECT' THEN 'object'
                 ELSE 'not_object' END AS shape

@@ -5,6 +5,7 @@ SELECT seller_id, seller_name, count(order_id) AS orders, coalesce(sum(total_amo
        count(DISTINCT nullif(buyer_id, '')) FILTER (buyer_orders >= 2) AS repeat_buyers,
        median(total_amount) AS median_amount, max(order_date) AS last_order_date
 FROM dim_seller
-LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY seller_id, buyer_id) AS buyer_orders FROM fact_orders) USING (seller_id)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY seller_id, buyer_id) AS buyer_orders FROM fact_orders)
+    USING (seller_id)
 WHERE seller_id IS NOT NULL
 GROUP BY seller_id, seller_name

@@ -1,6 +1,7 @@
 -- For each order on the topic, its winning version before and after the topic is ingested.
 SELECT later.order_id,
-       CASE WHEN earlier.order_id IS NULL THEN 'insert' WHEN later IS DISTINCT FROM earlier THEN 'update' ELSE 'keep' END AS action,
+       CASE WHEN earlier.order_id IS NULL THEN 'insert'
+            WHEN later IS DISTINCT FROM earlier THEN 'update' ELSE 'keep' END AS action,
        if(earlier.order_id IS NULL, NULL, coalesce(earlier.status, 'UNKNOWN')) AS old_status,
        coalesce(later.status, 'UNKNOWN') AS status,
        later.seller_id,

@@ -8,7 +8,8 @@ FROM (
     WHERE order_id IS NOT NULL AND event_time IS NOT NULL
     WINDOW in_time AS (
         PARTITION BY order_id
-        ORDER BY event_time, list_position(['CREATED', 'CONFIRMED', 'DELIVERED', 'CANCELLED'], status) NULLS LAST, status)
+        ORDER BY event_time,
+                 list_position(['CREATED', 'CONFIRMED', 'DELIVERED', 'CANCELLED'], status) NULLS LAST, status)
 )
 WHERE from_status IS NOT NULL
 GROUP BY from_status, to_status

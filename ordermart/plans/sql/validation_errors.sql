@@ -1,5 +1,6 @@
 -- One row per message and violation of the contract.
-SELECT message_id, if(shape = 'malformed', '$: malformed', '$: type') AS error FROM parsed_messages WHERE shape <> 'object'
+SELECT message_id, if(shape = 'malformed', '$: malformed', '$: type') AS error
+FROM parsed_messages WHERE shape <> 'object'
 UNION
 SELECT message_id, '$: additionalProperties' FROM checked_fields WHERE declared_type IS NULL
 UNION
