@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas, session
@@ -89,7 +90,7 @@ def ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     desk = SqlDesk(spark, Lakehouse.under(options.root).gold_root)
     question = spark.sql("SELECT :text AS question", args={"text": options.text})
     answers = english.answer(desk, question, session.work_folder(spark, "answers"), english.configured_model(spark))
-    return answers.select("sql_text", "row", "error")
+    return answers.orderBy("row_order").select("sql_text", "row", "error")
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -163,9 +164,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
         result = options.handler(session.start(), options)
-    except RefusedStatement as error:
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(options.rows, truncate=200)
+    except (RefusedStatement, FileNotFoundError, FileExistsError, PySparkException) as error:
         raise SystemExit(str(error)) from error
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=80)

@@ -16,6 +16,7 @@ from ordermart.functions.json_values import quoted
 from ordermart.layers.gold import Star
 from ordermart.operators.keyed import stack
 from ordermart.session import side_by_side
+from ordermart.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +77,16 @@ class CatalogStore:
         return f"`{self.database}`.{name}"
 
     def create_tables(self, spark: SparkSession) -> None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}")
+        folder = Folder(spark, self.location)
+        # The catalog would take a relative location to lie in its warehouse folder.
+        location = folder.uri()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(location)}")
         for name, schema in schemas.SERVING.items():
+            folder.make(name)
             months = "PARTITIONED BY (yyyymm INT)" if LAYOUTS[name].month_of else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({schema.toDDL()}) USING parquet {months} "
-                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {quoted(f'{self.location}/{name}')}"
+                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {quoted(f'{location}/{name}')}"
             )
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -65,4 +65,6 @@ def english_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = english.configured_model(spark)
     questions = requests.select("request_id", "question")
     answers = english.answer(desk, questions, work_folder(spark, "answers"), model, on_file=None if model else requests)
-    return answers.select("request_id", "question", "sql_text", "sql_source", "outcome", "row", "result_rows", "error")
+    return answers.select(
+        "request_id", "question", "sql_text", "sql_source", "outcome", "row_order", "row", "result_rows", "error"
+    )

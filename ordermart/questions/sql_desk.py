@@ -23,7 +23,9 @@ MAX_STATEMENTS = 10_000
 _DESK_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "false"}
 _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 
-_RESULT_ROWS = schemas.table(statement_id=schemas.TEXT, label=schemas.TEXT, value=schemas.DOUBLE, row=schemas.TEXT)
+_RESULT_ROWS = schemas.table(
+    statement_id=schemas.TEXT, label=schemas.TEXT, value=schemas.DOUBLE, row=schemas.TEXT, row_order=schemas.LONG
+)
 _OUTCOMES = pa.schema({"statement_id": pa.string(), "error": pa.string()})
 
 
@@ -64,7 +66,8 @@ class SqlDesk:
 
         Returns the requests' columns with `outcome`, `error` and `result_rows`, once per result row
         or once if there is none. A result row comes as JSON in `row`, and for charts as its first
-        column if that is text (`label`) and its last if that is a number (`value`).
+        column if that is text (`label`) and its last if that is a number (`value`). Sorting by
+        `row_order` restores the query's own order.
         """
         spark = requests.sparkSession
         identified = requests.withColumn("statement_id", F.expr("sha2(coalesce(sql_text, ''), 256)"))
@@ -126,6 +129,7 @@ def _result_rows(result: DataFrame) -> DataFrame:
         F.expr(f"string({first if isinstance(columns[0].dataType, StringType) else 'NULL'}) AS label"),
         F.expr(f"double({last if isinstance(columns[-1].dataType, NumericType) else 'NULL'}) AS value"),
         F.to_json(F.struct(*named), {"ignoreNullFields": "false"}).alias("row"),
+        F.monotonically_increasing_id().alias("row_order"),
     )
 
 

@@ -24,6 +24,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
@@ -38,6 +42,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def make(self, name: str) -> None:
+        """Create a subfolder if it is not there."""
+        self._system.mkdirs(self._at(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import PurePosixPath
 
 from ordermart.sources.files import Folder
 
@@ -10,12 +11,14 @@ from ordermart.sources.files import Folder
 class Journal:
     """Numbered JSON notes in a table's folder. The newest one says what readers should see.
 
-    There is one writer at a time. A second one fails when it finds its number taken.
+    There is one writer at a time. A second one fails when it finds its number taken. The oldest
+    notes may be retired.
     """
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._length = len(folder.find("_journal/*.json"))
+        numbers = [int(PurePosixPath(name).stem) for name in folder.find("_journal/*.json")]
+        self._oldest, self._next = min(numbers, default=0), max(numbers, default=-1) + 1
 
     @staticmethod
     def _name(number: int) -> str:
@@ -25,19 +28,19 @@ class Journal:
         return json.loads(self._folder.read_text(self._name(number)))
 
     def _catch_up(self) -> None:
-        while self._folder.exists(self._name(self._length)):
-            self._length += 1
+        while self._folder.exists(self._name(self._next)):
+            self._next += 1
 
     def newest(self) -> dict | None:
         self._catch_up()
-        return self._note(self._length - 1) if self._length else None
+        return self._note(self._next - 1) if self._next else None
 
     def history(self) -> list[dict]:
         """All notes, oldest first."""
         self._catch_up()
-        return [self._note(number) for number in range(self._length)]
+        return [self._note(number) for number in range(self._oldest, self._next)]
 
     def append(self, note: dict) -> None:
         """Add a note after the last one that this object has seen."""
-        self._folder.create_text(self._name(self._length), json.dumps(note))
-        self._length += 1
+        self._folder.create_text(self._name(self._next), json.dumps(note))
+        self._next += 1

@@ -41,7 +41,7 @@ def spread_if_small(table: DataFrame, path: str) -> DataFrame:
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table whole, so that no folder of an earlier write stays behind.
 
-    A folder that holds anything but such a table is refused, so a mistyped path costs nothing.
+    A folder that holds anything but such a table is refused, in case the path is mistyped.
     """
     own = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|part-.*|({'|'.join(partition_by)})=.*")
     if foreign := [name for name in Folder(rows.sparkSession, path).find("*") if not own.fullmatch(name)]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.sources.files import Folder
-from ordermart.sources.parquet import gathered, read_table
+from ordermart.sources.parquet import read_table
 
 _FEWEST_ROWS_PER_FILE = 4_000
 _MOST_ROWS_PER_FILE = 1_000_000
@@ -65,7 +65,7 @@ class FolderTopic:
     shards: int = 24
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages. A key stays in one shard, which many tasks may write at once.
+        """Append the messages without a shuffle. A key stays in one shard, which many tasks may write at once.
 
         Message ids are unique within one call; together with `broker_ts` they are unique overall.
         """
@@ -76,7 +76,7 @@ class FolderTopic:
             "msg_key",
             "payload",
         )
-        gathered(placed, ["shard"]).write.mode("append").partitionBy("shard").parquet(self.path)
+        placed.write.mode("append").partitionBy("shard").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, schemas.MESSAGE)

@@ -55,7 +55,8 @@ class Ingest:
             load = f"{name}-{batch_id}"
             batch.persist()
             try:
-                append_once(batch.where("NOT accepted").selectExpr(*rejected), self.dead_letter_path, load)
+                dead_letters = batch.where("NOT accepted").selectExpr(*rejected).hint("rebalance")
+                append_once(dead_letters, self.dead_letter_path, load)
                 bronze.append(batch.where("accepted").selectExpr(*landed), self.bronze_path, load)
             finally:
                 batch.unpersist()

@@ -1,5 +1,6 @@
 """Bronze, Silver, Gold and serving on a handful of rows whose outcome is worked out by hand."""
 
+import os
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -228,6 +229,13 @@ def test_a_reload_leaves_nothing_of_the_load_before(spark, lakehouse):
         assert tuples(store.read(spark, name)) == tuples(star[name])
 
 
+def test_a_relative_serving_location_is_taken_from_the_working_folder(spark, tmp_path):
+    store = serving.CatalogStore(f"serving_{uuid.uuid4().hex}", os.path.relpath(tmp_path))
+    store.create_tables(spark)
+    store.replace("dim_product", frame(spark, schemas.DIM_PRODUCT, [{"product_id": "p1"}]))
+    assert data_files(tmp_path / "dim_product")
+
+
 def test_the_layout_report_notices_rows_out_of_order(spark, lakehouse):
     store = lakehouse.serving_store
     store.create_tables(spark)

@@ -99,7 +99,7 @@ def test_anything_but_one_query_is_refused_unrun(desk, gold_root, sql_text):
 
 def test_results_of_any_shape_are_kept_whole_and_failures_stay_their_own(spark, gold_root, tmp_path):
     odd_shape = "/* note */ SELECT 'x' AS a, NULL AS `b c`, INTERVAL 1 DAY AS d, array(1) AS e, 1.5 AS a ; -- done"
-    repeats = "SELECT category FROM fact_orders"
+    repeats = "SELECT category FROM fact_orders ORDER BY category DESC"
     failing = [
         "SELECT category, CAST(status AS INT), quantity FROM fact_orders",
         "SELECT reflect('java.lang.System', 'setProperty', 'ordermart.touched', 'yes')",
@@ -112,6 +112,8 @@ def test_results_of_any_shape_are_kept_whole_and_failures_stay_their_own(spark,
     (odd,) = answers[odd_shape]
     assert (odd["label"], odd["value"], odd["result_rows"], json.loads(odd["row"])["e"]) == ("x", 1.5, 1, [1])
     assert len(answers[repeats]) == answers[repeats][0]["result_rows"] == lenient_desk.tables["fact_orders"].count()
+    labels = [row["label"] for row in sorted(answers[repeats], key=lambda row: row["row_order"])]
+    assert labels == sorted(labels, reverse=True)
     assert [[row["outcome"] for row in answers[text]] for text in failing] == [["error"], ["error"]]
     assert spark.sql("SELECT reflect('java.lang.System', 'getProperty', 'ordermart.touched', 'no')").first()[0] == "no"
 
