@@ -15,20 +15,27 @@ from ordermart.sources.inputs import read_input
 
 
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the four charts from stored Gold: orders by category and status, GMV by category, top sellers."""
+    """Feed the dashboard from stored Gold, one row per bar.
+
+    The charts are orders by category, orders by status, GMV by category and the ten largest
+    sellers.
+    """
     charted = ["fact_orders", "agg_seller_daily"]
     return dashboard.charts(gold.read(spark, store_gold(spark, data_dir, charted).gold_root, charted))
 
 
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show ten rows each of Bronze, Silver and the fact table."""
+    """Let a reader see what the data looks like: any ten rows of Bronze, of Silver and of the fact table."""
     landed = read_bronze(spark, data_dir)
     orders = silver.orders(landed)
     return dashboard.preview({"bronze": landed, "silver": orders, "gold": gold.fact_orders(orders)})
 
 
 def layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new lakehouse layer by layer, taking the dashboard's record counts after each."""
+    """Fill a new lakehouse layer by layer, taking the dashboard's row counts after each step.
+
+    A table that is not built yet shows as absent with no rows, rather than as an error.
+    """
     lakehouse = new_lakehouse(spark)
     steps = {
         "after_bronze": lambda: bronze.append(read_bronze(spark, data_dir), lakehouse.bronze_path, "history"),
@@ -43,12 +50,15 @@ def layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the tables found in the Gold folder for SQL, and describe their columns and sizes."""
+    """Tell SQL writers what there is: every column of every table in the Gold folder, each now a view."""
     return catalog.describe(catalog.register(spark, store_gold(spark, data_dir).gold_root))
 
 
 def gold_sql_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each request's SQL over Gold, read-only, giving its result rows or its error."""
+    """Run the SQL of each request against Gold, where no request can change data or hinder another.
+
+    Returns a `label` and `value` per result row, or one row with the error.
+    """
     desk = SqlDesk(spark, store_gold(spark, data_dir).gold_root)
     answers = desk.answer(read_input(spark, data_dir, "sql_requests"), work_folder(spark, "answers"))
     return answers.select("request_id", "outcome", "label", "value", "result_rows", "error")

@@ -15,24 +15,32 @@ from ordermart.sources.inputs import read_input
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both stored copies of Silver from Bronze, log the figures, and return the stored orders."""
+    """Turn Bronze's deliveries into current orders, and return them as stored.
+
+    Each order keeps its latest version, with defaults filled in, times in UTC and a quality flag.
+    The flat table and the copy by date and category are both replaced, and the figures are logged.
+    """
     root = work_folder(spark, "silver")
     silver.rebuild(read_bronze(spark, data_dir), root)
     return silver.read(spark, root)
 
 
 def silver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise Silver in one row: orders, quality, sellers, categories, GMV and time range."""
+    """Give Silver's headline figures in one row, BAD orders included, as a quick check after a rebuild."""
     return silver.summary(derive_silver(spark, data_dir))
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many Bronze rows deduplication removes."""
+    """Explain the gap between Bronze and Silver: rows in, orders out, and rows that have no order id."""
     return silver.dedup_audit(read_bronze(spark, data_dir))
 
 
 def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the archive's Silver folders with current Silver's, and total what each folder then holds."""
+    """Overwrite the archive's Silver folders with current Silver, as each refresh overwrites the last.
+
+    Returns orders and GMV per date and category from the folders; nothing of the first write is
+    left.
+    """
     path = work_folder(spark, "silver")
     archive = read_input(spark, data_dir, "bronze_archive").to(schemas.table(schemas.BRONZE, quantity=schemas.LONG))
     silver.write_partitioned(silver.orders(archive), path)
@@ -49,7 +57,10 @@ def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic's events into stored Silver without rereading Bronze, and report on each order."""
+    """Bring stored Silver up to date from the topic's events alone, with the same result as a rebuild.
+
+    Returns one row per order in the batch: `insert`, `update` or `keep`, and its values afterwards.
+    """
     table = incremental.silver_table(spark, work_folder(spark, "silver"))
     table.merge(incremental.tracked(read_bronze(spark, data_dir)))
     batch = staged(as_bronze(read_messages(spark, data_dir)), "batch")
@@ -59,7 +70,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each order's latest version by instant, and show where text order picks another."""
+    """Measure the price of comparing times as text: per order, the winner by real time and whether it differs."""
     return versions.latest_by_instant(read_bronze(spark, data_dir))
 
 
@@ -74,10 +85,16 @@ def silver_defaults_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every Bronze row and amount: which reach the fact table, and why the others do not."""
+    """Prove that nothing is lost on the way to Gold: Bronze's rows and amounts, totalled by their fate.
+
+    A row is a fact, was redelivered or superseded, or lacks an order id, seller, amount or time.
+    """
     return versions.reconciliation(read_bronze(spark, data_dir))
 
 
 def gmv_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's figures as first reported at midnight with the figures today."""
+    """Show how far a day's midnight figures can be trusted.
+
+    One row per order date: orders and GMV then and now, and the orders that came or went since.
+    """
     return versions.restatement(read_bronze(spark, data_dir))

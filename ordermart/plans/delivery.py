@@ -18,7 +18,10 @@ SECOND_MERGE_FROM = datetime(2026, 3, 9, tzinfo=UTC)
 
 
 def serving_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load Gold into the serving tables twice, as a rerun would, and return the serving fact."""
+    """Fill the serving tables from Gold twice, as a retried job would, and return the served fact.
+
+    The second load replaces the first, so each order is there once.
+    """
     lakehouse = store_gold(spark, data_dir)
     for _ in range(2):
         serving.reload(gold.read(spark, lakehouse.gold_root), lakehouse.serving_store)
@@ -26,14 +29,17 @@ def serving_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the serving tables by month and sort key, and check that layout from the files."""
+    """Load the serving tables in month folders of sorted files, which lets lookups skip most of them.
+
+    Returns rows, key range and rows out of order per table and month, taken from the files.
+    """
     lakehouse = store_gold(spark, data_dir)
     serving.reload(gold.read(spark, lakehouse.gold_root), lakehouse.serving_store)
     return lakehouse.serving_store.layout_report(spark)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver, Gold and the serving tables from Bronze, and count the rows of every table."""
+    """Do the regular refresh of everything downstream of Bronze, and count the rows of all ten tables."""
     lakehouse = lakehouse_on(spark, data_dir)
     lakehouse.refresh(spark)
     return lakehouse.row_counts(spark)
@@ -55,21 +61,27 @@ def topic_to_serving(
 
 
 def upsert_by_version(spark: SparkSession, data_dir: str, cut: datetime = SECOND_MERGE_FROM) -> DataFrame:
-    """Merge the registry's inserts into the stored seller table, keeping each seller's highest version."""
+    """Keep one stored row per seller as the registry's inserts come in, before and after `cut`.
+
+    The highest `registered_at` wins, so an old version that arrives late does no harm.
+    """
     table = merges.seller_table(spark, work_folder(spark, "sellers"))
     _merge_in_two(table, read_input(spark, data_dir, "seller_loads"), cut)
     return table.read()
 
 
 def upsert_last_write(spark: SparkSession, data_dir: str, cut: datetime = SECOND_MERGE_FROM) -> DataFrame:
-    """Merge price-list inserts into the stored product table, each product's last insert winning."""
+    """Keep one stored row per product as price lists come in, before and after `cut`. The last insert wins."""
     table = merges.product_table(spark, work_folder(spark, "products"))
     _merge_in_two(table, read_input(spark, data_dir, "product_loads"), cut)
     return table.read()
 
 
 def additive_merge(spark: SparkSession, data_dir: str, cut: datetime = SECOND_MERGE_FROM) -> DataFrame:
-    """Add sellers' increments and reversals into the stored daily table, dropping keys that net to zero."""
+    """Keep stored daily totals as sellers report increments and reversals, before and after `cut`.
+
+    Sums are exact, and a key that nets to zero in all three measures disappears.
+    """
     table = merges.sales_table(spark, work_folder(spark, "sales"), ["sales_date", "seller_id", "category"])
     _merge_in_two(table, merges.exact_increments(read_input(spark, data_dir, "seller_daily_loads")), cut)
     return merges.read_sales(table)

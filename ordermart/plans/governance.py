@@ -15,34 +15,48 @@ from ordermart.sources.parquet import read_table
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every message against the contract, store valid and invalid apart, and list all errors."""
+    """Give every message a verdict and the sorted list of all rules it breaks.
+
+    Valid and invalid messages are stored apart with their raw text, and the counts are logged.
+    """
     stored = validation.write_split(_verdicts(spark, data_dir), work_folder(spark, "validated"))
     return stored.select("message_id", "is_valid", "errors")
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count valid and invalid messages, per sender and overall."""
+    """Show which senders cause the rejects: one row per message key, and one for all where `is_total`."""
     return validation.sender_summary(_verdicts(spark, data_dir))
 
 
 def validation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rules are broken, how often, by how many senders and since when."""
+    """Tell what to fix first: one row per error, with its reach, its age and a message to look at."""
     return validation.error_report(_verdicts(spark, data_dir))
 
 
 def check_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that enforcing the declared format of `event_ts` would reject."""
+    """Size up switching on the `event_ts` format check, which the contract declares but does not enforce.
+
+    One row per message that would fail it; `otherwise_valid` marks those that pass today.
+    """
     return validation.format_failures(read_messages(spark, data_dir), Contract.load(), "event_ts")
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that cannot be decoded, with their raw text and the reason."""
+    """Store the messages that hold no usable event, untouched, so that their senders can be told why.
+
+    `reason` is `malformed`, `not_object` or `wrong_type`, and `bad_fields` names the mistyped
+    fields.
+    """
     stored = staged(payloads.dead_letters(read_messages(spark, data_dir)), "dead-letters")
     return stored.select("message_id", "msg_key", "payload", "reason", "bad_fields")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair rejected messages, store the recovered apart from the rest, and show what came of each."""
+    """Win back rejected messages whose only faults are spelling, quoting or surplus keys.
+
+    Recovered messages are stored ready for ingest, the rest with their original text. Returns one
+    row per rejected message with its remaining errors or its repaired values.
+    """
     outcomes = repair.replay_rejected(read_messages(spark, data_dir), Contract.load())
     path = work_folder(spark, "replayed")
     outcomes.write.partitionBy("recovered").parquet(path)
@@ -54,22 +68,26 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys and JSON types that senders really use, and when each first appeared."""
+    """Notice senders changing their payloads: one row per top-level key and JSON type seen on the topic."""
     return evolution.schema_drift(read_messages(spark, data_dir))
 
 
 def contract_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many messages and senders each proposed rule would reject."""
+    """Try draft rules on real traffic before adopting them.
+
+    One row per rule, with the messages and senders it would turn away and the toll of its whole
+    draft.
+    """
     return evolution.draft_impact(read_messages(spark, data_dir), read_input(spark, data_dir, "contract_drafts"))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every Bronze column: nulls, blanks, distinct values, extremes and the most common value."""
+    """Take stock of the raw data: one row per Bronze column with its gaps, variety and extremes."""
     return quality.column_profile(read_bronze(spark, data_dir))
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how late events reach Bronze."""
+    """Reveal outages and bad sender clocks: per day of arrival, exact percentiles of how late events were."""
     return quality.ingest_lag(read_bronze(spark, data_dir))
 
 
@@ -79,12 +97,16 @@ def bronze_folder_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_shard_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how evenly keying by seller spreads the topic."""
+    """Check the topic's balance: one row per shard with its load, its busiest key and wrongly keyed messages."""
     return quality.shard_skew(read_messages(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders, buyers, sellers and products that fill about half a percent of Bronze or more."""
+    """Name the ids that will skew a shuffle, from sketches and in one scan.
+
+    Lists each order, buyer, seller and product id that fills about half a percent of Bronze or
+    more.
+    """
     return estimates.hot_keys(read_bronze(spark, data_dir), ["order_id", "buyer_id", "seller_id", "product_id"])
 
 

@@ -12,7 +12,7 @@ from ordermart.sources.inputs import read_input
 
 
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report orders and GMV per category, largest first, with a total row."""
+    """Rank the categories by GMV, with their orders and a closing total."""
     return sales.category_report(derive_facts(spark, data_dir))
 
 
@@ -22,104 +22,117 @@ def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_gmv_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each category's daily GMV with a seven-day mean, a running total and week-on-week growth."""
+    """Show where sales are heading: per category and day, GMV, its 7-day mean, its total and last week's ratio."""
     return sales.daily_trend(derive_facts(spark, data_dir))
 
 
 def gmv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute orders, GMV and sellers for every combination of month, category, status and buyer city."""
+    """Make every drill-down a lookup: totals for all 16 subsets of month, category, status and buyer city."""
     return sales.cube(derive_facts(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show orders by weekday and hour, with one column per status."""
+    """Find the busy times: one row for each of the week's 168 hours, with its orders by status and its GMV."""
     return sales.hourly_activity(derive_facts(spark, data_dir))
 
 
 def city_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure trade from each seller city to each buyer city, and back."""
+    """Map who ships to whom: one row per seller city and buyer city, with the GMV that comes back."""
     return sales.city_flows(derive_facts(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best-selling products of each category."""
+    """Pick each category's ten products with the highest GMV, with their names, orders and units."""
     orders = derive_silver(spark, data_dir)
     return products.best_sellers(gold.fact_orders(orders), gold.dim_product(orders))
 
 
 def product_gmv_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by GMV with cumulative shares, to show how few carry most of the trade."""
+    """Draw the long tail: every product's rank by GMV, and the share of all GMV up to that rank."""
     return products.gmv_concentration(derive_facts(spark, data_dir))
 
 
 def orders_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each order's price with the product's list price at that time."""
+    """Expose discounts and markups: each fact beside the list price that was in force at its time."""
     return products.prices_as_of(derive_facts(spark, data_dir), read_input(spark, data_dir, "product_loads"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders that pass the quality flag although their price or amount looks wrong."""
+    """Catch likely typing errors among GOOD orders.
+
+    Lists prices over three times or under a third of the product's median, and amounts that are not
+    price times quantity.
+    """
     return products.price_outliers(derive_facts(spark, data_dir))
 
 
 def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of products that at least three buyers both bought, with their lift."""
+    """Suggest bundles: product pairs with three or more common buyers, and how far that exceeds chance."""
     return products.bought_together(derive_facts(spark, data_dir))
 
 
 def product_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how strongly buyers' successive orders lead to them."""
+    """Find the products that shopping ends up at, by PageRank over each buyer's order-to-order steps."""
     return products.journey_rank(derive_facts(spark, data_dir))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every seller on orders, GMV, cancellations, returning buyers and last activity."""
+    """Give account managers one row per seller: volume, cancellations, loyalty of buyers and last order."""
     orders = staged(derive_silver(spark, data_dir), "silver")
     return sellers.scorecard(gold.fact_orders(orders), gold.dim_seller(orders))
 
 
 def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the history of each seller's name, city and category as periods of validity."""
+    """Answer what a seller was called, and where, at any time: one row per period of unchanged details."""
     return sellers.history(read_input(spark, data_dir, "seller_loads"))
 
 
 def seller_registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the seller dimension derived from orders with the registry's current rows."""
+    """Find sellers that trade unregistered, never trade, or go by other details than the registry's."""
     orders = derive_silver(spark, data_dir)
     registry = merges.current_sellers(read_input(spark, data_dir, "seller_loads"))
     return sellers.registry_diff(gold.dim_seller(orders), registry, gold.fact_orders(orders))
 
 
 def seller_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the seller ids that belong to one firm, through any number of renamings."""
+    """Find firms that hold several seller ids: each id with the least id and the size of its group.
+
+    Ids belong together if they ever shared a name and city, directly or through other ids.
+    """
     return sellers.identity_groups(read_input(spark, data_dir, "seller_loads"))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of new buyers to see how many keep ordering."""
+    """Measure whether buyers come back: per week of first order and week since, the active share and its GMV."""
     return buyers.cohort_retention(derive_facts(spark, data_dir))
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order one row with the times it was created, confirmed, delivered and cancelled."""
+    """Time each order's course: when it first reached each status, and how long confirming and delivering took."""
     return versions.lifecycle(read_bronze(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how orders move from one status to the next and how long each move takes."""
+    """Reveal usual and odd paths of orders: one row per change of status, with its share and median duration."""
     return versions.status_transitions(read_bronze(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a buyer sketch per category and day, and estimate daily and seven-day buyers from them."""
+    """Count each category's daily and 7-day buyers to about a percent, from a stored sketch per day.
+
+    Distinct counts cannot be added up across days, but sketches can, without reading orders again.
+    """
     return estimates.distinct_buyers(staged(estimates.buyer_sketches(derive_facts(spark, data_dir)), "buyer-sketches"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of order values, per category and overall."""
+    """Describe typical and large orders: sketched 50th, 90th and 99th percentiles, per category and overall."""
     return estimates.order_value_quantiles(derive_facts(spark, data_dir))
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a weighted five percent sample of orders with every category and status present."""
+    """Give analysts a twentieth of the orders whose weights add up to the whole, rare kinds included.
+
+    Each category and status is sampled by itself, and the same `seed` draws the same orders.
+    """
     return estimates.order_sample(derive_facts(spark, data_dir), seed=seed)

@@ -23,7 +23,11 @@ BACKFILL_CUTS = ("2026-03-02", "2026-03-16")
 
 
 def order_event_publish(spark: SparkSession, data_dir: str, topic: FolderTopic | None = None) -> DataFrame:
-    """Publish every stored event as a JSON message keyed by seller, and read the topic back."""
+    """Put Bronze's events back on a topic, to seed a new environment or replay history.
+
+    Every row becomes one JSON message keyed by its seller, repeats and invalid rows too. Returns
+    the messages as the topic holds them, with order id, status and time taken from the payload.
+    """
     topic = topic or FolderTopic(work_folder(spark, "topic"))
     topic.publish(encode_events(read_bronze(spark, data_dir)))
     headline = "json_tuple(payload, 'order_id', 'status', 'event_ts') AS (order_id, status, event_ts)"
@@ -31,14 +35,21 @@ def order_event_publish(spark: SparkSession, data_dir: str, topic: FolderTopic |
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Drain the topic into Bronze, setting undecodable messages aside, and return stored Bronze."""
+    """Land the topic in Bronze and return what is stored, one row per decodable message.
+
+    Nothing is cleaned or deduplicated, so every later layer can be rebuilt from here. A message
+    that cannot be decoded goes to dead letters and holds nothing up.
+    """
     ingest = Ingest.under(work_folder(spark, "ingest"))
     ingest.run(stream_input(spark, data_dir, "order_messages", batches))
     return bronze.read(spark, ingest.bronze_path)
 
 
 def bronze_ingest_resume(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Rehearse recovery: cut an ingest off, resume it, run it once more, and count Bronze per date."""
+    """Rehearse recovery: cut an ingest off, resume it, and run it once more on the drained topic.
+
+    Returns rows, orders and arrival times per date folder, which equal those of an undisturbed run.
+    """
     ingest = Ingest.under(work_folder(spark, "ingest"))
     messages = stream_input(spark, data_dir, "order_messages", batches)
     for options in (RunOptions(stop_after=1), DRAIN, DRAIN):
@@ -47,7 +58,10 @@ def bronze_ingest_resume(spark: SparkSession, data_dir: str, batches: int = STRE
 
 
 def gated_ingest(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Ingest behind the contract check, and tell from the two stores where each message went."""
+    """Land only the messages that keep the contract, so that faults stop at the door.
+
+    Returns one row per message from the two stores: its route, and its errors if it was rejected.
+    """
     ingest = Ingest.under(work_folder(spark, "ingest"))
     ingest.run_gated(stream_input(spark, data_dir, "order_messages", batches), Contract.load())
     landed = read_table(spark, ingest.bronze_path, schemas.table(schemas.DATED_BRONZE, message_id=schemas.LONG))
@@ -58,26 +72,41 @@ def gated_ingest(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCH
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str, cuts: Sequence[str] = BACKFILL_CUTS) -> DataFrame:
-    """Append landed events to a new Bronze store, a period of arrival at a time, and read it back."""
+    """Move history into a new Bronze store without a stream, and return the store with its dates.
+
+    Each period of arrival is one load that can be repeated safely. A last load without rows leaves
+    a receipt that the backfill is complete.
+    """
     path = _backfill(read_bronze(spark, data_dir), cuts)
     bronze.append(empty_table(spark, schemas.BRONZE), path, "backfill-end")
     return bronze.read(spark, path)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, file_bytes: int = bronze.TARGET_FILE_BYTES) -> DataFrame:
-    """Backfill a Bronze store, compact it into few large files, and compare the two copies per date."""
+    """Backfill a Bronze store and copy it into few large files, which are cheaper to list and scan.
+
+    Returns each date's rows and files before and after. The original is left as it is.
+    """
     path = _backfill(read_bronze(spark, data_dir), BACKFILL_CUTS)
     return bronze.compact(spark, path, work_folder(spark, "compacted"), file_bytes)
 
 
 def bronze_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read current and archived Bronze, whose layouts differ, as one table."""
+    """Query current and archived Bronze together, although their columns differ.
+
+    Missing columns are null, `quantity` takes the wider type, and `layout` says where a row is
+    from.
+    """
     archive = read_input(spark, data_dir, "bronze_archive")
     return bronze.union_layouts({"current": read_bronze(spark, data_dir), "archive": archive})
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse redeliveries in Bronze while keeping every version of each order."""
+    """Reduce Bronze to what senders said, however often it was delivered.
+
+    Unlike Silver this keeps all versions of an order: one row per distinct event, with its
+    deliveries.
+    """
     return bronze.distinct_events(read_bronze(spark, data_dir))
 
 

@@ -18,7 +18,10 @@ SEGMENTED_ON = date(2026, 3, 30)
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Learn which orders get cancelled, save the model, and score the newer orders with it."""
+    """Flag orders to watch: the probability of cancellation for each order from `cutoff` on.
+
+    The model is trained on the earlier orders, saved, and loaded again for scoring.
+    """
     facts = checkpointed(derive_facts(spark, data_dir))
     model_path = work_folder(spark, "cancellation-model")
     cancellation.train(facts.where(F.col("order_date") < cutoff), model_path)
@@ -27,22 +30,22 @@ def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 
 def category_from_name(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Propose a category from the product name, for newer orders and those without a listed one."""
+    """Help fix the catalogue: a category from the product's name, for newer orders and miscategorised ones."""
     named = derive_silver(spark, data_dir).where(F.col("product_name") != silver.DEFAULTS["product_name"])
     orders = checkpointed(named.select("order_id", "product_name", "category", "order_date"))
     return categories.propose(orders, F.col("order_date") < cutoff).drop("order_date")
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Forecast a week of new orders per category and day from the five weeks before it."""
+    """Support planning: expected new orders per category for the week from `cutoff`, beside the real ones."""
     return demand.forecast_week(read_bronze(spark, data_dir), cutoff)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str, today: date = SEGMENTED_ON) -> DataFrame:
-    """Cluster all buyers into five segments by recency, frequency and spend."""
+    """Give marketing five groups of buyers who are alike in how lately, how often and how much they buy."""
     return segments.segment(segments.buyer_profiles(derive_facts(spark, data_dir), today))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Recommend to each buyer ten products they have not bought, led by the sellers they favour."""
+    """Offer each buyer ten products that are new to them, led by the sellers they keep returning to."""
     return recommendations.recommend(purchases(derive_facts(spark, data_dir)).where(F.col("order_date") < cutoff))

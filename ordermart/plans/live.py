@@ -18,19 +18,25 @@ REPORT_TIME = datetime(2026, 3, 30, tzinfo=UTC)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Keep Silver current from a stream of Bronze rows, the latest version winning however late it comes."""
+    """Maintain Silver between refreshes, and return it with each order's number of deliveries.
+
+    Versions compete by their own times, so the order in which batches arrive makes no difference.
+    """
     landed = stream_input(spark, data_dir, "bronze_orders", batches)
     return live_tables.upsert_silver(landed, work_folder(spark, "silver"))
 
 
 def stream_seller_daily(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Keep the daily seller aggregate live from the topic, taking back orders that later versions change."""
+    """Maintain the daily seller aggregate straight from the topic, each order counting once by its latest version."""
     messages = stream_input(spark, data_dir, "order_messages", batches)
     return live_tables.maintain_seller_daily(as_bronze(messages), work_folder(spark, "seller-daily"))
 
 
 def stream_additive_merge(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Add increments into daily totals per seller exactly once, rehearsing a crash after the first batch."""
+    """Total sellers' increments per day and seller, rehearsing a crash after the first batch is stored.
+
+    The restart gets that batch again and must not add it a second time.
+    """
     increments = stream_input(spark, data_dir, "seller_daily_loads", batches)
     path, keys = work_folder(spark, "sales"), ["sales_date", "seller_id"]
     live_tables.add_sales(increments, path, keys, RunOptions(stop_after=1))
@@ -38,28 +44,31 @@ def stream_additive_merge(spark: SparkSession, data_dir: str, batches: int = STR
 
 
 def stream_resend_filter(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Pass each distinct message on once, dropping the copies that senders' retries put on the topic."""
+    """Shield consumers from senders' retries: one message per key and payload, however far apart its copies are."""
     messages = stream_input(spark, data_dir, "order_messages", batches)
     passed = relay.drop_resends(messages, work_folder(spark, "passed"), sized_for(spark, data_dir, "order_messages"))
     return passed.select("msg_key", "payload", "message_id", "broker_ts")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Count incoming events and their amounts per hour of event time and status."""
+    """Feed a live traffic chart: events, late events and amounts per hour of event time and status."""
     messages = stream_input(spark, data_dir, "order_messages", batches)
     options = sized_for(spark, data_dir, "order_messages")
     return monitors.hourly_volume(messages, work_folder(spark, "hourly-volume"), options)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Watch the share of contract violations over sliding windows, with an alert when it is high."""
+    """Raise the alarm on bursts of bad messages.
+
+    One row per sliding hour; `alert` means that at least three, and over a fifth, were invalid.
+    """
     messages = stream_input(spark, data_dir, "order_messages", batches)
     options = sized_for(spark, data_dir, "order_messages")
     return monitors.reject_rate(messages, Contract.load(), work_folder(spark, "reject-rate"), options)
 
 
 def stream_seller_enrichment(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Complete streaming events with seller details from the registry, and mark unregistered sellers."""
+    """Fill the gaps in events' seller names and cities as they pass, and flag sellers the registry lacks."""
     messages = stream_input(spark, data_dir, "order_messages", batches)
     registry = merges.current_sellers(read_input(spark, data_dir, "seller_loads"))
     return relay.enrich(messages, registry, work_folder(spark, "enriched"))
@@ -68,13 +77,13 @@ def stream_seller_enrichment(spark: SparkSession, data_dir: str, batches: int =
 def stream_delivery_match(
     spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES, report_time: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Pair created orders with their delivery or cancellation, and report those open for over 72 hours."""
+    """Watch the 72-hour promise: each created order as `delivered`, `cancelled`, `pending` or `overdue`."""
     landed = stream_input(spark, data_dir, "bronze_orders", batches)
     return journeys.match_deliveries(landed, work_folder(spark, "deliveries"), report_time)
 
 
 def stream_buyer_sessions(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
-    """Group each buyer's new orders into shopping sessions as they stream in."""
+    """Recognise shopping trips: one row per run of a buyer's new orders with no pause over 30 minutes."""
     landed = stream_input(spark, data_dir, "bronze_orders", batches)
     options = sized_for(spark, data_dir, "bronze_orders")
     return journeys.buyer_sessions(landed, work_folder(spark, "sessions"), options=options)

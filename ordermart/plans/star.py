@@ -13,39 +13,39 @@ from ordermart.session import staged, work_folder
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the order fact: the latest version of every order that passes the quality flag."""
+    """Derive the fact table: one row per GOOD order, cancelled ones included."""
     return derive_facts(spark, data_dir)
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the seller dimension."""
+    """Derive the seller dimension: one row per seller, described as on its earliest order."""
     return gold.dim_seller(derive_silver(spark, data_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the product dimension, with a mean price."""
+    """Derive the product dimension: one row per product, described as on its earliest order, at its mean price."""
     return gold.dim_product(derive_silver(spark, data_dir))
 
 
 def agg_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate orders, GMV and cancellations per day, seller and category."""
+    """Derive the small table that dashboards read: orders, GMV and cancellations by day, seller and category."""
     return gold.agg_seller_daily(derive_facts(spark, data_dir))
 
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver, rebuild the four Gold tables from it, and summarise what was written."""
+    """Write the four Gold tables from stored Silver, and return one row with their GMV and sizes."""
     return gold.summary(gold.read(spark, store_gold(spark, data_dir).gold_root))
 
 
 def orders_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give analysts one wide table: each fact with its seller's and its product's attributes."""
+    """Spare analysts the joins: one row per fact, widened by its seller and its product."""
     star = gold.star(derive_silver(spark, data_dir))
     orders = star["fact_orders"].select("order_id", "seller_id", "product_id", "category", "unit_price", "total_amount")
     return gold.with_product(gold.with_seller(orders, star["dim_seller"]), star["dim_product"])
 
 
 def products_with_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every product to the seller recorded for it."""
+    """Show the catalogue with who sells it: one row per product, widened by the seller of its earliest order."""
     orders = derive_silver(spark, data_dir)
     return gold.with_seller(gold.dim_product(orders), gold.dim_seller(orders))
 
@@ -68,7 +68,11 @@ def gold_build_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the stored daily aggregate for the topic's events, and list the figures that moved."""
+    """Correct the stored daily aggregate for the topic's events instead of recomputing it.
+
+    A superseded version is taken back from the key it was counted under. Returns the keys whose
+    figures moved, and by how much.
+    """
     root = work_folder(spark, "gold")
     orders = incremental.silver_table(spark, f"{root}/orders")
     daily = incremental.daily_table(spark, f"{root}/daily")
@@ -84,7 +88,11 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a release that is interrupted, finished and rolled back, with what readers see each time."""
+    """Rehearse a Gold release that is interrupted, finished and rolled back.
+
+    Returns each table's rows and GMV as readers see them at the four moments. They see the second
+    build only while it is published, and never a mix of the two.
+    """
     releases = GoldReleases(spark, work_folder(spark, "releases"))
     seen = {}
 
