@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.contract import payloads
 from ordermart.contract.document import Contract
-from ordermart.contract.validation import judge
+from ordermart.contract.validation import with_verdict
 from ordermart.functions import json_values as js
 from ordermart.operators.fence import fence
 
@@ -25,10 +25,10 @@ def replay_rejected(messages: DataFrame, contract: Contract) -> DataFrame:
     `recovered` carries its repaired payload, ready for ingest. The others keep their original text,
     and `errors` says what is still wrong.
     """
-    rejected = judge(payloads.parse(messages), contract).where("NOT is_valid")
+    rejected = with_verdict(payloads.parse(messages), contract).where("NOT is_valid")
     repaired = fence(rejected.withColumn("fields", F.expr(_repaired_fields(contract))), "fields")
     return (
-        judge(repaired, contract)
+        with_verdict(repaired, contract)
         .withColumn("payload", F.expr("if(is_valid, to_json(fields), payload)"))
         .selectExpr(*messages.columns, "errors", "is_valid AS recovered")
     )

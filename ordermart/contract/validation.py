@@ -17,15 +17,16 @@ from ordermart.sources.parquet import read_table
 log = logging.getLogger(__name__)
 
 
-def judge(parsed: DataFrame, contract: Contract, check_formats: bool = False) -> DataFrame:
+def with_verdict(parsed: DataFrame, contract: Contract, check_formats: bool = False) -> DataFrame:
     """Add `errors`, the sorted list of all violations, and `is_valid` to parsed messages."""
-    judged = fence(parsed.withColumn("errors", F.expr(contract.errors(check_formats))), "errors")
-    return judged.withColumn("is_valid", F.expr("size(errors) = 0"))
+    checked = fence(parsed.withColumn("errors", F.expr(contract.errors(check_formats))), "errors")
+    return checked.withColumn("is_valid", F.expr("size(errors) = 0"))
 
 
 def validate(messages: DataFrame, contract: Contract, check_formats: bool = False) -> DataFrame:
     """The messages with `is_valid` and `errors`. Works on batches and streams, without a shuffle."""
-    return judge(payloads.parse(messages), contract, check_formats).select(*messages.columns, "is_valid", "errors")
+    checked = with_verdict(payloads.parse(messages), contract, check_formats)
+    return checked.select(*messages.columns, "is_valid", "errors")
 
 
 def write_split(verdicts: DataFrame, path: str) -> DataFrame:
@@ -76,6 +77,6 @@ def format_failures(messages: DataFrame, contract: Contract, name: str) -> DataF
     `otherwise_valid` marks those that pass today, and so shows the cost of switching the check on.
     """
     failing = payloads.objects(messages).where(contract.violations(check_formats=True)[f"$.{name}: format"])
-    return judge(failing, contract).selectExpr(
+    return with_verdict(failing, contract).selectExpr(
         "message_id", f"{js.text(payloads.field(name))} AS `{name}`", "is_valid AS otherwise_valid"
     )

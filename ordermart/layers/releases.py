@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.layers import gold
+from ordermart.session import side_by_side
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
+from ordermart.sources.parquet import replace_table
 
 
 class GoldReleases:
@@ -20,14 +22,23 @@ class GoldReleases:
         self._journal = Journal(self._folder)
 
     def build(self, release: str, silver: DataFrame, names: Iterable[str] = gold.TABLES) -> None:
-        """Write tables of a release, unseen by readers. After a stop, build its `missing_tables`."""
+        """Write tables of a release, unseen by readers.
+
+        Finished tables are never written again, so after a stop, call this again with the same Silver.
+        """
         if release in self.history():
             raise ValueError(f"Release {release} has been published and must not change")
-        gold.rebuild(silver, self.path(release), names)
+        tables = gold.star(silver)
+
+        def build_table(name: str) -> None:
+            replace_table(tables[name], f"{self.path(release)}/{name}")
+            self._folder.make(f"{release}/_finished/{name}")
+
+        side_by_side(self._spark, build_table, set(names).intersection(self.missing_tables(release)))
 
     def missing_tables(self, release: str) -> list[str]:
         """The tables whose write has not finished."""
-        return [name for name in gold.TABLES if not self._folder.exists(f"{release}/{name}/_SUCCESS")]
+        return [name for name in gold.TABLES if not self._folder.exists(f"{release}/_finished/{name}")]
 
     def publish(self, release: str) -> None:
         """Make a complete release current. Publishing an earlier one is how to roll back."""

@@ -104,7 +104,7 @@ def gold_versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     releases.build("two", newer, ["fact_orders", "dim_seller"])
     seen["interrupted"] = releases.current()
 
-    releases.build("two", newer, releases.missing_tables("two"))
+    releases.build("two", newer)
     releases.publish("two")
     seen["second"] = releases.current()
 

@@ -20,7 +20,13 @@ from ordermart.sources.parquet import empty_table, read_table
 
 MAX_STATEMENTS = 10_000
 
-_DESK_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "false"}
+# Casts are strict and "name" is a column, as in standard SQL. Files and the environment are out of reach.
+_DESK_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
 _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 
 _RESULT_ROWS = schemas.table(
@@ -51,7 +57,7 @@ class SqlDesk:
     def query(self, sql_text: str | None) -> DataFrame:
         """The query's result, not yet computed. Anything but one query raises, without being run.
 
-        `DESCRIBE QUERY` makes Spark's own grammar the judge: it accepts a query and only analyses it.
+        `DESCRIBE QUERY` lets Spark's own grammar decide: it accepts a query and only analyses it.
         """
         if not sql_text or not sql_text.strip():
             raise RefusedStatement("There is no SQL to run")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
 from ordermart.session import prepare
+from ordermart.sources.parquet import read_table
 
 INPUT_SCHEMAS = {
     "bronze_orders": schemas.BRONZE,
@@ -23,4 +24,4 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, preparing the session on the way."""
-    return prepare(spark).read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    return read_table(prepare(spark), input_path(data_dir, name), INPUT_SCHEMAS[name])

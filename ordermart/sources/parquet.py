@@ -50,18 +50,18 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = ()) -> None:
+def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), **options) -> None:
     """Append `rows` as the load called `load`. Repeating a load, finished or not, adds nothing twice.
 
     The files are written aside, a receipt records them, and only then are they moved into the
     table. A repeat finds the receipt and moves whatever is left. Unlike a streaming file sink this
-    leaves plain folders, which streams, backfills and other tools can share.
+    leaves plain folders, which streams, backfills and other tools can share. `options` go to the writer.
     """
     table = Folder(rows.sparkSession, path)
     receipt = _receipt(load)
     if not table.exists(receipt):
         aside = table.new_subfolder("_incoming")
-        gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(f"{path}/{aside}")
+        gathered(rows, partition_by).write.options(**options).partitionBy(*partition_by).parquet(f"{path}/{aside}")
         table.create_text(receipt, aside)
     aside = table.read_text(receipt)
     waiting = table.find(f"{aside}/{'*/' * len(partition_by)}*.parquet")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.sources.files import Folder
-from ordermart.sources.parquet import read_table
+from ordermart.sources.parquet import append_once, read_table
 
 _FEWEST_ROWS_PER_FILE = 4_000
 _MOST_ROWS_PER_FILE = 1_000_000
@@ -114,11 +113,11 @@ def replay(table: DataFrame, path: str, batches: int, copy_path: str) -> DataFra
     """
     spark = table.sparkSession
     if len(table.inputFiles()) < max(batches, 2):
-        if not Folder(spark, copy_path).exists("_SUCCESS"):
-            table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(copy_path)
+        append_once(table, copy_path, "copy", maxRecordsPerFile=_rows_per_file(table, batches))
         table, path = spark.read.schema(table.schema).parquet(copy_path), copy_path
     files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return stream.selectExpr(*table.columns)
 
 
 def _rows_per_file(table: DataFrame, batches: int) -> int:

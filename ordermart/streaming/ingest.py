@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.contract import payloads
 from ordermart.contract.document import Contract
-from ordermart.contract.validation import judge
+from ordermart.contract.validation import with_verdict
 from ordermart.layers import bronze
 from ordermart.sources.parquet import append_once
 from ordermart.streaming import runner
@@ -39,8 +39,8 @@ class Ingest:
 
     def run_gated(self, messages: DataFrame, contract: Contract, options: RunOptions = DRAIN) -> None:
         """Land only messages that also keep the contract, with their ids. Dead letters list their errors."""
-        judged = payloads.decode(judge(payloads.parse(messages), contract))
-        routed = judged.withColumns(
+        checked = payloads.decode(with_verdict(payloads.parse(messages), contract))
+        routed = checked.withColumns(
             {
                 "accepted": F.expr("is_valid AND reason IS NULL"),
                 "errors": F.expr(f"if(is_valid, array('{UNDECODABLE}'), errors)"),

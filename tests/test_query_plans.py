@@ -60,7 +60,7 @@ def test_the_audit_reads_only_the_order_id(spark, small_data):
 
 def test_checking_and_decoding_parse_each_payload_once_and_do_not_shuffle(spark, small_data):
     parsed = payloads.parse(read_input(spark, small_data, "order_messages"))
-    gated = payloads.decode(validation.judge(parsed, Contract.load())).where("is_valid AND reason IS NULL")
+    gated = payloads.decode(validation.with_verdict(parsed, Contract.load())).where("is_valid AND reason IS NULL")
     plan = physical_plan(gated)
     assert (plan.count("parseJson"), shuffles(plan)) == (1, 0)
 

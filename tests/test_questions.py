@@ -97,6 +97,11 @@ def test_anything_but_one_query_is_refused_unrun(desk, gold_root, sql_text):
     assert set(Path(gold_root.removeprefix("file:")).rglob("*")) == files
 
 
+def test_quoted_names_are_columns_and_the_environment_is_not_expanded(desk):
+    query = """SELECT DISTINCT "order_hour" * 0, '${env:PATH}' FROM fact_orders WHERE order_hour >= 0"""
+    assert tuples(desk.query(query)) == [(0, "${env:PATH}")]
+
+
 def test_results_of_any_shape_are_kept_whole_and_failures_stay_their_own(spark, gold_root, tmp_path):
     odd_shape = "/* note */ SELECT 'x' AS a, NULL AS `b c`, INTERVAL 1 DAY AS d, array(1) AS e, 1.5 AS a ; -- done"
     repeats = "SELECT category FROM fact_orders ORDER BY category DESC"

@@ -12,10 +12,10 @@ from ordermart import schemas
 from ordermart.contract.document import Contract
 from ordermart.layers import bronze, merges
 from ordermart.plans.delivery import topic_to_serving
-from ordermart.plans.live import REPORT_TIME
+from ordermart.plans.live import REPORT_TIME, stream_silver_upsert
 from ordermart.plans.specifications import specification
 from ordermart.plans.wiring import as_bronze, read_messages, stream_input
-from ordermart.sources.inputs import read_input
+from ordermart.sources.inputs import input_path, read_input
 from ordermart.sources.parquet import read_table
 from ordermart.sources.topic import json_lines_stream, replay
 from ordermart.streaming import journeys, live_tables, monitors, relay, runner
@@ -183,6 +183,12 @@ def test_a_late_creation_changes_which_event_closes_the_order(inbox, tmp_path):
     assert after(("CREATED", "2026-03-01")) == [(None, "overdue")]
 
 
+def test_a_bronze_store_in_date_folders_can_be_replayed(spark, messy_data, tmp_path):
+    bronze.append(read_input(spark, messy_data, "bronze_orders"), input_path(str(tmp_path), "bronze_orders"), "all")
+    orders = stream_silver_upsert(spark, str(tmp_path), batches=2)
+    assert_matches_sql(orders, messy_data, specification("stream_silver_upsert"))
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_replayed_whole_in_the_wanted_batches(spark, tmp_path, files):
     path, seen = str(tmp_path / "table"), []
