@@ -1,8 +1,47 @@
-"""Graph algorithms in their textbook form, to compare the distributed ones with."""
+"""Rules and algorithms in plain Python, to compare the distributed ones with."""
 
+import json
 from collections import Counter
 from collections.abc import Collection, Iterable
 
+from ordermart import schemas
+
+_LISTED = {"category": schemas.CATEGORIES, "status": schemas.STATUSES}
+_LEAST = {"quantity": 1, "unit_price": 0, "total_amount": 0}
+
+
+def contract_errors(payload: str | None) -> list[str]:
+    """The sorted violations of the order event contract."""
+    try:
+        fields = json.loads(payload, object_pairs_hook=_without_repeats, parse_constant=int)
+    except (TypeError, ValueError):
+        return ["$: malformed"]
+    if not isinstance(fields, dict):
+        return ["$: type"]
+
+    declared = set(schemas.EVENT.names)
+    errors = [f"$: required {name}" for name in declared - fields.keys() if not name.endswith(("_name", "_city"))]
+    if fields.keys() - declared:
+        errors.append("$: additionalProperties")
+    for name in declared & fields.keys():
+        value = fields[name]
+        is_number = type(value) in (int, float)
+        fits = (is_number and (name != "quantity" or value % 1 == 0)) if name in _LEAST else isinstance(value, str)
+        broken = {
+            "type": not fits,
+            "minLength": name.endswith("_id") and value == "",
+            "minimum": name in _LEAST and is_number and value < _LEAST[name],
+            "enum": name in _LISTED and value not in _LISTED[name],
+        }
+        errors += [f"$.{name}: {rule}" for rule in broken if broken[rule]]
+    return sorted(errors)
+
+
+def _without_repeats(pairs: list[tuple]) -> dict:
+    if len(dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
 
 def components(nodes: Iterable, linked_sets: Iterable[Iterable]) -> dict:
     """Each node's connected component, where all members of a set are linked."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -99,6 +100,19 @@ def messy_marketplace(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def garbled_payloads(seed: int, count: int) -> list[str]:
+    """Messy payloads with a stray piece of JSON put in, mostly where the grammar is at stake."""
+    mess = _Mess(seed)
+    pieces = [*'{}[]",:\\ \n\t\v\x00-.e01/', "", "E+2", "null", "true", '"a":1,', "[]", "\N{NO-BREAK SPACE}"]
+    garbled = []
+    for _ in range(count):
+        text = mess.payload() or ""
+        joints = [match.end() for match in re.finditer(r"[:,}]|\d(?=,)", text)]
+        at = mess.choice([0, len(text), mess.randint(0, len(text)), *joints])
+        garbled.append(text[:at] + mess.choice(pieces) + text[at + mess.choice([0, 0, 1]) :])
+    return garbled
+
+
 class _Mess(random.Random):
     def mostly(self, usual, *odd):
         return self.choice(odd) if self.random() < 0.12 else usual

@@ -7,8 +7,9 @@ import pytest
 from ordermart import schemas
 from ordermart.contract import evolution, payloads, repair, validation
 from ordermart.contract.document import Contract
+from tests import brute_force
 from tests.comparing import records
-from tests.made_up import ABSENT, event, frame, frame_of, messages, payload
+from tests.made_up import ABSENT, event, frame, frame_of, garbled_payloads, messages, payload
 
 
 def nested(depth: int) -> str:
@@ -83,6 +84,11 @@ def test_each_rule_gives_its_error(spark):
     assert errors_of(spark, expected) == expected
 
 
+def test_garbled_payloads_get_the_errors_that_plain_python_finds(spark):
+    texts = garbled_payloads(seed=1, count=10_000)
+    assert errors_of(spark, texts) == {text: brute_force.contract_errors(text) for text in texts}
+
+
 def test_all_errors_of_a_message_are_collected_in_order(spark):
     text = json.dumps({"order_id": "", "buyer_id": "b2", "quantity": -1, "status": "LOST"})
     missing = ["category", "event_ts", "product_id", "seller_id", "total_amount", "unit_price"]
