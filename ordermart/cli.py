@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas, session
-from ordermart.contract import validation
+from ordermart.contract import repair, validation
 from ordermart.contract.document import Contract
 from ordermart.layers import bronze, gold, serving
 from ordermart.layers.lakehouse import Lakehouse
@@ -45,6 +45,12 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         job.run(messages, running)
 
 
+def redrive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair the dead letters that can be repaired and publish them to the topic again."""
+    dead_letters = read_table(spark, Ingest.under(options.root).dead_letter_path, schemas.MESSAGE)
+    _topic(options).publish(repair.replay_rejected(dead_letters, Contract.load(options.contract)).where("recovered"))
+
+
 def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check a Parquet table of messages against the contract and report the errors."""
     messages = read_table(spark, options.messages, schemas.MESSAGE)
@@ -129,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--batch-size", type=int, help="most messages (Kafka) or files (folders) per batch")
     added.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every, say, "30 seconds"')
 
+    added = command(redrive, has_topic=True)
+    added.add_argument("--contract", metavar="FILE", help="a JSON Schema other than the order event's")
+
     added = command(validate, on_lakehouse=False)
     added.add_argument("messages", help="the Parquet table to check")
     added.add_argument("--contract", metavar="FILE", help="a JSON Schema other than the order event's")

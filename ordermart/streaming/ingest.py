@@ -53,13 +53,10 @@ class Ingest:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             load = f"{name}-{batch_id}"
-            batch.persist()
-            try:
+            with runner.held(batch):
                 dead_letters = batch.where("NOT accepted").selectExpr(*rejected).hint("rebalance")
                 append_once(dead_letters, self.dead_letter_path, load)
                 bronze.append(batch.where("accepted").selectExpr(*landed), self.bronze_path, load)
-            finally:
-                batch.unpersist()
 
         # A batch is parsed once and held for both writes; accepted rows need not carry their text.
         slim = bronze.stamp(routed).withColumn("payload", F.expr("if(accepted, NULL, payload)"))

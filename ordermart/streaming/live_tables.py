@@ -29,13 +29,12 @@ def maintain_seller_daily(bronze_stream: DataFrame, root: str, options: RunOptio
     daily = incremental.daily_table(spark, f"{root}/daily")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with runner.held(batch):
+            # Two branches of the next plan read the batch at once and would each decode it.
+            runner.compute(batch)
             # Corrections are measured against the orders before the batch, so they go in first.
             daily.merge(incremental.corrections(incremental.changes(orders, batch)), batch_id)
             orders.merge(incremental.tracked(batch), batch_id)
-        finally:
-            batch.unpersist()
 
     runner.run(bronze_stream, runner.progress_of(root), write_batch, options)
     return incremental.read_daily(daily)

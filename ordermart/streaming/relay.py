@@ -70,7 +70,7 @@ def _append_batches(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
         if has_load(batch.sparkSession, path, load):
-            runner.discard(batch)
+            runner.compute(batch)
         append_once(finish(batch), path, load)
 
     runner.run(stream, runner.progress_of(path), write_batch, options)

@@ -6,7 +6,8 @@ import itertools
 import logging
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -88,18 +89,28 @@ def merge_into(table: MergedTable, stream: DataFrame, options: RunOptions = DRAI
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
-            discard(batch)
+            compute(batch)
         else:
             table.merge(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     run(stream, progress_of(table.path), write_batch, options, output_mode)
 
 
-def discard(batch: DataFrame) -> None:
-    """Compute a batch that is already stored: Spark advances the stream's state only if it is computed."""
+def compute(batch: DataFrame) -> None:
+    """Compute a batch without writing it. Spark advances a stream's state only if its batch is computed."""
     batch.write.format("noop").mode("append").save()
 
 
+@contextmanager
+def held(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch in memory for several uses. If an executor is lost, its part is read from the source again."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def progress_of(path: str) -> str:
     """Progress lies inside the folder that it describes, so neither can outlive the other."""
     return f"{path}/_progress"

@@ -33,6 +33,16 @@ def test_events_travel_from_the_command_line_to_an_answer(spark, tmp_path, capsy
         main(["sql", root, "DROP VIEW fact_orders"])
 
 
+def test_repaired_dead_letters_reach_bronze_on_the_next_ingest(spark, tmp_path):
+    events, topic, root = (str(tmp_path / name) for name in ("events.parquet", "topic", "lakehouse"))
+    write_file(events, schemas.EVENT, [event(category=" books"), event(order_id="o2", category="Toys")])
+    main(["publish", topic, events])
+    main(["ingest", root, topic, "--gated"])
+    main(["redrive", root, topic])
+    main(["ingest", root, topic, "--gated"])
+    assert tuples(spark.read.parquet(f"{root}/bronze").select("order_id", "category")) == [("o1", "Books")]
+
+
 @pytest.mark.usefixtures("spark")
 def test_jobs_are_listed_and_run_by_name(small_data, capsys):
     main(["jobs"])
