@@ -38,7 +38,9 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, rest: bool
     digest = f"xxhash64({', '.join(keys)})"
     word = f"shiftrightunsigned({digest}, {64 - _SIEVE_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    # Equal values of different types hash differently.
+    alike = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    words = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = F.expr(f"_word = {word} AND _bits = _bits | {bits}")
     return rows.join(F.broadcast(words), passes, "left_anti" if rest else "left_semi")
 

@@ -93,7 +93,7 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
 
 
 def test_a_sieve_keeps_all_wanted_keys_and_few_others(spark):
-    kept = sieve(spark.range(2_000_000), spark.range(1_000_000), ["id"])
+    kept = sieve(spark.range(2_000_000), spark.range(1_000_000).selectExpr("int(id) AS id"), ["id"])
     wanted, others = kept.selectExpr("count_if(id < 1000000)", "count_if(id >= 1000000)").first()
     assert wanted == 1_000_000 and others < 2_000
 
