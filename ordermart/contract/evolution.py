@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.contract import payloads
 from ordermart.functions import json_values as js
+from ordermart.operators.keyed import stack
+from ordermart.operators.ordered import scan_groups
 from ordermart.session import checkpointed
 
-MAX_DRAFT_RULES = 10_000
+RULES_PER_PASS = 10_000
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
@@ -45,19 +49,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def draft_impact(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """How many messages and senders each proposed rule, and each whole draft, would reject.
 
-    The rules are rows of `schemas.CONTRACT_DRAFTS`. They travel to every task as one value, so the
-    messages are read once and only each sender's distinct sets of broken rules are shuffled.
+    The rules are rows of `schemas.CONTRACT_DRAFTS`. Messages are reduced to each sender's distinct
+    sets of broken rules before anything is counted.
     """
-    if rules.count() > MAX_DRAFT_RULES:
-        raise ValueError(f"More than {MAX_DRAFT_RULES} draft rules; measure a few drafts at a time")
-    rule_book = rules.agg(F.collect_list(F.struct(*rules.columns))).scalar()
-    broken = f"transform(filter(rules, rule -> {_breaks_rule()}), rule -> struct(rule.rule_id, rule.draft_name))"
     outcomes = checkpointed(
-        payloads.objects(messages)
-        .select("msg_key", "fields", rule_book.alias("rules"))
-        .selectExpr("msg_key", f"{broken} AS broken")
-        .groupBy("msg_key", "broken")
-        .agg(F.expr("count(*) AS messages"))
+        _broken_rules(messages, rules).groupBy("msg_key", "broken").agg(F.expr("count(*) AS messages"))
     )
     by_rule = (
         outcomes.selectExpr("*", "explode(broken.rule_id) AS rule_id")
@@ -73,6 +69,28 @@ def draft_impact(messages: DataFrame, rules: DataFrame) -> DataFrame:
     return impact.select("rule_id", "draft_name", "rejected", "senders", "draft_rejected").fillna(0)
 
 
+def _broken_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each object message with the rules it breaks, as the array `broken`.
+
+    Up to `RULES_PER_PASS` rules travel to every task as one value, and no message is shuffled.
+    More rules take several passes, whose findings are put together per message.
+    """
+    passes = math.ceil(rules.count() / RULES_PER_PASS)
+    if passes <= 1:
+        return _one_pass(messages, rules)
+    numbered = scan_groups(rules, [], ["rule_id"], running={"number": "1"})
+    portions = (numbered.where(f"(number - 1) DIV {RULES_PER_PASS} = {index}") for index in range(passes))
+    findings = stack(_one_pass(messages, portion) for portion in portions)
+    return findings.groupBy("message_id", "msg_key").agg(F.expr("sort_array(flatten(collect_list(broken))) AS broken"))
+
+
+def _one_pass(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    rule_book = rules.agg(F.collect_list(F.struct(*rules.columns))).scalar()
+    broken = f"transform(filter(rules, rule -> {_breaks_rule()}), rule -> struct(rule.rule_id, rule.draft_name))"
+    with_rules = payloads.objects(messages).withColumn("rules", rule_book)
+    return with_rules.selectExpr("message_id", "msg_key", f"{broken} AS broken")
+
+
 def _breaks_rule() -> str:
     """SQL that is true if a parsed message breaks `rule`, and null if the rule is incomplete."""
     value = "fields[rule.field_name]"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -16,9 +17,9 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import stack
 from ordermart.questions import catalog
 from ordermart.session import prepare, side_by_side
-from ordermart.sources.parquet import empty_table, read_table
+from ordermart.sources.parquet import read_table
 
-MAX_STATEMENTS = 10_000
+STATEMENTS_AT_A_TIME = 1_000
 
 # Casts are strict and "name" is a column, as in standard SQL. Files and the environment are out of reach.
 _DESK_SETTINGS = {
@@ -32,7 +33,7 @@ _JVM_CALLS = ("reflect", "try_reflect", "java_method")
 _RESULT_ROWS = schemas.table(
     statement_id=schemas.TEXT, label=schemas.TEXT, value=schemas.DOUBLE, row=schemas.TEXT, row_order=schemas.LONG
 )
-_OUTCOMES = pa.schema({"statement_id": pa.string(), "error": pa.string()})
+_OUTCOMES = schemas.table(statement_id=schemas.TEXT, error=schemas.TEXT)
 
 
 class RefusedStatement(ValueError):
@@ -68,7 +69,7 @@ class SqlDesk:
         return self._session.sql(sql_text)
 
     def answer(self, requests: DataFrame, root: str) -> DataFrame:
-        """Run the `sql_text` of every request, and store requests and whole results under `root`.
+        """Run the `sql_text` of every request, and store requests and whole results in the new folder `root`.
 
         Returns the requests' columns with `outcome`, `error` and `result_rows`, once per result row
         or once if there is none. A result row comes as JSON in `row`, and for charts as its first
@@ -77,16 +78,9 @@ class SqlDesk:
         """
         spark = requests.sparkSession
         identified = requests.withColumn("statement_id", F.expr("sha2(coalesce(sql_text, ''), 256)"))
-        distinct = identified.groupBy("statement_id").agg(F.expr("max(sql_text) AS sql_text"))
-        statements = distinct.take(MAX_STATEMENTS + 1)
-        if len(statements) > MAX_STATEMENTS:
-            raise ValueError(f"More than {MAX_STATEMENTS} different statements; answer them in several calls")
-
-        errors = side_by_side(self._session, lambda statement: self._store(statement, root), statements)
-        ids = [statement.statement_id for statement in statements]
-        outcomes = spark.createDataFrame(pa.table({"statement_id": ids, "error": errors}, _OUTCOMES))
-        paths = [_result_path(root, statement_id) for statement_id, error in zip(ids, errors) if error is None]
-        results = spark.read.schema(_RESULT_ROWS).parquet(*paths) if paths else empty_table(spark, _RESULT_ROWS)
+        self._run_all(identified.groupBy("statement_id").agg(F.expr("max(sql_text) AS sql_text")), root)
+        outcomes = read_table(spark, f"{root}/outcomes", _OUTCOMES, missing_ok=True)
+        results = read_table(spark, f"{root}/results", _RESULT_ROWS, missing_ok=True)
 
         sizes = results.groupBy("statement_id").agg(F.expr("count(*) AS size"))
         verdicts = outcomes.join(sizes, "statement_id", "left").selectExpr(
@@ -98,14 +92,22 @@ class SqlDesk:
         ledger = lookup(identified, verdicts, ["statement_id"])
         ledger.write.parquet(f"{root}/requests")
         stored = read_table(spark, f"{root}/requests", ledger.schema)
-        return stack([stored.join(results, "statement_id"), stored.where("coalesce(result_rows, 0) = 0")])
+        with_rows = stored.where("result_rows > 0").join(results, "statement_id")
+        return stack([with_rows, stored.where("coalesce(result_rows, 0) = 0")])
+
+    def _run_all(self, statements: DataFrame, root: str) -> None:
+        """Submit each statement as a job of its own and record how it ended. Only the texts are fetched."""
+        for portion in batched(statements.toLocalIterator(), STATEMENTS_AT_A_TIME):
+            errors = side_by_side(self._session, lambda statement: self._store(statement, root), portion)
+            ids = [statement.statement_id for statement in portion]
+            outcomes = self._session.createDataFrame(pa.table([ids, pa.array(errors, pa.string())], _OUTCOMES.names))
+            outcomes.write.mode("append").parquet(f"{root}/outcomes")
 
     def _store(self, statement: Row, root: str) -> str | None:
         """Compute and store one statement's whole result. Returns the error, if there is one."""
         try:
             result = _result_rows(self.query(statement.sql_text))
-            labelled = result.withColumn("statement_id", F.lit(statement.statement_id))
-            labelled.write.parquet(_result_path(root, statement.statement_id))
+            result.write.parquet(f"{root}/results/statement_id={statement.statement_id}")
         except (RefusedStatement, PySparkException, Py4JJavaError) as error:
             return _summary(error)
         return None
@@ -121,10 +123,6 @@ def _disable_functions(session: SparkSession, names: Iterable[str]) -> None:
         session.udf.register(name, refuse)
 
 
-def _result_path(root: str, statement_id: str) -> str:
-    return f"{root}/results/{statement_id}"
-
-
 def _result_rows(result: DataFrame) -> DataFrame:
     """Any result in one shape. Columns are taken by position, since their names may repeat."""
     columns = result.schema.fields

@@ -7,8 +7,10 @@ import pytest
 from ordermart import schemas
 from ordermart.contract import evolution, payloads, repair, validation
 from ordermart.contract.document import Contract
+from ordermart.plans.governance import contract_draft_impact
+from ordermart.plans.specifications import specification
 from tests import brute_force
-from tests.comparing import records
+from tests.comparing import assert_matches_sql, records
 from tests.made_up import ABSENT, event, frame, frame_of, garbled_payloads, messages, payload
 
 
@@ -206,8 +208,7 @@ def test_repair_invents_nothing_and_keeps_the_original_text(spark):
     assert {row["payload"]: row["errors"] for row in outcomes.values()} == expected
 
 
-def test_too_many_draft_rules_are_refused_before_they_are_sent_out(spark, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_DRAFT_RULES", 1)
-    rules = frame(spark, schemas.CONTRACT_DRAFTS, [{"rule_id": 1}, {"rule_id": 2}])
-    with pytest.raises(ValueError, match="draft rules"):
-        evolution.draft_impact(frame(spark, schemas.MESSAGE, []), rules)
+def test_more_draft_rules_than_fit_one_pass_give_the_same_result(spark, messy_data, monkeypatch):
+    monkeypatch.setattr(evolution, "RULES_PER_PASS", 25)
+    impact = contract_draft_impact(spark, messy_data)
+    assert_matches_sql(impact, messy_data, specification("contract_draft_impact"))

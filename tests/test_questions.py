@@ -12,7 +12,7 @@ from ordermart import schemas
 from ordermart.plans import analysts
 from ordermart.plans.specifications import specification
 from ordermart.plans.wiring import store_gold
-from ordermart.questions import catalog, english
+from ordermart.questions import catalog, english, sql_desk
 from ordermart.questions.sql_desk import RefusedStatement, SqlDesk
 from ordermart.session import applied
 from tests.comparing import assert_same_rows, connect, expected_records, records, tuples
@@ -48,7 +48,8 @@ def test_the_catalog_describes_what_is_stored(spark, gold_root, messy_data):
     assert session.table("dim_seller").count() == sizes["dim_seller"]
 
 
-def test_the_requests_are_answered_as_duckdb_answers_them(spark, small_data):
+def test_the_requests_are_answered_as_duckdb_answers_them(spark, small_data, monkeypatch):
+    monkeypatch.setattr(sql_desk, "STATEMENTS_AT_A_TIME", 10)
     connection, expected = connect(small_data), []
     for name in schemas.GOLD:
         connection.execute(f"CREATE TABLE {name} AS {specification(name)}")
