@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -166,8 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.handler is None:
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ordermart").setLevel(logging.INFO)
