@@ -11,12 +11,9 @@ from pyspark.sql.types import StructField
 
 from ordermart import schemas
 from ordermart.functions import json_values as js
+from ordermart.functions.json_limits import parsable
 from ordermart.operators.fence import fence
 
-# Spark's variant functions recurse: one message nested a thousand deep would overflow the stack and
-# bring down every executor that tries it.
-MAX_NESTING = 100
-
 
 def field(name: str) -> str:
     """SQL for one top-level value of a parsed message."""
@@ -26,13 +23,13 @@ def field(name: str) -> str:
 def parse(messages: DataFrame) -> DataFrame:
     """Add `is_json`, and `fields`: the top-level keys and values if the payload is a JSON object.
 
-    A payload is JSON if it is one strict JSON text in UTF-8 in which no object repeats a key and
-    nothing is nested deeper than `MAX_NESTING`.
+    A payload is JSON if it is one strict JSON text in UTF-8 in which no object repeats a key. It may
+    nest to any depth, but of a nested value only the type can be relied on.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
     element of an array whose second is its own hash, which is only reached if nothing lies between.
     """
-    safe = f"if({js.nests_at_most('payload', MAX_NESTING)}, try_validate_utf8(payload), NULL)"
+    safe = f"if(is_valid_utf8(payload), {parsable('payload')}, NULL)"
     sealed = f"concat('[', {safe}, ',', xxhash64(payload), ']')"
     as_object = "try_variant_get(_json, '$[0]', 'map<string,variant>')"
     parsed = (

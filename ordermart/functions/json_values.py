@@ -16,8 +16,6 @@ _VARIANT_TYPES = {
 
 TYPE_NAMES = (*_VARIANT_TYPES, "integer")
 
-_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
-
 
 def quoted(*texts: str) -> str:
     """The texts as SQL string literals, separated by commas."""
@@ -57,16 +55,3 @@ def is_below(value: str, limit: str) -> str:
 def is_unlisted(value: str, allowed: str) -> str:
     """Whether the value is present and anything but one of the strings in the array `allowed`."""
     return f"({value} IS NOT NULL AND array_contains({allowed}, {text(value)}) IS NOT TRUE)"
-
-
-def nests_at_most(json_text: str, depth: int) -> str:
-    """Whether a JSON text nests at most `depth` arrays and objects, decided without parsing it.
-
-    A flat text, with no second opening bracket, is settled by a byte search. Only the others are
-    stripped down to the brackets outside strings and matched against a pattern of that depth.
-    """
-    after_first = f"substr(binary({json_text}), 2)"
-    is_flat = f"NOT contains({after_first}, binary('{{')) AND NOT contains({after_first}, binary('['))"
-    skeleton = f"regexp_replace({json_text}, {quoted(_ALL_BUT_BRACKETS)}, '')"
-    pattern = "^" + r"(?:[\[{]" * depth + r"[\]}])*+" * depth + "$"
-    return f"({is_flat} OR {skeleton} RLIKE {quoted(pattern)})"

@@ -19,6 +19,22 @@ def nested(depth: int) -> str:
 
 
 VALID = payload()
+
+
+def with_unknown(value: str, key: str = "extra") -> str:
+    return f'{VALID[:-1]}, "{key}": {value}}}'
+
+
+def in_arrays(value: str, depth: int) -> str:
+    return "[" * depth + value + "]" * depth
+
+
+BEYOND_THE_PARSER = [
+    *(with_unknown(in_arrays('{"a": "]"}', depth)) for depth in (98, 99, 101, 995, 50_000)),
+    with_unknown(nested(2_000)),
+    with_unknown("1", key="k" * 60_000),
+    with_unknown("-0." + "3" * 2_000),
+]
 MALFORMED = [
     None,
     "",
@@ -38,8 +54,12 @@ MALFORMED = [
     VALID.replace("Pocket Atlas", "Pocket\nAtlas"),
     VALID.replace('"quantity": 2', '"quantity": 02'),
     f"/* note */{VALID}",
-    nested(payloads.MAX_NESTING + 1),
-    nested(995),
+    *(text[:-cut] for text in BEYOND_THE_PARSER for cut in (1, 30)),
+    *(with_unknown(in_arrays(fault, 200)) for fault in ("1,", "[}", '{"a": 1, "a": 2}', "[] []", "{[]: 1}", "01")),
+    with_unknown(in_arrays("1", 200)) + ", 1",
+    with_unknown(f'1, "{"k" * 60_000}" : 2', key="k" * 60_000),
+    with_unknown("0" * 2_000),
+    "]" * 2_000 + "[" * 2_000,
     "[" * 50_000,
 ]
 
@@ -81,6 +101,7 @@ def test_each_rule_gives_its_error(spark):
         payload(coupon=1, ingested_at="x"): ["$: additionalProperties"],
         payload(status=ABSENT, Status="CREATED"): ["$: additionalProperties", "$: required status"],
         **dict.fromkeys([f"[{VALID}]", "17", "null", json.dumps(VALID)], ["$: type"]),
+        **dict.fromkeys(BEYOND_THE_PARSER, ["$: additionalProperties"]),
         **dict.fromkeys(MALFORMED, ["$: malformed"]),
     }
     assert errors_of(spark, expected) == expected
@@ -91,6 +112,19 @@ def test_garbled_payloads_get_the_errors_that_plain_python_finds(spark):
     assert errors_of(spark, texts) == {text: brute_force.contract_errors(text) for text in texts}
 
 
+def test_a_garbled_value_is_judged_alike_at_any_depth(spark):
+    values = garbled_payloads(seed=2, count=500)
+    deep = errors_of(spark, (with_unknown(in_arrays(value, 120)) for value in values))
+    for text, errors in deep.items():
+        assert errors == brute_force.contract_errors(text)
+
+
+def test_events_are_decoded_whatever_their_unknown_keys_hold(spark):
+    texts = [*BEYOND_THE_PARSER, VALID.replace('"unit_price": 5.0', '"unit_price": 5.' + "0" * 2_000)]
+    decoded = by_payload(spark, texts, payloads.events)
+    assert [{name: decoded[text][name] for name in schemas.EVENT.names} for text in texts] == [event()] * len(texts)
+
+
 def test_all_errors_of_a_message_are_collected_in_order(spark):
     text = json.dumps({"order_id": "", "buyer_id": "b2", "quantity": -1, "status": "LOST"})
     missing = ["category", "event_ts", "product_id", "seller_id", "total_amount", "unit_price"]
@@ -169,8 +203,8 @@ def test_dead_letters_name_the_reason_and_the_fields(spark):
         payload(quantity=2**31): ("wrong_type", ["quantity"]),
         payload(unit_price="5", quantity=1.5, buyer_city={}): ("wrong_type", ["buyer_city", "quantity", "unit_price"]),
         payload(total_amount=True, order_id=5): ("wrong_type", ["order_id", "total_amount"]),
-        nested(payloads.MAX_NESTING): ("wrong_type", ["status"]),
-        **dict.fromkeys(["[]", "null"], ("not_object", [])),
+        nested(995): ("wrong_type", ["status"]),
+        **dict.fromkeys(["[]", "null", in_arrays("", 995)], ("not_object", [])),
         **dict.fromkeys(MALFORMED, ("malformed", [])),
     }
     dead = by_payload(spark, [*expected, VALID, "{}", payload(quantity=None)], payloads.dead_letters)
