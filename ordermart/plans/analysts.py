@@ -67,14 +67,14 @@ def gold_sql_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def english_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request from the wording of its question alone.
 
-    The language model named in `spark.ordermart.languageModel` writes the SQL. Without one, a
-    question takes the SQL last proposed for the same wording; `sql_source` says which it was.
+    The language model named in `spark.ordermart.languageModel` writes the SQL. Without one, the
+    recorded calls in `model_replies` stand in for it; `sql_source` says which it was.
     """
     desk = SqlDesk(spark, store_gold(spark, data_dir).gold_root)
-    requests = read_input(spark, data_dir, "sql_requests")
+    questions = read_input(spark, data_dir, "sql_requests").select("request_id", "question")
     model = english.configured_model(spark)
-    questions = requests.select("request_id", "question")
-    answers = english.answer(desk, questions, work_folder(spark, "answers"), model, on_file=None if model else requests)
+    recorded = None if model else read_input(spark, data_dir, "model_replies")
+    answers = english.answer(desk, questions, work_folder(spark, "answers"), model, recorded)
     return answers.select(
         "request_id", "question", "sql_text", "sql_source", "outcome", "row_order", "row", "result_rows", "error"
     )

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.functions.json_values import quoted
 from ordermart.layers.gold import Star
 from ordermart.operators.joins import lookup
-from ordermart.operators.keyed import greatest_per_key, stack
+from ordermart.operators.keyed import greatest_per_key
 from ordermart.questions.sql_desk import SqlDesk
 from ordermart.session import staged
 from ordermart.sources.parquet import empty_table
@@ -21,11 +22,14 @@ from ordermart.sources.parquet import empty_table
 LanguageModel = Callable[[str], str]
 
 MODEL_SETTING = "spark.ordermart.languageModel"
-NO_MODEL = f"No SQL is on file for this question, and {MODEL_SETTING} names no language model"
+NO_MODEL = f"No reply is recorded for this question, and {MODEL_SETTING} names no language model"
 
+_FAILED = "The language model failed: "
+_REPLIES = schemas.table(wording=schemas.TEXT, reply=schemas.TEXT, model_error=schemas.TEXT)
 # Questions that differ only in case, spacing or closing punctuation are the same question.
 _WORDING = r"lower(trim(regexp_replace(question, r'[\s?.!]+\z|\s+', ' '))) AS wording"
-_FENCED_BLOCK = r"(?s)```(?:\w*[ \t]*\r?\n)?(.*?)```"
+# The first code block of a reply. It ends with the fence that ends a line, or with a reply that was cut off.
+_FENCED_BLOCK = r"(?sm)```(?:\w*[ \t]*\r?\n|(?i:sql)\b)?(.*?)(?:```[ \t\r]*$|\z)"
 
 
 def configured_model(spark: SparkSession) -> LanguageModel | None:
@@ -54,51 +58,70 @@ def answer(
     questions: DataFrame,
     root: str,
     model: LanguageModel | None,
-    on_file: DataFrame | None = None,
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
     """Answer each `question` as `SqlDesk.answer` answers SQL, adding `sql_text` and `sql_source`.
 
-    `on_file` holds earlier requests (`schemas.SQL_REQUESTS`). A question found there takes the SQL
-    most recently proposed for it. The model is asked once for each of the other wordings.
+    `recorded` holds earlier calls to a model (`schemas.MODEL_REPLIES`), which spare new ones. A question
+    takes the latest reply to its very words, or else to the same wording. The model is asked once for each
+    wording that has no reply. Without a model, such a question fails as its last recorded call did.
     """
-    asked = questions.selectExpr("*", _WORDING)
-    wordings = asked.groupBy("wording").agg(F.expr("min(question) AS question"))
-    if on_file is None:
-        on_file = empty_table(questions.sparkSession, schemas.SQL_REQUESTS)
-    usable = on_file.where("trim(sql_text) <> ''").selectExpr("*", _WORDING)
-    known = greatest_per_key(usable, ["wording"], ["asked_at", "request_id"]).select("wording", "sql_text")
-    matched = wordings.join(known, "wording", "left")
-    proposals = stack(
-        [
-            matched.where("sql_text IS NOT NULL").selectExpr("wording", "sql_text", "'on_file' AS sql_source"),
-            _ask(matched.where("sql_text IS NULL"), model, briefing(desk.tables)),
-        ]
+    if recorded is None:
+        recorded = empty_table(questions.sparkSession, schemas.MODEL_REPLIES)
+    calls = recorded.selectExpr(
+        "question",
+        _WORDING,
+        "call_error IS NULL AS succeeded",
+        "reply_id",
+        "if(call_error IS NULL, reply_text, NULL) AS reply",
+        f"concat('{_FAILED}', call_error) AS model_error",
+    )
+
+    def last_call(key: str) -> DataFrame:
+        last = greatest_per_key(calls, [key], ["succeeded", "reply_id"])
+        return last.selectExpr(key, f"struct(reply, model_error, 'recorded_reply' AS sql_source) AS same_{key}")
+
+    asked = questions.select("question").distinct().selectExpr("question", _WORDING)
+    matched = lookup(lookup(asked, last_call("question"), ["question"]), last_call("wording"), ["wording"])
+    unanswered = matched.where("same_wording IS NULL OR same_wording.model_error IS NOT NULL")
+    fresh = _ask(unanswered.groupBy("wording").agg(F.min("question").alias("question")), model, briefing(desk.tables))
+    call = "coalesce(new_call, if(same_question.model_error IS NULL, same_question, NULL), same_wording) AS call"
+    proposals = lookup(matched, fresh, ["wording"]).selectExpr("question", call).selectExpr(
+        "question",
+        f"{_sql_in('call.reply')} AS sql_text",
+        "call.sql_source",
+        f"if(call IS NULL, {quoted(NO_MODEL)}, call.model_error) AS model_error",
     )
 
     # A model's replies cost money and differ between calls, so they are stored before any use.
-    requests = lookup(asked, staged(proposals, "proposals"), ["wording"])
-    answers = desk.answer(requests.drop("wording"), root)
+    answers = desk.answer(lookup(questions, staged(proposals, "proposals"), ["question"], nulls_match=True), root)
     return answers.withColumn("error", F.coalesce("model_error", "error")).drop("model_error")
 
 
+def _sql_in(reply: str) -> str:
+    """SQL for a reply's first code block or, if it has none, the whole reply, without outer white space."""
+    unfenced = f"if(contains({reply}, '```'), regexp_extract({reply}, r'{_FENCED_BLOCK}'), {reply})"
+    return rf"btrim({unfenced}, ' \t\r\n')"
+
+
 def _ask(questions: DataFrame, model: LanguageModel | None, preamble: str) -> DataFrame:
-    """The model's SQL for each question. A call that fails costs only its own question."""
-    if model is None:
-        return questions.select("wording", F.lit(NO_MODEL).alias("model_error"))
+    """The model's reply to each question, as `new_call`. A call that fails costs only its own question."""
 
     def reply_or_error(question: str) -> tuple[str | None, str | None]:
         try:
             return model(preamble + question), None
         except Exception as error:
-            return None, f"The language model failed: {error!r}"
+            return None, f"{_FAILED}{error!r}"
 
     def call_model(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(wording, *reply_or_error(question)) for wording, question in zip(batch.wording, batch.question)]
-            yield pd.DataFrame(rows, columns=["wording", "reply", "model_error"])
+            yield pd.DataFrame(rows, columns=_REPLIES.names)
 
-    spread = questions.repartition(questions.sparkSession.sparkContext.defaultParallelism, "wording")
-    unfenced = f"coalesce(nullif(regexp_extract(reply, r'{_FENCED_BLOCK}'), ''), reply)"
-    return spread.mapInPandas(call_model, "wording string, reply string, model_error string").selectExpr(
-        "wording", rf"btrim({unfenced}, ' \t\r\n') AS sql_text", "'model' AS sql_source", "model_error"
-    )
+    spark = questions.sparkSession
+    if model is None:
+        replies = empty_table(spark, _REPLIES)
+    else:
+        spread = questions.repartition(spark.sparkContext.defaultParallelism, "wording")
+        replies = spread.mapInPandas(call_model, _REPLIES)
+    return replies.selectExpr("wording", "struct(reply, model_error, 'model' AS sql_source) AS new_call")

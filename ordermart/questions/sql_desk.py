@@ -66,7 +66,10 @@ class SqlDesk:
             self._session.sql(f"DESCRIBE QUERY {sql_text}")
         except PySparkException as error:
             raise RefusedStatement(f"Not a valid read-only query: {_summary(error)}") from error
-        return self._session.sql(sql_text)
+        result = self._session.sql(sql_text)
+        if _starts_a_program(result):
+            raise RefusedStatement("Not a read-only query: TRANSFORM, MAP and REDUCE would start a program")
+        return result
 
     def answer(self, requests: DataFrame, root: str) -> DataFrame:
         """Run the `sql_text` of every request, and store requests and whole results in the new folder `root`.
@@ -104,15 +107,27 @@ class SqlDesk:
             outcomes.write.mode("append").parquet(f"{root}/outcomes")
 
     def _store(self, statement: Row, root: str) -> str | None:
-        """Compute and store one statement's whole result. Returns the error, if there is one."""
+        """Compute and store one statement's whole result. Whatever goes wrong is returned as its error alone."""
         try:
             result = _result_rows(self.query(statement.sql_text))
             result.write.parquet(f"{root}/results/statement_id={statement.statement_id}")
-        except (RefusedStatement, PySparkException, Py4JJavaError) as error:
+        except Exception as error:
             return _summary(error)
         return None
 
 
+def _starts_a_program(result: DataFrame) -> bool:
+    """Whether the analysed plan has a script transformation anywhere, in subqueries and views too."""
+    waiting = [result._jdf.queryExecution().analyzed()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "ScriptTransformation":
+            return True
+        for plans in (node.children(), node.subqueries()):
+            waiting += [plans.apply(number) for number in range(plans.size())]
+    return False
+
+
 def _disable_functions(session: SparkSession, names: Iterable[str]) -> None:
     """Built-in functions cannot be dropped, but a session can put its own in their place."""
 
@@ -127,11 +142,12 @@ def _result_rows(result: DataFrame) -> DataFrame:
     """Any result in one shape. Columns are taken by position, since their names may repeat."""
     columns = result.schema.fields
     numbered = result.toDF(*(f"c{position}" for position in range(len(columns))))
-    first, last = numbered.columns[0], numbered.columns[-1]
+    label = numbered.columns[0] if columns and isinstance(columns[0].dataType, StringType) else "NULL"
+    value = numbered.columns[-1] if columns and isinstance(columns[-1].dataType, NumericType) else "NULL"
     named = (F.col(number).alias(column.name) for number, column in zip(numbered.columns, columns))
     return numbered.select(
-        F.expr(f"string({first if isinstance(columns[0].dataType, StringType) else 'NULL'}) AS label"),
-        F.expr(f"double({last if isinstance(columns[-1].dataType, NumericType) else 'NULL'}) AS value"),
+        F.expr(f"string({label}) AS label"),
+        F.expr(f"double({value}) AS value"),
         F.to_json(F.struct(*named), {"ignoreNullFields": "false"}).alias("row"),
         F.monotonically_increasing_id().alias("row_order"),
     )

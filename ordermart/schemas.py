@@ -132,6 +132,7 @@ SELLER_DAILY_LOADS = table(
 )
 
 SQL_REQUESTS = table(request_id=LONG, asked_at=TIMESTAMP, question=TEXT, sql_text=TEXT)
+MODEL_REPLIES = table(reply_id=LONG, called_at=TIMESTAMP, question=TEXT, reply_text=TEXT, call_error=TEXT)
 CONTRACT_DRAFTS = table(
     rule_id=LONG,
     draft_name=TEXT,

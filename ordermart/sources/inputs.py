@@ -14,6 +14,7 @@ INPUT_SCHEMAS = {
     "product_loads": schemas.PRODUCT_LOADS,
     "seller_daily_loads": schemas.SELLER_DAILY_LOADS,
     "sql_requests": schemas.SQL_REQUESTS,
+    "model_replies": schemas.MODEL_REPLIES,
     "contract_drafts": schemas.CONTRACT_DRAFTS,
 }
 

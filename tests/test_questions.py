@@ -16,7 +16,7 @@ from ordermart.questions import catalog, english, sql_desk
 from ordermart.questions.sql_desk import RefusedStatement, SqlDesk
 from ordermart.session import applied
 from tests.comparing import assert_same_rows, connect, expected_records, records, tuples
-from tests.made_up import frame, frame_of
+from tests.made_up import delivery, frame, frame_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,25 @@ def test_anything_but_one_query_is_refused_unrun(desk, gold_root, sql_text):
     assert set(Path(gold_root.removeprefix("file:")).rglob("*")) == files
 
 
+@pytest.mark.parametrize(
+    "shape",
+    [
+        "SELECT TRANSFORM(seller_id) {script} FROM dim_seller",
+        "FROM dim_seller MAP seller_id {script}",
+        "FROM dim_seller REDUCE seller_id {script}",
+        "WITH s AS (SELECT TRANSFORM(seller_id) {script} FROM dim_seller) SELECT * FROM s",
+        "SELECT (SELECT max(x) FROM (SELECT TRANSFORM(seller_id) {script} FROM dim_seller))",
+        "SELECT 1 FROM dim_seller WHERE EXISTS (SELECT 1 WHERE 'a' IN (SELECT TRANSFORM(1) {script}))",
+        "SELECT * FROM dim_seller, LATERAL (SELECT TRANSFORM(1) {script})",
+    ],
+)
+def test_a_query_that_would_start_a_program_is_refused_unrun(desk, tmp_path, shape):
+    marker = tmp_path / "marker"
+    with pytest.raises(RefusedStatement, match="start a program"):
+        desk.query(shape.format(script=f"USING 'touch {marker}; cat' AS (x)")).collect()
+    assert not marker.exists()
+
+
 def test_quoted_names_are_columns_and_the_environment_is_not_expanded(desk):
     query = """SELECT DISTINCT "order_hour" * 0, '${env:PATH}' FROM fact_orders WHERE order_hour >= 0"""
     assert tuples(desk.query(query)) == [(0, "${env:PATH}")]
@@ -110,7 +129,8 @@ def test_results_of_any_shape_are_kept_whole_and_failures_stay_their_own(spark,
         "SELECT category, CAST(status AS INT), quantity FROM fact_orders",
         "SELECT reflect('java.lang.System', 'setProperty', 'ordermart.touched', 'yes')",
     ]
-    requests = frame_of(spark, "sql_text string", [(text,) for text in (odd_shape, repeats, *failing)])
+    no_columns = "SELECT * EXCEPT (a) FROM (SELECT 1 AS a)"
+    requests = frame_of(spark, "sql_text string", [(text,) for text in (odd_shape, repeats, no_columns, *failing)])
     with applied(spark, {"spark.sql.ansi.enabled": "false"}):
         lenient_desk = SqlDesk(spark, gold_root)
         answers = rows_by("sql_text", lenient_desk.answer(requests, str(tmp_path)))
@@ -118,13 +138,14 @@ def test_results_of_any_shape_are_kept_whole_and_failures_stay_their_own(spark,
     (odd,) = answers[odd_shape]
     assert (odd["label"], odd["value"], odd["result_rows"], json.loads(odd["row"])["e"]) == ("x", 1.5, 1, [1])
     assert len(answers[repeats]) == answers[repeats][0]["result_rows"] == lenient_desk.tables["fact_orders"].count()
+    assert [(row["outcome"], row["row"], row["value"]) for row in answers[no_columns]] == [("answered", "{}", None)]
     labels = [row["label"] for row in sorted(answers[repeats], key=lambda row: row["row_order"])]
     assert labels == sorted(labels, reverse=True)
     assert [[row["outcome"] for row in answers[text]] for text in failing] == [["error"], ["error"]]
     assert spark.sql("SELECT reflect('java.lang.System', 'getProperty', 'ordermart.touched', 'no')").first()[0] == "no"
 
 
-def test_a_model_writes_the_sql_for_questions_that_are_not_on_file(spark, desk, tmp_path):
+def test_a_model_writes_the_sql_for_questions_without_a_recorded_reply(spark, desk, tmp_path):
     calls = tmp_path / "calls.txt"
 
     def model(prompt: str) -> str:
@@ -139,12 +160,14 @@ def test_a_model_writes_the_sql_for_questions_that_are_not_on_file(spark, desk,
 
     asked = ["How many sellers?", "how  many sellers", "Tidy up", "Will it rain?", "What is seven?"]
     earlier = [
-        {"request_id": number, "question": "what is seven", "sql_text": text}
-        for number, text in enumerate(["SELECT 6", "SELECT 7", " "])
+        {"reply_id": 1, "question": "what is seven", "reply_text": "SELECT 6"},
+        {"reply_id": 2, "question": "what is seven", "reply_text": "SELECT 7"},
+        {"reply_id": 3, "question": "What is seven?", "reply_text": "SELECT 8", "call_error": "cut off"},
+        {"reply_id": 4, "question": "Tidy up", "call_error": "busy"},
     ]
     questions = frame_of(spark, "question string", [(question,) for question in asked])
-    on_file = frame(spark, schemas.SQL_REQUESTS, earlier)
-    answered = english.answer(desk, questions, str(tmp_path / "answers"), model, on_file)
+    recorded = frame(spark, schemas.MODEL_REPLIES, earlier)
+    answered = english.answer(desk, questions, str(tmp_path / "answers"), model, recorded)
     answers = {question: row for question, (row,) in rows_by("question", answered).items()}
 
     sellers = desk.tables["dim_seller"].count()
@@ -153,7 +176,7 @@ def test_a_model_writes_the_sql_for_questions_that_are_not_on_file(spark, desk,
         ("model", sellers),
         ("model", None),
         ("model", None),
-        ("on_file", 7),
+        ("recorded_reply", 7),
     ]
     assert "read-only" in answers["Tidy up"]["error"] and "model failed" in answers["Will it rain?"]["error"]
     assert sorted(calls.read_text().splitlines()) == ["How many sellers?", "Tidy up", "Will it rain?"]
@@ -165,6 +188,41 @@ def test_without_a_model_a_new_question_says_so(spark, desk, tmp_path):
     assert tuples(answers.select("outcome", "error")) == [("error", english.NO_MODEL)]
 
 
-def test_the_model_is_named_in_a_setting(spark):
-    with applied(spark, {english.MODEL_SETTING: "json:dumps"}):
-        assert english.configured_model(spark) is json.dumps
+def answers_to(spark, folder: Path, questions, **tables) -> list[tuple]:
+    requests = [{"request_id": number, "question": question} for number, question in enumerate(questions)]
+    landed = [delivery(), delivery(order_id="o2", seller_id="s2", seller_name="Birch")]
+    data_dir = write_tables(folder, bronze_orders=landed, sql_requests=requests, **tables)
+    answers = analysts.english_question_answers(spark, data_dir).orderBy("request_id", "row_order")
+    return [(row["sql_source"], row["row"] or row["error"].partition(":")[0]) for row in records(answers)]
+
+
+def test_the_job_asks_the_model_that_the_session_names(spark, tmp_path):
+    with applied(spark, {english.MODEL_SETTING: "tests.stand_in_model:complete"}):
+        assert answers_to(spark, tmp_path, ["How many orders?", "Who sells?", "Will it rain?"]) == [
+            ("model", '{"n":2}'),
+            ("model", '{"seller_name":"Birch"}'),
+            ("model", '{"seller_name":"Alder Goods"}'),
+            ("model", "The language model failed"),
+        ]
+
+
+def test_without_a_model_the_job_finds_the_sql_in_recorded_replies(spark, tmp_path):
+    one = '{"n":1}'
+    expected = {
+        " \nSELECT 1 AS n;\n": one,
+        "Here it is:\n```SQL\r\nSELECT 1 AS n\r\n```\r\nIt uses `n`.": one,
+        "```SELECT 1 AS n```": one,
+        "```sql\nSELECT 1 AS n": one,
+        "```\n-- ```n``` is one\nSELECT 1 AS n```": one,
+        "```sql\nSELECT 1 AS n\n```\nThen:\n```sql\nDROP VIEW dim_seller\n```": one,
+        "I cannot tell.": "Not a valid read-only query",
+        " ": "There is no SQL to run",
+        None: "The language model failed",
+    }
+    calls = [
+        {"reply_id": number, "question": f"Ask {number}", "reply_text": reply, "call_error": None if reply else "busy"}
+        for number, reply in enumerate(expected)
+    ]
+    reworded = {"reply_id": 99, "question": "ask 0", "reply_text": "SELECT 2 AS n"}
+    answers = answers_to(spark, tmp_path, [call["question"] for call in calls], model_replies=[*calls, reworded])
+    assert answers == [("recorded_reply", outcome) for outcome in expected.values()]
