@@ -1,39 +1,75 @@
-"""Exact arithmetic on amounts that are stored as doubles.
+"""Exact arithmetic on amounts that are stored as doubles. Arguments are column names or SQL expressions.
 
 A sum of doubles depends on the order of its terms, which a cluster does not fix. Amounts are
-therefore taken to six decimals and added as decimals. Arguments are column names or SQL expressions.
+therefore taken to six decimals and added as decimals. Those that no such decimal holds (from 1e22 up,
+infinities and NaN) are added as doubles beside them, so that they show in the result.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart import schemas
+
+# An amount in parts that can be added and taken back again. Infinity minus infinity is not 0, so
+# infinities are counted instead, NaN as one of either sign.
+PARTS = {"gmv_exact": schemas.EXACT_SUM, "gmv_huge": schemas.DOUBLE, "gmv_up": schemas.LONG, "gmv_down": schemas.LONG}
+
+_INFINITY = "double('infinity')"
+
 
 def exact(amount: str) -> Column:
-    """The amount to six decimals. NaN, infinities and values from 1e22 up count as missing."""
+    """The amount to six decimals, or null if it is all `excess`."""
     return F.expr(f"try_cast({amount} AS decimal(28, 6))")
 
 
+def excess(amount: str) -> Column:
+    """The amount if `exact` cannot hold it, else 0."""
+    return F.expr(f"if(abs(double({amount})) < 1e22, 0, double({amount}))")
+
+
 def exact_sum(amount: str) -> Column:
-    """The exact sum of a double column, as a decimal."""
-    return F.sum(exact(amount))
+    """The sum of the `exact` amounts, as a decimal. It is complete only together with `excess_sum`."""
+    return F.coalesce(F.sum(exact(amount)), F.lit(0))
 
 
-def to_cents(exact_amount: Column | str) -> Column:
-    """A decimal to two places, halves away from zero, as a double."""
-    return F.round(exact_amount, 2).cast("double")
+def excess_sum(amount: str) -> Column:
+    return F.sum(excess(amount))
 
 
-def total(amount: str) -> Column:
-    """The exact sum of a double column, to two places, as a double."""
-    return to_cents(exact_sum(amount))
+def total(amount: str, places: int = 2) -> Column:
+    """The sum of a double column, rounded with halves away from zero. It is null if all amounts are."""
+    return F.round(exact_sum(amount), places).cast("double") + excess_sum(amount)
 
 
-def mean(exact_total: str, count: str) -> Column:
-    """The exact quotient of a decimal sum and a count, to two places, as a double.
+def mean(amount: str) -> Column:
+    """The mean of a double column, to two places.
 
     Decimal division would first cut the quotient to six places and could so push it over a half.
     Taking the remainder off beforehand leaves a division that comes out even.
     """
-    shifted = f"(cast(abs({exact_total}) AS decimal(34, 6)) * 200 + {count})"
-    cents = f"({shifted} - {shifted} % (2 * {count})) / nullif(2 * {count}, 0)"
-    return F.expr(f"cast(if({exact_total} < 0, -1, 1) * {cents} / 100 AS double)")
+    exact_total, count = exact_sum(amount), F.nullif(F.expr(f"count({amount})"), F.lit(0))
+    shifted = F.abs(exact_total).cast("decimal(34, 6)") * 200 + count
+    cents = (shifted - shifted % (2 * count)) / (2 * count)
+    return (F.when(exact_total < 0, -cents).otherwise(cents) / 100).cast("double") + excess_sum(amount) / count
+
+
+def parts(amount: str, times: str = "1") -> dict[str, Column]:
+    """The columns of `PARTS` for an amount that is counted `times` times. Null counts as 0."""
+    values = (
+        exact(amount),
+        F.when(F.expr(f"abs({amount}) < {_INFINITY}"), excess(amount)),
+        F.expr(f"bigint({amount} >= {_INFINITY})"),
+        F.expr(f"bigint(-({amount}) >= {_INFINITY})"),
+    )
+    return {name: F.coalesce(value, F.lit(0)) * F.expr(times) for name, value in zip(PARTS, values)}
+
+
+def excess_of_parts(part: str = "{}") -> str:
+    """SQL for what summed `PARTS` hold beyond `gmv_exact`. `part` turns a part's name into its expression."""
+    _, huge, up, down = map(part.format, PARTS)
+    return f"({huge} + if({up} > 0, {_INFINITY}, 0) - if({down} > 0, {_INFINITY}, 0))"
+
+
+def from_parts(places: int, part: str = "{}") -> Column:
+    """The amount that summed `PARTS` stand for."""
+    return F.expr(f"double(round({part.format('gmv_exact')}, {places})) + {excess_of_parts(part)}")

@@ -45,10 +45,8 @@ def dim_product(silver: DataFrame) -> DataFrame:
         silver.groupBy("product_id")
         .agg(
             F.expr("min(struct(event_ts, order_id, product_name, category, seller_id)) AS earliest"),
-            money.exact_sum("unit_price").alias("price_sum"),
-            F.expr("count(*) AS orders"),
+            money.mean("unit_price").alias("base_price"),
         )
-        .withColumn("base_price", money.mean("price_sum", "orders"))
         .selectExpr("product_id", "earliest.product_name", "earliest.category", "earliest.seller_id", "base_price")
     )
 

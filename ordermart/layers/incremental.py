@@ -7,6 +7,8 @@ be set against a new event without going back to Bronze.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,31 @@ from ordermart.sources.merged_table import MergedTable
 _AS_SENT = schemas.table(
     event_ts=schemas.TEXT, ingested_at=schemas.TEXT, **{f"has_{name}": schemas.BOOLEAN for name in silver.DEFAULTS}
 )
-TRACKED_SILVER = schemas.table(schemas.SILVER, deliveries=schemas.LONG, as_sent=_AS_SENT)
+TRACKED_SILVER = schemas.table(schemas.SILVER, as_sent=_AS_SENT)
 
 _DAILY_KEYS = schemas.AGG_SELLER_DAILY[:3]
 _VERSION = f"struct({', '.join(silver.VERSION_ORDER)})"
 
 
-def silver_table(spark: SparkSession, path: str) -> MergedTable:
-    """Tracked Silver. Merging `tracked(bronze_rows)` into it equals a rebuild over all rows so far."""
-    return MergedTable(spark, path, TRACKED_SILVER, ["order_id"], lambda rows: _track(_latest(_untrack(rows))))
+def silver_table(spark: SparkSession, path: str, counters: Sequence[str] = ()) -> MergedTable:
+    """Tracked Silver. Merging `tracked(bronze_rows)` into it equals a rebuild over all rows so far.
+
+    Merging the same rows again changes nothing, unless there are `counters`: further columns that are
+    summed over all rows of an order.
+    """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counters)
+        orders = _untrack(rows, *counters).groupBy("order_id").agg(F.expr(f"max({_VERSION}) AS latest"), *sums)
+        return _track(orders.select("order_id", "latest.*", *counters), *counters)
+
+    schema = schemas.table(TRACKED_SILVER, **dict.fromkeys(counters, schemas.LONG))
+    return MergedTable(spark, path, schema, ["order_id"], combine)
 
 
 def tracked(bronze: DataFrame) -> DataFrame:
-    """Bronze rows as tracked Silver rows of one delivery each."""
-    return _track(bronze.where("order_id IS NOT NULL").selectExpr("*", "1L AS deliveries"))
+    """Bronze rows as tracked Silver rows."""
+    return _track(bronze.where("order_id IS NOT NULL"))
 
 
 def daily_table(spark: SparkSession, path: str) -> MergedTable:
@@ -43,7 +56,7 @@ def daily_table(spark: SparkSession, path: str) -> MergedTable:
 
 def read_daily(table: MergedTable) -> DataFrame:
     """The stored aggregate as Gold shows it."""
-    return table.read().withColumn("total_gmv", money.to_cents("total_gmv"))
+    return merges.with_gmv(table.read().where("total_orders > 0"), places=2)
 
 
 def shares(silver_rows: DataFrame, sign: str = "1") -> DataFrame:
@@ -53,7 +66,7 @@ def shares(silver_rows: DataFrame, sign: str = "1") -> DataFrame:
         "seller_id",
         "category",
         F.expr(f"{sign} AS total_orders"),
-        money.exact(f"{sign} * total_amount").alias("total_gmv"),
+        *(part.alias(name) for name, part in money.parts("total_amount", sign).items()),
         F.expr(f"if(is_cancelled, {sign}, 0) AS cancelled_orders"),
     )
 
@@ -94,38 +107,33 @@ def corrections(changed: DataFrame) -> DataFrame:
 def correction_report(stored: DataFrame, signed: DataFrame) -> DataFrame:
     """How `corrections` move the figures that readers of the stored exact aggregate see."""
     keys = _DAILY_KEYS.names
-    before = stored.selectExpr(*keys, "total_orders AS orders_before", "total_gmv AS gmv_before")
+    before = stored.select(*keys, F.struct("total_orders", *money.PARTS).alias("stored"))
+    old, new = "coalesce(stored.{0}, 0)", "(coalesce(stored.{0}, 0) + {0})"
+    exact_delta = f"double(round({new.format('gmv_exact')}, 2) - round({old.format('gmv_exact')}, 2))"
+    old_excess, new_excess = money.excess_of_parts(old), money.excess_of_parts(new)
     return (
         lookup(signed, before, keys, nulls_match=True)
         .selectExpr(
             *keys,
-            """CASE WHEN orders_before IS NULL THEN 'insert'
-                    WHEN orders_before + total_orders = 0 THEN 'delete'
+            """CASE WHEN stored IS NULL THEN 'insert'
+                    WHEN stored.total_orders + total_orders = 0 THEN 'delete'
                     ELSE 'update' END AS action""",
             "total_orders AS orders_delta",
-            "double(round(coalesce(gmv_before, 0) + total_gmv, 2) - round(coalesce(gmv_before, 0), 2)) AS gmv_delta",
+            f"{exact_delta} + if({new_excess} = {old_excess}, 0, {new_excess} - {old_excess}) AS gmv_delta",
             "cancelled_orders AS cancelled_delta",
         )
         .where("orders_delta <> 0 OR gmv_delta <> 0 OR cancelled_delta <> 0")
     )
 
 
-def _track(versions: DataFrame) -> DataFrame:
+def _track(versions: DataFrame, *extra: str) -> DataFrame:
     present = ", ".join(f"{name} IS NOT NULL AS has_{name}" for name in silver.DEFAULTS)
-    return silver.clean(versions, "deliveries", f"struct(event_ts, ingested_at, {present}) AS as_sent")
+    return silver.clean(versions, f"struct(event_ts, ingested_at, {present}) AS as_sent", *extra)
 
 
-def _untrack(rows: DataFrame) -> DataFrame:
+def _untrack(rows: DataFrame, *extra: str) -> DataFrame:
     details = (
         f"if(as_sent.has_{name}, {name}, NULL) AS {name}" if name in silver.DEFAULTS else name
         for name in silver.DETAILS
     )
-    return rows.selectExpr("order_id", "as_sent.event_ts", "as_sent.ingested_at", *details, "deliveries")
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    return (
-        versions.groupBy("order_id")
-        .agg(F.expr(f"max({_VERSION}) AS latest"), F.expr("sum(deliveries) AS deliveries"))
-        .select("order_id", "latest.*", "deliveries")
-    )
+    return rows.selectExpr("order_id", "as_sent.event_ts", "as_sent.ingested_at", *details, *extra)

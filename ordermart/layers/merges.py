@@ -36,20 +36,26 @@ def product_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def totals_table(spark: SparkSession, path: str, keys: StructType) -> MergedTable:
-    """A table that adds up orders, exact GMV and cancellations per key, and drops keys that net to 0."""
-    schema = schemas.table(keys, total_orders=schemas.LONG, total_gmv=schemas.EXACT_SUM, cancelled_orders=schemas.LONG)
+    """A table that adds up orders, the `money.PARTS` of GMV and cancellations per key, and drops keys that net to 0."""
+    schema = schemas.table(keys, total_orders=schemas.LONG, **money.PARTS, cancelled_orders=schemas.LONG)
     return MergedTable(spark, path, schema, keys.names, partial(net_per_key, keys=keys.names))
 
 
+def with_gmv(totals: DataFrame, places: int) -> DataFrame:
+    """Rows of a `totals_table` with `total_gmv` in place of its parts."""
+    leading = totals.drop(*money.PARTS, "cancelled_orders").columns
+    return totals.select(*leading, money.from_parts(places).alias("total_gmv"), "cancelled_orders")
+
+
 def sales_table(spark: SparkSession, path: str, keys: Sequence[str]) -> MergedTable:
     """The totals of the increments that sellers report, per the given columns of those increments."""
     return totals_table(spark, path, StructType([schemas.SELLER_DAILY_LOADS[key] for key in keys]))
 
 
 def exact_increments(loads: DataFrame) -> DataFrame:
-    """Increments with GMV as a decimal, so that a reversal brings its key to exactly 0."""
-    return loads.withColumn("total_gmv", money.exact("total_gmv"))
+    """Increments with GMV in exact parts, so that a reversal brings its key to exactly 0."""
+    return loads.withColumns(money.parts("total_gmv"))
 
 
 def read_sales(table: MergedTable) -> DataFrame:
-    return table.read().withColumn("total_gmv", F.expr("double(total_gmv)"))
+    return with_gmv(table.read(), places=6)

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from ordermart.operators.keyed import greatest_per_key, stack
 from ordermart.operators.ordered import scan_groups
 
-# 2^20 words of 64 bits: with five million wanted keys, about one other key in seventy slips through.
-_SIEVE_WORD_BITS = 20
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -29,22 +26,6 @@ def lookup(
     return rows.join(matchable.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, rest: bool = False) -> DataFrame:
-    """All rows whose key is in `wanted`, and all rows of a few other keys, without shuffling `rows`.
-
-    The wanted keys are broadcast as a Bloom filter, which has a fixed greatest size however many
-    they are. Each key sets three bits of one word. With `rest`, exactly the other rows are returned.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = f"shiftrightunsigned({digest}, {64 - _SIEVE_WORD_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
-    # Equal values of different types hash differently.
-    alike = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    words = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"_word = {word} AND _bits = _bits | {bits}")
-    return rows.join(F.broadcast(words), passes, "left_anti" if rest else "left_semi")
-
-
 def as_of(rows: DataFrame, history: DataFrame, key: str, time: str, since: str, tie_break: str) -> DataFrame:
     """Give each row the other columns of the `history` entry that was in force at its `time`.
 

@@ -30,11 +30,11 @@ def percentile(percent: int) -> Column:
     return F.expr(f"min(value) FILTER (WHERE reached * 100 >= population * {percent:d})")
 
 
-def twice_median() -> Column:
-    """The sum of the two middle values, which stays exact for decimals."""
-    return percentile(50) + F.expr("min(value) FILTER (WHERE reached * 2 > population)")
+def upper_middle() -> Column:
+    """The middle value, or the greater of the middle two."""
+    return F.expr("min(value) FILTER (WHERE reached * 2 > population)")
 
 
 def median() -> Column:
     """The middle value, or the mean of the middle two, as a double."""
-    return twice_median().cast("double") / 2
+    return (percentile(50) + upper_middle()).cast("double") / 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,11 @@ from ordermart.operators.keyed import stack
 PREVIEW_COLUMNS = ("order_id", "seller_id", "product_id", "category", "quantity", "total_amount", "status")
 
 
-def preview(layers: Mapping[str, DataFrame], rows: int = 10) -> DataFrame:
-    """Any `rows` rows of each layer, numbered within it."""
-    labelled = (table.selectExpr(f"'{layer}' AS layer", *PREVIEW_COLUMNS) for layer, table in layers.items())
-    shown = stack(table.limit(rows) for table in labelled)
-    position = "row_number() OVER (PARTITION BY layer ORDER BY order_id) AS position"
-    return shown.selectExpr("layer", position, *PREVIEW_COLUMNS)
+def preview(layers: Mapping[str, DataFrame], rows: int = 10, columns: Sequence[str] = PREVIEW_COLUMNS) -> DataFrame:
+    """Any `rows` rows of each layer, numbered within it. With the columns `["*"]`, each layer shows all it has."""
+    shown = stack(table.selectExpr(f"'{layer}' AS layer", *columns).limit(rows) for layer, table in layers.items())
+    position = f"row_number() OVER (PARTITION BY layer ORDER BY `{shown.columns[1]}`) AS position"
+    return shown.selectExpr("layer", position, "* EXCEPT (layer)")
 
 
 def orders_by(facts: DataFrame, column: str) -> DataFrame:
@@ -29,7 +28,7 @@ def orders_by(facts: DataFrame, column: str) -> DataFrame:
 
 def gmv_by(rows: DataFrame, column: str, amount: str) -> DataFrame:
     """Bars (`label`, `value`) of the exact sum of `amount` per value of `column`."""
-    return rows.groupBy(F.col(column).alias("label")).agg(money.exact_sum(amount).cast("double").alias("value"))
+    return rows.groupBy(F.col(column).alias("label")).agg(money.total(amount, places=6).alias("value"))
 
 
 def top_sellers(daily: DataFrame, count: int = 10) -> DataFrame:
@@ -58,7 +57,7 @@ def table_totals(gold: Star) -> DataFrame:
         rows.select(
             F.lit(name).alias("table_name"),
             F.expr("count(*) AS row_count"),
-            money.exact_sum(amounts.get(name, "NULL")).cast("double").alias("gmv"),
+            money.total(amounts.get(name, "NULL"), places=6).alias("gmv"),
         )
         for name, rows in gold.items()
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
@@ -40,17 +42,22 @@ def gmv_concentration(facts: DataFrame) -> DataFrame:
     sales = (
         facts.where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(F.round(money.exact_sum("total_amount"), 2).alias("gmv"))
-        .selectExpr("*", "-gmv AS descending_gmv")
+        .agg(F.round(money.exact_sum("total_amount"), 2).alias("exact"), money.excess_sum("total_amount").alias("rest"))
+        .selectExpr("*", "nanvl(-(exact + rest), double('-infinity')) AS descending", "-exact AS descending_exact")
+    )
+    ranked = scan_groups(
+        sales,
+        [],
+        ["descending", "descending_exact", "product_id"],
+        running={"position": "1", "exact_so_far": "exact", "rest_so_far": "rest"},
+        total={"exact_overall": "exact", "rest_overall": "rest"},
     )
-    order = ["descending_gmv", "product_id"]
-    ranked = scan_groups(sales, [], order, running={"position": "1", "so_far": "gmv"}, total={"overall": "gmv"})
     return ranked.selectExpr(
         "product_id",
         "position",
-        "double(gmv) AS gmv",
-        "double(so_far) AS cumulative_gmv",
-        "try_divide(double(so_far), double(overall)) AS cumulative_share",
+        "exact + rest AS gmv",
+        "exact_so_far + rest_so_far AS cumulative_gmv",
+        "try_divide(exact_so_far + rest_so_far, exact_overall + rest_overall) AS cumulative_share",
     )
 
 
@@ -66,20 +73,28 @@ def price_outliers(facts: DataFrame) -> DataFrame:
     """Orders priced far from their product's median, or whose amount is not price times quantity."""
     columns = ["order_id", "product_id", "quantity", "unit_price", "total_amount"]
     considered = checkpointed(facts.where("unit_price > 0 AND total_amount > 0").select(columns))
-    priced = considered.withColumns({"price": money.exact("unit_price"), "amount": money.exact("total_amount")})
-    medians = (
-        quantiles.distribution(priced.where("product_id IS NOT NULL"), ["product_id"], "price")
+    middles = (
+        quantiles.distribution(considered.where("product_id IS NOT NULL"), ["product_id"], "unit_price")
         .where(f"population >= {FEWEST_PRICES_FOR_MEDIAN}")
         .groupBy("product_id")
-        .agg(quantiles.twice_median().alias("twice_median"))
+        .agg(quantiles.percentile(50).alias("low"), quantiles.upper_middle().alias("high"))
     )
-    too_high = f"2 * price > {ODD_PRICE_FACTOR} * twice_median"
-    too_low = f"2 * price * {ODD_PRICE_FACTOR} < twice_median"
-    flagged = lookup(priced, medians, ["product_id"]).selectExpr(
+
+    def findings(number: Callable[[str], Column]) -> list[Column]:
+        price, amount, twice_median = number("unit_price"), number("total_amount"), number("low") + number("high")
+        return [
+            twice_median.cast("double") / 2,
+            (2 * price > ODD_PRICE_FACTOR * twice_median) | (2 * price * ODD_PRICE_FACTOR < twice_median),
+            F.abs(amount - F.col("quantity") * price) > F.expr("0.01"),
+        ]
+
+    # Doubles decide only where a number is too large for a decimal.
+    median, odd_price, odd_amount = map(F.coalesce, findings(money.exact), findings(F.col))
+    flagged = lookup(considered, middles, ["product_id"]).select(
         *columns,
-        "double(twice_median) / 2 AS median_price",
-        f"({too_high} OR {too_low}) IS TRUE AS odd_price",
-        "(abs(amount - quantity * price) > 0.01) IS NOT FALSE AS odd_amount",
+        median.alias("median_price"),
+        odd_price.eqNullSafe(True).alias("odd_price"),
+        odd_amount.alias("odd_amount"),
     )
     return flagged.where("odd_price OR odd_amount")
 

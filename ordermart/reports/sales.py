@@ -13,22 +13,25 @@ from ordermart.operators.keyed import stack
 def category_report(facts: DataFrame) -> DataFrame:
     """Orders and GMV per category, numbered from the largest, and a total row that comes last."""
     categories = facts.groupBy("category").agg(
-        F.expr("count(*) AS orders"), money.exact_sum("total_amount").alias("gmv")
+        F.expr("count(*) AS orders"),
+        money.exact_sum("total_amount").alias("exact"),
+        money.excess_sum("total_amount").alias("excess"),
     )
     total = categories.selectExpr(
         "true AS is_total",
         "'Total' AS category",
-        "coalesce(sum(orders), 0) AS orders",
-        "coalesce(sum(gmv), 0) AS gmv",
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in ("orders", "exact", "excess")),
         "count(*) AS rows_above",
     )
     lines = stack([categories.selectExpr("false AS is_total", "*", "0 AS rows_above"), total])
-    position = "int(rows_above + row_number() OVER (PARTITION BY is_total ORDER BY gmv DESC, category)) AS position"
-    return (
-        lines.withColumn("gmv", money.to_cents("gmv"))
-        .selectExpr("is_total", "category", "orders", "gmv", position)
-        .orderBy("position")
-    )
+    largest_first = "PARTITION BY is_total ORDER BY exact + excess DESC, exact DESC, category"
+    return lines.selectExpr(
+        "is_total",
+        "category",
+        "orders",
+        "double(round(exact, 2)) + excess AS gmv",
+        f"int(rows_above + row_number() OVER ({largest_first})) AS position",
+    ).orderBy("position")
 
 
 def top_category(facts: DataFrame) -> DataFrame:

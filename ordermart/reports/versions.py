@@ -154,31 +154,36 @@ def reconciliation(bronze: DataFrame) -> DataFrame:
     """
     events = bronze.groupBy(*schemas.EVENT.names).agg(F.expr("max(ingested_at) ingested_at"), F.expr("count(*) copies"))
     orders = (
-        events.withColumn("amount", F.coalesce(money.exact("total_amount"), F.lit(0)))
-        .groupBy("order_id")
+        events.groupBy("order_id")
         .agg(
-            F.expr(f"max(struct({_VERSION_COLUMNS}, copies, amount)) AS winner"),
+            F.expr(f"max(struct({_VERSION_COLUMNS}, copies)) AS winner"),
             F.expr("sum(copies) AS all_rows"),
-            F.expr("sum(copies * amount) AS all_amounts"),
+            *(F.sum(part).alias(name) for name, part in money.parts("total_amount", "copies").items()),
         )
         .select("*", "winner.*")
         .withColumn("event_time", times.instant("event_ts"))
     )
+    # Each fate is all of the order's rows or none of them, plus or minus some deliveries of its winner.
     fates = f"""inline(if(
         order_id IS NULL,
-        array(('no_order_id' AS fate, all_rows AS fate_rows, all_amounts AS fate_amount)),
+        array(('no_order_id' AS fate, true AS takes_all, 0L AS winners)),
         array(
-            (coalesce({silver.defect("event_time")}, 'fact') AS fate, 1 AS fate_rows, amount AS fate_amount),
-            ('redelivered' AS fate, copies - 1 AS fate_rows, (copies - 1) * amount AS fate_amount),
-            ('superseded' AS fate, all_rows - copies AS fate_rows, all_amounts - copies * amount AS fate_amount)
+            (coalesce({silver.defect("event_time")}, 'fact') AS fate, false AS takes_all, 1L AS winners),
+            ('redelivered' AS fate, false AS takes_all, copies - 1 AS winners),
+            ('superseded' AS fate, true AS takes_all, -copies AS winners)
         )))"""
+    amounts = {
+        name: F.expr(f"if(takes_all, {name}, 0)") + of_winners
+        for name, of_winners in money.parts("total_amount", "winners").items()
+    }
     return (
-        orders.selectExpr("order_id", fates)
+        orders.selectExpr("*", fates)
+        .withColumns({"fate_rows": F.expr("if(takes_all, all_rows, 0) + winners"), **amounts})
         .where("fate_rows > 0")
         .groupBy("fate")
         .agg(
             F.expr("sum(fate_rows) AS bronze_rows"),
             F.expr("count(order_id) AS orders"),
-            money.to_cents(F.sum("fate_amount")).alias("amount"),
+            money.from_parts(2, "sum({})").alias("amount"),
         )
     )

@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+KEY_PARTITIONS = "spark.ordermart.keyPartitions"
 
 # Dates and hours are defined in UTC. Spark's default Parquet timestamp encoding carries no
 # statistics, so filters on time could not skip row groups.
@@ -66,6 +67,14 @@ def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def key_partitions(spark: SparkSession) -> int:
+    """The buckets of a new merged table and the state stores of a new stream: by default one per core.
+
+    Both are fixed for good when they are first made, so set `KEY_PARTITIONS` for the size they will reach.
+    """
+    return int(spark.conf.get(KEY_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart import schemas
-from ordermart.operators.joins import sieve
+from ordermart.functions.json_values import quoted
 from ordermart.operators.keyed import greatest_per_key
+from ordermart.session import key_partitions
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.parquet import empty_table
 
-SMALL_TABLE_BYTES = 64 << 20
-MAX_PENDING_PARTS = 32
-MAX_PENDING_SHARE = 0.25
+MAX_PARTS = 8
 
 
 class MergedTable:
@@ -26,10 +27,9 @@ class MergedTable:
     `combine` reduces any rows to the table's contents, key by key. It must give the same result
     whether it sees all rows at once or results of its own.
 
-    A small table is rewritten by every merge. A large one stores the combined batch beside its main
-    part, and readers combine only the keys that such pending parts touch. It is rewritten once they
-    are many or reach a quarter of its size, which keeps the bytes written in proportion to the
-    bytes merged.
+    It is one of Spark's bucketed tables, with a partition per batch. A merge combines, shuffles and
+    writes the batch alone. All parts of a key lie in one bucket, so readers combine them without a
+    shuffle, and so does the merge that folds the parts into one when there are over `MAX_PARTS`.
     """
 
     def __init__(
@@ -43,70 +43,105 @@ class MergedTable:
         self.path = path
         self._spark = spark
         self._schema = schema
-        self._keys = keys
+        self._keys = list(keys)
         self._combine = combine
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
+        self._empty_state = {
+            "name": f"merged_{uuid.uuid4().hex}",
+            "buckets": key_partitions(spark),
+            "batch_id": -1,
+            "parts": [],
+        }
+        self._registered_parts: set[str] | None = None
 
     def read(self) -> DataFrame:
         """The current contents."""
-        return self._contents(self._state()["parts"])
+        state = self._state()
+        return self._contents(self._scan(state), state)
 
     def read_covering(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted` and of a few others. The rest is scanned but not shuffled."""
-        parts = self._state()["parts"]
-        rows = sieve(self._scan(parts), wanted, self._keys)
-        return self._combined(rows) if len(parts) > 1 else rows
+        """The current rows of the keys in `wanted`, and of keys that hold a null. Only `wanted` is shuffled."""
+        state = self._state()
+        keys = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in self._keys)).distinct()
+        marked = keys.repartition(state["buckets"], *self._keys).withColumn("_wanted", F.lit(True))
+        joined = self._scan(state).join(marked.hint("shuffle_hash"), self._keys, "left")
+        covered = joined.where(" OR ".join(["_wanted", *(f"{key} IS NULL" for key in self._keys)]))
+        return self._contents(covered.select(*self._schema.names), state)
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._state()["batch_id"]
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch; readers see all of it or none. A `batch_id` already merged changes nothing."""
-        state = self._state()
-        batch_id = state["batch_id"] + 1 if batch_id is None else batch_id
-        if batch_id <= state["batch_id"]:
+        before = self._state()
+        batch_id = before["batch_id"] + 1 if batch_id is None else batch_id
+        if batch_id <= before["batch_id"]:
             return
-        before, incoming = state["parts"], rows.to(self._schema)
-        if sum(map(self._folder.size, before)) < SMALL_TABLE_BYTES:
-            parts = [self._write(self._combined(self._scan(before).union(incoming)), batch_id)]
-        else:
-            parts = [*before, self._write(self._combined(incoming), batch_id)]
-            if self._rewrite_is_due(parts):
-                parts = [self._write(self._contents(parts), batch_id)]
-        self._journal.append({"batch_id": batch_id, "parts": parts})
+        after = before | {"batch_id": batch_id}
+        incoming = self._combined(rows.to(self._schema)).repartition(after["buckets"], *self._keys)
+        after["parts"] = [*before["parts"], self._write(incoming, after)]
+        if len(after["parts"]) > MAX_PARTS:
+            after["parts"] = [self._write(self._combined(self._scan(after)), after)]
+        self._journal.append(after)
         # The state before this one stays, for readers that are still at it.
-        self._folder.remove_own(keep=[*before, *parts])
+        self._folder.remove_own(keep=[*before["parts"], *after["parts"]])
 
     def _state(self) -> dict:
-        return self._journal.newest() or {"batch_id": -1, "parts": []}
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+        return self._journal.newest() or self._empty_state
+
+    def _table(self, state: dict) -> str:
+        """The name under which the catalog knows the folder and its parts. Only the catalog knows of buckets."""
+        if self._registered_parts is None:
+            self._folder.make("")
+            keys = ", ".join(self._keys)
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {state['name']} ({self._schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY (part STRING) CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                f"INTO {state['buckets']} BUCKETS LOCATION {quoted(self._folder.uri())}"
+            )
+            self._registered_parts = set()
+        if unknown := set(state["parts"]) - self._registered_parts:
+            partitions = " ".join(f"PARTITION (part = {quoted(_value(part))})" for part in unknown)
+            self._spark.sql(f"ALTER TABLE {state['name']} ADD IF NOT EXISTS {partitions}")
+            self._registered_parts |= unknown
+        return state["name"]
+
+    def _scan(self, state: dict) -> DataFrame:
+        if not state["parts"]:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}" for part in parts))
+        stored = self._spark.table(self._table(state))
+        return stored.where(F.col("part").isin(*map(_value, state["parts"]))).drop("part")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).to(self._schema)
 
-    def _contents(self, parts: list[str]) -> DataFrame:
-        if len(parts) <= 1:
-            return self._scan(parts)
-        main, pending = self._scan(parts[:1]), self._scan(parts[1:])
-        touched = sieve(main, pending, self._keys).union(pending)
-        return sieve(main, pending, self._keys, rest=True).union(self._combined(touched))
+    def _contents(self, rows: DataFrame, state: dict) -> DataFrame:
+        return self._combined(rows) if len(state["parts"]) > 1 else rows
 
-    def _write(self, rows: DataFrame, batch_id: int) -> str:
-        part = self._folder.new_subfolder(f"batch-{batch_id}")
-        rows.write.parquet(f"{self.path}/{part}")
+    def _write(self, rows: DataFrame, state: dict) -> str:
+        part = self._folder.new_subfolder(f"part=batch-{state['batch_id']}")
+        rows.withColumn("part", F.lit(_value(part))).write.insertInto(self._table(state))
+        self._registered_parts.add(part)
         return part
 
-    def _rewrite_is_due(self, parts: list[str]) -> bool:
-        main, *pending = map(self._folder.size, parts)
-        return len(pending) > MAX_PENDING_PARTS or sum(pending) > main * MAX_PENDING_SHARE
+
+def _value(part: str) -> str:
+    return part.removeprefix("part=")
 
 
 def upsert_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> MergedTable:
     """A table with an added column `batch_id`, in which a key's row from the latest batch stands."""
     latest = partial(greatest_per_key, keys=keys, order=["batch_id"])
     return MergedTable(spark, path, schemas.table(schema, batch_id=schemas.LONG), keys, latest)
+
+
+def superseded_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a merged table that can be retired: its journal names them, its two newest states do not.
+
+    A run removes the parts that it wrote itself. Those of earlier runs are only listed, for the owner to remove.
+    """
+    folder = Folder(spark, path)
+    states = [set(note["parts"]) for note in Journal(folder).history()]
+    unneeded = set().union(*states).difference(*states[-2:])
+    return [f"{folder.path}/{part}" for part in folder.find("part=*") if part in unneeded]

@@ -14,13 +14,15 @@ from ordermart.operators.sessions import fuse_sessions
 from ordermart.reports.versions import timed_versions
 from ordermart.sources.merged_table import MergedTable, upsert_table
 from ordermart.streaming import runner
-from ordermart.streaming.runner import DRAIN, RunOptions
 from ordermart.streaming.relay import first_copies
+from ordermart.streaming.runner import DRAIN, RunOptions
 
 DELIVERY_DEADLINE = timedelta(hours=72)
 SESSION_GAP = timedelta(minutes=30)
 
-_MILESTONES = schemas.table(order_id=schemas.TEXT, status=schemas.TEXT, event_time=schemas.TIMESTAMP)
+# An order's milestones are stored in this many lanes, so that one with very many does not fill one bucket.
+_LANES = 8
+_MILESTONES = schemas.table(order_id=schemas.TEXT, lane=schemas.INT, status=schemas.TEXT, event_time=schemas.TIMESTAMP)
 _MATCHES = schemas.table(
     order_id=schemas.TEXT, created_at=schemas.TIMESTAMP, closed_at=schemas.TIMESTAMP, outcome=schemas.TEXT
 )
@@ -43,15 +45,18 @@ def match_deliveries(
     depends on `report_time`, so that is decided when reading.
     """
     spark = bronze_stream.sparkSession
-    milestones = MergedTable(spark, f"{root}/milestones", _MILESTONES, ["order_id"], lambda rows: rows.distinct())
+    keys = ["order_id", "lane"]
+    milestones = MergedTable(spark, f"{root}/milestones", _MILESTONES, keys, lambda rows: rows.distinct())
     matches = upsert_table(spark, f"{root}/matches", _MATCHES, ["order_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         milestones.merge(batch, batch_id)
-        touched = milestones.read_covering(batch)
+        all_lanes = batch.select("order_id").distinct().withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+        touched = milestones.read_covering(all_lanes)
         matches.merge(_match(touched, deadline).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     events = timed_versions(bronze_stream).where("status IN ('CREATED', 'DELIVERED', 'CANCELLED')")
+    events = events.withColumn("lane", F.expr(f"pmod(hash(event_time), {_LANES})"))
     runner.run(events.select(*_MILESTONES.names).dropna(), runner.progress_of(root), write_batch, options)
     still_open = F.when(F.col("created_at") < report_time - deadline, "overdue").otherwise("pending")
     return matches.read().drop("batch_id").withColumn("outcome", F.coalesce("outcome", still_open))

@@ -17,8 +17,8 @@ from ordermart.streaming.runner import DRAIN, RunOptions
 
 def upsert_silver(bronze_stream: DataFrame, path: str, options: RunOptions = DRAIN) -> DataFrame:
     """Keep Silver current, with each order's `deliveries`. The latest version wins, whenever it arrives."""
-    table = incremental.silver_table(bronze_stream.sparkSession, path)
-    runner.merge_into(table, incremental.tracked(bronze_stream), options)
+    table = incremental.silver_table(bronze_stream.sparkSession, path, counters=["deliveries"])
+    runner.merge_into(table, incremental.tracked(bronze_stream).selectExpr("*", "1L AS deliveries"), options)
     return table.read().drop("as_sent")
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.session import SHUFFLE_PARTITIONS, applied
+from ordermart.session import SHUFFLE_PARTITIONS, applied, key_partitions
 from ordermart.sources.files import Folder
 from ordermart.sources.merged_table import MergedTable
 
@@ -37,8 +37,8 @@ class RunOptions:
     - `every`, such as "30 seconds", keeps it running with a batch at that interval.
     - `stop_after` cuts it off once that many batches are written but before the last one's progress
       is saved. That is the worst moment for a crash, so it serves to rehearse recovery.
-    - `state_partitions` replaces the session's shuffle partitions. Spark keeps one store open for
-      each and fixes their number at the first start.
+    - `state_partitions`, by default the session's `key_partitions`, are the stream's shuffle partitions.
+      Spark keeps one store open for each and fixes their number at the first start.
     """
 
     every: str | None = None
@@ -127,6 +127,4 @@ def stream_name(spark: SparkSession, progress: str) -> str:
 def _state_settings(spark: SparkSession, options: RunOptions) -> dict[str, str]:
     """What a query copies from the session when it starts. A store that the user has chosen stands."""
     settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    if options.state_partitions:
-        settings[SHUFFLE_PARTITIONS] = str(options.state_partitions)
-    return settings
+    return settings | {SHUFFLE_PARTITIONS: str(options.state_partitions or key_partitions(spark))}

@@ -1,18 +1,13 @@
-"""Making small inputs take the paths of large ones."""
+"""Making small inputs take the plans of large ones."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from unittest.mock import patch
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
 from ordermart.session import applied
-from ordermart.sources import merged_table
 
 
-@contextmanager
-def treated_as_large(spark: SparkSession) -> Iterator[None]:
-    """Groups are cut into many slices, joins shuffle, and merged tables keep pending parts."""
+def treated_as_large(spark: SparkSession) -> AbstractContextManager[None]:
+    """Groups are cut into many slices, and joins shuffle."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with applied(spark, settings), patch.multiple(merged_table, SMALL_TABLE_BYTES=0, MAX_PENDING_SHARE=1.5):
-        yield
+    return applied(spark, settings)

@@ -1,10 +1,10 @@
 from datetime import date, datetime
-from decimal import Decimal
+from math import inf, nan
 
 from pyspark.sql import functions as F
 
 from ordermart.functions import json_values, money, times
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tests.made_up import frame_of
 
 
@@ -12,6 +12,10 @@ def evaluate(spark, column_type: str, inputs, expression) -> dict:
     return dict(tuples(frame_of(spark, f"x {column_type}", [(value,) for value in inputs]).select("x", expression)))
 
 
+def per_key(spark, rows, aggregate) -> list[tuple]:
+    return tuples(frame_of(spark, "k string, x double", rows).groupBy("k").agg(aggregate("x")))
+
+
 def test_instant_reads_iso_8601_and_nothing_else(spark):
     readable = {
         "2026-03-01": datetime(2026, 3, 1),
@@ -45,15 +49,27 @@ def test_is_date_time_is_strict(spark):
 
 def test_total_is_exact_and_takes_halves_away_from_zero(spark):
     rows = [("up", 1.005), ("down", -1.005), *[("tenths", 0.1)] * 3, ("tenths", -0.3), ("unknown", None)]
-    rows += [("poisoned", 2.0), ("poisoned", float("nan")), ("poisoned", float("inf")), ("poisoned", 1e30)]
-    totals = frame_of(spark, "k string, x double", rows).groupBy("k").agg(money.total("x"))
-    assert dict(tuples(totals)) == {"up": 1.01, "down": -1.01, "tenths": 0.0, "unknown": None, "poisoned": 2.0}
+    assert dict(per_key(spark, rows, money.total)) == {"up": 1.01, "down": -1.01, "tenths": 0.0, "unknown": None}
+
+
+def test_amounts_beyond_a_decimal_show_in_totals_and_means(spark):
+    amounts = {"large": [2.0, 1e22], "cancels": [1e30, 0.03, -1e30], "infinite": [2.0, -inf], "nan": [2.0, nan, 1e30]}
+    rows = [(key, amount) for key in amounts for amount in amounts[key]]
+    assert_same_rows(per_key(spark, rows, money.total), list(zip(amounts, [1e22, 0.03, -inf, nan])))
+    assert_same_rows(per_key(spark, rows, money.mean), list(zip(amounts, [5e21, 0.01, -inf, nan])))
+
+
+def test_any_amount_can_be_taken_back_from_a_sum_of_parts(spark):
+    rows = [(str(amount), *signed) for amount in (0.1, 1e22, inf, -inf, nan) for signed in ((amount, 1), (amount, -1))]
+    signed = frame_of(spark, "k string, x double, sign int", rows + [(key, 2.5, 1) for key, *_ in rows[::2]])
+    sums = signed.withColumns(money.parts("x", "sign")).groupBy("k").agg(money.from_parts(2, "sum({})"))
+    assert [total for _, total in tuples(sums)] == [2.5] * 5
 
 
 def test_mean_is_not_pushed_over_a_half(spark):
-    cases = {("0.014999", 3): 0.0, ("0.015", 3): 0.01, ("-0.015", 3): -0.01, ("1e20", 8): 1.25e19, ("1", 0): None}
-    sums = frame_of(spark, "total decimal(38,6), n long", [(Decimal(total), n) for total, n in cases])
-    assert [row[0] for row in sums.select(money.mean("total", "n")).collect()] == list(cases.values())
+    expected = {0.014999: 0.0, 0.015: 0.01, -0.015: -0.01, 3e20: 1e20}
+    rows = [(str(amount), value) for amount in expected for value in (amount, 0.0, 0.0)] + [("unknown", None)]
+    assert dict(per_key(spark, rows, money.mean)) == {str(key): expected[key] for key in expected} | {"unknown": None}
 
 
 def test_quoted_text_comes_back_unchanged(spark):
