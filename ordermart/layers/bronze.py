@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart import schemas
 from ordermart.functions import times
 from ordermart.operators.joins import lookup
 from ordermart.operators.keyed import stack
 from ordermart.session import checkpointed, staged
-from ordermart.sources.parquet import append_once, read_table
+from ordermart.sources.files import Folder
+from ordermart.sources.parquet import RECEIPTS, append_once, count_files, finished_loads, read_table
 
 TARGET_FILE_BYTES = 256 << 20
 
+_WITH_FOLDERS = schemas.table(schemas.DATED_BRONZE, load=schemas.TEXT)
+
 
 def stamp(events: DataFrame) -> DataFrame:
     """Add `ingested_at`. The topic's clock is used, so a batch that is redone gets the same stamps."""
@@ -37,6 +42,11 @@ def read(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFra
     return read_table(spark, path, schemas.DATED_BRONZE, missing_ok=missing_ok)
 
 
+def read_loads(spark: SparkSession, path: str, loads: Sequence[str]) -> DataFrame:
+    """The rows that these loads appended. No file of another load is opened."""
+    return read_table(spark, path, _WITH_FOLDERS).where(F.col("load").isin(*loads)).select(*schemas.BRONZE.names)
+
+
 def union_layouts(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """Bronze tables of different layouts as one, aligned by column name and labelled in `layout`."""
     names = dict.fromkeys(name for rows in layouts.values() for name in rows.columns)
@@ -67,8 +77,22 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
 
     A large date is dealt out to as many tasks as it needs files. Returns each date's rows and files
     before and after, and raises if any date's row count changed.
+
+    Every stored column is kept, declared or not. The copy can take the original's place: finished loads
+    become one but keep their receipts, and an unfinished load keeps its name, so none can be added twice.
     """
-    original = _with_file_details(spark, source)
+    old, new = Folder(spark, source), Folder(spark, target)
+    if new.exists():
+        raise FileExistsError(f"{target} exists already")
+    # Receipts are copied before the files are listed, so that the copy has the rows of every receipt.
+    if old.exists(RECEIPTS):
+        old.copy(RECEIPTS, new)
+    schema, merged_load = _stored_schema(spark, source), f"compacted-{uuid.uuid4().hex}"
+    original = _with_file_details(spark, source, schema)
+    loads = {row.load for row in original.select("load").dropna().distinct().collect()}
+    unfinished = sorted(loads.difference(finished_loads(spark, target)))
+    original = original.withColumn("load", F.when(F.col("load").isin(unfinished), F.col("load")).otherwise(merged_load))
+
     per_file = original.groupBy("date", "file", "file_bytes").agg(F.expr("count(*) AS file_rows"))
     before = staged(
         per_file.groupBy("date").agg(
@@ -85,12 +109,12 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
         lookup(original, before.select("date", "pieces"), ["date"], nulls_match=True)
         .repartitionById(tasks, task)
         .drop("file", "file_bytes", "file_row", "pieces")
-        .write.partitionBy("date")
-        .parquet(target)
+        .write.partitionBy("date", "load")
+        .parquet(target, mode="append")
     )
 
     after = (
-        _with_file_details(spark, target)
+        _with_file_details(spark, target, schema)
         .groupBy("date")
         .agg(
             F.expr("count(*) AS rows_after"),
@@ -102,12 +126,20 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     report = checkpointed(stack([before, after]).groupBy("date").agg(*(F.sum(name).alias(name) for name in figures)))
     if changed := report.where("rows_before IS DISTINCT FROM rows_after").first():
         raise RuntimeError(f"The compacted copy in {target} does not match its source: {changed}")
+    new.create_text(f"{RECEIPTS}/{merged_load}", "")
     return report
 
 
-def _with_file_details(spark: SparkSession, path: str) -> DataFrame:
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of all of a store's files together, and those of its folders."""
+    if not count_files(read(spark, path)):
+        return _WITH_FOLDERS
+    return schemas.table(spark.read.parquet(path, mergeSchema=True).schema, date=schemas.DATE, load=schemas.TEXT)
+
+
+def _with_file_details(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
-        spark.read.schema(schemas.DATED_BRONZE)
+        spark.read.schema(schema)
         .parquet(path)
         .selectExpr("*", "_metadata.file_name file", "_metadata.file_size file_bytes", "_metadata.row_index file_row")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.contract.document import Contract
 from ordermart.layers import bronze
-from ordermart.plans.wiring import STREAM_BATCHES, read_bronze, stream_input
+from ordermart.plans.wiring import BATCH_BYTES, read_bronze, stream_input
 from ordermart.session import side_by_side, work_folder
 from ordermart.sources.inputs import read_input
 from ordermart.sources.parquet import empty_table, read_table
@@ -34,36 +34,36 @@ def order_event_publish(spark: SparkSession, data_dir: str, topic: FolderTopic |
     return topic.read(spark).selectExpr("msg_key", headline, "payload")
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Land the topic in Bronze and return what is stored, one row per decodable message.
 
     Nothing is cleaned or deduplicated, so every later layer can be rebuilt from here. A message
     that cannot be decoded goes to dead letters and holds nothing up.
     """
     ingest = Ingest.under(work_folder(spark, "ingest"))
-    ingest.run(stream_input(spark, data_dir, "order_messages", batches))
+    ingest.run(stream_input(spark, data_dir, "order_messages", batch_bytes))
     return bronze.read(spark, ingest.bronze_path)
 
 
-def bronze_ingest_resume(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def bronze_ingest_resume(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Rehearse recovery: cut an ingest off, resume it, and run it once more on the drained topic.
 
     Returns rows, orders and arrival times per date folder, which equal those of an undisturbed run.
     """
     ingest = Ingest.under(work_folder(spark, "ingest"))
-    messages = stream_input(spark, data_dir, "order_messages", batches)
+    messages = stream_input(spark, data_dir, "order_messages", batch_bytes)
     for options in (RunOptions(stop_after=1), DRAIN, DRAIN):
         ingest.run(messages, options)
     return bronze.date_summary(bronze.read(spark, ingest.bronze_path))
 
 
-def gated_ingest(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def gated_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Land only the messages that keep the contract, so that faults stop at the door.
 
     Returns one row per message from the two stores: its route, and its errors if it was rejected.
     """
     ingest = Ingest.under(work_folder(spark, "ingest"))
-    ingest.run_gated(stream_input(spark, data_dir, "order_messages", batches), Contract.load())
+    ingest.run_gated(stream_input(spark, data_dir, "order_messages", batch_bytes), Contract.load())
     landed = read_table(spark, ingest.bronze_path, schemas.table(schemas.DATED_BRONZE, message_id=schemas.LONG))
     rejected = read_table(spark, ingest.dead_letter_path, schemas.REJECTED)
     return landed.selectExpr(

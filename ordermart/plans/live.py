@@ -1,4 +1,4 @@
-"""Streaming jobs, run over a stored table that is replayed in `batches` batches until it is drained."""
+"""Streaming jobs, run over a stored table that is replayed in batches of `batch_bytes` until it is drained."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.contract.document import Contract
 from ordermart.layers import merges
-from ordermart.plans.wiring import STREAM_BATCHES, as_bronze, sized_for, stream_input
+from ordermart.plans.wiring import BATCH_BYTES, as_bronze, stream_input
 from ordermart.session import work_folder
 from ordermart.sources.inputs import read_input
 from ordermart.streaming import journeys, live_tables, monitors, relay
@@ -17,73 +17,70 @@ from ordermart.streaming.runner import RunOptions
 REPORT_TIME = datetime(2026, 3, 30, tzinfo=UTC)
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Maintain Silver between refreshes, and return it with each order's number of deliveries.
 
     Versions compete by their own times, so the order in which batches arrive makes no difference.
     """
-    landed = stream_input(spark, data_dir, "bronze_orders", batches)
+    landed = stream_input(spark, data_dir, "bronze_orders", batch_bytes)
     return live_tables.upsert_silver(landed, work_folder(spark, "silver"))
 
 
-def stream_seller_daily(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_seller_daily(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Maintain the daily seller aggregate straight from the topic, each order counting once by its latest version."""
-    messages = stream_input(spark, data_dir, "order_messages", batches)
+    messages = stream_input(spark, data_dir, "order_messages", batch_bytes)
     return live_tables.maintain_seller_daily(as_bronze(messages), work_folder(spark, "seller-daily"))
 
 
-def stream_additive_merge(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_additive_merge(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Total sellers' increments per day and seller, rehearsing a crash after the first batch is stored.
 
     The restart gets that batch again and must not add it a second time.
     """
-    increments = stream_input(spark, data_dir, "seller_daily_loads", batches)
+    increments = stream_input(spark, data_dir, "seller_daily_loads", batch_bytes)
     path, keys = work_folder(spark, "sales"), ["sales_date", "seller_id"]
     live_tables.add_sales(increments, path, keys, RunOptions(stop_after=1))
     return live_tables.add_sales(increments, path, keys)
 
 
-def stream_resend_filter(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_resend_filter(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Shield consumers from senders' retries: one message per key and payload, however far apart its copies are."""
-    messages = stream_input(spark, data_dir, "order_messages", batches)
-    passed = relay.drop_resends(messages, work_folder(spark, "passed"), sized_for(spark, data_dir, "order_messages"))
+    messages = stream_input(spark, data_dir, "order_messages", batch_bytes)
+    passed = relay.drop_resends(messages, work_folder(spark, "passed"))
     return passed.select("msg_key", "payload", "message_id", "broker_ts")
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_hourly_volume(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Feed a live traffic chart: events, late events and amounts per hour of event time and status."""
-    messages = stream_input(spark, data_dir, "order_messages", batches)
-    options = sized_for(spark, data_dir, "order_messages")
-    return monitors.hourly_volume(messages, work_folder(spark, "hourly-volume"), options)
+    messages = stream_input(spark, data_dir, "order_messages", batch_bytes)
+    return monitors.hourly_volume(messages, work_folder(spark, "hourly-volume"))
 
 
-def stream_reject_monitor(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_reject_monitor(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raise the alarm on bursts of bad messages.
 
     One row per sliding hour; `alert` means that at least three, and over a fifth, were invalid.
     """
-    messages = stream_input(spark, data_dir, "order_messages", batches)
-    options = sized_for(spark, data_dir, "order_messages")
-    return monitors.reject_rate(messages, Contract.load(), work_folder(spark, "reject-rate"), options)
+    messages = stream_input(spark, data_dir, "order_messages", batch_bytes)
+    return monitors.reject_rate(messages, Contract.load(), work_folder(spark, "reject-rate"))
 
 
-def stream_seller_enrichment(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_seller_enrichment(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Fill the gaps in events' seller names and cities as they pass, and flag sellers the registry lacks."""
-    messages = stream_input(spark, data_dir, "order_messages", batches)
+    messages = stream_input(spark, data_dir, "order_messages", batch_bytes)
     registry = merges.current_sellers(read_input(spark, data_dir, "seller_loads"))
     return relay.enrich(messages, registry, work_folder(spark, "enriched"))
 
 
 def stream_delivery_match(
-    spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES, report_time: datetime = REPORT_TIME
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, report_time: datetime = REPORT_TIME
 ) -> DataFrame:
     """Watch the 72-hour promise: each created order as `delivered`, `cancelled`, `pending` or `overdue`."""
-    landed = stream_input(spark, data_dir, "bronze_orders", batches)
+    landed = stream_input(spark, data_dir, "bronze_orders", batch_bytes)
     return journeys.match_deliveries(landed, work_folder(spark, "deliveries"), report_time)
 
 
-def stream_buyer_sessions(spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES) -> DataFrame:
+def stream_buyer_sessions(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Recognise shopping trips: one row per run of a buyer's new orders with no pause over 30 minutes."""
-    landed = stream_input(spark, data_dir, "bronze_orders", batches)
-    options = sized_for(spark, data_dir, "bronze_orders")
-    return journeys.buyer_sessions(landed, work_folder(spark, "sessions"), options=options)
+    landed = stream_input(spark, data_dir, "bronze_orders", batch_bytes)
+    return journeys.buyer_sessions(landed, work_folder(spark, "sessions"))

@@ -12,16 +12,15 @@ from ordermart import schemas
 from ordermart.contract import payloads
 from ordermart.layers import bronze, gold, silver
 from ordermart.layers.lakehouse import Lakehouse
-from ordermart.session import SHUFFLE_PARTITIONS, work_folder
-from ordermart.sources.files import Folder
+from ordermart.session import work_folder
 from ordermart.sources.inputs import input_path, read_input
 from ordermart.sources.parquet import spread_if_small
 from ordermart.sources.topic import replay
 from ordermart.streaming.runner import RunOptions
 
-STREAM_BATCHES = 3
-
-_BYTES_PER_STATE_STORE = 2 << 20
+BATCH_BYTES = 8 << 30
+# A table smaller than a few batches is cut finer, so that a replay can always be stopped midway.
+FEWEST_BATCHES = 3
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +31,17 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_input(spark, data_dir, "order_messages"), input_path(data_dir, "order_messages"))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int, root: str | None = None) -> DataFrame:
+def stream_input(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    batch_bytes: int = BATCH_BYTES,
+    root: str | None = None,
+    fewest_batches: int = FEWEST_BATCHES,
+) -> DataFrame:
     """A raw table as a stream. A job that is to resume in a later run passes its own `root`."""
     copy_path = f"{root}/replay" if root else work_folder(spark, "replay")
-    return replay(read_input(spark, data_dir, name), input_path(data_dir, name), batches, copy_path)
-
-
-def sized_for(spark: SparkSession, data_dir: str, name: str) -> RunOptions:
-    """Options for draining a raw table with no more state stores than its size gives work to."""
-    wanted = Folder(spark, input_path(data_dir, name)).size() // _BYTES_PER_STATE_STORE + 2
-    return RunOptions(state_partitions=min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    return replay(read_input(spark, data_dir, name), input_path(data_dir, name), copy_path, batch_bytes, fewest_batches)
 
 
 def as_bronze(messages: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._at("").getFileSystem(self._settings)
         self._own: set[str] = set()
 
     def _at(self, name: str):
@@ -72,6 +74,10 @@ class Folder:
         if not self._system.rename(self._at(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
+    def copy(self, name: str, other: Folder) -> None:
+        """Copy a small subfolder to the same name in another folder."""
+        self._hadoop.FileUtil.copy(self._system, self._at(name), other._system, other._at(name), False, self._settings)
+
     def new_subfolder(self, label: str) -> str:
         """A name for a subfolder that does not exist yet and that `remove_own` may remove again."""
         name = f"{label}-{uuid.uuid4().hex}"

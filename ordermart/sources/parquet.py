@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.sources.files import Folder
 
+RECEIPTS = "_loads"
+
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_PARALLEL_MOVES = 8
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType, *, missing_ok
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def count_files(table: DataFrame) -> int:
+    """How many files a frame reads. Their names stay in the JVM."""
+    return len(table._jdf.inputFiles())
+
+
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
     """Deal a table out to all cores if its scan would leave some idle. Worth it before heavy per-row work."""
     cores = table.sparkSession.sparkContext.defaultParallelism
@@ -53,30 +59,24 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), **options) -> None:
     """Append `rows` as the load called `load`. Repeating a load, finished or not, adds nothing twice.
 
-    The files are written aside, a receipt records them, and only then are they moved into the
-    table. A repeat finds the receipt and moves whatever is left. Unlike a streaming file sink this
-    leaves plain folders, which streams, backfills and other tools can share. `options` go to the writer.
+    Within each folder of `partition_by`, a load has a subfolder `load=<name>`. Spark commits those, in
+    place of any that an unfinished attempt left, and then one receipt marks the load as finished for
+    good. Unlike a streaming file sink this leaves plain folders, which streams and backfills can share.
+    `options` go to the writer.
     """
-    table = Folder(rows.sparkSession, path)
-    receipt = _receipt(load)
-    if not table.exists(receipt):
-        aside = table.new_subfolder("_incoming")
-        gathered(rows, partition_by).write.options(**options).partitionBy(*partition_by).parquet(f"{path}/{aside}")
-        table.create_text(receipt, aside)
-    aside = table.read_text(receipt)
-    waiting = table.find(f"{aside}/{'*/' * len(partition_by)}*.parquet")
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda name: table.move(name, name.removeprefix(f"{aside}/")), waiting))
-    table.remove_own()
+    if not has_load(rows.sparkSession, path, load):
+        writer = gathered(rows, partition_by).withColumn("load", F.lit(load)).write.mode("overwrite")
+        writer.options(partitionOverwriteMode="dynamic", **options).partitionBy(*partition_by, "load").parquet(path)
+        Folder(rows.sparkSession, path).create_text(f"{RECEIPTS}/{load}", "")
 
 
 def has_load(spark: SparkSession, path: str, load: str) -> bool:
-    """Whether `append_once` has already computed the rows of this load."""
-    return Folder(spark, path).exists(_receipt(load))
+    """Whether `append_once` has finished this load."""
+    return Folder(spark, path).exists(f"{RECEIPTS}/{load}")
 
 
-def _receipt(load: str) -> str:
-    return f"_loads/{load}"
+def finished_loads(spark: SparkSession, path: str) -> list[str]:
+    return Folder(spark, f"{path}/{RECEIPTS}").find("*")
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.sources.parquet import append_once, read_table
+from ordermart.sources.files import Folder
+from ordermart.sources.parquet import append_once, count_files, read_table
 
 _FEWEST_ROWS_PER_FILE = 4_000
 _MOST_ROWS_PER_FILE = 1_000_000
@@ -104,18 +105,19 @@ def json_lines_stream(
     )
 
 
-def replay(table: DataFrame, path: str, batches: int, copy_path: str) -> DataFrame:
-    """The Parquet `table` stored at `path` as a stream of about `batches` batches.
+def replay(table: DataFrame, path: str, copy_path: str, batch_bytes: int, fewest_batches: int = 1) -> DataFrame:
+    """The Parquet `table` stored at `path` as a stream, in batches of about `batch_bytes` at most.
 
     A file stream cannot cut a file. A table of enough files is streamed where it lies; one of fewer
     is first copied into smaller files at `copy_path`. Saved progress names files, so a copy that is
     already there is used again.
     """
     spark = table.sparkSession
-    if len(table.inputFiles()) < max(batches, 2):
+    batches = max(math.ceil(Folder(spark, path).size() / batch_bytes), fewest_batches)
+    if (files := count_files(table)) < max(batches, 2):
         append_once(table, copy_path, "copy", maxRecordsPerFile=_rows_per_file(table, batches))
-        table, path = spark.read.schema(table.schema).parquet(copy_path), copy_path
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+        path, files = copy_path, count_files(spark.read.schema(table.schema).parquet(copy_path))
+    files_per_batch = max(math.ceil(files / batches), 1)
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return stream.selectExpr(*table.columns)
 

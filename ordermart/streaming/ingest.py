@@ -13,6 +13,7 @@ from ordermart.contract import payloads
 from ordermart.contract.document import Contract
 from ordermart.contract.validation import with_verdict
 from ordermart.layers import bronze
+from ordermart.sources.files import Folder
 from ordermart.sources.parquet import append_once
 from ordermart.streaming import runner
 from ordermart.streaming.runner import DRAIN, RunOptions
@@ -50,6 +51,9 @@ class Ingest:
 
     def _write(self, routed: DataFrame, landed: Sequence[str], rejected: Sequence[str], options: RunOptions) -> None:
         name = runner.stream_name(routed.sparkSession, self.progress_path)
+        # Both stores can be read from now on, even if the topic never gives a batch.
+        for path in (self.bronze_path, self.dead_letter_path):
+            Folder(routed.sparkSession, path).make("")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             load = f"{name}-{batch_id}"

@@ -1,6 +1,7 @@
 """The topic, appends, the journal and merged tables."""
 
 import json
+import shutil
 from collections import Counter
 from datetime import datetime
 from functools import partial
@@ -16,10 +17,9 @@ from ordermart import schemas
 from ordermart.operators.keyed import net_per_key
 from ordermart.plans import landing
 from ordermart.plans.wiring import read_bronze
-from ordermart.sources import merged_table
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
-from ordermart.sources.merged_table import MergedTable
+from ordermart.sources.merged_table import MAX_PARTS, MergedTable, superseded_parts
 from ordermart.sources.parquet import append_once, read_table, replace_table
 from ordermart.sources.topic import FolderTopic, KafkaTopic
 from tests.comparing import records, tuples
@@ -95,18 +95,14 @@ def test_a_folder_with_other_things_in_it_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_an_append_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path, monkeypatch):
-    path, rows, move = str(tmp_path), counts(spark, a=1, b=2, c=3), Folder.move
-
-    def fail_at_second_folder(folder, name, new_name):
-        if new_name.startswith("k=b"):
-            raise OSError("lost the connection")
-        move(folder, name, new_name)
+def test_an_append_that_stopped_before_its_receipt_is_not_doubled(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("lost the connection")
 
+    path, rows = str(tmp_path), counts(spark, a=1, b=2, c=3)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "move", fail_at_second_folder)
-        append_once(rows, path, "first", ["k"])
-    assert len(tuples(read_table(spark, path, COUNTS))) < 3
+        patch.setattr(Folder, "create_text", fail)
+        append_once(rows.where("k < 'c'"), path, "first", ["k"])
 
     for _ in range(2):
         append_once(rows, path, "first", ["k"])
@@ -114,6 +110,14 @@ def test_an_append_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path
     assert tuples(read_table(spark, path, COUNTS)) == [("a", 1), ("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_an_append_makes_no_call_per_file(spark, tmp_path, monkeypatch):
+    calls, locate = Counter(), Folder._at
+    monkeypatch.setattr(Folder, "_at", lambda folder, name: calls.update([folder.path]) or locate(folder, name))
+    for files in (2, 20):
+        append_once(spark.range(files).selectExpr("id AS k", "id AS n"), str(tmp_path / str(files)), "load", ["k"])
+    assert len(list(tmp_path.glob("20/**/*.parquet"))) == 20 and len(set(calls.values())) == 1
+
+
 def test_a_folder_removes_only_what_it_made_itself(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     own, kept = folder.new_subfolder("x"), folder.new_subfolder("x")
@@ -132,23 +136,30 @@ def test_the_slower_of_two_journal_writers_fails(spark, tmp_path):
     assert second.history() == [{"by": "first"}]
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_a_merged_table_takes_each_batch_once(spark, tmp_path, monkeypatch, is_large):
-    if is_large:
-        monkeypatch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
-        monkeypatch.setattr(merged_table, "MAX_PENDING_SHARE", 100)
-        monkeypatch.setattr(merged_table, "MAX_PENDING_PARTS", 2)
+def test_a_reopened_table_takes_each_batch_once_and_names_what_can_be_retired(spark, tmp_path):
     assert tuples(counter(spark, tmp_path).read()) == []
     expected = Counter()
-    for batch_id, batch in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"b": -1, "c": 5}, {"a": 1}, {"b": 7}]):
+    for batch_id, batch in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"b": -1, "c": 5}, {}, {"b": 7}] * 2):
         for _ in range(2):
             counter(spark, tmp_path).merge(counts(spark, **batch), batch_id)
         expected.update(batch)
-        table = counter(spark, tmp_path)
-        assert dict(tuples(table.read())) == dict(+expected)
-        assert tuples(table.read_covering(counts(spark, a=0, z=0))) == [("a", expected["a"])]
-        parts = {Path(file).parent for file in table.read().inputFiles()}
-        assert len(parts) == ([1, 2, 3, 1, 2][batch_id] if is_large else 1)
+        assert dict(tuples(counter(spark, tmp_path).read())) == dict(+expected)
+
+    retired = superseded_parts(spark, str(tmp_path))
+    needed = {str(folder) for folder in tmp_path.glob("part=*")} - set(retired)
+    assert len(needed) == 2
+    for folder in retired:
+        shutil.rmtree(folder)
+    # A new application finds the folder but no entry for it in its catalog.
+    spark.sql(f"DROP TABLE {Journal(Folder(spark, str(tmp_path))).newest()['name']}")
+    assert dict(tuples(counter(spark, tmp_path).read())) == dict(+expected)
+
+
+def test_only_wanted_and_null_keys_are_covered(spark, tmp_path):
+    table = counter(spark, tmp_path)
+    for _ in range(2):
+        table.merge(frame_of(spark, "k string, n long", [("a", 1), ("b", 1), (None, 1)]))
+    assert tuples(table.read_covering(counts(spark, a=0, z=0))) == [("a", 2), (None, 2)]
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
@@ -163,8 +174,9 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_merged_table_keeps_the_previous_state_and_no_older_one(spark, tmp_path):
     table = counter(spark, tmp_path)
-    for _ in range(3):
+    for _ in range(MAX_PARTS + 1):
         before = table.read()
         table.merge(counts(spark, a=1))
-    assert tuples(before) == [("a", 2)]
-    assert len(list(tmp_path.glob("batch-*"))) == 2
+    assert tuples(before) == [("a", MAX_PARTS)]
+    table.merge(counts(spark, a=1))
+    assert len(list(tmp_path.glob("part=*"))) == 2

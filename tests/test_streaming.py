@@ -15,6 +15,7 @@ from ordermart.plans.delivery import topic_to_serving
 from ordermart.plans.live import REPORT_TIME, stream_silver_upsert
 from ordermart.plans.specifications import specification
 from ordermart.plans.wiring import as_bronze, read_messages, stream_input
+from ordermart.sources.files import Folder
 from ordermart.sources.inputs import input_path, read_input
 from ordermart.sources.parquet import read_table
 from ordermart.sources.topic import json_lines_stream, replay
@@ -63,7 +64,7 @@ def inbox(spark, tmp_path) -> Inbox:
 @pytest.mark.parametrize("name", RESTARTABLE)
 def test_a_restart_changes_nothing(spark, messy_data, tmp_path, name):
     table, job = RESTARTABLE[name]
-    stream = stream_input(spark, messy_data, table, batches=2)
+    stream = stream_input(spark, messy_data, table, fewest_batches=2)
     partial = tuples(job(stream, str(tmp_path), options=RunOptions(stop_after=1)))
     final = job(stream, str(tmp_path), options=DRAIN)
     assert partial and partial != tuples(final)
@@ -74,7 +75,7 @@ def test_a_resumed_ingest_keeps_its_files_and_stores_each_message_once(spark, me
     def files() -> dict:
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
-    ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", batches=4)
+    ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", fewest_batches=4)
     ingest.run(stream, RunOptions(stop_after=2))
     interrupted = files()
     ingest.run(stream)
@@ -88,7 +89,7 @@ def test_a_resumed_ingest_keeps_its_files_and_stores_each_message_once(spark, me
 
 
 def test_a_resumed_gated_ingest_puts_each_message_in_one_store(spark, messy_data, tmp_path):
-    ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", batches=2)
+    ingest, stream = Ingest.under(str(tmp_path)), stream_input(spark, messy_data, "order_messages", fewest_batches=2)
     for options in (RunOptions(stop_after=1), DRAIN):
         ingest.run_gated(stream, Contract.load(), options)
     landed = spark.read.parquet(ingest.bronze_path).select("message_id")
@@ -122,7 +123,7 @@ def test_two_streams_can_share_one_bronze(spark, tmp_path):
 
 
 def test_resends_are_dropped_across_batches_and_restarts(spark, messy_data, tmp_path):
-    stream = stream_input(spark, messy_data, "order_messages", batches=3)
+    stream = stream_input(spark, messy_data, "order_messages", fewest_batches=3)
     early = records(relay.drop_resends(stream, str(tmp_path), RunOptions(stop_after=2)))
     passed = records(relay.drop_resends(stream, str(tmp_path)))
     sent = records(read_messages(spark, messy_data))
@@ -142,7 +143,7 @@ def test_messages_that_only_look_alike_all_pass(spark, tmp_path):
 
 
 def test_enrichment_resumes_without_doubling(spark, messy_data, tmp_path):
-    stream = stream_input(spark, messy_data, "order_messages", batches=2)
+    stream = stream_input(spark, messy_data, "order_messages", fewest_batches=2)
     registry = merges.current_sellers(read_input(spark, messy_data, "seller_loads"))
     relay.enrich(stream, registry, str(tmp_path), RunOptions(stop_after=1))
     enriched = relay.enrich(stream, registry, str(tmp_path))
@@ -185,15 +186,16 @@ def test_a_late_creation_changes_which_event_closes_the_order(inbox, tmp_path):
 
 def test_a_bronze_store_in_date_folders_can_be_replayed(spark, messy_data, tmp_path):
     bronze.append(read_input(spark, messy_data, "bronze_orders"), input_path(str(tmp_path), "bronze_orders"), "all")
-    orders = stream_silver_upsert(spark, str(tmp_path), batches=2)
+    orders = stream_silver_upsert(spark, str(tmp_path))
     assert_matches_sql(orders, messy_data, specification("stream_silver_upsert"))
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_table_is_replayed_whole_in_the_wanted_batches(spark, tmp_path, files):
+@pytest.mark.parametrize("files, batches", [(1, 3), (6, 3), (2, 1), (20, 10)])
+def test_a_larger_table_is_replayed_in_more_batches_not_larger_ones(spark, tmp_path, files, batches):
     path, seen = str(tmp_path / "table"), []
-    spark.range(60, numPartitions=files).write.parquet(path)
-    stream = replay(spark.read.parquet(path), path, batches=3, copy_path=str(tmp_path / "copy"))
+    spark.range(20 * batches, numPartitions=files).write.parquet(path)
+    batch_bytes = Folder(spark, path).size() // batches + 1
+    stream = replay(spark.read.parquet(path), path, str(tmp_path / "copy"), batch_bytes)
     runner.run(stream, str(tmp_path / "progress"), lambda batch, _: seen.append([row.id for row in batch.collect()]))
-    assert [len(batch) for batch in seen] == [20, 20, 20]
-    assert sorted(number for batch in seen for number in batch) == list(range(60))
+    assert [len(batch) for batch in seen] == [20] * batches
+    assert sorted(number for batch in seen for number in batch) == list(range(20 * batches))
