@@ -16,11 +16,13 @@ from ordermart import schemas, session
 from ordermart.contract import repair, validation
 from ordermart.contract.document import Contract
 from ordermart.layers import bronze, gold, serving
+from ordermart.layers.incremental_refresh import IncrementalRefresh
 from ordermart.layers.lakehouse import Lakehouse
 from ordermart.plans.index import JOBS
 from ordermart.questions import english
 from ordermart.questions.sql_desk import RefusedStatement, SqlDesk
 from ordermart.reports import dashboard
+from ordermart.sources.merged_table import superseded_parts
 from ordermart.sources.parquet import read_table
 from ordermart.sources.topic import FolderTopic, KafkaTopic, encode_events, json_lines_stream
 from ordermart.streaming.ingest import Ingest
@@ -59,14 +61,23 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rebuild Silver, Gold and the serving tables from Bronze."""
+    """Bring Silver, Gold and the serving tables up to date with Bronze."""
     lakehouse = Lakehouse.under(options.root, options.database)
     if options.jdbc:
-        lakehouse = dataclasses.replace(lakehouse, serving_store=serving.JdbcStore(options.jdbc))
+        store = serving.JdbcStore(options.jdbc, database=options.database)
+        lakehouse = dataclasses.replace(lakehouse, serving_store=store)
+    if options.incremental:
+        IncrementalRefresh(spark, lakehouse, f"{options.root}/refresh").run()
+        return lakehouse.status(spark)
     lakehouse.refresh(spark)
     return lakehouse.row_counts(spark)
 
 
+def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a merged table that no reader needs any more."""
+    sys.stdout.write("".join(f"{folder}\n" for folder in superseded_parts(spark, options.table)))
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Copy Bronze to a new folder in few large files."""
     return bronze.compact(spark, Lakehouse.under(options.root).bronze_path, options.target, options.file_mb << 20)
@@ -78,8 +89,11 @@ def status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show ten rows each of Bronze, Silver and the fact table."""
-    return dashboard.preview(Lakehouse.under(options.root).order_tables(spark))
+    """Show ten rows each of Bronze, Silver and the fact table, or all columns of one of them."""
+    layers = Lakehouse.under(options.root).order_tables(spark)
+    if options.layer:
+        return dashboard.preview({options.layer: layers[options.layer]}, columns=["*"])
+    return dashboard.preview(layers)
 
 
 def charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -114,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(handler=None)
 
-    def command(handler, *, on_lakehouse: bool = True, has_topic: bool = False) -> argparse.ArgumentParser:
+    def command(
+        handler, *, on_lakehouse: bool = True, has_topic: bool = False, has_rows: bool = True
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
         if on_lakehouse:
@@ -122,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         if has_topic:
             added.add_argument("topic", help="a folder or, with --kafka, a topic's name")
             added.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
-        else:
+        elif has_rows:
             added.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
             added.add_argument("--rows", type=int, default=50, help="rows to show without --output")
         return added
@@ -145,15 +161,17 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--formats", action="store_true", help="enforce declared date-time formats too")
 
     added = command(refresh)
-    added.add_argument("--database", default="serving", help="the catalog database of the serving tables")
-    added.add_argument("--jdbc", metavar="URL", help="serve from this database instead")
+    added.add_argument("--database", default="serving", help="the database of the serving tables")
+    added.add_argument("--incremental", action="store_true", help="read only the loads that are new since the last run")
+    added.add_argument("--jdbc", metavar="URL", help="serve from this server instead of Spark's catalog")
 
     added = command(compact)
     added.add_argument("target", help="the new folder")
     added.add_argument("--file-mb", type=int, default=bronze.TARGET_FILE_BYTES >> 20, help="target size of a file")
 
     command(status)
-    command(preview)
+    command(preview).add_argument("--layer", choices=["bronze", "silver", "gold"], help="show this layer in full width")
+    command(superseded, on_lakehouse=False, has_rows=False).add_argument("table", help="the merged table's folder")
     command(charts)
     command(sql).add_argument("text", help="the query")
     command(ask).add_argument("text", help="the question")

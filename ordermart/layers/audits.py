@@ -31,7 +31,7 @@ def integrity(star: gold.Star) -> DataFrame:
     }
     for name in ("dim_seller", "dim_product"):
         verdicts[name, "covers_facts"] = _presence(facts, star[name], KEYS[name])
-    recomputed = _paired(gold.agg_seller_daily(facts), star["agg_seller_daily"], KEYS["agg_seller_daily"])
+    recomputed = paired(gold.agg_seller_daily(facts), star["agg_seller_daily"], KEYS["agg_seller_daily"])
     verdicts["agg_seller_daily", "matches_facts"] = recomputed.selectExpr("old <=> new AS holds")
     return stack(
         keys.selectExpr(
@@ -44,7 +44,7 @@ def integrity(star: gold.Star) -> DataFrame:
 def differences(old: gold.Star, new: gold.Star) -> DataFrame:
     """How many rows of each table a new build adds, removes, changes and leaves as they were."""
     return stack(
-        _paired(old[name], new[name], keys).selectExpr(
+        paired(old[name], new[name], keys).selectExpr(
             f"'{name}' AS table_name",
             "count_if(old IS NULL) AS added",
             "count_if(new IS NULL) AS removed",
@@ -62,7 +62,7 @@ def _presence(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Da
     return used.join(held, list(keys), "left").fillna(False)
 
 
-def _paired(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def paired(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, null included, its other columns in both tables as the structs `old` and `new`."""
     values = F.struct(*(name for name in old.columns if name not in keys))
     both = stack([old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new"))])

@@ -35,8 +35,8 @@ class Lakehouse:
         failure ends the refresh, and running it again is all the recovery it needs.
         """
         prepare(spark)
-        silver.rebuild(bronze.read(spark, self.bronze_path), self.silver_root)
-        gold.rebuild(silver.read(spark, self.silver_root), self.gold_root)
+        landed = bronze.read(spark, self.bronze_path)
+        silver.rebuild(landed, self.silver_root, lambda stored: gold.rebuild(stored, self.gold_root))
         serving.reload(gold.read(spark, self.gold_root), self.serving_store)
 
     def row_counts(self, spark: SparkSession) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from ordermart.layers.gold import Star
 from ordermart.operators.keyed import stack
 from ordermart.session import side_by_side
 from ordermart.sources.files import Folder
+from ordermart.sources.parquet import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +38,22 @@ LAYOUTS = {
 
 
 class ServingStore(Protocol):
-    def create_tables(self, spark: SparkSession) -> None: ...
+    def create_tables(self, spark: SparkSession) -> None:
+        """Create the database and each absent table with its layout. What exists is left as it is."""
 
     def replace(self, name: str, rows: DataFrame) -> None: ...
 
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...
 
+    def read_dates(self, spark: SparkSession, name: str, first: date, last: date) -> DataFrame:
+        """The rows dated from `first` to `last`, without reading any other month."""
+
+    def count(self, spark: SparkSession, name: str) -> DataFrame:
+        """One row, `table_rows`, which is counted where the table lies."""
+
+    def layout(self, spark: SparkSession, name: str) -> Layout:
+        """The layout that the stored table has."""
+
 
 def serving_rows(gold: Star) -> Star:
     """Gold in the serving types: a narrower fact, and times cut down to whole seconds."""
@@ -59,13 +72,44 @@ def reload(gold: Star, store: ServingStore) -> dict[str, int]:
 
     def load(name: str) -> int:
         store.replace(name, tables[name])
-        return store.read(spark, name).count()
+        return store.count(spark, name).first().table_rows
 
     loaded = dict(zip(tables, side_by_side(spark, load, tables)))
     log.info("Serving tables reloaded: %s", loaded)
     return loaded
 
 
+def look_up(
+    spark: SparkSession, store: ServingStore, name: str, first: date, last: date, seller_id: str | None = None
+) -> DataFrame:
+    """The facts or daily rows dated from `first` to `last`, both included, of all sellers or of one."""
+    if not LAYOUTS[name].month_of:
+        raise ValueError(f"{name} has no dates to look up")
+    rows = store.read_dates(spark, name, first, last)
+    return rows if seller_id is None else rows.where(F.col("seller_id") == seller_id)
+
+
+def describe(spark: SparkSession, store: ServingStore) -> DataFrame:
+    """One row per table and column, with its part in the layout and the table's rows, all as the store reports them."""
+
+    def describe_table(name: str) -> DataFrame:
+        month_of, order = store.layout(spark, name)
+        dtypes = enumerate(store.read(spark, name).dtypes, start=1)
+        columns = ", ".join(f"({position}, {quoted(*column)})" for position, column in dtypes)
+        listed = store.count(spark, name).selectExpr(
+            f"inline(array({columns})) AS (position, column_name, data_type)", "table_rows"
+        )
+        return listed.selectExpr(
+            f"{quoted(name)} AS table_name",
+            "* EXCEPT (table_rows)",
+            f"nullif(find_in_set(column_name, {quoted(','.join(order))}), 0) AS sort_position",
+            f"column_name = {quoted(month_of or '')} AS splits_by_month",
+            "table_rows",
+        )
+
+    return stack(map(describe_table, schemas.SERVING))
+
+
 @dataclass(frozen=True)
 class CatalogStore:
     """Serving tables in Spark's catalog, stored as Parquet under `location`."""
@@ -83,10 +127,12 @@ class CatalogStore:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(location)}")
         for name, schema in schemas.SERVING.items():
             folder.make(name)
-            months = "PARTITIONED BY (yyyymm INT)" if LAYOUTS[name].month_of else ""
+            month_of, order = LAYOUTS[name]
+            months = "PARTITIONED BY (yyyymm INT)" if month_of else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({schema.toDDL()}) USING parquet {months} "
-                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {quoted(f'{location}/{name}')}"
+                f"OPTIONS (partitionOverwriteMode 'static') LOCATION {quoted(f'{location}/{name}')} "
+                f"TBLPROPERTIES (month_of = {quoted(month_of or '')}, sort_by = {quoted(','.join(order))})"
             )
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -100,27 +146,83 @@ class CatalogStore:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self.table_name(name)).drop("yyyymm")
 
+    def read_dates(self, spark: SparkSession, name: str, first: date, last: date) -> DataFrame:
+        months = (times.month_key(f"DATE '{day}'") for day in (first, last))
+        in_range = F.col("yyyymm").between(*months) & F.col("date").between(first, last)
+        return spark.table(self.table_name(name)).where(in_range).drop("yyyymm")
+
+    def count(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.read(spark, name).selectExpr("count(*) AS table_rows")
+
+    def layout(self, spark: SparkSession, name: str) -> Layout:
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.table_name(name)}").collect())
+        return Layout(properties["month_of"] or None, tuple(properties["sort_by"].split(",")))
+
     def layout_report(self, spark: SparkSession) -> DataFrame:
         """Per table and month, from the stored files: rows, key range and rows that are out of order."""
         return stack(_layout_figures(name, spark.table(self.table_name(name))) for name in LAYOUTS)
 
 
+class MergeTreeDialect:
+    """How a database with MergeTree tables is told a table's layout, and asked for it. Subclass it for another."""
+
+    def table_options(self, layout: Layout) -> str:
+        months = f"PARTITION BY toYYYYMM({layout.month_of}) " if layout.month_of else ""
+        nulls = "allow_nullable_key = 1, data_type_default_nullable = 1"
+        return f"ENGINE = MergeTree {months}ORDER BY ({', '.join(layout.sort_by)}) SETTINGS {nulls}"
+
+    def layout_query(self, database: str, table: str) -> str:
+        """SQL for one row: the expression that divides the table, and its sort columns with commas between."""
+        names = f"database = {quoted(database)} AND name = {quoted(table)}"
+        return f"SELECT partition_key, sorting_key FROM system.tables WHERE {names}"
+
+
 @dataclass(frozen=True)
 class JdbcStore:
-    """Serving tables in a database. `options` are Spark's JDBC options, such as `numPartitions`."""
+    """Serving tables in an outside database. `options` are Spark's JDBC options, such as `numPartitions`."""
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    database: str = "serving"
+    dialect: MergeTreeDialect = field(default_factory=MergeTreeDialect)
 
     def create_tables(self, spark: SparkSession) -> None:
-        """Nothing to do: Spark creates a missing table on the first load."""
+        creation = f"CREATE DATABASE IF NOT EXISTS {self.database}"
+        self._query(spark, "SELECT 1 AS is_ready", sessionInitStatement=creation).collect()
+        for name, schema in schemas.SERVING.items():
+            layout = self.dialect.table_options(LAYOUTS[name])
+            self._write(empty_table(spark, schema), name, "ignore", createTableOptions=layout)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Truncate and refill the table, which keeps the keys and engine it was created with."""
-        rows.write.jdbc(self.url, name, mode="overwrite", properties={"truncate": "true", **self.options})
+        """Truncate and refill the table. Where Spark drops it instead, it is created with its layout again."""
+        layout = self.dialect.table_options(LAYOUTS[name])
+        self._write(rows, name, "overwrite", truncate="true", createTableOptions=layout)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.jdbc(self.url, name, properties=dict(self.options))
+        return spark.read.jdbc(self.url, f"{self.database}.{name}", properties=dict(self.options))
+
+    def read_dates(self, spark: SparkSession, name: str, first: date, last: date) -> DataFrame:
+        """Spark hands the bounds to the database, on the column that divides the table."""
+        time = F.col(LAYOUTS[name].month_of)
+        return self.read(spark, name).where((time >= first) & (time < F.date_add(F.lit(last), 1)))
+
+    def count(self, spark: SparkSession, name: str) -> DataFrame:
+        counted = self._query(spark, f"SELECT COUNT(*) AS table_rows FROM {self.database}.{name}")
+        return counted.selectExpr("bigint(table_rows) AS table_rows")
+
+    def layout(self, spark: SparkSession, name: str) -> Layout:
+        divider, order = self._query(spark, self.dialect.layout_query(self.database, name)).first()
+        month_of = re.search(r"\((\w+)\)", divider or "")
+        return Layout(month_of and month_of[1], tuple(re.findall(r"\w+", order)))
+
+    def _query(self, spark: SparkSession, sql_text: str, **options: str) -> DataFrame:
+        """A small result that the database computes, and that no partition bounds apply to."""
+        bounds = ("partitioncolumn", "lowerbound", "upperbound")
+        connection = {name: value for name, value in self.options.items() if name.lower() not in bounds}
+        return spark.read.jdbc(self.url, f"({sql_text}) AS answer", properties=connection | options)
+
+    def _write(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
+        rows.write.jdbc(self.url, f"{self.database}.{name}", mode=mode, properties={**options, **self.options})
 
 
 def _layout_figures(name: str, stored: DataFrame) -> DataFrame:

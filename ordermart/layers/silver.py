@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
@@ -88,19 +89,31 @@ def dedup_audit(bronze: DataFrame) -> DataFrame:
 
 
 def summary(silver: DataFrame) -> DataFrame:
-    """One row of headline figures over all of Silver, BAD rows included."""
-    return silver.agg(
-        F.expr("count(*) AS total_orders"),
-        F.expr("count_if(dq_flag = 'GOOD') AS good_rows"),
-        F.expr("count_if(dq_flag = 'BAD') AS bad_rows"),
-        F.expr("count(DISTINCT order_id) AS unique_orders"),
-        F.expr("count(DISTINCT seller_id) AS unique_sellers"),
-        F.expr("count(DISTINCT category) AS categories"),
-        money.total("total_amount").alias("total_gmv"),
+    """One row of headline figures over all of Silver, BAD rows included.
+
+    Silver has one row per order, so only a row per seller and category is shuffled for the distinct counts.
+    """
+    groups = silver.groupBy("seller_id", "category").agg(
+        F.expr("count(*) AS orders"),
+        F.expr(f"count_if({IS_GOOD}) AS good"),
+        money.exact_sum("total_amount").alias("exact"),
+        money.excess_sum("total_amount").alias("excess"),
         F.expr("count_if(is_cancelled) AS cancelled"),
         F.expr("min(event_ts) AS earliest"),
         F.expr("max(event_ts) AS latest"),
     )
+    return groups.selectExpr(
+        "coalesce(sum(orders), 0) AS total_orders",
+        "coalesce(sum(good), 0) AS good_rows",
+        "coalesce(sum(orders - good), 0) AS bad_rows",
+        "coalesce(sum(orders), 0) AS unique_orders",
+        "count(DISTINCT seller_id) AS unique_sellers",
+        "count(DISTINCT category) AS categories",
+        "double(round(sum(exact), 2)) + sum(excess) AS total_gmv",
+        "coalesce(sum(cancelled), 0) AS cancelled",
+        "min(earliest) AS earliest",
+        "max(latest) AS latest",
+    )
 
 
 def flat_path(root: str) -> str:
@@ -121,15 +134,23 @@ def write_flat(bronze: DataFrame, root: str) -> DataFrame:
     return read(bronze.sparkSession, root)
 
 
-def rebuild(bronze: DataFrame, root: str) -> dict:
-    """Replace both stored copies of Silver under `root`, and return the `summary` with what was removed."""
-    stored = write_flat(bronze, root)
-    steps = [
-        lambda: write_partitioned(stored, partitioned_path(root)),
-        lambda: bronze.selectExpr("count(*)", "count_if(order_id IS NULL)").first(),
-        lambda: summary(stored).first(),
-    ]
-    _, (loaded, null_keys), headline = side_by_side(bronze.sparkSession, lambda step: step(), steps)
+def store(silver: DataFrame, root: str, *readers: Callable[[DataFrame], object]) -> list:
+    """Replace both copies of Silver under `root`, and return what the `readers` make of the flat one.
+
+    They run while the copy in folders is written, since they do not need it.
+    """
+    replace_table(silver, flat_path(root))
+    stored = read(silver.sparkSession, root)
+    steps = [partial(write_partitioned, path=partitioned_path(root)), *readers]
+    return side_by_side(silver.sparkSession, lambda step: step(stored), steps)[1:]
+
+
+def rebuild(bronze: DataFrame, root: str, *readers: Callable[[DataFrame], object]) -> dict:
+    """`store` Silver from one scan of Bronze, and return the `summary` with what was removed."""
+    scan = Observation()
+    counted = bronze.observe(scan, F.expr("count(*) AS loaded"), F.expr("count_if(order_id IS NULL) AS null_keys"))
+    headline, *_ = store(orders(counted), root, lambda stored: summary(stored).first(), *readers)
+    loaded, null_keys = (scan.get.get(name) or 0 for name in ("loaded", "null_keys"))
     # The figure of `dedup_audit`, without shuffling Bronze's ids a second time.
     removed = loaded - headline.total_orders - min(null_keys, 1)
     figures = {"bronze_rows": loaded, "duplicates_removed": removed, **headline.asDict()}

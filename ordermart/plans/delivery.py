@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.layers import bronze, gold, merges, serving
-from ordermart.plans.wiring import STREAM_BATCHES, lakehouse_at, lakehouse_on, read_bronze, store_gold, stream_input
+from ordermart.layers.incremental_refresh import DIMENSIONS, IncrementalRefresh
+from ordermart.operators.keyed import stack
+from ordermart.plans.wiring import (
+    BATCH_BYTES,
+    as_bronze,
+    lakehouse_at,
+    lakehouse_on,
+    read_bronze,
+    read_messages,
+    store_gold,
+    stream_input,
+)
 from ordermart.session import work_folder
 from ordermart.sources.inputs import read_input
 from ordermart.sources.merged_table import MergedTable
 from ordermart.streaming.ingest import Ingest
 
 SECOND_MERGE_FROM = datetime(2026, 3, 9, tzinfo=UTC)
+THIRD_LOAD_FROM = datetime(2026, 4, 6, tzinfo=UTC)
+
+# The dashboard's standing lookups: all orders of a week, the busiest seller's fortnight, and a month by day.
+LOOKUP_WEEK = (date(2026, 2, 16), date(2026, 2, 22))
+LOOKUP_FORTNIGHT = (date(2026, 2, 22), date(2026, 3, 7))
+LOOKUP_MONTH = (date(2026, 3, 1), date(2026, 3, 31))
 
 
 def serving_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +55,46 @@ def serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.serving_store.layout_report(spark)
 
 
+def serving_provision(spark: SparkSession, data_dir: str, store: serving.ServingStore | None = None) -> DataFrame:
+    """Set up a serving database from nothing, load it, and run the setup again, as every deployment does.
+
+    Returns each stored column with its part in the table's layout, as the store itself reports them.
+    """
+    lakehouse = store_gold(spark, data_dir)
+    store = store or lakehouse.serving_store
+    serving.reload(gold.read(spark, lakehouse.gold_root), store)
+    store.create_tables(spark)
+    return serving.describe(spark, store)
+
+
+def serving_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer three lookups by date and seller from the serving tables, reading only the months they touch.
+
+    Returns one row per lookup and matching fact or daily row.
+    """
+    lakehouse = store_gold(spark, data_dir)
+    star, store = gold.read(spark, lakehouse.gold_root), lakehouse.serving_store
+    serving.reload(star, store)
+    sellers = star["agg_seller_daily"].groupBy("seller_id").agg(F.expr("-sum(total_orders) AS fewer_orders"))
+    busiest = sellers.selectExpr("min(struct(fewer_orders, seller_id)).seller_id").first()[0]
+
+    def answer(lookup: str, name: str, *bounds) -> DataFrame:
+        values = {
+            "fact_orders": ["order_id", "event_ts", "1L AS orders", "total_amount AS amount"],
+            "agg_seller_daily": ["total_orders AS orders", "total_gmv AS amount"],
+        }
+        rows = serving.look_up(spark, store, name, *bounds)
+        return rows.selectExpr(f"'{lookup}' AS lookup", "date", "seller_id", "category", *values[name])
+
+    return stack(
+        [
+            answer("week_orders", "fact_orders", *LOOKUP_WEEK),
+            answer("seller_orders", "fact_orders", *LOOKUP_FORTNIGHT, busiest),
+            answer("month_daily", "agg_seller_daily", *LOOKUP_MONTH),
+        ]
+    )
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the regular refresh of everything downstream of Bronze, and count the rows of all ten tables."""
     lakehouse = lakehouse_on(spark, data_dir)
@@ -45,8 +102,30 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.row_counts(spark)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, cut: datetime = THIRD_LOAD_FROM) -> DataFrame:
+    """Refresh on schedule as Bronze grows by its history and by the topic before and after `cut`, then once more.
+
+    Returns the rows of both dimensions, each with the last run that added or changed it.
+    """
+    root, messages = work_folder(spark, "lakehouse"), read_messages(spark, data_dir)
+    lakehouse = lakehouse_at(root)
+    refresh = IncrementalRefresh(spark, lakehouse, f"{root}/refresh")
+    loads = {
+        "history": read_bronze(spark, data_dir),
+        "early": as_bronze(messages.where(F.col("broker_ts") < cut)),
+        "late": as_bronze(messages.where(F.col("broker_ts") >= cut)),
+    }
+    for load, rows in loads.items():
+        bronze.append(rows, lakehouse.bronze_path, load)
+        refresh.run()
+    refresh.run()
+    both = stack(refresh.dimension(name).withColumn("table_name", F.lit(name)) for name in DIMENSIONS)
+    names = ["table_name", "seller_id", "product_id", "seller_name", "product_name"]
+    return both.select(*names, "city", "category", "registered_at", "base_price", "changed_in_run")
+
+
 def topic_to_serving(
-    spark: SparkSession, data_dir: str, batches: int = STREAM_BATCHES, root: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, root: str | None = None
 ) -> DataFrame:
     """Drain the topic onto a copy of existing Bronze, refresh all layers, and return the served daily table.
 
@@ -55,7 +134,7 @@ def topic_to_serving(
     root = root or work_folder(spark, "lakehouse")
     lakehouse = lakehouse_at(root)
     bronze.append(read_bronze(spark, data_dir), lakehouse.bronze_path, "history")
-    Ingest.under(root).run(stream_input(spark, data_dir, "order_messages", batches, root))
+    Ingest.under(root).run(stream_input(spark, data_dir, "order_messages", batch_bytes, root))
     lakehouse.refresh(spark)
     return lakehouse.serving_store.read(spark, "agg_seller_daily")
 

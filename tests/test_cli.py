@@ -24,6 +24,7 @@ def test_events_travel_from_the_command_line_to_an_answer(spark, tmp_path, capsy
     assert ("bronze", True, 2, None) in result("status", root)
     assert [row[:2] for row in result("preview", root)] == [("bronze", 1), ("bronze", 2)]
     assert ("serving", "fact_orders", 1) in result("refresh", root, "--database", f"serving_{uuid.uuid4().hex}")
+    assert [row[-1] for row in result("preview", root, "--layer", "silver")] == ["GOOD"]
     assert ("status_distribution", 1, "CANCELLED", 1.0) in result("charts", root)
     assert [row[1:3] for row in result("compact", root, str(tmp_path / "compacted"))] == [(1, 1), (1, 1)]
 

@@ -6,19 +6,21 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.layers import audits, bronze, gold, incremental, serving, silver
+from ordermart.layers.incremental_refresh import IncrementalRefresh
 from ordermart.layers.lakehouse import Lakehouse
 from ordermart.layers.releases import GoldReleases
 from ordermart.plans import analysts
+from ordermart.plans.delivery import serving_provision
 from ordermart.plans.wiring import as_bronze, read_bronze, read_messages
 from ordermart.reports.dashboard import PREVIEW_COLUMNS
 from ordermart.session import applied
 from tests.comparing import assert_same_rows, records, tuples
-from tests.made_up import delivery, frame
+from tests.made_up import delivery, frame, write_tables
 
 _COLUMNS = "order_id seller_id seller_name product_id category quantity unit_price total_amount status event_ts".split()
 EDGE_CASES = [
@@ -154,6 +156,22 @@ def test_compaction_merges_small_dates_and_splits_large_ones(spark, tmp_path):
     assert data_files(source) == before
 
 
+def test_a_compacted_copy_keeps_every_column_and_takes_no_load_twice(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    loads = {"plain": landed(spark), "gated": landed(spark).withColumn("message_id", F.lit(7)), "cut": landed(spark)}
+    for load, rows in loads.items():
+        bronze.append(rows, source, load)
+    Path(source, "_loads", "cut").unlink()
+
+    bronze.compact(spark, source, target)
+    for load, rows in loads.items():
+        bronze.append(rows, target, load)
+    original, copy = (spark.read.parquet(path, mergeSchema=True).drop("load") for path in (source, target))
+    assert "message_id" in original.columns and tuples(copy.select(original.columns)) == tuples(original)
+    with pytest.raises(FileExistsError):
+        bronze.compact(spark, source, target)
+
+
 def test_every_category_survives_its_folder_and_nothing_stale_remains(spark, tmp_path):
     categories = ["Books", "books", "Books ", "", "a/b=c%2F", "007", "Bücher", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
     orders = silver.orders(landed(spark, [delivery(order_id=name, category=name) for name in categories]))
@@ -188,12 +206,47 @@ def test_merging_a_batch_equals_a_rebuild_and_merging_it_again_changes_nothing(s
     orders = incremental.silver_table(spark, str(tmp_path / "orders"))
     daily = incremental.daily_table(spark, str(tmp_path / "daily"))
     rebuilt = silver.orders(old.union(batch))
+    states = []
     for rows in (old, batch, batch):
         daily.merge(incremental.corrections(incremental.changes(orders, rows)))
         orders.merge(incremental.tracked(rows))
+        states.append(tuples(orders.read()))
         if rows is batch:
             assert tuples(orders.read().select(*schemas.SILVER.names)) == tuples(rebuilt)
             assert tuples(incremental.read_daily(daily)) == tuples(gold.star(rebuilt)["agg_seller_daily"])
+    assert states[0] != states[1] == states[2]
+
+
+def test_incremental_refreshes_equal_a_full_one_despite_a_stop_and_skip_old_bronze(spark, lakehouse, monkeypatch):
+    def refresh() -> IncrementalRefresh:
+        return IncrementalRefresh(spark, lakehouse, f"{lakehouse.gold_root}-refresh")
+
+    def fail(*_):
+        raise OSError("the serving store is down")
+
+    assert refresh().run() == 1
+    # Old Bronze is made unreadable on purpose.
+    for file in data_files(lakehouse.bronze_path):
+        file.write_text("not Parquet")
+    later = {"event_ts": "2026-04-02T00:00:00", "seller_name": "Alpha"}
+    new = [delivery(order_id="o5", **later), delivery(order_id="", seller_id="s2", total_amount=0.0, **later)]
+    bronze.append(landed(spark, new), lakehouse.bronze_path, "new")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(serving, "reload", fail)
+        refresh().run()
+    assert refresh().run() == 2
+    files = data_files(Path(lakehouse.gold_root).parent)
+    assert refresh().run() == 2 and data_files(Path(lakehouse.gold_root).parent) == files
+
+    orders = silver.orders(landed(spark, EDGE_CASES + new))
+    star = gold.star(orders)
+    assert tuples(silver.read(spark, lakehouse.silver_root)) == tuples(orders)
+    for name, rows in serving.serving_rows(star).items():
+        assert tuples(gold.read(spark, lakehouse.gold_root)[name]) == tuples(star[name])
+        assert tuples(lakehouse.serving_store.read(spark, name)) == tuples(rows)
+    products = refresh().dimension("dim_product").select("product_id", "changed_in_run")
+    # p1 gains two orders at its mean price and so stays as it was; p4 loses its only order.
+    assert tuples(products) == [("p1", 1), ("p2", 1), ("p3", 2)]
 
 
 def test_a_release_is_seen_only_when_complete_and_never_changes(spark, tmp_path):
@@ -244,13 +297,51 @@ def test_the_layout_report_notices_rows_out_of_order(spark, lakehouse):
     assert tuples(store.layout_report(spark)) == [("dim_product", None, 4, "a", "c", 2)]
 
 
-def test_a_database_table_is_truncated_rather_than_dropped(spark, monkeypatch):
-    """No database runs here, so Spark's last step is replaced and what it was given is checked."""
-    calls = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *target, **options: calls.append((*target, options)))
-    serving.JdbcStore("jdbc:none", {"numPartitions": "4"}).replace("dim_seller", frame(spark, schemas.DIM_SELLER, []))
-    properties = {"truncate": "true", "numPartitions": "4"}
-    assert calls == [("jdbc:none", "dim_seller", {"mode": "overwrite", "properties": properties})]
+def test_a_provisioned_database_reports_its_columns_layout_and_rows(spark, tmp_path):
+    described = serving_provision(spark, write_tables(tmp_path, bronze_orders=[delivery(total_amount=0.0)]))
+    assert_same_rows(
+        tuples(described.drop("sort_position", "splits_by_month")),
+        [
+            (name, position, column.name, column.dataType.simpleString(), int(name.startswith("dim")))
+            for name, schema in schemas.SERVING.items()
+            for position, column in enumerate(schema, start=1)
+        ],
+    )
+    in_layout = described.where("sort_position IS NOT NULL OR splits_by_month")
+    assert tuples(in_layout.select("table_name", "column_name", "sort_position", "splits_by_month")) == [
+        ("agg_seller_daily", "date", 1, True),
+        ("agg_seller_daily", "seller_id", 2, False),
+        ("dim_product", "product_id", 1, False),
+        ("dim_seller", "seller_id", 1, False),
+        ("fact_orders", "event_ts", 2, True),
+        ("fact_orders", "seller_id", 1, False),
+    ]
+
+
+def test_an_outside_database_gets_each_tables_layout_and_does_the_counting(spark, monkeypatch):
+    """No database runs here, so Spark's last steps are replaced and what they were given is checked."""
+    reads, writes = {}, {}
+
+    def read(_, url: str, table: str, properties: dict):
+        reads[table] = properties
+        return spark.sql("SELECT 'toYYYYMM(date)', 'date, seller_id'" if "system" in table else "SELECT 4 table_rows")
+
+    def write(_, url: str, table: str, mode: str, properties: dict):
+        writes[table, mode] = properties
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    store = serving.JdbcStore("jdbc:none", {"numPartitions": "4"}, database="shop")
+    assert serving.reload(gold.star(silver.orders(landed(spark))), store) == dict.fromkeys(schemas.SERVING, 4)
+
+    assert next(iter(reads.values()))["sessionInitStatement"] == "CREATE DATABASE IF NOT EXISTS shop"
+    assert "(SELECT COUNT(*) AS table_rows FROM shop.fact_orders) AS answer" in reads
+    assert "shop.fact_orders" not in reads
+    created = {name: writes[f"shop.{name}", "ignore"]["createTableOptions"] for name in schemas.SERVING}
+    assert "MergeTree PARTITION BY toYYYYMM(event_ts) ORDER BY (seller_id, event_ts)" in created["fact_orders"]
+    assert "MergeTree ORDER BY (product_id)" in created["dim_product"]
+    assert {"truncate": "true", "numPartitions": "4"}.items() <= writes["shop.dim_seller", "overwrite"].items()
+    assert store.layout(spark, "agg_seller_daily") == serving.LAYOUTS["agg_seller_daily"]
 
 
 def test_a_refresh_stops_at_a_failing_stage_and_recovers_by_running_again(spark, lakehouse, monkeypatch):

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from ordermart.contract import payloads, validation
 from ordermart.contract.document import Contract
-from ordermart.layers import bronze, gold, serving, silver
-from ordermart.operators.joins import lookup, sieve
+from ordermart.layers import bronze, gold, incremental, serving, silver
+from ordermart.operators.joins import lookup
 from ordermart.operators.ordered import scan_groups
 from ordermart.plans import governance, star
 from ordermart.plans.wiring import derive_silver, read_bronze
-from ordermart.session import applied
+from ordermart.session import KEY_PARTITIONS, applied
 from ordermart.sources.inputs import read_input
 from tests.comparing import physical_plan
 
@@ -62,7 +62,8 @@ def test_checking_and_decoding_parse_each_payload_once_and_do_not_shuffle(spark,
     parsed = payloads.parse(read_input(spark, small_data, "order_messages"))
     gated = payloads.decode(validation.with_verdict(parsed, Contract.load())).where("is_valid AND reason IS NULL")
     plan = physical_plan(gated)
-    assert (plan.count("parseJson"), shuffles(plan)) == (1, 0)
+    # The second call is in the branch for payloads that are beyond the parser's limits.
+    assert (plan.count("parseJson"), shuffles(plan)) == (2, 0)
 
 
 @pytest.mark.parametrize("job", [star.orders_with_dimensions, governance.validation_summary])
@@ -91,10 +92,21 @@ def test_a_scan_spreads_a_hot_group_over_tasks(spark, skewed):
         assert "hashpartitioning(k" not in physical_plan(scanned)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_sieve_shuffles_only_the_filter(spark, skewed):
-    plan = physical_plan(sieve(skewed, spark.range(10).toDF("k"), ["k"]))
-    assert "BroadcastHashJoin" in plan and shuffles(plan) == 1
+def test_the_stored_rows_of_a_merged_table_are_never_shuffled(spark, small_data, tmp_path):
+    landed, table = read_bronze(spark, small_data), incremental.silver_table(spark, str(tmp_path))
+    with applied(spark, {KEY_PARTITIONS: "3"}):
+        incremental.silver_table(spark, str(tmp_path)).merge(incremental.tracked(landed))
+    table.merge(incremental.tracked(landed.where("status = 'CREATED'")))
+
+    whole = final_plan(table.read())
+    assert "Bucketed: true" in whole and "Aggregate" in whole and shuffles(whole) == 0
+    stored_side, _, wanted_side = final_plan(table.read_covering(landed)).partition("Bucketed: true")
+    assert shuffles(stored_side) == 0 < shuffles(wanted_side)
+
+
+def test_the_summary_shuffles_no_order_ids(spark, small_data, tmp_path):
+    stored = silver.write_flat(read_bronze(spark, small_data), str(tmp_path))
+    assert "order_id" not in physical_plan(silver.summary(stored))
 
 
 def test_a_replay_lets_the_scan_skip_old_events(spark, small_data):
@@ -115,5 +127,8 @@ def test_filters_on_the_stores_skip_folders(spark, messy_data, tmp_path):
 
     assert "2026-03-01" in partition_filters(bronze.read(spark, str(tmp_path / "bronze")).where("date = '2026-03-01'"))
     assert "Books" in partition_filters(silver.read_partitioned(spark, str(tmp_path / "silver"), "Books"))
-    one_seller = spark.table(store.table_name("fact_orders")).where("yyyymm = 202603 AND seller_id = 's0'")
-    assert "202603" in partition_filters(one_seller) and "EqualTo(seller_id,s0)" in physical_plan(one_seller)
+    for name in ("fact_orders", "agg_seller_daily"):
+        one_seller = serving.look_up(spark, store, name, date(2026, 2, 27), date(2026, 3, 2), "s0")
+        assert re.search("yyyymm#[0-9]+ >= 202602.*yyyymm#[0-9]+ <= 202603", partition_filters(one_seller))
+        assert "EqualTo(seller_id,s0)" in physical_plan(one_seller)
+    assert "later" in partition_filters(bronze.read_loads(spark, str(tmp_path / "bronze"), ["later"]))
