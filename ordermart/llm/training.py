@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.ragged import rows_of, text_spans
 from ordermart.llm.tasks import whole_text
 from ordermart.llm.words import Words
-from ordermart.operators.keyed import greatest_per_key, top_per_key
+from ordermart.operators.keyed import greatest_per_key
 from ordermart.session import measured, staged
 
 COPIES_PER_FAMILY = 3
@@ -25,8 +25,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     """At most `limit` whole texts with their `label`, chosen by a hash of `doc_id` and stored for rereading.
 
     `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored; of several labels or texts
-    for one id the greatest counts. Texts whose least shingle hash is equal are taken for copies, and only
-    `COPIES_PER_FAMILY` of them stay, so that a much-copied text cannot pass its own words off as evidence.
+    for one id the greatest counts. Texts whose least shingle hash is equal are taken for copies, of which
+    `COPIES_PER_FAMILY` stay at most, so that a much-copied text cannot pass its own words off as evidence.
     """
     known = labels.select("doc_id", F.col("label").try_cast("int").alias("label")).where("label IN (0, 1)")
     present = known.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -38,9 +38,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
     worded = greatest_per_key(texts, ["doc_id"], ["text"]).withColumn("words", F.split("text", " "))
     shingles = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2), get(words, i + 3)))"
-    families = worded.selectExpr("doc_id", "label", "text", f"array_min({shingles}) AS family")
-    kept = top_per_key(families, ["family", "label"], ["doc_id"], COPIES_PER_FAMILY)
-    return staged(kept.selectExpr("bigint(doc_id) AS doc_id", "label", "text"), "labelled")
+    rows = worded.selectExpr("bigint(doc_id) AS doc_id", "label", "text", f"array_min({shingles}) AS family")
+    rows = staged(rows, "labelled")
+    # Families are thinned by their ids alone, so the texts of a large one never meet in a task.
+    seats = rows.groupBy("family", "label", F.pmod(F.xxhash64("doc_id"), F.lit(COPIES_PER_FAMILY)))
+    kept = staged(seats.agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "labelled-ids")
+    return rows.join(F.broadcast(kept), "doc_id", "left_semi").drop("family")
 
 
 def map_sample(sample: DataFrame, function: Callable[[int, pa.RecordBatch], dict], schema: str) -> DataFrame:

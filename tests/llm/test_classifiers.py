@@ -46,8 +46,10 @@ def test_the_sample_is_bounded_and_tolerates_odd_labels_and_copies(spark):
     odd = [(1, 1), (2, None), (4, 7), (6, 0), (6, 1), (8, 0), (None, 1), (999, 1)]
     labels = spark.createDataFrame(odd + [(doc_id, 1) for doc_id, _ in copies], LABELS)
     sample = labelled_sample(documents, labels, 100).select("doc_id", "label")
-    assert sorted(tuples(sample)) == [(1, 1), (6, 1), (8, 0), *((100 + n, 1) for n in range(COPIES_PER_FAMILY))]
-    assert labelled_sample(documents, labels, 2).count() == 2
+    assert tuples(sample.where("doc_id < 100")) == [(1, 1), (6, 1), (8, 0)]
+    assert sample.where("doc_id >= 100").count() == COPIES_PER_FAMILY
+    distinct = frame(spark, "documents", [(doc_id, prose(doc_id, 30)) for doc_id, _ in copies])
+    assert labelled_sample(distinct, labels, 12).count() == 12
 
 
 @pytest.mark.parametrize("label", queries.HELD_OUT_FOLDS)
