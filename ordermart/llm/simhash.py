@@ -158,7 +158,9 @@ def _grouped(documents: DataFrame, hasher: SimHasher, radius: int, tile_fingerpr
 
 def _row_key() -> Column:
     """Tells rows apart by id and text, and orders them by id with nulls last."""
-    return F.expr("named_struct('unnamed', doc_id IS NULL, 'id', coalesce(doc_id, 0), 'text', xxhash64(text))")
+    # The declared type is the one that stored keys have; a cast inside the join would shuffle the texts again.
+    key = F.expr("struct(doc_id IS NULL, coalesce(doc_id, 0), xxhash64(text))")
+    return key.cast("struct<unnamed: boolean, id: long, text: long>")
 
 
 def near_duplicate_groups(
@@ -194,4 +196,4 @@ def drop_near_duplicates(
     numbered = documents.withColumn(key, _row_key()).withColumn(
         turn, F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY doc_id)")
     )
-    return numbered.where(f"{turn} = 1").join(chosen.select(key), key, "left_semi").drop(key, turn)
+    return numbered.where(f"{turn} = 1").join(chosen.select(key), key).drop(key, turn)
