@@ -32,7 +32,8 @@ _BLANK = 1
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _IDS_PER_CHUNK = 1 << 20
-_LIBRARY_CALL_BYTES = 64 << 10
+_LIBRARY_CALL_BYTES = 16 << 10
+_REMEMBERED_BYTES = 6 << 20
 
 
 class ByteLevelTokenizer(ABC):
@@ -109,7 +110,10 @@ class AutomatonTokenizer(ByteLevelTokenizer):
 
 
 class LibraryTokenizer(ByteLevelTokenizer):
-    """Has the `tokenizers` library encode the distinct words, which is several times faster than whole texts."""
+    """Has the `tokenizers` library encode the distinct words, which is several times faster than whole texts.
+
+    It remembers the first `_REMEMBERED_BYTES` of words that it meets, among which are all the common ones.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -117,8 +121,20 @@ class LibraryTokenizer(ByteLevelTokenizer):
         self._library.no_truncation()
         self._library.no_padding()
         self._library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._remembered = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        known, known_ids = self._remembered
+        places = pc.index_in(known, words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        new_ids = self._ask_library(new := words.filter(is_new))
+        if known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, new_ids])
+        order = np.argsort(np.concatenate([places.drop_null().to_numpy(), np.flatnonzero(is_new)]))
+        return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(order)
+
+    def _ask_library(self, words: pa.Array) -> pa.ListArray:
         ids, owners = [], [np.zeros(0, np.int64)]
         for span in text_spans(words, _LIBRARY_CALL_BYTES):
             some = words[span].to_numpy(zero_copy_only=False).tolist()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +48,6 @@ def split_at_blanks(texts: pa.Array) -> Words:
     return Words.of(words.filter(is_word), offsets_of(is_word)[lists.offsets.to_numpy()])
 
 
-@cache
 def class_table(*patterns: str) -> np.ndarray:
     """For every code point the number, from 1, of the character class that holds it, or else 0.
 

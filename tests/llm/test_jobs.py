@@ -9,7 +9,12 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from ordermart.llm import queries
+from ordermart.llm.quality import QualityModel
 from ordermart.llm.simhash import SimHasher
+from ordermart.llm.token_counts import PieceCounter
+from ordermart.llm.token_files import TokenFile
+from ordermart.llm.tokenization import LibraryTokenizer
+from ordermart.llm.toxicity import ToxicityModel
 from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_DOCUMENTS, cluttered, data_folder, frame, stored
 
@@ -40,9 +45,11 @@ def test_empty_tables_give_the_usual_columns_and_no_rows(spark, tmp_path, job):
     assert result.collect() == []
 
 
-def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer).fingerprints(pyarrow.array(['a b']))"
-    subprocess.run([sys.executable, "-I", "-c", script], input=cloudpickle.dumps(SimHasher()), cwd=tmp_path, check=True)
+def test_task_code_runs_where_the_package_is_not_installed(automaton, tmp_path):
+    others = [LibraryTokenizer, PieceCounter, QualityModel, SimHasher, TokenFile, ToxicityModel]
+    script = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer)[0].encode(pyarrow.array(['a b']))"
+    shipped = cloudpickle.dumps([automaton, *others])
+    subprocess.run([sys.executable, "-I", "-c", script], input=shipped, cwd=tmp_path, check=True)
 
 
 def test_the_pipeline_packs_one_copy_of_each_clean_document(spark, medium_data, tmp_path):

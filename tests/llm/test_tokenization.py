@@ -57,7 +57,8 @@ def test_both_tokenizers_give_the_librarys_ids_on_tricky_texts(automaton, librar
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     assert automaton.encode(pa.array(texts)).to_pylist() == expected
     by_words = tokenization.LibraryTokenizer(queries.vocabulary_path(queries.BPE_FILE))
-    assert by_words.encode(pa.array(texts)[7:]).to_pylist() == expected[7:]
+    for some in (slice(7, 2000), slice(None), slice(9)):
+        assert by_words.encode(pa.array(texts)[some]).to_pylist() == expected[some]
 
 
 @settings(max_examples=60, deadline=None, database=None)
