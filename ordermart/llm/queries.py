@@ -115,8 +115,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text; per document, the number of ids and digests of the ids and the decoded text."""
     tokenizer = tokenization.AutomatonTokenizer(vocabulary_path(BPE_FILE))
-    encoded = tokenization.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return tokenization.decode(encoded, tokenizer).selectExpr(
+    return tokenization.round_trip(read_table(spark, data_dir, "documents"), tokenizer).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",

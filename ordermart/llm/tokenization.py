@@ -100,7 +100,16 @@ class AutomatonTokenizer(ByteLevelTokenizer):
         self._automaton = TokenAutomaton(labels, merges)
         for content, token in self._added.items():
             labels[token] = content.encode()
-        self.labels = pa.array(labels, pa.binary())
+        self._labels = pa.array(labels, pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids, offsets = flat_values(lists)
+        data, starts = flat_bytes(self._labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._labels)))))
+        return string_array(data, starts[offsets]).cast(pa.binary())
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.StructArray:
+        lists = self.encode(texts)
+        return pa.StructArray.from_arrays([lists, self.decode(lists)], ["token_ids", "decoded"])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         walked = list_array(*self._automaton.encode(*flat_bytes(words)))
@@ -179,18 +188,23 @@ def decode(rows: DataFrame, tokenizer: AutomatonTokenizer) -> DataFrame:
 
     Null and unknown ids spell nothing, as does a null list. Bytes that are no UTF-8 become U+FFFD.
     """
-    labels = tokenizer.labels
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(lists)
-        data, starts = flat_bytes(labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels)))))
-        return string_array(data, starts[offsets]).cast(pa.binary())
+    shared = broadcast(rows.sparkSession, tokenizer)
 
     def emit_labels(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(chunk) for _, chunk in id_chunks(lists, None)])
+        return pa.concat_arrays([shared.value.decode(chunk) for _, chunk in id_chunks(lists, None)])
+
+    return rows.withColumn("decoded", _as_text(F.arrow_udf(emit_labels, "binary")("token_ids")))
+
+
+def round_trip(documents: DataFrame, tokenizer: AutomatonTokenizer) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    result_type = "token_ids array<int>, decoded binary"
+    both = text_column(documents.sparkSession, tokenizer, AutomatonTokenizer.encode_and_decode, result_type)
+    return with_fields(documents, both).withColumn("decoded", _as_text(F.col("decoded")))
+
 
-    emitted = F.arrow_udf(emit_labels, "binary")("token_ids")
-    return rows.withColumn("decoded", F.make_valid_utf8(emitted.cast("string")))
+def _as_text(emitted: Column) -> Column:
+    return F.make_valid_utf8(emitted.cast("string"))
 
 
 def id_source(tokenizer: ByteLevelTokenizer | None) -> Column:
