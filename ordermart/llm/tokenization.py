@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.bpe_automaton import TokenAutomaton
 from ordermart.llm.ragged import flat_bytes, flat_values, list_array, offsets_of, spans, string_array, text_spans
-from ordermart.llm.tasks import broadcast, text_column, whole_text
+from ordermart.llm.tasks import broadcast, text_column, whole_text, with_fields
 from ordermart.llm.words import Words, class_table, classify, continues_character
 
 # The character classes, and the endings after an apostrophe, of the byte-level word pattern:
