@@ -9,7 +9,6 @@ use are then written from this state, whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.layers import audits, bronze, gold, incremental, serving, silver

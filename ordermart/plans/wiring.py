@@ -16,7 +16,6 @@ from ordermart.session import work_folder
 from ordermart.sources.inputs import input_path, read_input
 from ordermart.sources.parquet import spread_if_small
 from ordermart.sources.topic import replay
-from ordermart.streaming.runner import RunOptions
 
 BATCH_BYTES = 8 << 30
 # A table smaller than a few batches is cut finer, so that a replay can always be stopped midway.
