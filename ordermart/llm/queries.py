@@ -8,16 +8,12 @@ a new folder under `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import graph_search, impact_search, packing, quality, simhash, token_files, tokenization, toxicity
 from ordermart.llm.neighbour_graph import build_graph
-from ordermart.llm.ragged import flat_values
 from ordermart.llm.sharding import ShardedTable
 from ordermart.llm.token_counts import count_tokens, sentencepiece_counter
 from ordermart.session import work_folder
@@ -78,11 +74,6 @@ def _asking(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
 
 
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(lists)
-    return pa.array([zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)], pa.int64())
-
-
 def training_sequences(documents: DataFrame) -> DataFrame:
     """The documents, encoded and packed with the production parameters."""
     tokenizer = tokenization.LibraryTokenizer(vocabulary_path(BPE_FILE))
@@ -148,11 +139,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ids into bit-packed files; per document, what reading those files gives."""
     path, tokenizer = work_folder(spark, "tokens"), tokenization.LibraryTokenizer(vocabulary_path(BPE_FILE))
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer, STORED_END_ID)
-    return token_files.read_tokens(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("token_ids").alias("ids_crc32"),
+    return token_files.read_tokens(spark, path, as_bytes=True).selectExpr(
+        "doc_id", "start", "octet_length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

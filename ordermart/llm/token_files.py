@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.ragged import list_array, offsets_of, spans
+from ordermart.llm.ragged import binary_array, list_array, offsets_of, spans
 from ordermart.llm.tasks import broadcast
 from ordermart.llm.tokenization import ByteLevelTokenizer, ended, id_chunks, id_source
 from ordermart.sources.files import Folder
@@ -170,8 +170,11 @@ def write_tokens(
     manifest.write.parquet(f"{path}/manifest")
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The stored documents: `doc_id`, `start` (the ids of all documents before it) and `token_ids`."""
+def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """The stored documents: `doc_id`, `start` (the ids of all documents before it) and `token_ids`.
+
+    With `as_bytes`, a document's ids are one binary value of little-endian 32-bit integers instead of a list.
+    """
     root, manifest = Folder(spark, path).uri(), spark.read.parquet(f"{path}/manifest")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +182,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             with TokenFile(f"{root}/{entry['file']}") as file:
                 for rows in spans(np.diff(file.document_starts), _IDS_PER_BATCH):
                     starts = file.document_starts[rows.start : rows.stop + 1]
-                    lists = list_array(file.ids(starts[0], starts[-1]), starts - starts[0])
+                    ids, offsets = file.ids(starts[0], starts[-1]), starts - starts[0]
+                    values = binary_array(ids.astype("<u4"), 4 * offsets) if as_bytes else list_array(ids, offsets)
                     yield pa.record_batch(
-                        {"doc_id": file.doc_ids[rows], "start": starts[:-1] + entry["start"], "token_ids": lists}
+                        {"doc_id": file.doc_ids[rows], "start": starts[:-1] + entry["start"], "token_ids": values}
                     )
 
-    one_per_task = manifest.repartition(max(manifest.count(), 1))
-    return one_per_task.mapInArrow(read_files, "doc_id long, start long, token_ids array<int>")
+    schema = f"doc_id long, start long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read_files, schema)
