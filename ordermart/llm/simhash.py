@@ -1,9 +1,13 @@
 """Near duplicates by SimHash fingerprints, compared in bit slices.
 
 Equal fingerprints are collapsed first. The distinct ones are dealt into buckets such that any two within
-the radius share one (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007), and a
-large bucket is cut into tiles whose pairs go to different tasks. Tasks compare with `bit_slices` and return
-a spanning forest in place of the pairs, from which Spark finds the connected components. No link is missed.
+the radius share one (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Tasks
+compare with `bit_slices` and return a spanning forest in place of the pairs, from which Spark finds the
+connected components.
+
+A crowded bucket is cut into tiles whose pairs go to different tasks. It mostly holds one flood of near
+copies, so a linear pass first connects what it can, and the members of the bucket's largest group are not
+compared with one another again. Such a pair could add nothing: the components are exact.
 """
 
 from __future__ import annotations
@@ -37,6 +41,9 @@ _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1,
 # Shuffling a fingerprint costs about as much as comparing it with a bucket of this many.
 _COMPARISONS_PER_SHUFFLE = 1024
 _FINGERPRINTS_AT_ONCE = 1 << 14
+_ROTATIONS = [0, 16, 32, 48]
+_SORTED_REACH = 64
+_LINKS = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -94,36 +101,8 @@ def bucket_masks(fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _cells(distinct: DataFrame, masks: list[int], tile_fingerprints: int) -> DataFrame:
-    """One row per tile, and per pair of tiles, of a bucket: its `members`, of which `own` are the first tile's.
-
-    Tiles hold `tile_fingerprints` on average, by a hash, so no list grows with its bucket.
-    """
-    entries = distinct.select("fingerprint", F.posexplode(F.lit(masks).cast("array<long>")).alias("table", "mask"))
-    entries = entries.selectExpr("fingerprint", "xxhash64(table, fingerprint & mask) AS bucket")
-    tile_counts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_fingerprints).alias("tiles"))
-    tiled = lookup(entries, staged(tile_counts.where("tiles > 1"), "large-buckets"), ["bucket"]).selectExpr(
-        "fingerprint",
-        "bucket",
-        "pmod(xxhash64(fingerprint), coalesce(tiles, 1)) AS tile",
-        "explode(sequence(0L, coalesce(tiles, 1) - 1)) AS partner",
-    )
-    cells = tiled.groupBy("bucket", F.least("tile", "partner"), F.greatest("tile", "partner")).agg(
-        F.expr("collect_list(if(tile <= partner, fingerprint, NULL)) AS ours"),
-        F.expr("collect_list(if(tile > partner, fingerprint, NULL)) AS theirs"),
-    )
-    members = cells.selectExpr("concat(sort_array(ours), sort_array(theirs)) AS members", "size(ours) AS own")
-    return members.where("size(members) > 1")
-
-
-def _spanning_forest(cells: pa.RecordBatch, radius: int) -> pa.RecordBatch:
-    """Links that connect the same fingerprints as all close pairs of the cells, one per fingerprint at most."""
-    fingerprints, offsets = flat_values(cells["members"])
-    cell, places = rows_of(offsets), np.arange(len(fingerprints))
-    middles, stops = (offsets[:-1] + cells["own"].to_numpy())[cell], offsets[1:][cell]
-    # A lone tile is compared with itself, and otherwise the first tile with the second.
-    starts = np.where(middles == stops, places + 1, np.where(places < middles, middles, stops))
-
+def _spanning_forest(fingerprints: np.ndarray, starts: np.ndarray, stops: np.ndarray, radius: int) -> pa.RecordBatch:
+    """Links that connect the same fingerprints as all their `close_pairs`, one per fingerprint at most."""
     nodes, node_at = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(nodes))
     for left, right in close_pairs(fingerprints, starts, stops, radius):
@@ -137,25 +116,101 @@ def _spanning_forest(cells: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     return pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
 
 
-def _grouped(documents: DataFrame, hasher: SimHasher, radius: int, tile_fingerprints: int) -> DataFrame:
-    """For every row its `doc_id`, `row_key`, `fingerprint` and `root`, the least fingerprint of its group."""
-    if not 0 <= radius < BITS:
-        raise ValueError(f"The radius must lie between 0 and {BITS - 1}.")
-    fingerprint = text_column(documents.sparkSession, hasher, SimHasher.fingerprints, "long")
-    rows = documents.select("doc_id", _row_key().alias("row_key"), fingerprint.alias("fingerprint"))
-    rows = staged(rows, "fingerprints")
-    distinct = staged(rows.select("fingerprint").distinct(), "distinct-fingerprints")
+def _sorted_links(distinct: DataFrame, radius: int) -> DataFrame:
+    """Links from each fingerprint to the next few in sorted order, under several rotations of the bits."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.arange(len(batch)) + 1
+            stops = np.minimum(starts + _SORTED_REACH, len(batch))
+            yield _spanning_forest(batch["fingerprint"].to_numpy(), starts, stops, radius)
+
+    rotated = distinct.withColumn("turn", F.explode(F.lit(_ROTATIONS)))
+    order = ["turn", F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")]
+    return rotated.repartitionByRange(*order).sortWithinPartitions(*order).drop("turn").mapInArrow(link, _LINKS)
+
+
+def _crowd_tiles(crowded: DataFrame, tile_fingerprints: int) -> DataFrame:
+    """From (`fingerprint`, `bucket`, `root`), each entry with its `tile` and every `partner` tile that it must meet.
+
+    Tiles hold `tile_fingerprints` on average, by a hash, so no list grows with its bucket. The tiles of a
+    bucket's main group come last and meet only those of its loose fingerprints.
+    """
+    groups = crowded.groupBy("bucket", "root").agg(F.expr("count(*) AS members"))
+    layouts = groups.groupBy("bucket").agg(
+        F.expr("max(struct(members, root)).root AS main"),
+        F.expr(f"ceil(max(members) / {tile_fingerprints:d}) AS main_tiles"),
+        F.expr(f"ceil((sum(members) - max(members)) / {tile_fingerprints:d}) AS loose_tiles"),
+    )
+    return lookup(crowded, layouts.where("loose_tiles > 0"), ["bucket"], "inner").selectExpr(
+        "fingerprint",
+        "bucket",
+        """if(root = main, loose_tiles + pmod(xxhash64(fingerprint), main_tiles),
+                           pmod(xxhash64(fingerprint), loose_tiles)) AS tile""",
+        "explode(sequence(0L, loose_tiles + if(root = main, 0, main_tiles) - 1)) AS partner",
+    )
+
+
+def _tile_links(tiled: DataFrame, radius: int) -> DataFrame:
+    """Links within every tile that is its own partner, and between all other partners."""
+
+    def compare(cells: pa.RecordBatch) -> pa.RecordBatch:
+        fingerprints, offsets = flat_values(cells["members"])
+        cell, places = rows_of(offsets), np.arange(len(fingerprints))
+        middles, stops = (offsets[:-1] + cells["own"].to_numpy())[cell], offsets[1:][cell]
+        # A lone tile is compared with itself, and otherwise the first tile with the second.
+        starts = np.where(middles == stops, places + 1, np.where(places < middles, middles, stops))
+        return _spanning_forest(fingerprints, starts, stops, radius)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for span in spans(pc.list_value_length(batch["members"]).to_numpy(), _FINGERPRINTS_AT_ONCE):
-                yield _spanning_forest(batch[span], radius)
+                yield compare(batch[span])
+
+    cells = tiled.groupBy("bucket", F.least("tile", "partner"), F.greatest("tile", "partner")).agg(
+        F.expr("collect_list(if(tile <= partner, fingerprint, NULL)) AS ours"),
+        F.expr("collect_list(if(tile > partner, fingerprint, NULL)) AS theirs"),
+    )
+    members = cells.selectExpr("concat(sort_array(ours), sort_array(theirs)) AS members", "size(ours) AS own")
+    return members.where("size(members) > 1").mapInArrow(link, _LINKS)
+
 
-    cells = _cells(distinct, bucket_masks(distinct.count(), radius), tile_fingerprints)
-    roots = connected_components(cells.mapInArrow(link, "a long, b long")).withColumnRenamed("node", "fingerprint")
+def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
+    roots = components.withColumnRenamed("node", "fingerprint")
     return lookup(rows, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def group_fingerprints(rows: DataFrame, radius: int = RADIUS, tile_fingerprints: int = TILE_FINGERPRINTS) -> DataFrame:
+    """Add `root` to rows with a 64-bit `fingerprint`: the least one that links of `radius` bits at most reach.
+
+    The rows are read twice. A null fingerprint links to nothing and has a null root.
+    """
+    if not 0 <= radius < BITS:
+        raise ValueError(f"The radius must lie between 0 and {BITS - 1}.")
+    distinct = staged(rows.select("fingerprint").dropna().distinct(), "distinct-fingerprints")
+    masks = F.lit(bucket_masks(distinct.count(), radius)).cast("array<long>")
+    entries = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
+    entries = entries.selectExpr("fingerprint", "xxhash64(table, fingerprint & mask) AS bucket")
+    sizes = entries.groupBy("bucket").agg(F.expr("count(*) AS crowd"))
+    crowds = staged(sizes.where(F.col("crowd") > tile_fingerprints), "crowds")
+
+    roomy = lookup(entries, crowds, ["bucket"]).where("crowd IS NULL")
+    links = _tile_links(roomy.selectExpr("fingerprint", "bucket", "0L AS tile", "0L AS partner"), radius)
+    if not crowds.isEmpty():
+        crowded = staged(lookup(entries, crowds, ["bucket"], "inner").drop("crowd"), "crowded")
+        known = connected_components(_sorted_links(crowded.select("fingerprint").distinct(), radius))
+        tiled = _crowd_tiles(staged(_with_roots(crowded, known), "crowded-groups"), tile_fingerprints)
+        links = links.union(known).union(_tile_links(tiled, radius))
+    return _with_roots(rows.drop("root"), connected_components(links))
+
+
+def _grouped(documents: DataFrame, hasher: SimHasher, radius: int, tile_fingerprints: int) -> DataFrame:
+    """For every row its `doc_id`, `row_key`, `fingerprint` and `root`, the least fingerprint of its group."""
+    fingerprint = text_column(documents.sparkSession, hasher, SimHasher.fingerprints, "long")
+    rows = documents.select("doc_id", _row_key().alias("row_key"), fingerprint.alias("fingerprint"))
+    return group_fingerprints(staged(rows, "fingerprints"), radius, tile_fingerprints)
+
+
 def _row_key() -> Column:
     """Tells rows apart by id and text, and orders them by id with nulls last."""
     # The declared type is the one that stored keys have; a cast inside the join would shuffle the texts again.

@@ -85,6 +85,37 @@ def test_buckets_cut_into_tiles_lose_no_link(spark, as_if_large):
     assert tuples(result.drop("fingerprint")) == in_order(expected)
 
 
+def flood(count: int, seed: int) -> np.ndarray:
+    """Fingerprints around one centre. Some of its bits flip often and the others rarely, as in near copies."""
+    draw = np.random.default_rng(seed)
+    flips = draw.random((count, 64)) < np.where(np.arange(64) % 6, 0.04, 0.4)
+    return np.packbits(flips, axis=1).view(np.int64).ravel() ^ draw.integers(-(1 << 63), 1 << 63)
+
+
+def plain_roots(values: np.ndarray) -> np.ndarray:
+    close, roots = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 4, values
+    while ((lowest := np.where(close, roots, roots.max()).min(axis=1)) != roots).any():
+        roots = lowest
+    return roots
+
+
+def test_floods_of_near_copies_and_their_fringes_are_grouped_exactly(spark):
+    values = np.concatenate([flood(1500, 1), flood(500, 2)])
+    rows = spark.createDataFrame([(value,) for value in [*values.tolist(), None]], "fingerprint long")
+    roots = plain_roots(values)
+    sizes = np.unique(roots, return_counts=True)[1]
+    assert sizes.max() > 1000 and (sizes == 1).sum() > 100
+    expected = [*zip(values.tolist(), roots.tolist()), (None, None)]
+    assert tuples(simhash.group_fingerprints(rows, tile_fingerprints=16)) == in_order(expected)
+
+
+def test_a_connected_flood_is_sent_only_to_the_fingerprints_outside_it(spark):
+    crowded = spark.range(10_000).selectExpr("id AS fingerprint", "0L AS bucket", "least(id, 5) AS root")
+    tiled = simhash._crowd_tiles(crowded, tile_fingerprints=100)
+    assert tiled.count() == 9995 + 5 * 101
+    assert simhash._crowd_tiles(crowded.where("root = 5"), tile_fingerprints=100).isEmpty()
+
+
 def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     rows = ODD_DOCUMENTS + drifting_copies(20)
     documents = cluttered(frame(spark, "documents", rows))
