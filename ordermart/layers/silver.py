@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import money, times
 from ordermart.operators.keyed import greatest_per_key
-from ordermart.session import side_by_side
+from ordermart.session import measured, side_by_side
 from ordermart.sources.files import Folder
 from ordermart.sources.parquet import gathered, read_table, replace_table
 
@@ -173,20 +174,23 @@ def read_partitioned(spark: SparkSession, path: str, category: str | None = None
 
 
 def replay_range(bronze: DataFrame, path: str, first: date, last: date, folders: Sequence[str]) -> None:
-    """Recompute the dates `first` to `last` of the copy in `folders`; other dates are not touched."""
-    store = Folder(bronze.sparkSession, path)
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    """Recompute the dates `first` to `last` of the copy in `folders`; other dates are not touched.
 
-    def files_in_range() -> set[str]:
-        return {name for day in days for name in store.find(f"order_date={day}/{'*/' * (len(folders) - 1)}*.parquet")}
-
-    old_files = files_in_range()
-    fresh = _with_folder_names(orders_dated(bronze, first, last), folders)
+    Only the names of the range's folders are listed, never their files. A replay that stops can be repeated.
+    """
+    spark = bronze.sparkSession
+    days = ",".join(str(first + timedelta(days=offset)) for offset in range((last - first).days + 1))
+    stored = Folder(spark, path).find("/".join([f"order_date={{{days}}}", *(f"{name}=*" for name in folders[1:])]))
+    folder_of_row = " || '/' || ".join(f"'{name}=' || string({name})" for name in folders)
+    recomputed = _with_folder_names(orders_dated(bronze, first, last), folders)
+    fresh, refilled = measured(recomputed, f"collect_set({folder_of_row})")
+
+    # Spark replaces only the folders that receive rows, so the others are emptied first.
+    refilled, nothing = set(refilled or ()), fresh.drop(*folders).where("false")
+    stale = [f"{path}/{name}" for name in stored if unquote(name) not in refilled]
+    side_by_side(spark, partial(replace_table, nothing), stale)
     writer = gathered(fresh, folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*folders).parquet(path)
-    # Spark replaces only the folders that receive rows, so those left without any are emptied.
-    for stale in {name.rpartition("/")[0] for name in old_files & files_in_range()}:
-        replace_table(fresh.drop(*folders).where("false"), f"{path}/{stale}")
 
 
 def orders_dated(bronze: DataFrame, first: date, last: date) -> DataFrame:

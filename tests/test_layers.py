@@ -200,6 +200,19 @@ def test_a_replay_repairs_its_range_and_touches_no_other_date(spark, messy_data,
     assert outside and outside.items() <= data_files(path).items()
 
 
+@pytest.mark.parametrize("remaining", [[], ["a/b: 5%"]])
+def test_a_replay_empties_the_folders_whose_orders_are_gone(spark, tmp_path, remaining):
+    def orders_in(categories: list[str]):
+        dated = [delivery(order_id=name, category=name, event_ts="2026-03-05") for name in categories]
+        return landed(spark, [*dated, delivery(order_id="later", event_ts="2026-03-06")])
+
+    path, day = str(tmp_path), date(2026, 3, 5)
+    silver.write_partitioned(silver.orders(orders_in(["Books", "a/b: 5%", "x=1"])), path)
+    silver.replay_range(orders_in(remaining), path, day, day, silver.BY_DATE_AND_CATEGORY)
+    kept = silver.read_partitioned(spark, path).select("order_id")
+    assert tuples(kept) == [(name,) for name in [*remaining, "later"]]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_merging_a_batch_equals_a_rebuild_and_merging_it_again_changes_nothing(spark, messy_data, tmp_path):
     old, batch = read_bronze(spark, messy_data), as_bronze(read_messages(spark, messy_data))
