@@ -84,6 +84,8 @@ class ShardedTable:
         of id and text, so copies of a text spread out, as do rows with a null or shared id. Rows equal
         in both share a slot and get consecutive positions. An empty table gives a map and no rows.
         """
+        if shards < 1:
+            raise ValueError("There must be at least one shard.")
         previous = ShardMap(**note["map"]) if (note := self._journal.newest()) else ShardMap.blank(self._slots)
         slots, digest = len(previous.shard_of_slot), F.xxhash64(F.col("doc_id").cast("long"), "text")
         sized = documents.drop("shard", "position").withColumns(
