@@ -67,7 +67,8 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         store = serving.JdbcStore(options.jdbc, database=options.database)
         lakehouse = dataclasses.replace(lakehouse, serving_store=store)
     if options.incremental:
-        IncrementalRefresh(spark, lakehouse, f"{options.root}/refresh").run()
+        progress = "refresh-jdbc" if options.jdbc else "refresh"
+        IncrementalRefresh(spark, lakehouse, f"{options.root}/{progress}").run()
         return lakehouse.status(spark)
     lakehouse.refresh(spark)
     return lakehouse.row_counts(spark)

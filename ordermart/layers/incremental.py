@@ -23,6 +23,7 @@ _AS_SENT = schemas.table(
     event_ts=schemas.TEXT, ingested_at=schemas.TEXT, **{f"has_{name}": schemas.BOOLEAN for name in silver.DEFAULTS}
 )
 TRACKED_SILVER = schemas.table(schemas.SILVER, as_sent=_AS_SENT)
+FOOTPRINT = schemas.table(order_date=schemas.DATE, seller_id=schemas.TEXT, product_id=schemas.TEXT)
 
 _DAILY_KEYS = schemas.AGG_SELLER_DAILY[:3]
 _VERSION = f"struct({', '.join(silver.VERSION_ORDER)})"
@@ -86,6 +87,17 @@ def changes(table: MergedTable, batch: DataFrame) -> DataFrame:
     )
 
 
+def footprint(changed: DataFrame, batch: DataFrame) -> DataFrame:
+    """The dates, sellers and products that the `changes` of a Bronze batch can have a bearing on.
+
+    Versions that the batch itself supersedes count too: a full refresh may have published one meanwhile.
+    """
+    moved = changed.where("action <> 'keep'")
+    replaced = moved.where("old IS NOT NULL").select("order_id", "old.*")
+    versions = replaced.union(batch.join(moved, "order_id", "left_semi").select(*replaced.columns))
+    return silver.clean(versions).select(*FOOTPRINT.names)
+
+
 def change_report(changed: DataFrame, merged: DataFrame) -> DataFrame:
     """The `changes` in Silver's terms: the status before the merge, and the main values stored by it."""
     old_status = f"if(old IS NULL, NULL, coalesce(old.status, {silver.DEFAULTS['status']!r})) AS old_status"

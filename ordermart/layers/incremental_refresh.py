@@ -1,9 +1,10 @@
 """Refreshing a lakehouse from the Bronze loads that no earlier run has taken up.
 
-Old Bronze is never read again and stored orders are never shuffled. A run merges the new rows into
-tracked Silver and corrects the daily aggregate. A new version can take away a seller's or product's first
-order, so the dimensions are aggregated anew from Silver's narrow columns. The plain tables that readers
-use are then written from this state, whole.
+Old Bronze is never read again. A run merges the new rows into tracked Silver, corrects the daily aggregate
+and notes which dates, sellers and products the changed orders touch. Only those date folders of Silver and
+those months of the serving tables are rewritten. A new version can take away a seller's or product's first
+order, so the touched ones are aggregated anew from all their orders. Flat Silver and the Gold tables have
+no folders to replace one by one; they are copied from this state whole, without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,23 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
+from ordermart.functions import times
 from ordermart.layers import audits, bronze, gold, incremental, serving, silver
 from ordermart.layers.lakehouse import Lakehouse
-from ordermart.session import prepare, side_by_side
+from ordermart.operators.joins import lookup
+from ordermart.session import prepare, side_by_side, staged
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.merged_table import upsert_table
-from ordermart.sources.parquet import finished_loads, replace_table
+from ordermart.sources.parquet import finished_loads, read_table, replace_table
 
 DIMENSIONS = ("dim_seller", "dim_product")
 
 
 class IncrementalRefresh:
-    """The scheduled refresh of one lakehouse, with its progress and state in the folder `root`."""
+    """The scheduled refresh of one lakehouse and one serving store, with its progress and state in the folder `root`."""
 
     def __init__(self, spark: SparkSession, lakehouse: Lakehouse, root: str) -> None:
         self._spark, self._lakehouse = prepare(spark), lakehouse
         self._journal = Journal(Folder(spark, root))
+        self._footprint_path = f"{root}/footprint"
         self._orders = incremental.silver_table(spark, f"{root}/orders")
         self._daily = incremental.daily_table(spark, f"{root}/daily")
         self._dimensions = {
@@ -60,28 +64,47 @@ class IncrementalRefresh:
         return stored.selectExpr(*schemas.GOLD[name].names, "int(batch_id) AS changed_in_run")
 
     def _take_up(self, note: dict) -> None:
-        spark, lakehouse, run = self._spark, self._lakehouse, note["run"]
-        batch = bronze.read_loads(spark, lakehouse.bronze_path, note["loads"])
-        # Corrections are measured against the orders before the batch, so they go in first.
-        self._daily.merge(incremental.corrections(incremental.changes(self._orders, batch)), run)
-        self._orders.merge(incremental.tracked(batch), run)
-
-        def write_gold(orders: DataFrame) -> None:
-            star = {**gold.star(orders), "agg_seller_daily": incremental.read_daily(self._daily)}
-
-            def write_table(name: str) -> None:
-                replace_table(star[name], f"{lakehouse.gold_root}/{name}")
-                if name in DIMENSIONS:
-                    self._record_changes(name, gold.read(spark, lakehouse.gold_root, [name])[name], run)
-
-            side_by_side(spark, write_table, star)
-
-        silver.store(self._orders.read().select(*schemas.SILVER.names), lakehouse.silver_root, write_gold)
-        serving.reload(gold.read(spark, lakehouse.gold_root), lakehouse.serving_store)
+        if not self._orders.has_batch(note["run"]):
+            self._merge(bronze.read_loads(self._spark, self._lakehouse.bronze_path, note["loads"]), note["run"])
+        self._publish(read_table(self._spark, self._footprint_path, incremental.FOOTPRINT), note["run"])
         self._journal.append(note | {"loads": [], "is_finished": True})
 
-    def _record_changes(self, name: str, current: DataFrame, run: int) -> None:
-        pairs = audits.paired(self.dimension(name).drop("changed_in_run"), current, audits.KEYS[name])
-        changed = pairs.where("old IS DISTINCT FROM new")
-        rows = changed.selectExpr(*audits.KEYS[name], "new.*", "new IS NULL AS is_gone", f"{run}L AS batch_id")
+    def _merge(self, batch: DataFrame, run: int) -> None:
+        """Changes are measured against the orders before the batch, so the orders go in last."""
+        changed = staged(incremental.changes(self._orders, batch), "changes")
+        replace_table(incremental.footprint(changed, batch), self._footprint_path)
+        self._daily.merge(incremental.corrections(changed), run)
+        self._orders.merge(incremental.tracked(batch), run)
+
+    def _publish(self, touched: DataFrame, run: int) -> None:
+        spark, silver_root, gold_root = self._spark, self._lakehouse.silver_root, self._lakehouse.gold_root
+        replace_table(self._orders.read().select(*schemas.SILVER.names), silver.flat_path(silver_root))
+        orders = silver.read(spark, silver_root)
+        ready = {"fact_orders": gold.fact_orders(orders), "agg_seller_daily": incremental.read_daily(self._daily)}
+
+        def write_gold(name: str) -> None:
+            rows = ready[name] if name in ready else self._updated_dimension(name, orders, touched, run)
+            replace_table(rows, f"{gold_root}/{name}")
+
+        def serve() -> None:
+            side_by_side(spark, write_gold, gold.TABLES)
+            months = [month for (month,) in touched.select(times.month_key("order_date")).distinct().collect()]
+            serving.reload(gold.read(spark, gold_root), self._lakehouse.serving_store, months)
+
+        def write_folders() -> None:
+            silver.update_partitioned(orders, silver.partitioned_path(silver_root), touched)
+
+        side_by_side(spark, lambda step: step(), [serve, write_folders])
+
+    def _updated_dimension(self, name: str, orders: DataFrame, touched: DataFrame, run: int) -> DataFrame:
+        """Record what has changed for the touched keys, and return the whole dimension."""
+        keys = audits.KEYS[name]
+        wanted = staged(touched.select(*keys).distinct(), "touched-keys")
+        before, their_orders = (
+            lookup(rows, wanted, keys, "left_semi", nulls_match=True)
+            for rows in (self.dimension(name).drop("changed_in_run"), orders)
+        )
+        changed = audits.paired(before, gold.star(their_orders)[name], keys).where("old IS DISTINCT FROM new")
+        rows = changed.selectExpr(*keys, "new.*", "new IS NULL AS is_gone", f"{run}L AS batch_id")
         self._dimensions[name].merge(rows, run)
+        return self.dimension(name).drop("changed_in_run")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple, Protocol
@@ -19,10 +19,13 @@ from ordermart.layers.gold import Star
 from ordermart.operators.keyed import stack
 from ordermart.session import side_by_side
 from ordermart.sources.files import Folder
-from ordermart.sources.parquet import empty_table
+from ordermart.sources.parquet import NULL_FOLDER, empty_table, replace_table
 
 log = logging.getLogger(__name__)
 
+# Numbers such as 202603; None stands for the rows without a time.
+Months = Collection[int | None]
+
 
 class Layout(NamedTuple):
     month_of: str | None
@@ -43,6 +46,9 @@ class ServingStore(Protocol):
 
     def replace(self, name: str, rows: DataFrame) -> None: ...
 
+    def replace_months(self, name: str, rows: DataFrame, months: Months) -> None:
+        """Like `replace`, for rows that differ from the stored ones in these months only."""
+
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...
 
     def read_dates(self, spark: SparkSession, name: str, first: date, last: date) -> DataFrame:
@@ -64,14 +70,20 @@ def serving_rows(gold: Star) -> Star:
     return {**gold, "fact_orders": facts.to(schemas.SERVING_FACT), "dim_seller": sellers}
 
 
-def reload(gold: Star, store: ServingStore) -> dict[str, int]:
-    """Replace the contents of the four serving tables, and return how many rows each now holds."""
+def reload(gold: Star, store: ServingStore, months: Months | None = None) -> dict[str, int]:
+    """Replace the contents of the four serving tables, and return how many rows each now holds.
+
+    If facts and daily rows have changed in some `months` only, the store may skip the others.
+    """
     spark = gold["fact_orders"].sparkSession
     store.create_tables(spark)
     tables = serving_rows(gold)
 
     def load(name: str) -> int:
-        store.replace(name, tables[name])
+        if months is not None and LAYOUTS[name].month_of:
+            store.replace_months(name, tables[name], months)
+        else:
+            store.replace(name, tables[name])
         return store.count(spark, name).first().table_rows
 
     loaded = dict(zip(tables, side_by_side(spark, load, tables)))
@@ -126,6 +138,8 @@ class CatalogStore:
         location = folder.uri()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(location)}")
         for name, schema in schemas.SERVING.items():
+            if spark.catalog.tableExists(self.table_name(name)):
+                continue
             folder.make(name)
             month_of, order = LAYOUTS[name]
             months = "PARTITIONED BY (yyyymm INT)" if month_of else ""
@@ -134,14 +148,31 @@ class CatalogStore:
                 f"OPTIONS (partitionOverwriteMode 'static') LOCATION {quoted(f'{location}/{name}')} "
                 f"TBLPROPERTIES (month_of = {quoted(month_of or '')}, sort_by = {quoted(','.join(order))})"
             )
+            # A catalog without a metastore forgets its tables, while their month folders stay.
+            if folder.find(f"{name}/yyyymm=*"):
+                spark.catalog.recoverPartitions(self.table_name(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        self._insert(name, rows, overwrite=True)
+
+    def replace_months(self, name: str, rows: DataFrame, months: Months) -> None:
+        """Empty and refill these months. No row of another month is shuffled, and none of its files touched."""
+        spark, table = rows.sparkSession, self.table_name(name)
+        location = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+        stale = {f"yyyymm={month or NULL_FOLDER}" for month in months} & set(Folder(spark, location).find("yyyymm=*"))
+        nothing = empty_table(spark, schemas.SERVING[name])
+        side_by_side(spark, lambda folder: replace_table(nothing, f"{location}/{folder}"), stale)
+        key = times.month_key(LAYOUTS[name].month_of)
+        is_wanted = F.when(key.isNull(), None in months).otherwise(key.isin(list(months)))
+        self._insert(name, rows.where(is_wanted), overwrite=False)
+
+    def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         """Write sorted files with key ranges that do not overlap. A large seller spans many of them."""
         month_of, order = LAYOUTS[name]
         if month_of:
             rows, order = rows.withColumn("yyyymm", times.month_key(month_of)), ("yyyymm", *order)
         laid_out = rows.repartitionByRange(*order, F.xxhash64(rows.columns[0])).sortWithinPartitions(*order)
-        laid_out.write.insertInto(self.table_name(name), overwrite=True)
+        laid_out.write.insertInto(self.table_name(name), overwrite)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self.table_name(name)).drop("yyyymm")
@@ -198,6 +229,10 @@ class JdbcStore:
         layout = self.dialect.table_options(LAYOUTS[name])
         self._write(rows, name, "overwrite", truncate="true", createTableOptions=layout)
 
+    def replace_months(self, name: str, rows: DataFrame, months: Months) -> None:
+        """Spark's JDBC writer cannot delete part of a table, so all months are loaded."""
+        self.replace(name, rows)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.jdbc(self.url, f"{self.database}.{name}", properties=dict(self.options))
 

@@ -16,7 +16,7 @@ from ordermart.functions import money, times
 from ordermart.operators.keyed import greatest_per_key
 from ordermart.session import measured, side_by_side
 from ordermart.sources.files import Folder
-from ordermart.sources.parquet import gathered, read_table, replace_table
+from ordermart.sources.parquet import NULL_FOLDER, gathered, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -174,16 +174,28 @@ def read_partitioned(spark: SparkSession, path: str, category: str | None = None
 
 
 def replay_range(bronze: DataFrame, path: str, first: date, last: date, folders: Sequence[str]) -> None:
-    """Recompute the dates `first` to `last` of the copy in `folders`; other dates are not touched.
+    """Recompute the dates `first` to `last` of the copy in `folders`; other dates are not touched."""
+    days = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
+    _replace_days(orders_dated(bronze, first, last), path, days, folders)
 
-    Only the names of the range's folders are listed, never their files. A replay that stops can be repeated.
+
+def update_partitioned(silver: DataFrame, path: str, touched: DataFrame) -> None:
+    """Bring the copy in folders in line with `silver` for each `order_date` in `touched`, null included."""
+    day = F.expr(_folder_value("order_date"))
+    days = touched.agg(F.collect_set(day)).first()[0]
+    _replace_days(silver.where(day.isin(days)), path, days, BY_DATE_AND_CATEGORY)
+
+
+def _replace_days(rows: DataFrame, path: str, days: Sequence[str], folders: Sequence[str]) -> None:
+    """Make `rows` the whole content of these date folders.
+
+    Only the names of their subfolders are listed, never their files. After a stop it can be repeated.
     """
-    spark = bronze.sparkSession
-    days = ",".join(str(first + timedelta(days=offset)) for offset in range((last - first).days + 1))
-    stored = Folder(spark, path).find("/".join([f"order_date={{{days}}}", *(f"{name}=*" for name in folders[1:])]))
-    folder_of_row = " || '/' || ".join(f"'{name}=' || string({name})" for name in folders)
-    recomputed = _with_folder_names(orders_dated(bronze, first, last), folders)
-    fresh, refilled = measured(recomputed, f"collect_set({folder_of_row})")
+    spark = rows.sparkSession
+    pattern = "/".join([f"order_date={{{','.join(days)}}}", *(f"{name}=*" for name in folders[1:])])
+    stored = Folder(spark, path).find(pattern)
+    folder_of_row = " || '/' || ".join(f"'{name}=' || {_folder_value(name)}" for name in folders)
+    fresh, refilled = measured(_with_folder_names(rows, folders), f"collect_set({folder_of_row})")
 
     # Spark replaces only the folders that receive rows, so the others are emptied first.
     refilled, nothing = set(refilled or ()), fresh.drop(*folders).where("false")
@@ -207,6 +219,11 @@ def orders_dated(bronze: DataFrame, first: date, last: date) -> DataFrame:
     return clean(candidates.join(rivals, "order_id", "left").where("rival_ts IS NULL OR rival_ts < event_ts"))
 
 
+def _folder_value(column: str) -> str:
+    """SQL for a column's value as it stands in a folder's name."""
+    return f"coalesce(string({column}), '{NULL_FOLDER}')"
+
+
 def _folder_name(category: Column) -> Column:
     """The category itself if it survives as a folder name, else a digest of it.
 

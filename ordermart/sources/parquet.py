@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from ordermart.sources.files import Folder
 
 RECEIPTS = "_loads"
+# What Spark puts into a folder's name for a null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 

@@ -262,6 +262,58 @@ def test_incremental_refreshes_equal_a_full_one_despite_a_stop_and_skip_old_bron
     assert tuples(products) == [("p1", 1), ("p2", 1), ("p3", 2)]
 
 
+def assert_published(spark, lakehouse: Lakehouse, deliveries: list) -> None:
+    """Both copies of Silver, Gold and serving hold what a rebuild from these deliveries gives."""
+    orders = silver.orders(landed(spark, deliveries))
+    expected, flat = tuples(orders), silver.read(spark, lakehouse.silver_root)
+    assert tuples(flat) == expected
+    assert tuples(silver.read_partitioned(spark, silver.partitioned_path(lakehouse.silver_root))) == expected
+    star = gold.star(flat)
+    for name, rows in serving.serving_rows(star).items():
+        assert tuples(gold.read(spark, lakehouse.gold_root)[name]) == tuples(star[name])
+        assert tuples(lakehouse.serving_store.read(spark, name)) == tuples(rows)
+
+
+def test_an_incremental_refresh_empties_what_orders_left_and_spares_other_dates(spark, lakehouse):
+    def files_of_january() -> set[Path]:
+        files = Path(lakehouse.gold_root).parent.rglob("*.parquet")
+        return {file for file in files if {"order_date=2025-01-15", "yyyymm=202501"} & set(file.parts)}
+
+    refresh = IncrementalRefresh(spark, lakehouse, f"{lakehouse.gold_root}-refresh")
+    old = [
+        delivery(order_id="stays", event_ts="2025-01-15T12:00:00"),
+        delivery(order_id="moves", seller_id="closes", category="Toys/Games", event_ts="2025-02-15T12:00:00"),
+        delivery(order_id="misdated", seller_id=None, event_ts="0 o'clock"),
+        delivery(order_id="undated", event_ts=None),
+        delivery(order_id="stays undated", event_ts=None),
+    ]
+    bronze.append(landed(spark, old), lakehouse.bronze_path, "old")
+    refresh.run()
+    spared = files_of_january()
+
+    # A new process finds the serving files, but no tables in its catalog.
+    for name in schemas.SERVING:
+        spark.sql(f"DROP TABLE {lakehouse.serving_store.table_name(name)}")
+    new = [delivery(order_id=name, event_ts="2025-03-15T12:00:00") for name in ("moves", "misdated", "undated")]
+    bronze.append(landed(spark, [old[0], *new]), lakehouse.bronze_path, "new")
+    refresh.run()
+    assert_published(spark, lakehouse, EDGE_CASES + old + new)
+    assert len(spared) == 3 and files_of_january() == spared
+
+    bronze.append(landed(spark, old), lakehouse.bronze_path, "replayed")
+    assert refresh.run() == 3
+    assert_published(spark, lakehouse, EDGE_CASES + old + new)
+
+
+def test_an_incremental_refresh_takes_back_a_version_that_only_a_full_one_published(spark, lakehouse):
+    refresh = IncrementalRefresh(spark, lakehouse, f"{lakehouse.gold_root}-refresh")
+    versions = [delivery(order_id="moves", event_ts=f"2025-0{month}-15T12:00:00") for month in (1, 2, 3)]
+    for number, update in enumerate([refresh.run, lambda: lakehouse.refresh(spark), refresh.run]):
+        bronze.append(landed(spark, [versions[number]]), lakehouse.bronze_path, f"version-{number}")
+        update()
+    assert_published(spark, lakehouse, EDGE_CASES + versions)
+
+
 def test_a_release_is_seen_only_when_complete_and_never_changes(spark, tmp_path):
     releases = GoldReleases(spark, str(tmp_path))
     reader = GoldReleases(spark, str(tmp_path))
