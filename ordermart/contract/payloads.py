@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 
 from ordermart import schemas
 from ordermart.functions import json_values as js
-from ordermart.functions.json_limits import parsable
+from ordermart.functions.json_limits import parsable, rejoined
 from ordermart.operators.fence import fence
 
 
@@ -31,7 +31,7 @@ def parse(messages: DataFrame) -> DataFrame:
     """
     safe = f"if(is_valid_utf8(payload), {parsable('payload')}, NULL)"
     sealed = f"concat('[', {safe}, ',', xxhash64(payload), ']')"
-    as_object = "try_variant_get(_json, '$[0]', 'map<string,variant>')"
+    as_object = rejoined("try_variant_get(_json, '$[0]', 'map<string,variant>')", "payload")
     parsed = (
         messages.selectExpr("*", f"try_parse_json({sealed}) AS _json")
         .selectExpr("*", "try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(payload) AS is_json")

@@ -1,8 +1,8 @@
 """SQL that brings a JSON text within the limits of Spark's parser, without changing whether it is valid.
 
 Spark's variant functions recurse, so a text nested a thousand deep would overflow the stack of every
-executor that tries it, and they refuse very long keys and numbers. The rare text that is over a limit is
-rewritten first, with array functions and without recursion; all others pass untouched.
+executor that tries it, and they refuse very long keys, numbers and strings. The rare text that is over a
+limit is rewritten first, with array functions and without recursion; all others pass untouched.
 """
 
 from ordermart.functions.json_values import quoted
@@ -10,9 +10,14 @@ from ordermart.functions.json_values import quoted
 SAFE_NESTING = 100
 LONGEST_KEY = 50_000
 LONGEST_NUMBER = 1_000
+LONGEST_STRING = 20_000_000
 
 _STRING = r'"(?:[^"\\]++|\\[\s\S]?)*+"?'
-_STRICT_KEY = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"[ \t\r\n]*+:\z'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRICT_STRING = rf"^{_VALID_STRING}\z"
+_STRICT_KEY = rf"^{_VALID_STRING}[ \t\r\n]*+:\z"
+# Part of a string's content, cut neither within an escape nor between the halves of a surrogate pair.
+_PIECE = r"(?:[^\\]|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\.){1,65536}+"
 _STRICT_NUMBER = r"^(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _ALL_BUT_BRACKETS = rf'{_STRING}|[^"\[\]{{}}]++'
 # A bracket with all that follows it up to the next one.
@@ -24,13 +29,26 @@ def parsable(text: str) -> str:
     """SQL for a text that Spark can parse, with the same top-level values, or null if it is seen to be invalid.
 
     In a text that nests too deeply, the arrays and objects below the top level are emptied. An overlong
-    key is replaced by its digest, and an overlong number by the nearest double.
+    key is replaced by its digest, an overlong number by the nearest double, and an overlong string by
+    its pieces, which `rejoined` puts together again.
     """
     long_run = quoted(rf"(?<![\d.eE+-])[\d.eE+-]{{{LONGEST_NUMBER}}}")
     size = f"octet_length({text})"
     may_be_overlong = f"{size} >= {LONGEST_NUMBER} AND ({size} >= {LONGEST_KEY} OR {text} RLIKE {long_run})"
     is_ordinary = f"{_nests_safely(text)} AND NOT ({may_be_overlong})"
-    return f"if({is_ordinary}, {text}, {_hollowed(_shortened(text))})"
+    rewritten = _shortened(_hollowed(text), mark=f"xxhash64({text})")
+    return f"if({is_ordinary}, {text}, {rewritten})"
+
+
+def rejoined(fields: str, text: str) -> str:
+    """SQL for the map of variants `fields`, parsed from `parsable(text)`, with its overlong strings whole again.
+
+    Pieces are marked with the text's own hash, which tells them from an array that was sent.
+    """
+    is_in_pieces = f"try_variant_get(value, '$[0]', 'bigint') = xxhash64({text})"
+    whole = "cast(array_join(try_variant_get(value, '$[1]', 'array<string>'), '') AS variant)"
+    restored = f"transform_values({fields}, (key, value) -> if({is_in_pieces}, {whole}, value))"
+    return f"if(octet_length({text}) < {LONGEST_STRING}, {fields}, {restored})"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -47,8 +65,11 @@ def _nests_safely(text: str) -> str:
     return f"({is_flat} OR {skeleton} RLIKE {quoted(pattern)})"
 
 
-def _shortened(text: str) -> str:
+def _shortened(text: str, mark: str = "0") -> str:
+    pieces = f"regexp_extract_all(substr(token, 2, length(token) - 2), {quoted(_PIECE)}, 0)"
     short_token = f"""CASE
+        WHEN octet_length(token) >= {LONGEST_STRING} AND token RLIKE {quoted(_STRICT_STRING)}
+            THEN concat('[', {mark}, ',["', array_join({pieces}, '","'), '"]]')
         WHEN octet_length(token) >= {LONGEST_KEY} AND token RLIKE {quoted(_STRICT_KEY)}
             THEN concat('"', sha2(trim(TRAILING ': \\t\\r\\n' FROM token), 256), '":')
         WHEN octet_length(token) >= {LONGEST_NUMBER} AND token RLIKE {quoted(_STRICT_NUMBER)}
@@ -74,7 +95,7 @@ def _hollowed(text: str) -> str:
         transform(filter(placed, s -> s.opens), (s, k) -> named_struct('depth', 2 * k - s.place, 's', s)),
         transform(filter(placed, s -> NOT s.opens), (s, k) -> named_struct('depth', s.place - 2 * k - 2, 's', s))))"""
 
-    nested = "array_join(transform(filter(levels, l -> l.depth > 1), l -> l.s.flat), '')"
+    nested = _shortened("array_join(transform(filter(levels, l -> l.depth > 1), l -> l.s.flat), '')")
     outer = """sort_array(transform(
         filter(levels, l -> l.depth <= 1 OR l.depth = 2 AND l.s.opens),
         l -> named_struct('place', l.s.place, 'kept', if(l.depth <= 1, l.s.segment, left(l.s.segment, 1)))))"""

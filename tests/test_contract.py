@@ -1,12 +1,14 @@
 """Validation, decoding and repair. The broken payloads are made up for these tests."""
 
 import json
+import zlib
 
 import pytest
 
 from ordermart import schemas
 from ordermart.contract import evolution, payloads, repair, validation
 from ordermart.contract.document import Contract
+from ordermart.functions.json_limits import LONGEST_STRING
 from ordermart.plans.governance import contract_draft_impact
 from ordermart.plans.specifications import specification
 from tests import brute_force
@@ -107,6 +109,15 @@ def test_each_rule_gives_its_error(spark):
     assert errors_of(spark, expected) == expected
 
 
+def test_a_string_longer_than_the_parser_allows_is_decoded_whole(spark):
+    title = 'é"😀\\\n' * 70_000 + "x" * LONGEST_STRING
+    texts = [payload(product_name=title, parcels=[1, ["a"]]), payload(quantity=title), json.dumps(title)]
+    decoded = payloads.decode(payloads.parse(frame(spark, schemas.MESSAGE, messages([*texts, texts[0][:-1]]))))
+    rows = sorted(decoded.selectExpr("message_id", "reason", "crc32(product_name) AS title").collect())
+    assert [row.reason for row in rows] == [None, "wrong_type", "not_object", "malformed"]
+    assert rows[0].title == zlib.crc32(title.encode())
+
+
 def test_garbled_payloads_get_the_errors_that_plain_python_finds(spark):
     texts = garbled_payloads(seed=1, count=10_000)
     assert errors_of(spark, texts) == {text: brute_force.contract_errors(text) for text in texts}
