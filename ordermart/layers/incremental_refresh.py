@@ -26,7 +26,7 @@ DIMENSIONS = ("dim_seller", "dim_product")
 
 
 class IncrementalRefresh:
-    """The scheduled refresh of one lakehouse and one serving store, with its progress and state in the folder `root`."""
+    """The scheduled refresh of one lakehouse and serving store, with its progress and state in the folder `root`."""
 
     def __init__(self, spark: SparkSession, lakehouse: Lakehouse, root: str) -> None:
         self._spark, self._lakehouse = prepare(spark), lakehouse
