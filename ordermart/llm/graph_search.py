@@ -2,7 +2,10 @@
 
 Each query keeps a beam of the best nodes that it has seen. A step joins the beam's fresh nodes to their
 neighbours, sends the query to the blocks that hold those, and merges what scores high enough into the
-beam. The graph is never gathered or broadcast, and the work per query does not grow with its size.
+beam. The graph is never gathered or broadcast.
+
+A beam of one width finds ever fewer of the true neighbours as the graph grows. So a sample of the queries
+is also answered exactly, and all beams are doubled until that sample's recall is high enough.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from ordermart.operators.keyed import top_per_key
 from ordermart.session import staged
 
 BEAM = 256
+# The sample must reach more than the 0.9 that is wanted of all queries, to allow for its sampling error.
+RECALL = 0.95
+PROBE_QUERIES = 512
 ENTRY_NODES = 64
 SETTLED_SHARE = 0.02
 BLOCK_QUERIES = 512
@@ -41,28 +47,57 @@ def search(
     beam: int = BEAM,
     settled_share: float = SETTLED_SHARE,
     lane_numbers: int = LANE_NUMBERS,
+    recall: float = RECALL,
 ) -> DataFrame:
     """The `k` largest inner products found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
     A query starts at a few fixed nodes and, if its id is in the graph, at its own, which it never returns.
-    The search ends when at most `settled_share` of the beams' entries are new; a wider `beam` finds more.
+    A walk ends when at most `settled_share` of the beams' entries are new. Beams start `beam` wide and are
+    doubled until a sample of `PROBE_QUERIES` queries has the share `recall` of its true neighbours. If a
+    doubling gains nothing, the graph does not lead to them, and every query is compared with every node.
     Scores are exact, in double precision, and ties go to the smaller `vec_id`. Queries follow the rules of
     `build_graph`. An empty graph or no queries give no rows.
     """
     spark, beam = queries.sparkSession, max(beam, k + 1)
     asked = staged(usable(queries).selectExpr("vec_id AS owner", "embedding AS query"), "queries")
-    node_blocks = block_count(spark, graph.nodes.count(), BLOCK_NODES)
-    query_blocks = block_count(spark, asked.count(), BLOCK_QUERIES)
+    query_count, node_blocks = asked.count(), block_count(spark, graph.nodes.count(), BLOCK_NODES)
     steps = Iterations(spark, "search", kept=2)
 
-    def offers(visits: DataFrame) -> DataFrame:
-        return _offers(steps.store(visits.join(asked, "owner")), graph, beam, node_blocks, lane_numbers)
-
-    beams = steps.store(ranked_lists.merged(offers(_first_visits(graph, asked, node_blocks)), beam, query_blocks))
-    while ranked_lists.fresh_share(beams) > settled_share:
-        found = offers(_next_visits(graph, beams, beam, query_blocks, node_blocks))
-        beams = steps.store(ranked_lists.merged(ranked_lists.followed(beams).union(found), beam, query_blocks))
-
+    def offers(visits: DataFrame, width: int) -> DataFrame:
+        return _offers(steps.store(visits.join(asked, "owner")), graph, width, node_blocks, lane_numbers)
+
+    def walk(starts: DataFrame, width: int) -> DataFrame:
+        # Wider beams go into smaller blocks, so that a task holds no more than before.
+        blocks = block_count(spark, query_count * max(width, BEAM), BLOCK_QUERIES * BEAM)
+        beams = steps.store(ranked_lists.merged(starts, width, blocks))
+        while ranked_lists.fresh_share(beams) > settled_share:
+            found = offers(_next_visits(graph, beams, width, blocks, node_blocks), width)
+            beams = steps.store(ranked_lists.merged(ranked_lists.followed(beams).union(found), width, blocks))
+        return beams
+
+    def exact(some: DataFrame) -> DataFrame:
+        return _results(graph, _scanned(graph, some, k + 1, node_blocks), k)
+
+    # The salt keeps the sample apart from the entry nodes, which are also drawn by hash.
+    probe = staged(asked.orderBy(F.xxhash64("owner", F.lit("probe"))).limit(PROBE_QUERIES), "probe")
+    truth, before = staged(exact(probe), "truth"), -1.0
+    beams = walk(offers(_first_visits(graph, asked, node_blocks), beam), beam)
+    while (reached := _recall(_results(graph, beams.join(probe, "owner", "semi"), k), truth)) < recall:
+        if reached <= before:
+            return exact(asked)
+        beam, before = 2 * beam, reached
+        # Every member is followed again, since neighbours that the narrower beam turned away may fit now.
+        beams = walk(ranked_lists.unfollowed(beams), beam)
+    return _results(graph, beams, k)
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the true results that were found. Of vectors that tie, one is as good as another."""
+    hits = truth.select("query_id", "score").intersectAll(found.select("query_id", "score"))
+    return hits.count() / wanted if (wanted := truth.count()) else 1.0
+
+
+def _results(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
     # One more than `k`, since one of them may be the query itself.
     best = beams.selectExpr("owner AS query_id", f"inline(slice(arrays_zip(members, scores), 1, {k + 1}))")
     copies = top_per_key(graph.copies, ["node"], ["vec_id"], k + 1).drop("position")
@@ -121,6 +156,17 @@ def _next_visits(graph: NeighbourGraph, beams: DataFrame, beam: int, query_block
     return cells.cogroup(in_cells(links, F.col("block"), query_blocks)).applyInArrow(expand, _VISITS)
 
 
+def _best_offers(
+    owner: int, query: np.ndarray, nodes: np.ndarray, vectors: np.ndarray, size: int, floor: float = -np.inf
+) -> Links:
+    """The `size` best nodes that reach the floor, and any that tie with the last of them."""
+    scores = np.einsum("ij,j->i", vectors, query)
+    if len(scores) > size:
+        floor = max(floor, np.partition(scores, -size)[-size])
+    good = np.flatnonzero(scores >= floor)
+    return Links.offers(np.full(len(good), owner), nodes[good], scores[good])
+
+
 def _offers(visits: DataFrame, graph: NeighbourGraph, beam: int, blocks: int, lane_numbers: int) -> DataFrame:
     """Score the visited nodes where they lie. A block that many queries visit is copied into several lanes."""
 
@@ -130,11 +176,8 @@ def _offers(visits: DataFrame, graph: NeighbourGraph, beam: int, blocks: int, la
         (members, offsets), offers = flat_values(visitors["members"]), []
         owners, floors = visitors["owner"].to_numpy(), visitors["floor"].to_numpy()
         for owner, floor, query, visited in zip(owners, floors, queries, np.split(members, offsets[1:-1])):
-            scores = np.einsum("ij,j->i", vectors.take(rows_by_id.get_indexer(visited), axis=0), query)
-            if len(scores) > beam:
-                floor = max(floor, np.partition(scores, -beam)[-beam])
-            good = np.flatnonzero(scores >= floor)
-            offers.append(Links.offers(np.full(len(good), owner), visited[good], scores[good]))
+            seen = vectors.take(rows_by_id.get_indexer(visited), axis=0)
+            offers.append(_best_offers(owner, query, visited, seen, beam, floor))
         return Links.joined(offers).table()
 
     visitors = visits.selectExpr("owner", "floor", "query", "inline(visits)")
@@ -147,3 +190,24 @@ def _offers(visits: DataFrame, graph: NeighbourGraph, beam: int, blocks: int, la
     cell = F.col("lane") * (blocks + 1) + F.col("block")
     cells = in_cells(visitors.drop("lanes"), cell, blocks).cogroup(in_cells(nodes, cell, blocks))
     return cells.applyInArrow(score, ranked_lists.SCHEMA)
+
+
+def _scanned(graph: NeighbourGraph, asked: DataFrame, size: int, blocks: int) -> DataFrame:
+    """Each query's `size` best of all nodes. A task compares one lane of queries with one block of nodes at a time."""
+
+    def score(visitors: pa.Table, nodes: pa.Table) -> pa.Table:
+        ids, vectors = nodes["node"].to_numpy(), matrix(nodes["embedding"]).astype(float)
+        queries = zip(visitors["owner"].to_numpy(), matrix(visitors["query"], vectors.shape[1]).astype(float))
+        offers = [_best_offers(owner, query, ids, vectors, size).best(size) for owner, query in queries]
+        return Links.joined(offers).table()
+
+    count = asked.count()
+    lanes = count // BLOCK_NODES + 1
+    visitors = asked.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    visitors = visitors.withColumn("lane", block_of("owner", lanes))
+    nodes = graph.nodes.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    nodes = nodes.withColumn("block", F.expr(_block_sql("node", blocks)))
+    cell = F.col("lane").cast("long") * (blocks + 1) + F.col("block")
+    cells = in_cells(visitors, cell, blocks).cogroup(in_cells(nodes, cell, blocks))
+    query_blocks = block_count(asked.sparkSession, count * blocks * size, BLOCK_QUERIES * BEAM)
+    return ranked_lists.merged(cells.applyInArrow(score, ranked_lists.SCHEMA), size, query_blocks)

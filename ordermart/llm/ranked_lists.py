@@ -75,6 +75,10 @@ def followed(lists: DataFrame) -> DataFrame:
     return lists.withColumn("fresh", F.expr("array_repeat(false, size(fresh))"))
 
 
+def unfollowed(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("fresh", F.expr("array_repeat(true, size(fresh))"))
+
+
 def floor(size: int) -> Column:
     """The score that it takes to enter a list."""
     return F.coalesce(F.get("scores", size - 1), F.lit(float("-inf"))).alias("floor")

@@ -3,7 +3,7 @@ import numpy as np
 import pytest
 
 from ordermart.llm import graph_search, impact_search, queries
-from ordermart.llm.neighbour_graph import build_graph
+from ordermart.llm.neighbour_graph import NeighbourGraph, build_graph
 from tests.comparing import assert_same_rows, in_order, tuples
 from tests.llm.corpus import cluttered, data_folder, frame, stored
 
@@ -80,6 +80,27 @@ def test_descent_finds_the_graph_despite_hubs_and_a_flood_of_copies(spark):
     assert len({row[::2] for row in tuples(result)} & {row[::2] for row in exact}) > 0.95 * len(exact)
 
 
+def test_a_beam_too_narrow_for_the_graph_is_widened(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 32)).astype(np.float32).astype(float)
+    rows = frame(spark, "embeddings", enumerate(points.tolist()))
+    found = tuples(graph_search.search(build_graph(rows, degree=8), rows.where("vec_id % 4 = 0"), 10, beam=12))
+    products = points @ points.T
+    np.fill_diagonal(products, -np.inf)
+    exact = {(query_id, vec_id) for query_id in range(0, 3000, 4) for vec_id in np.argsort(-products[query_id])[:10]}
+    # A few are still missed, which shows that the graph found the others and no full comparison did.
+    assert len(found) == len(exact) and 0.9 < len({row[::2] for row in found} & exact) / len(exact) < 1
+
+
+def test_neighbours_that_no_link_leads_to_are_still_found(spark):
+    vectors = list(enumerate(np.random.default_rng(4).integers(-9, 10, (500, 6)).astype(float).tolist()))
+    rows = frame(spark, "embeddings", vectors)
+    nodes = rows.selectExpr("vec_id AS node", "embedding")
+    pairs = nodes.selectExpr("node", "array(node ^ 1) AS neighbours")
+    graph = NeighbourGraph(nodes, pairs, nodes.selectExpr("node", "node AS vec_id"))
+    result = graph_search.search(graph, rows.where("vec_id % 25 = 0"), 5)
+    assert tuples(result) == brute_force(vectors, vectors[::25], 5)
+
+
 def test_few_odd_vectors_give_all_candidates_in_order(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 5.0]), (20, [-1.0]), (-40, [0.5, 0.25, 2.0])]
     others = [usable[1], (40, [0.0, -0.0]), (60, []), (None, [1.0]), *UNUSABLE]
