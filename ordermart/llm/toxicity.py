@@ -38,7 +38,7 @@ _PRIOR_SIGHTINGS = 4
 _LEAST_NATS, _LEAST_Z = 1, 3
 # What every word costs, in nats, so that the running score of clean text falls.
 _DRIFT = 0.03
-# A word that comes again within so many words is no new evidence.
+# A word that comes again within so many words of where it last counted is no new evidence.
 _ECHO_WORDS = 100
 # Scores are whole thousandths of a nat, which add up alike however texts are batched.
 _UNITS_PER_NAT = 1000
@@ -112,10 +112,17 @@ def _terms(words: Words) -> Words:
 
 
 def _echoes(words: Words, places: np.ndarray) -> np.ndarray:
-    """Those of the places whose word also stands shortly before, in the same text."""
+    """Those of the places whose word was counted shortly before, in the same text. An echo is not counted."""
     places = places[np.argsort(words.codes[places], kind="stable")]
     texts = np.searchsorted(words.offsets, places, "right")
-    return places[1:][(np.diff(words.codes[places]) == 0) & (np.diff(texts) == 0) & (np.diff(places) <= _ECHO_WORDS)]
+    close = (np.diff(words.codes[places]) == 0) & (np.diff(texts) == 0) & (np.diff(places) <= _ECHO_WORDS)
+    echoes, counted = [], 0
+    for previous, place in zip(places[:-1][close].tolist(), places[1:][close].tolist()):
+        if not echoes or echoes[-1] != previous:
+            counted = previous
+        if place - counted <= _ECHO_WORDS:
+            echoes.append(place)
+    return np.array(echoes, np.int64)
 
 
 @dataclass(frozen=True)

@@ -86,6 +86,21 @@ def test_every_short_passage_in_a_long_text_is_found(spark, toxicity_model):
     assert clean["passages"] == [] and clean["score"] < 0.1 < 0.9 < rude["score"]
 
 
+def test_a_line_repeated_throughout_a_long_text_counts_to_its_end(toxicity_model):
+    text = "\n".join(f"{prose(2000 + number, 17)} {RUDE}" for number in range(1000))
+    (verdict,) = toxicity_model.judge(pa.array([text])).to_pylist()
+    assert verdict["score"] > 0.9 and len(text[verdict["passages"][-1]["end"] :].split()) <= 100
+
+
+@pytest.mark.parametrize("gap, counted_every", [(1, 101), (20, 120), (100, 200), (101, 101)])
+def test_a_word_counts_again_a_hundred_words_after_it_last_counted(toxicity_model, gap, counted_every):
+    lexicon = toxicity.Lexicon(pa.array(["x"]), np.array([2.0]), toxicity_model.lexicon.word_characters)
+    text = " ".join("o" if place % gap else "x" for place in range(650))
+    found = lexicon.scan(pa.array([text, text]))
+    places = (found.starts - found.texts * len(text)) // 2
+    assert places.tolist() == 2 * list(range(0, 650, counted_every))
+
+
 def test_only_toxic_rows_go_and_odd_rows_stay_unchanged(spark, toxicity_model):
     documents = cluttered(frame(spark, "documents", [*ODD_DOCUMENTS, (20, RUDE), (None, RUDE)]))
     assert tuples(toxicity.drop_toxic(documents, toxicity_model)) == tuples(documents.where(f"NOT text <=> '{RUDE}'"))
