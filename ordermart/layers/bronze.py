@@ -32,9 +32,12 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.coalesce(times.leading_date("event_ts"), times.leading_date("ingested_at")))
 
 
-def append(rows: DataFrame, path: str, load: str) -> None:
-    """Append stamped rows under their dates. Repeating the load called `load` adds nothing."""
-    append_once(with_date(rows), path, load, ["date"])
+def append(rows: DataFrame, path: str, load: str, *, gather: bool = True) -> None:
+    """Append stamped rows under their dates. Repeating the load called `load` adds nothing.
+
+    A bulk load can do without `gather`: it is then not shuffled, and each task writes a file per date that it holds.
+    """
+    append_once(with_date(rows), path, load, ["date"], gather=gather)
 
 
 def read(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFrame:

@@ -16,7 +16,8 @@ from ordermart import schemas
 from ordermart.functions import money
 from ordermart.layers import merges, silver
 from ordermart.operators.joins import lookup
-from ordermart.operators.keyed import net_per_key
+from ordermart.operators.keyed import net_per_key, stack
+from ordermart.session import staged
 from ordermart.sources.merged_table import MergedTable
 
 _AS_SENT = schemas.table(
@@ -78,7 +79,20 @@ def changes(table: MergedTable, batch: DataFrame) -> DataFrame:
     `action` is `insert`, `update` or `keep`. `old` and `new` are the raw winners before and after.
     """
     offered = batch.where("order_id IS NOT NULL").groupBy("order_id").agg(F.expr(f"max({_VERSION}) AS offered"))
-    stored = _untrack(table.read_covering(batch)).selectExpr("order_id", f"{_VERSION} AS old")
+    return _compared(offered, table.read_covering(batch))
+
+
+def last_changes(table: MergedTable) -> DataFrame:
+    """The `changes` that the last merge made, read from its buckets without a shuffle.
+
+    Orders that its batch did not mention may be listed too, as `keep`.
+    """
+    written, before = table.read_last_merge()
+    return _compared(_untrack(written).selectExpr("order_id", f"{_VERSION} AS offered"), before)
+
+
+def _compared(offered: DataFrame, before: DataFrame) -> DataFrame:
+    stored = _untrack(before).selectExpr("order_id", f"{_VERSION} AS old")
     return offered.join(stored, "order_id", "left").selectExpr(
         "order_id",
         "CASE WHEN old IS NULL THEN 'insert' WHEN offered > old THEN 'update' ELSE 'keep' END AS action",
@@ -90,12 +104,15 @@ def changes(table: MergedTable, batch: DataFrame) -> DataFrame:
 def footprint(changed: DataFrame, batch: DataFrame) -> DataFrame:
     """The dates, sellers and products that the `changes` of a Bronze batch can have a bearing on.
 
-    Versions that the batch itself supersedes count too: a full refresh may have published one meanwhile.
+    The dates of versions that the batch itself supersedes count too: a full refresh may have published one
+    meanwhile. Only versions on a date that is not touched anyway are shuffled to see whether their order changed.
     """
-    moved = changed.where("action <> 'keep'")
-    replaced = moved.where("old IS NOT NULL").select("order_id", "old.*")
-    versions = replaced.union(batch.join(moved, "order_id", "left_semi").select(*replaced.columns))
-    return silver.clean(versions).select(*FOOTPRINT.names)
+    touched = staged(_signed_versions(changed).select(*FOOTPRINT.names), "footprint")
+    dates = F.broadcast(touched.select("order_date").distinct())
+    elsewhere = lookup(tracked(batch), dates, ["order_date"], "left_anti", nulls_match=True)
+    superseded = elsewhere.select("order_id", *FOOTPRINT.names).distinct()
+    moved = superseded.join(changed.where("action <> 'keep'"), "order_id", "left_semi")
+    return stack([touched, moved.drop("order_id")])
 
 
 def change_report(changed: DataFrame, merged: DataFrame) -> DataFrame:
@@ -111,9 +128,13 @@ def corrections(changed: DataFrame) -> DataFrame:
     A new version can move an order to another day, seller or category, or make it BAD, so the old
     version's share is taken back where it was counted.
     """
+    return net_per_key(shares(_signed_versions(changed), "sign"), _DAILY_KEYS.names)
+
+
+def _signed_versions(changed: DataFrame) -> DataFrame:
+    """The Silver rows that the `changes` add, with `sign` 1, and those that they take away, with -1."""
     signed = changed.where("action <> 'keep'").selectExpr("order_id", "stack(2, 1, new, -1, old) AS (sign, version)")
-    versions = signed.where("version IS NOT NULL").select("order_id", "version.*", "sign")
-    return net_per_key(shares(silver.clean(versions, "sign"), "sign"), _DAILY_KEYS.names)
+    return silver.clean(signed.where("version IS NOT NULL").select("order_id", "version.*", "sign"), "sign")
 
 
 def correction_report(stored: DataFrame, signed: DataFrame) -> DataFrame:

@@ -10,20 +10,23 @@ no folders to replace one by one; they are copied from this state whole, without
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions import times
 from ordermart.layers import audits, bronze, gold, incremental, serving, silver
 from ordermart.layers.lakehouse import Lakehouse
-from ordermart.operators.joins import lookup
-from ordermart.session import prepare, side_by_side, staged
+from ordermart.session import prepare, side_by_side
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.merged_table import upsert_table
-from ordermart.sources.parquet import finished_loads, read_table, replace_table
+from ordermart.sources.parquet import dense_files, finished_loads, read_table, replace_table
 
 DIMENSIONS = ("dim_seller", "dim_product")
 
+# Touched keys are broadcast as hashes in this range, so the broadcast is bounded however many keys there are.
+KEY_SLOTS = 1 << 20
+
 
 class IncrementalRefresh:
     """The scheduled refresh of one lakehouse and serving store, with its progress and state in the folder `root`."""
@@ -64,27 +67,33 @@ class IncrementalRefresh:
         return stored.selectExpr(*schemas.GOLD[name].names, "int(batch_id) AS changed_in_run")
 
     def _take_up(self, note: dict) -> None:
-        if not self._orders.has_batch(note["run"]):
-            self._merge(bronze.read_loads(self._spark, self._lakehouse.bronze_path, note["loads"]), note["run"])
-        self._publish(read_table(self._spark, self._footprint_path, incremental.FOOTPRINT), note["run"])
+        spark, bronze_path, run = self._spark, self._lakehouse.bronze_path, note["run"]
+        if run == 1:
+            history_bytes = Folder(spark, bronze_path).size()
+            for table in (self._orders, self._daily, *self._dimensions.values()):
+                table.reserve(history_bytes)
+        with dense_files(spark):
+            if not (self._orders.has_batch(run) and self._daily.has_batch(run)):
+                self._merge(bronze.read_loads(spark, bronze_path, note["loads"]), run)
+            self._publish(read_table(spark, self._footprint_path, incremental.FOOTPRINT), run)
         self._journal.append(note | {"loads": [], "is_finished": True})
 
     def _merge(self, batch: DataFrame, run: int) -> None:
-        """Changes are measured against the orders before the batch, so the orders go in last."""
-        changed = staged(incremental.changes(self._orders, batch), "changes")
+        """The batch is shuffled once, into the orders' buckets. What it changed is read from there."""
+        self._orders.merge(incremental.tracked(batch), run)
+        changed = incremental.last_changes(self._orders)
         replace_table(incremental.footprint(changed, batch), self._footprint_path)
         self._daily.merge(incremental.corrections(changed), run)
-        self._orders.merge(incremental.tracked(batch), run)
 
     def _publish(self, touched: DataFrame, run: int) -> None:
         spark, silver_root, gold_root = self._spark, self._lakehouse.silver_root, self._lakehouse.gold_root
         replace_table(self._orders.read().select(*schemas.SILVER.names), silver.flat_path(silver_root))
         orders = silver.read(spark, silver_root)
         ready = {"fact_orders": gold.fact_orders(orders), "agg_seller_daily": incremental.read_daily(self._daily)}
+        ready |= {name: self._updated_dimension(name, orders, touched, run) for name in DIMENSIONS}
 
         def write_gold(name: str) -> None:
-            rows = ready[name] if name in ready else self._updated_dimension(name, orders, touched, run)
-            replace_table(rows, f"{gold_root}/{name}")
+            replace_table(ready[name], f"{gold_root}/{name}")
 
         def serve() -> None:
             side_by_side(spark, write_gold, gold.TABLES)
@@ -97,11 +106,15 @@ class IncrementalRefresh:
         side_by_side(spark, lambda step: step(), [serve, write_folders])
 
     def _updated_dimension(self, name: str, orders: DataFrame, touched: DataFrame, run: int) -> DataFrame:
-        """Record what has changed for the touched keys, and return the whole dimension."""
+        """Record what has changed for the touched keys, and return the whole dimension.
+
+        Their orders are picked by hash, without a shuffle. A key that only shares a hash comes out unchanged.
+        """
         keys = audits.KEYS[name]
-        wanted = staged(touched.select(*keys).distinct(), "touched-keys")
+        slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+        wanted = F.broadcast(touched.select(slot.alias("_slot")).distinct())
         before, their_orders = (
-            lookup(rows, wanted, keys, "left_semi", nulls_match=True)
+            rows.join(wanted, slot == F.col("_slot"), "left_semi")
             for rows in (self.dimension(name).drop("changed_in_run"), orders)
         )
         changed = audits.paired(before, gold.star(their_orders)[name], keys).where("old IS DISTINCT FROM new")

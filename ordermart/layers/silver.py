@@ -176,29 +176,38 @@ def read_partitioned(spark: SparkSession, path: str, category: str | None = None
 def replay_range(bronze: DataFrame, path: str, first: date, last: date, folders: Sequence[str]) -> None:
     """Recompute the dates `first` to `last` of the copy in `folders`; other dates are not touched."""
     days = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
-    _replace_days(orders_dated(bronze, first, last), path, days, folders)
+    fresh, refilled = measured(_with_folder_names(orders_dated(bronze, first, last), folders), _filled_folders(folders))
+    _replace_days(fresh, refilled or (), path, days, folders)
 
 
 def update_partitioned(silver: DataFrame, path: str, touched: DataFrame) -> None:
-    """Bring the copy in folders in line with `silver` for each `order_date` in `touched`, null included."""
+    """Bring the copy in folders in line with stored `silver` for each `order_date` in `touched`, null included."""
     day = F.expr(_folder_value("order_date"))
     days = touched.agg(F.collect_set(day)).first()[0]
-    _replace_days(silver.where(day.isin(days)), path, days, BY_DATE_AND_CATEGORY)
+    fresh = _with_folder_names(silver.where(day.isin(days)), BY_DATE_AND_CATEGORY)
+    refilled = fresh.selectExpr(_filled_folders(BY_DATE_AND_CATEGORY)).first()[0]
+    _replace_days(fresh, refilled, path, days, BY_DATE_AND_CATEGORY)
 
 
-def _replace_days(rows: DataFrame, path: str, days: Sequence[str], folders: Sequence[str]) -> None:
-    """Make `rows` the whole content of these date folders.
+def _filled_folders(folders: Sequence[str]) -> str:
+    """SQL for the set of folders that rows go to."""
+    folder_of_row = " || '/' || ".join(f"'{name}=' || {_folder_value(name)}" for name in folders)
+    return f"collect_set({folder_of_row})"
+
+
+def _replace_days(
+    fresh: DataFrame, refilled: Sequence[str], path: str, days: Sequence[str], folders: Sequence[str]
+) -> None:
+    """Make the `fresh` rows, which go to the folders `refilled`, the whole content of these date folders.
 
     Only the names of their subfolders are listed, never their files. After a stop it can be repeated.
     """
-    spark = rows.sparkSession
+    spark = fresh.sparkSession
     pattern = "/".join([f"order_date={{{','.join(days)}}}", *(f"{name}=*" for name in folders[1:])])
     stored = Folder(spark, path).find(pattern)
-    folder_of_row = " || '/' || ".join(f"'{name}=' || {_folder_value(name)}" for name in folders)
-    fresh, refilled = measured(_with_folder_names(rows, folders), f"collect_set({folder_of_row})")
 
     # Spark replaces only the folders that receive rows, so the others are emptied first.
-    refilled, nothing = set(refilled or ()), fresh.drop(*folders).where("false")
+    refilled, nothing = set(refilled), fresh.drop(*folders).where("false")
     stale = [f"{path}/{name}" for name in stored if unquote(name) not in refilled]
     side_by_side(spark, partial(replace_table, nothing), stale)
     writer = gathered(fresh, folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -38,7 +38,9 @@ def layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lakehouse = new_lakehouse(spark)
     steps = {
-        "after_bronze": lambda: bronze.append(read_bronze(spark, data_dir), lakehouse.bronze_path, "history"),
+        "after_bronze": lambda: bronze.append(
+            read_bronze(spark, data_dir), lakehouse.bronze_path, "history", gather=False
+        ),
         "after_silver": lambda: silver.write_flat(bronze.read(spark, lakehouse.bronze_path), lakehouse.silver_root),
         "after_gold": lambda: gold.rebuild(silver.read(spark, lakehouse.silver_root), lakehouse.gold_root),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import money
 from ordermart.layers import incremental, silver
-from ordermart.plans.wiring import as_bronze, derive_silver, read_bronze, read_messages
+from ordermart.plans.wiring import as_bronze, bronze_bytes, derive_silver, read_bronze, read_messages
 from ordermart.reports import quality, versions
 from ordermart.session import staged, work_folder
 from ordermart.sources.inputs import read_input
@@ -62,6 +62,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per order in the batch: `insert`, `update` or `keep`, and its values afterwards.
     """
     table = incremental.silver_table(spark, work_folder(spark, "silver"))
+    table.reserve(bronze_bytes(spark, data_dir))
     table.merge(incremental.tracked(read_bronze(spark, data_dir)))
     batch = staged(as_bronze(read_messages(spark, data_dir)), "batch")
     changed = incremental.changes(table, batch)

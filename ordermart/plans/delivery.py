@@ -23,6 +23,7 @@ from ordermart.plans.wiring import (
 from ordermart.session import work_folder
 from ordermart.sources.inputs import read_input
 from ordermart.sources.merged_table import MergedTable
+from ordermart.sources.parquet import dense_files
 from ordermart.streaming.ingest import Ingest
 
 SECOND_MERGE_FROM = datetime(2026, 3, 9, tzinfo=UTC)
@@ -116,7 +117,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cut: datetime = THIR
         "late": as_bronze(messages.where(F.col("broker_ts") >= cut)),
     }
     for load, rows in loads.items():
-        bronze.append(rows, lakehouse.bronze_path, load)
+        with dense_files(spark):
+            bronze.append(rows, lakehouse.bronze_path, load, gather=False)
         refresh.run()
     refresh.run()
     both = stack(refresh.dimension(name).withColumn("table_name", F.lit(name)) for name in DIMENSIONS)
@@ -133,7 +135,7 @@ def topic_to_serving(
     """
     root = root or work_folder(spark, "lakehouse")
     lakehouse = lakehouse_at(root)
-    bronze.append(read_bronze(spark, data_dir), lakehouse.bronze_path, "history")
+    bronze.append(read_bronze(spark, data_dir), lakehouse.bronze_path, "history", gather=False)
     Ingest.under(root).run(stream_input(spark, data_dir, "order_messages", batch_bytes, root))
     lakehouse.refresh(spark)
     return lakehouse.serving_store.read(spark, "agg_seller_daily")

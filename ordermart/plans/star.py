@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.layers import audits, gold, incremental, silver
 from ordermart.layers.releases import GoldReleases
 from ordermart.operators.keyed import stack
-from ordermart.plans.wiring import as_bronze, derive_facts, derive_silver, read_bronze, read_messages, store_gold
+from ordermart.plans.wiring import (
+    as_bronze,
+    bronze_bytes,
+    derive_facts,
+    derive_silver,
+    read_bronze,
+    read_messages,
+    store_gold,
+)
 from ordermart.reports import dashboard
 from ordermart.session import staged, work_folder
 
@@ -76,6 +84,8 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "gold")
     orders = incremental.silver_table(spark, f"{root}/orders")
     daily = incremental.daily_table(spark, f"{root}/daily")
+    for table in (orders, daily):
+        table.reserve(bronze_bytes(spark, data_dir))
     orders.merge(incremental.tracked(read_bronze(spark, data_dir)))
     daily.merge(incremental.shares(orders.read()))
 

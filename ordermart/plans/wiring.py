@@ -13,6 +13,7 @@ from ordermart.contract import payloads
 from ordermart.layers import bronze, gold, silver
 from ordermart.layers.lakehouse import Lakehouse
 from ordermart.session import work_folder
+from ordermart.sources.files import Folder
 from ordermart.sources.inputs import input_path, read_input
 from ordermart.sources.parquet import spread_if_small
 from ordermart.sources.topic import replay
@@ -26,6 +27,10 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_orders")
 
 
+def bronze_bytes(spark: SparkSession, data_dir: str) -> int:
+    return Folder(spark, input_path(data_dir, "bronze_orders")).size()
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_input(spark, data_dir, "order_messages"), input_path(data_dir, "order_messages"))
 

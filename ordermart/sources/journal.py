@@ -35,6 +35,11 @@ class Journal:
         self._catch_up()
         return self._note(self._next - 1) if self._next else None
 
+    def previous(self) -> dict | None:
+        """The note before the newest."""
+        self._catch_up()
+        return self._note(self._next - 2) if self._next > 1 else None
+
     def history(self) -> list[dict]:
         """All notes, oldest first."""
         self._catch_up()

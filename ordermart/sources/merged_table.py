@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +16,15 @@ from pyspark.sql.types import StructType
 from ordermart import schemas
 from ordermart.functions.json_values import quoted
 from ordermart.operators.keyed import greatest_per_key
-from ordermart.session import key_partitions
+from ordermart.session import KEY_PARTITIONS, SHUFFLE_PARTITIONS, applied, key_partitions
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
-from ordermart.sources.parquet import empty_table
+from ordermart.sources.parquet import TASK_BYTES, empty_table
 
 MAX_PARTS = 8
 
+_CHANGING_PARTITIONS = threading.Lock()
+
 
 class MergedTable:
     """A table whose rows with equal `keys` are combined by a rule: latest wins, sums add, and so on.
@@ -62,12 +67,25 @@ class MergedTable:
 
     def read_covering(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, and of keys that hold a null. Only `wanted` is shuffled."""
+        return self._covering(wanted, self._state())
+
+    def read_last_merge(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the last merge wrote, and those that covered their keys before it. Neither is shuffled.
+
+        A merge writes its combined batch or, if it folds the parts, the whole contents.
+        """
         state = self._state()
-        keys = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in self._keys)).distinct()
-        marked = keys.repartition(state["buckets"], *self._keys).withColumn("_wanted", F.lit(True))
-        joined = self._scan(state).join(marked.hint("shuffle_hash"), self._keys, "left")
-        covered = joined.where(" OR ".join(["_wanted", *(f"{key} IS NULL" for key in self._keys)]))
-        return self._contents(covered.select(*self._schema.names), state)
+        written = self._scan(state | {"parts": state["parts"][-1:]})
+        return written, self._covering(written, self._journal.previous() or self._empty_state)
+
+    def reserve(self, input_bytes: int) -> None:
+        """Before the first merge, add buckets until each takes at most `TASK_BYTES` of this much Parquet.
+
+        A number that was set in `KEY_PARTITIONS` stands, and so does one that the catalog already knows.
+        """
+        if self._registered_parts is None and not self._spark.conf.get(KEY_PARTITIONS, None):
+            cores = key_partitions(self._spark)
+            self._empty_state["buckets"] = cores * max(1, math.ceil(input_bytes / (cores * TASK_BYTES)))
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._state()["batch_id"]
@@ -80,7 +98,8 @@ class MergedTable:
             return
         after = before | {"batch_id": batch_id}
         incoming = self._combined(rows.to(self._schema)).repartition(after["buckets"], *self._keys)
-        after["parts"] = [*before["parts"], self._write(incoming, after)]
+        with _shuffling_into(rows.sparkSession, after["buckets"]):
+            after["parts"] = [*before["parts"], self._write(incoming, after)]
         if len(after["parts"]) > MAX_PARTS:
             after["parts"] = [self._write(self._combined(self._scan(after)), after)]
         self._journal.append(after)
@@ -113,6 +132,13 @@ class MergedTable:
         stored = self._spark.table(self._table(state))
         return stored.where(F.col("part").isin(*map(_value, state["parts"]))).drop("part")
 
+    def _covering(self, wanted: DataFrame, state: dict) -> DataFrame:
+        keys = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in self._keys)).distinct()
+        marked = keys.repartition(state["buckets"], *self._keys).withColumn("_wanted", F.lit(True))
+        joined = self._scan(state).join(marked.hint("shuffle_hash"), self._keys, "left")
+        covered = joined.where(" OR ".join(["_wanted", *(f"{key} IS NULL" for key in self._keys)]))
+        return self._contents(covered.select(*self._schema.names), state)
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).to(self._schema)
 
@@ -126,6 +152,19 @@ class MergedTable:
         return part
 
 
+@contextmanager
+def _shuffling_into(spark: SparkSession, buckets: int) -> Iterator[None]:
+    """With a shuffle partition per bucket, the shuffle that combines rows also buckets them, and Spark adds no second.
+
+    The setting belongs to the session, so merges that have to change it take turns.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS) == str(buckets):
+        yield
+    else:
+        with _CHANGING_PARTITIONS, applied(spark, {SHUFFLE_PARTITIONS: str(buckets)}):
+            yield
+
+
 def _value(part: str) -> str:
     return part.removeprefix("part=")
 

@@ -3,21 +3,40 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.session import applied
 from ordermart.sources.files import Folder
 
 RECEIPTS = "_loads"
 # What Spark puts into a folder's name for a null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# How much Parquet one task can sort without spilling. Rows take over ten times as much room in memory.
+TASK_BYTES = 32 << 20
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
+@contextmanager
+def dense_files(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, write Parquet with zstd and read at most `TASK_BYTES` of it per task.
+
+    Orders are mostly hexadecimal ids and times as text, which Spark's default codec hardly shrinks.
+    """
+    with applied(spark, {"spark.sql.parquet.compression.codec": "zstd"}), _small_splits(spark):
+        yield
+
+
+def _small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    split = min(TASK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return applied(spark, {"spark.sql.files.maxPartitionBytes": str(split)})
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     columns = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
@@ -58,17 +77,22 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def append_once(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), **options) -> None:
+def append_once(
+    rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), *, gather: bool = True, **options
+) -> None:
     """Append `rows` as the load called `load`. Repeating a load, finished or not, adds nothing twice.
 
     Within each folder of `partition_by`, a load has a subfolder `load=<name>`. Spark commits those, in
     place of any that an unfinished attempt left, and then one receipt marks the load as finished for
     good. Unlike a streaming file sink this leaves plain folders, which streams and backfills can share.
+    Without `gather` nothing is shuffled, and a folder gets a file from each task that holds rows for it.
     `options` go to the writer.
     """
     if not has_load(rows.sparkSession, path, load):
-        writer = gathered(rows, partition_by).withColumn("load", F.lit(load)).write.mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", **options).partitionBy(*partition_by, "load").parquet(path)
+        placed = gathered(rows, partition_by) if gather else rows
+        writer = placed.withColumn("load", F.lit(load)).write.mode("overwrite")
+        with nullcontext() if gather else _small_splits(rows.sparkSession):
+            writer.options(partitionOverwriteMode="dynamic", **options).partitionBy(*partition_by, "load").parquet(path)
         Folder(rows.sparkSession, path).create_text(f"{RECEIPTS}/{load}", "")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.layers import audits, bronze, gold, incremental, serving, silver
+from ordermart.layers import audits, bronze, gold, incremental, incremental_refresh, serving, silver
 from ordermart.layers.incremental_refresh import IncrementalRefresh
 from ordermart.layers.lakehouse import Lakehouse
 from ordermart.layers.releases import GoldReleases
@@ -19,6 +19,7 @@ from ordermart.plans.delivery import serving_provision
 from ordermart.plans.wiring import as_bronze, read_bronze, read_messages
 from ordermart.reports.dashboard import PREVIEW_COLUMNS
 from ordermart.session import applied
+from ordermart.sources import merged_table
 from tests.comparing import assert_same_rows, records, tuples
 from tests.made_up import delivery, frame, write_tables
 
@@ -135,6 +136,15 @@ def test_an_append_leaves_earlier_files_alone(spark, lakehouse):
     assert stored == {date(2026, 3, 31): 5, date(2026, 4, 1): 8, date(2026, 3, 4): 1, None: 1}
 
 
+def test_a_bulk_append_stores_the_same_rows_once_from_the_tasks_that_hold_them(spark, lakehouse, tmp_path):
+    path, halves = str(tmp_path / "bulk"), [landed(spark, EDGE_CASES[start::2]).coalesce(1) for start in (0, 1)]
+    with applied(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        for _ in range(2):
+            bronze.append(halves[0].union(halves[1]), path, "history", gather=False)
+    assert tuples(bronze.read(spark, path)) == tuples(bronze.read(spark, lakehouse.bronze_path))
+    assert (len(data_files(path)), len(data_files(lakehouse.bronze_path))) == (4, 2)
+
+
 def test_compaction_merges_small_dates_and_splits_large_ones(spark, tmp_path):
     source, target = str(tmp_path / "source"), str(tmp_path / "target")
     for load in range(6):
@@ -230,6 +240,16 @@ def test_merging_a_batch_equals_a_rebuild_and_merging_it_again_changes_nothing(s
     assert states[0] != states[1] == states[2]
 
 
+def test_the_changes_read_after_a_merge_are_those_foreseen_even_if_it_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_PARTS", 2)
+    orders = incremental.silver_table(spark, str(tmp_path))
+    for start in range(3):
+        batch = landed(spark, EDGE_CASES[start::3])
+        foreseen = set(incremental.changes(orders, batch).where("action <> 'keep'").collect())
+        orders.merge(incremental.tracked(batch))
+        assert foreseen and set(incremental.last_changes(orders).where("action <> 'keep'").collect()) == foreseen
+
+
 def test_incremental_refreshes_equal_a_full_one_despite_a_stop_and_skip_old_bronze(spark, lakehouse, monkeypatch):
     def refresh() -> IncrementalRefresh:
         return IncrementalRefresh(spark, lakehouse, f"{lakehouse.gold_root}-refresh")
@@ -314,6 +334,27 @@ def test_an_incremental_refresh_takes_back_a_version_that_only_a_full_one_publis
     assert_published(spark, lakehouse, EDGE_CASES + versions)
 
 
+def test_a_refresh_resumes_after_merging_orders_and_spares_keys_that_share_a_hash(spark, lakehouse, monkeypatch):
+    def refresh() -> IncrementalRefresh:
+        return IncrementalRefresh(spark, lakehouse, f"{lakehouse.gold_root}-refresh")
+
+    def fail(*_):
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(incremental_refresh, "KEY_SLOTS", 1)
+    settings = spark.conf.getAll
+    refresh().run()
+    new = [delivery(order_id="o5", seller_id="s4", product_id="p3", event_ts="2026-05-02T00:00:00")]
+    bronze.append(landed(spark, new), lakehouse.bronze_path, "new")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(incremental, "footprint", fail)
+        refresh().run()
+    assert refresh().run() == 2 and spark.conf.getAll == settings
+    assert_published(spark, lakehouse, EDGE_CASES + new)
+    sellers = refresh().dimension("dim_seller").select("seller_id", "changed_in_run")
+    assert tuples(sellers) == [("s1", 1), ("s2", 1), ("s4", 2), (None, 1)]
+
+
 def test_a_release_is_seen_only_when_complete_and_never_changes(spark, tmp_path):
     releases = GoldReleases(spark, str(tmp_path))
     reader = GoldReleases(spark, str(tmp_path))

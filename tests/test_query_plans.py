@@ -5,16 +5,17 @@ import uuid
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.contract import payloads, validation
 from ordermart.contract.document import Contract
 from ordermart.layers import bronze, gold, incremental, serving, silver
+from ordermart.layers.incremental_refresh import IncrementalRefresh
 from ordermart.operators.joins import lookup
 from ordermart.operators.ordered import scan_groups
 from ordermart.plans import governance, star
-from ordermart.plans.wiring import derive_silver, read_bronze
+from ordermart.plans.wiring import derive_silver, lakehouse_at, read_bronze
 from ordermart.session import KEY_PARTITIONS, applied
 from ordermart.sources.inputs import read_input
 from tests.comparing import physical_plan
@@ -104,6 +105,37 @@ def test_the_stored_rows_of_a_merged_table_are_never_shuffled(spark, small_data,
     assert shuffles(stored_side) == 0 < shuffles(wanted_side)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_incremental_refresh_merges_with_one_shuffle_and_no_scratch_copy(spark, small_data, tmp_path, monkeypatch):
+    landed, lakehouse = read_bronze(spark, small_data).where("event_ts LIKE '2026-03-01%'"), lakehouse_at(str(tmp_path))
+    refresh, plans, scratch_columns = IncrementalRefresh(spark, lakehouse, str(tmp_path / "refresh")), {}, set()
+    insert, write = DataFrameWriter.insertInto, DataFrameWriter.parquet
+
+    def note_plan(writer: DataFrameWriter, *arguments) -> None:
+        # Spark drops a needless repartition only below another step, such as the write.
+        plans[tuple(writer._df.columns)] = physical_plan(writer._df.coalesce(1))
+        insert(writer, *arguments)
+
+    def note_scratch(writer: DataFrameWriter, path: str) -> None:
+        assert "ExistingRDD" not in physical_plan(writer._df)
+        scratch_columns.update(() if str(tmp_path) in path else writer._df.columns)
+        write(writer, path)
+
+    bronze.append(landed.where("status = 'CREATED'"), lakehouse.bronze_path, "old")
+    refresh.run()
+    bronze.append(landed.where("status <> 'CREATED'"), lakehouse.bronze_path, "new")
+    monkeypatch.setattr(DataFrameWriter, "insertInto", note_plan)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_scratch)
+    refresh.run()
+
+    def plans_with(column: str) -> list[str]:
+        return [plan for columns, plan in plans.items() if column in columns]
+
+    assert [shuffles(plan) for plan in plans_with("as_sent") + plans_with("gmv_exact")] == [1, 1]
+    assert [set(re.findall(r"\w+Join", plan)) for plan in plans_with("is_gone")] == [{"BroadcastHashJoin"}] * 2
+    assert scratch_columns == set(incremental.FOOTPRINT.names)
+
+
 def test_the_summary_shuffles_no_order_ids(spark, small_data, tmp_path):
     stored = silver.write_flat(read_bronze(spark, small_data), str(tmp_path))
     assert "order_id" not in physical_plan(silver.summary(stored))

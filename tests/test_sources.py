@@ -20,7 +20,7 @@ from ordermart.plans.wiring import read_bronze
 from ordermart.sources.files import Folder
 from ordermart.sources.journal import Journal
 from ordermart.sources.merged_table import MAX_PARTS, MergedTable, superseded_parts
-from ordermart.sources.parquet import append_once, read_table, replace_table
+from ordermart.sources.parquet import TASK_BYTES, append_once, read_table, replace_table
 from ordermart.sources.topic import FolderTopic, KafkaTopic
 from tests.comparing import records, tuples
 from tests.made_up import frame_of
@@ -172,6 +172,16 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [("a", 2)]
 
 
+def test_buckets_follow_the_reserved_size_until_a_merge_is_tried(spark, tmp_path):
+    table, cores = counter(spark, tmp_path), spark.sparkContext.defaultParallelism
+    table.reserve(cores * TASK_BYTES + 1)
+    with pytest.raises(Exception, match="bad batch"):
+        table.merge(spark.range(1).selectExpr("'a' AS k", "bigint(raise_error('bad batch')) AS n"))
+    table.reserve(5 * cores * TASK_BYTES)
+    table.merge(counts(spark, a=1))
+    assert Journal(Folder(spark, str(tmp_path))).newest()["buckets"] == 2 * cores
+
+
 def test_a_merged_table_keeps_the_previous_state_and_no_older_one(spark, tmp_path):
     table = counter(spark, tmp_path)
     for _ in range(MAX_PARTS + 1):
